@@ -1 +1,5 @@
-"""Column expressions shared by the operators."""
+"""Column expressions shared by the operators.
+
+Helpers that repeat their operand take it as SQL text, usually just a column name. One parsed
+expression costs a single call into the JVM, where the ``Column`` API costs a dozen per operator.
+"""

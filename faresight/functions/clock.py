@@ -1,7 +1,8 @@
 """Arithmetic on wall-clock times that is independent of the session's time zone.
 
 ``date_trunc`` and ``unix_micros`` first move a zoneless time into the session's zone, which
-shifts times near a daylight-saving change. Subtracting two zoneless times never does.
+shifts times near a daylight-saving change. ``to_unix_timestamp`` leaves it as it is, and unlike
+``hour`` or ``weekday`` it builds no calendar object per row.
 """
 
 from __future__ import annotations
@@ -12,45 +13,53 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = datetime(1970, 1, 1)
+_MINUTE, _HOUR, _DAY = 60, 3600, 86400
+
+
+def sql_time(moment: date | datetime | None) -> str:
+    """A zoneless time as SQL text; a date stands for its midnight."""
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'" if moment else "cast(NULL AS timestamp_ntz)"
 
 
 def wall_time(moment: date | datetime | None) -> Column:
-    """A zoneless timestamp literal; a date stands for its midnight."""
-    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+    """A zoneless time as a literal, which ``lit`` would give a zone."""
+    return F.expr(sql_time(moment))
 
 
-def within_days(time: Column, first_day: date, last_day: date) -> Column:
+def within_days(time: str, first_day: date, last_day: date) -> Column:
     """Whether ``time`` falls on one of the days, as a range that a Parquet scan can apply."""
-    return (time >= wall_time(first_day)) & (time < wall_time(last_day + timedelta(days=1)))
+    end = last_day + timedelta(days=1)
+    return F.expr(f"{time} >= {sql_time(first_day)} AND {time} < {sql_time(end)}")
 
 
-def minutes_between(start: Column, end: Column) -> Column:
+def minutes_between(start: str, end: str) -> Column:
     """How many clock-minute boundaries lie between two times: 10:00:59 to 10:01:01 is one."""
-    return _minute_number(end) - _minute_number(start)
+    return F.expr(f"{_elapsed(end, _MINUTE)} - {_elapsed(start, _MINUTE)}")
 
 
-def _minute_number(time: Column) -> Column:
-    return (time - wall_time(datetime.min)).cast("interval minute").cast("bigint")
+def hour_number(time: str) -> Column:
+    """Whole hours since 1970."""
+    return F.expr(_elapsed(time, _HOUR))
 
 
-def hour_of_day(time: Column) -> Column:
+def hour_of_day(time: str) -> Column:
     """The hour from 0 to 23."""
-    return F.hour(time).cast("bigint")
+    return F.expr(f"pmod({_elapsed(time, _HOUR)}, 24)")
 
 
-def day_of_week(time: Column) -> Column:
+def day_of_week(time: str) -> Column:
     """The weekday from Monday 1 to Sunday 7."""
-    return (F.weekday(time) + 1).cast("bigint")
+    return F.expr(f"pmod({_elapsed(time, _DAY)} + {_EPOCH.weekday()}, 7) + 1")
 
 
-def hour_start(time: Column) -> Column:
+def hour_start(time: str) -> Column:
     """The beginning of the clock hour."""
-    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+    return F.expr(f"{sql_time(_EPOCH)} + INTERVAL 1 HOUR * {_elapsed(time, _HOUR)}")
 
 
-def epoch_seconds(time: Column) -> Column:
+def epoch_seconds(time: str) -> Column:
     """Seconds since 1970 on the wall clock, as a double that keeps the microseconds."""
-    return (time - wall_time(_EPOCH)).cast("decimal(18,6)").cast("double")
+    return F.expr(f"double({_exact_seconds(time)})")
 
 
 def from_epoch_seconds(seconds: float) -> datetime:
@@ -58,7 +67,14 @@ def from_epoch_seconds(seconds: float) -> datetime:
     return _EPOCH + timedelta(seconds=seconds)
 
 
-def wall_clock_instant(time: Column) -> Column:
+def wall_clock_instant(time: str) -> Column:
     """A zoneless time read as UTC, for watermarks, which accept only instants."""
-    micros = (time - wall_time(_EPOCH)).cast("decimal(18,6)") * 1_000_000
-    return F.timestamp_micros(micros.cast("bigint"))
+    return F.expr(f"timestamp_seconds({_exact_seconds(time)})")
+
+
+def _elapsed(time: str, unit_seconds: int) -> str:
+    return f"floor(to_unix_timestamp({time}) / {unit_seconds})"
+
+
+def _exact_seconds(time: str) -> str:
+    return f"({time} - {sql_time(_EPOCH)})::decimal(18, 6)"

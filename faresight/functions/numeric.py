@@ -1,61 +1,63 @@
-"""Rounding, sums and shares whose results do not depend on row order."""
+"""Rounding and sums whose results do not depend on row order."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # From this magnitude on a double no longer tells neighbouring hundredths apart.
-_LARGEST_EXACT_AMOUNT = 2.0**46
+_LARGEST_EXACT_AMOUNT = 2**46
+
 
+def sql_number(value: float | Sequence) -> str:
+    """A number, or nested lists of numbers, as SQL text that keeps every bit."""
+    if isinstance(value, Sequence):
+        return f"array({', '.join(map(sql_number, value))})"
+    return str(value) if isinstance(value, int) else f"double('{float(value)!r}')"
 
-def round_half_away(value: Column, digits: int = 2) -> Column:
+
+def round_half_away(value: str, digits: int = 2) -> Column:
     """Scale ``value`` in doubles, take the nearest whole number (halves away from zero), unscale.
 
     Spark's own ``round`` goes through the decimal spelling of each double, which is much slower
-    and turns 1.005, stored as 1.00499..., into 1.01.
+    and turns 1.005, stored as 1.00499..., into 1.01. The result is never -0.0.
     """
-    scale = 10.0**digits
-    scaled = value * scale
-    nearest = F.rint(scaled)
-    is_half = F.abs(scaled - nearest) == 0.5
-    whole = F.when(is_half, scaled + F.signum(scaled) * 0.5).otherwise(nearest)
-    return without_negative_zero(whole) / scale
-
-
-def without_negative_zero(value: Column) -> Column:
-    """``value`` with -0.0 turned into 0.0."""
-    return value + 0.0
+    scaled = f"(({value}) * 1e{digits})"
+    is_half = f"abs({scaled} - rint({scaled})) = 0.5D"
+    whole = f"if({is_half}, {scaled} + signum({scaled}) * 0.5D, rint({scaled}) + 0D)"
+    return F.expr(f"{whole} / 1e{digits}")
 
 
-def hundredths(amount: Column) -> Column:
-    """An amount with two decimals as a whole number, such as dollars as cents."""
-    return F.rint(amount * 100.0).cast("bigint")
+def hundredths(amount: str) -> str:
+    """SQL text for an amount with two decimals as a whole number, such as dollars as cents."""
+    return f"bigint(rint(({amount}) * 100D))"
 
 
-def exact_sum(column: str) -> Column:
-    """The sum of amounts with two decimals, added up as whole hundredths.
+def exact_sum(column: str, digits: int | None = None) -> Column:
+    """The sum of amounts with two decimals, added up as whole hundredths and perhaps rounded.
 
     Amounts too large to have hundredths are added as doubles, so a corrupt reading cannot
     overflow the sum.
     """
-    amount = F.col(column)
-    is_exact = F.abs(amount) < _LARGEST_EXACT_AMOUNT
-    exact = (F.sum(F.when(is_exact, hundredths(amount))).cast("decimal(20,0)") / 100).cast("double")
-    rest = F.sum(F.when(~is_exact, amount))
-    return F.coalesce(exact + rest, exact, rest)
+    return F.expr(_sum(column)) if digits is None else round_half_away(_sum(column), digits)
 
 
 def exact_mean(column: str, digits: int = 2) -> Column:
     """The rounded mean of the non-null amounts, null if there are none."""
-    return round_half_away(F.try_divide(exact_sum(column), F.count(column)), digits)
+    return round_half_away(f"try_divide({_sum(column)}, count({column}))", digits)
 
 
-def nan_to_null(value: Column) -> Column:
-    """A double with NaN turned into null."""
-    return F.when(~F.isnan(value), value)
+def _sum(column: str) -> str:
+    is_exact = f"abs({column}) < {_LARGEST_EXACT_AMOUNT}D"
+    exact = f"double(sum(if({is_exact}, {hundredths(column)}, NULL))::decimal(20, 0) / 100)"
+    return f"coalesce({exact}, 0D) + sum(if({is_exact}, 0D, {column}))"
+
+
+def without_negative_zero(value: Column) -> Column:
+    return value + 0.0
 
 
-def is_missing(value: Column) -> Column:
-    """Whether a number is null or NaN."""
-    return value.isNull() | F.isnan(value)
+def nan_to_null(value: Column) -> Column:
+    return F.nanvl(value, F.lit(None))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faresight.functions.numeric import exact_sum, round_half_away
 from faresight.operators.lookup import GroupLookup
-from faresight.operators.quantiles import group_medians
+from faresight.operators.medians import group_medians
 from faresight.settings import ROUTE, TripRules
 
 SILVER_COLUMNS = (
@@ -59,7 +59,7 @@ def fare_baselines(trips: DataFrame, keys: Sequence[str], prefix: str) -> DataFr
         exact_sum("fare_amount").alias("fare_sum"),
         exact_sum("trip_distance").alias("distance_sum"),
     )
-    ratio = round_half_away(F.try_divide("fare_sum", "distance_sum"))
+    ratio = round_half_away("try_divide(fare_sum, distance_sum)")
     return totals.withColumn(f"{prefix}_avg_fare_per_mile", ratio)
 
 
@@ -112,8 +112,8 @@ def with_group_deviation(trips: DataFrame, keys: Sequence[str], min_trips: int)
 
 
 def _deviation(prefix: str, min_trips: int) -> Column:
-    gap = F.col("fare_per_mile") - F.col(f"{prefix}_avg_fare_per_mile")
-    return F.when(F.col(f"{prefix}_trip_count") >= min_trips, round_half_away(gap))
+    gap = round_half_away(f"fare_per_mile - {prefix}_avg_fare_per_mile")
+    return F.when(F.col(f"{prefix}_trip_count") >= min_trips, gap)
 
 
 def thin_route_share(baselines: DataFrame) -> DataFrame:

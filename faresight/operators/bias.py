@@ -81,18 +81,18 @@ def medians_by_reliability(
     """The count and exact medians of the trips on reliable and on unreliable routes."""
     groups = {kind: F.col("has_reliable_route_baseline") == kind for kind in (True, False)}
     series = {
-        f"{name} {kind}": F.when(in_group, F.col(name))
+        f"{name}_{kind}": F.when(in_group, F.col(name))
         for kind, in_group in groups.items()
         for name in columns
     }
-    found = exact_quantiles(flagged, series, [0.5])
+    found = exact_quantiles(flagged.withColumns(series), list(series), [0.5])
     medians = {name: F.lit(found.get(name, [None])[0]).cast("double") for name in series}
     return flagged.select(
         records(
             {
                 "has_reliable_route_baseline": kind,
                 "flagged_rows": F.count_if(in_group),
-                **{f"median_{name}": medians[f"{name} {kind}"] for name in columns},
+                **{f"median_{name}": medians[f"{name}_{kind}"] for name in columns},
             }
             for kind, in_group in groups.items()
         )

@@ -66,7 +66,7 @@ def _trips() -> Column:
 
 
 def _revenue() -> Column:
-    return round_half_away(exact_sum("total_amount"), 0)
+    return exact_sum("total_amount", digits=0)
 
 
 @_canned(largest_first="total_trips", limit=1)
@@ -143,6 +143,6 @@ def vendor_comparison(silver: DataFrame) -> DataFrame:
     table="scored",
 )
 def top_anomalies(scored: DataFrame) -> DataFrame:
-    shown_score = round_half_away(F.col("iso_forest_score"), 4).alias("unusualness_score")
+    shown_score = round_half_away("iso_forest_score", 4).alias("unusualness_score")
     facts = ("trip_id", *ROUTE, "trip_distance", "speed_mph", "fare_per_mile")
     return scored.filter("iso_forest_flag").select(*facts, shown_score, "iso_forest_score")

@@ -6,16 +6,19 @@ scenarios, and everything after that works on a few rows of counts.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faresight.functions.logic import first_match, records
-from faresight.operators.quantiles import approximate_quantiles, exact_quantiles
+from faresight.functions.numeric import sql_number
+from faresight.operators.quantiles import Distribution, approximate_quantiles, distributions
 from faresight.settings import DriftSettings
 from faresight.sources.small import small_table
 
@@ -27,31 +30,11 @@ SIGNIFICANT = "SIGNIFICANT drift (retrain)"
 _EDGE_DECIMALS = 9
 
 
-def feature_quantiles(
-    rows: DataFrame, settings: DriftSettings = DriftSettings(), approximate: bool = False
-) -> dict[str, list[float]]:
-    """Per feature that has values: the quantiles that cut it into equally filled bins."""
-    levels = [Fraction(step, settings.bins) for step in range(settings.bins + 1)]
-    quantiles = approximate_quantiles if approximate else exact_quantiles
-    found = quantiles(rows, settings.features, levels)
-    return {name: [float(value) for value in values] for name, values in found.items()}
-
-
 def distinct_edges(quantiles: Sequence[float]) -> list[float]:
     """Bin edges from quantiles. Binning treats the first and the last as infinite."""
     return sorted({round(value, _EDGE_DECIMALS) + 0.0 for value in quantiles})
 
 
-def edge_table(rows: DataFrame, settings: DriftSettings = DriftSettings()) -> DataFrame:
-    """One row per feature and bin edge of its distribution in ``rows``."""
-    listed = []
-    for name, quantiles in feature_quantiles(rows, settings).items():
-        edges = distinct_edges(quantiles)
-        listed += [(name, no, edge, no in (0, len(edges) - 1)) for no, edge in enumerate(edges)]
-    schema = "feature string, edge_no int, edge double, is_outer boolean"
-    return small_table(rows.sparkSession, listed, schema)
-
-
 @dataclass(frozen=True)
 class Profile:
     """The distribution that later trips are held against: bins per feature and their counts."""
@@ -65,7 +48,16 @@ class Profile:
         cls, rows: DataFrame, settings: DriftSettings = DriftSettings(), approximate: bool = False
     ) -> Profile:
         """The profile of ``rows``. With ``approximate`` the edges come from a sketch."""
-        quantiles = feature_quantiles(rows, settings, approximate)
+        levels = [Fraction(step, settings.bins) for step in range(settings.bins + 1)]
+        if approximate:
+            sketched = approximate_quantiles(rows, settings.features, levels)
+            quantiles = {name: list(map(float, values)) for name, values in sketched.items()}
+        else:
+            found = distributions(rows, settings.features, levels)
+            quantiles = {name: one.quantiles for name, one in found.items()}
+            counts = {name: _known_counts(one, settings.bins) for name, one in found.items()}
+            if all(counts.values()):
+                return cls(quantiles, counts, settings)
         counted = cls(quantiles, {}, settings)._count(rows, (), (0,)).collect()
         return cls(quantiles, {row.feature: row.counts for row in counted}, settings)
 
@@ -82,52 +74,60 @@ class Profile:
         ``empty_bins`` counts the bins of the profile that no row falls in. ``rows`` may be a
         stream. There is no result without rows or for an empty profile.
         """
-        terms = F.zip_with("train_shares", "shares", _psi_term)
-        psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-        measured = self._shares(rows, by, shifts).withColumn("psi", psi)
-        verdict = psi_verdict(F.col("psi"), self.settings).alias("verdict")
-        emptied = F.zip_with("train_counts", "counts", lambda was, now: (was > 0) & (now == 0))
-        empty_bins = F.size(F.array_remove(emptied, False)).alias("empty_bins")
-        return measured.select(*by, "feature", "shift_pct", "n_rows", "psi", verdict, empty_bins)
+        terms = f"zip_with(train_shares, shares, (was, now) -> {_psi_term('was', 'now')})"
+        emptied = "zip_with(train_counts, counts, (was, now) -> was > 0 AND now = 0)"
+        measured = self._shares(rows, by, shifts).selectExpr(
+            *by,
+            "feature",
+            "shift_pct",
+            "n_rows",
+            f"size(array_remove({emptied}, false)) AS empty_bins",
+            f"aggregate({terms}, 0D, (total, term) -> total + term) AS psi",
+        )
+        return measured.withColumn("verdict", psi_verdict(F.col("psi"), self.settings))
 
     def compare_bins(self, rows: DataFrame) -> DataFrame:
         """The edges, counts, shares and PSI term of every bin; an outer edge is null."""
-        edges = self._per_feature({f: distinct_edges(q) for f, q in self.quantiles.items()})
-        bins = (
-            self._shares(rows, (), (0,))
-            .withColumn("edges", edges.cast("array<double>"))
-            .select("*", F.posexplode("counts").alias("bin_no", "validation_rows"))
+        edges = _per_feature({name: distinct_edges(one) for name, one in self.quantiles.items()})
+        bins = self._shares(rows, (), (0,)).selectExpr(
+            "*", f"{edges} AS edges", "posexplode(counts) AS (bin_no, validation_rows)"
         )
-        bin_no, last_bin = F.col("bin_no"), F.size("edges") - 2
-        train_share, share = F.get("train_shares", bin_no), F.get("shares", bin_no)
-        return bins.filter(bin_no <= last_bin).select(
+        return bins.filter("bin_no < size(edges) - 1").selectExpr(
             "feature",
             "bin_no",
-            F.when(bin_no > 0, F.get("edges", bin_no)).alias("lower_edge"),
-            F.when(bin_no < last_bin, F.get("edges", bin_no + 1)).alias("upper_edge"),
-            F.get("train_counts", bin_no).alias("train_rows"),
+            "double(if(bin_no > 0, edges[bin_no], NULL)) AS lower_edge",
+            "double(if(bin_no < size(edges) - 2, edges[bin_no + 1], NULL)) AS upper_edge",
+            "train_counts[bin_no] AS train_rows",
             "validation_rows",
-            train_share.alias("train_share"),
-            share.alias("validation_share"),
-            _psi_term(train_share, share).alias("psi_term"),
+            "train_shares[bin_no] AS train_share",
+            "shares[bin_no] AS validation_share",
+            f"{_psi_term('train_shares[bin_no]', 'shares[bin_no]')} AS psi_term",
         )
 
+    def edge_table(self, spark: SparkSession) -> DataFrame:
+        """One row per feature and bin edge."""
+        listed = []
+        for name, quantiles in self.quantiles.items():
+            edges = distinct_edges(quantiles)
+            listed += [(name, no, edge, no in (0, len(edges) - 1)) for no, edge in enumerate(edges)]
+        schema = "feature string, edge_no int, edge double, is_outer boolean"
+        return small_table(spark, listed, schema)
+
     def quantile_column(self) -> Column:
         """The profile's quantiles for the feature that a row's ``feature`` names."""
-        return self._per_feature(self.quantiles).cast("array<double>")
+        return F.expr(_per_feature(self.quantiles)).cast("array<double>")
 
     def _shares(self, rows: DataFrame, by: Sequence[str], shifts: Sequence[int]) -> DataFrame:
-        def shares(counts: Column | str, total: Column | int) -> Column:
-            empty = self.settings.empty_share
-            return F.transform(counts, lambda n: F.when(n > 0, n / total).otherwise(empty))
-
-        train_counts = self._per_feature(self.counts).cast("array<bigint>")
-        return (
-            self._count(rows, by, shifts)
-            .withColumn("train_counts", train_counts)
-            .filter(F.col("train_counts").isNotNull())
-            .withColumn("train_shares", shares("train_counts", self.n_rows))
-            .withColumn("shares", shares("counts", F.col("n_rows")))
+        def shares(counts: str, total: int | str) -> str:
+            empty = sql_number(self.settings.empty_share)
+            return f"transform({counts}, n -> if(n > 0, try_divide(n, {total}), {empty}))"
+
+        train_counts = _per_feature(self.counts)
+        return self._count(rows, by, shifts).selectExpr(
+            "*",
+            f"{train_counts} AS train_counts",
+            f"{shares(train_counts, self.n_rows)} AS train_shares",
+            f"{shares('counts', 'n_rows')} AS shares",
         )
 
     def _count(self, rows: DataFrame, by: Sequence[str], shifts: Sequence[int]) -> DataFrame:
@@ -138,40 +138,53 @@ class Profile:
             for shift in dict.fromkeys(shifts):
                 applied = shift if name in self.settings.shifted_features else 0
                 series.setdefault((name, applied), []).append(shift)
-        bins = F.array(*(self._bin_of(name, shift) for name, shift in series))
-        counts = F.array(*(F.count_if(F.col("bin_no") == no) for no in range(self.settings.bins)))
+        bins = ", ".join(self._bin_of(name, shift) for name, shift in series)
+        counts = ", ".join(f"sum(if(bin_no = {no}, 1, 0))" for no in range(self.settings.bins))
         counted = (
-            rows.select(*by, F.posexplode(bins).alias("series", "bin_no"))
+            rows.selectExpr(*by, f"posexplode(array({bins})) AS (series, bin_no)")
             .groupBy(*by, "series")
-            .agg(F.count("*").alias("n_rows"), counts.alias("counts"))
+            .agg(F.count("*").alias("n_rows"), F.expr(f"array({counts}) AS counts"))
         )
-        return counted.select(
+        names = ", ".join(f"'{name}'" for name, _ in series)
+        labelled = counted.selectExpr(
             *by,
-            F.get(F.lit([name for name, _ in series]), "series").alias("feature"),
-            F.explode(F.get(F.lit(list(series.values())), "series")).alias("shift_pct"),
+            f"array({names})[series] AS feature",
+            f"explode({sql_number(list(series.values()))}[series]) AS shift_pct",
             "n_rows",
             "counts",
         )
+        return labelled.filter(F.col("feature").isin(*self.quantiles))
 
-    def _bin_of(self, feature: str, shift: int) -> Column:
-        """The bin, which includes its lower edge, of the feature raised by ``shift`` percent."""
-        value = raised_by(F.col(feature), shift)
+    def _bin_of(self, feature: str, shift: int) -> str:
+        """The bin, which includes its lower edge, of the feature raised by ``shift`` percent.
+
+        Null and NaN fall in no bin.
+        """
+        value = f"{feature} * {sql_number((100 + shift) / 100)}"
         inner = distinct_edges(self.quantiles.get(feature, ()))[1:-1]
-        below_an_edge = [(value < edge, no) for no, edge in enumerate(inner)]
-        return first_match([*below_an_edge, (value <= float("inf"), len(inner))])
+        tests = [f"{value} < {sql_number(edge)}" for edge in inner]
+        tests.append(f"{value} <= {sql_number(math.inf)}")
+        return f"CASE {' '.join(f'WHEN {test} THEN {no}' for no, test in enumerate(tests))} END"
+
 
-    @staticmethod
-    def _per_feature(values: Mapping[str, list]) -> Column:
-        return first_match((F.col("feature") == name, F.lit(one)) for name, one in values.items())
+def _known_counts(found: Distribution, bins: int) -> list[int] | None:
+    """The counts per bin if the search for the quantiles has revealed them, which saves a pass."""
+    below = [found.n_below(edge) for edge in distinct_edges(found.quantiles)[1:-1]]
+    if None in below:
+        return None
+    counts = [upto - start for start, upto in pairwise([0, *below, found.n_rows])]
+    return counts + [0] * (bins - len(counts))
 
 
-def raised_by(value: Column, percent: int) -> Column:
-    """A what-if value, unrounded."""
-    return value * ((100 + percent) / 100)
+def _per_feature(lists: Mapping[str, list]) -> str:
+    """SQL text for the list that belongs to a row's ``feature``."""
+    choices = " ".join(f"WHEN '{name}' THEN {sql_number(one)}" for name, one in lists.items())
+    no_list = "cast(NULL AS array<bigint>)"
+    return f"CASE feature {choices} ELSE {no_list} END" if lists else no_list
 
 
-def _psi_term(train_share: Column, share: Column) -> Column:
-    return (share - train_share) * F.log(share / train_share)
+def _psi_term(train_share: str, share: str) -> str:
+    return f"({share} - {train_share}) * ln({share} / {train_share})"
 
 
 def psi_verdict(psi: Column, settings: DriftSettings = DriftSettings()) -> Column:

@@ -95,6 +95,11 @@ def describe_cases(cases: DataFrame, features: Sequence[str] = MODEL_FEATURES) -
     )
 
 
+def study_cases(flagged: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """The chosen cases among flagged trips that are already explained, described."""
+    return describe_cases(choose_cases(flagged), features)
+
+
 def pick_list(flagged: DataFrame, limit: int = 20) -> DataFrame:
     """The most unusual trips on reliable routes, each with a label for a selection box."""
     best = most_unusual(flagged.filter("has_reliable_route_baseline"), limit)

@@ -21,10 +21,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from faresight.errors import DataCheckError
 from faresight.functions.logic import holds
 from faresight.operators import trees
-from faresight.operators.quantiles import exact_quantile
+from faresight.operators.quantiles import costly_quantile
 from faresight.operators.schemas import require_columns, require_features
 from faresight.settings import MODEL_FEATURES, ModelSettings
-from faresight.sources.scratch import materialize
 from faresight.sources.small import collect_small
 
 cloudpickle.register_pickle_by_value(trees)
@@ -133,13 +132,14 @@ class Forest:
         its mean path length.
         """
         require_columns(rows, self.features, "the input of the forest")
-        spread = rows.filter(F.lit(False)) if self.is_empty else _use_all_cores(rows)
-        values = [F.col(name).cast("double") for name in self.features]
-        results = {"mean_path_length": self._path_length_function()(*values)}
+        if self.is_empty:
+            rows = rows.filter("false")
+        results = {"mean_path_length": self._path_length_function()(*self._values())}
         if explain:
-            results["contributions"] = self._contribution_function()(*values)
+            rows = _spread_evenly(rows)
+            results["contributions"] = self._contribution_function()(*self._values())
         score = F.pow(2.0, -F.col("mean_path_length") / self._usual_path_length)
-        return spread.withColumns(results).select(
+        return rows.withColumns(results).select(
             *rows.columns,
             "mean_path_length",
             score.alias("iso_forest_score"),
@@ -148,14 +148,16 @@ class Forest:
 
     def explain(self, scored: DataFrame) -> DataFrame:
         """A selection of scored rows with the ``shap_`` columns of :meth:`score`."""
-        values = [F.col(name).cast("double") for name in self.features]
-        explained = scored.withColumn("contributions", self._contribution_function()(*values))
-        return explained.select(*scored.columns, "contributions.*")
+        contributions = self._contribution_function()(*self._values())
+        return scored.withColumn("shap", contributions).select(*scored.columns, "shap.*")
 
     @property
     def contribution_columns(self) -> list[str]:
         return [f"shap_{name}" for name in self.features]
 
+    def _values(self) -> list[Column]:
+        return [F.expr(f"double({name})") for name in self.features]
+
     # Both functions are deterministic, but if Spark knew that, it would evaluate them once more
     # for each filter on their result.
 
@@ -185,12 +187,10 @@ class Forest:
         return contributions.asNondeterministic()
 
 
-def _use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input that has fewer partitions than the cluster has cores; leave others alone."""
+def _spread_evenly(rows: DataFrame) -> DataFrame:
+    """Explaining a row costs far more than moving it, and a period fills only a few files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores)
+    return rows.repartition(max(cores, rows.rdd.getNumPartitions()))
 
 
 @dataclass(frozen=True)
@@ -202,11 +202,19 @@ class Detector:
 
     @classmethod
     def calibrate(
-        cls, forest: Forest, train: DataFrame, settings: ModelSettings = ModelSettings()
+        cls,
+        forest: Forest,
+        train: DataFrame,
+        settings: ModelSettings = ModelSettings(),
+        n_train: int | None = None,
     ) -> Detector:
-        """Set the threshold that the ``contamination`` share of the train rows lies above."""
-        scores = materialize(forest.score(train).select("iso_forest_score"))
-        return cls(forest, exact_quantile(scores, "iso_forest_score", settings.alert_level))
+        """Set the threshold that the ``contamination`` share of the train rows lies above.
+
+        A caller that knows the number of train rows saves a pass by giving it.
+        """
+        n_train = train.count() if n_train is None else n_train
+        scored = forest.score(train)
+        return cls(forest, costly_quantile(scored, "iso_forest_score", settings.alert_level, n_train))
 
     @property
     def is_flagged(self) -> Column:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faresight.functions.numeric import hundredths
+from faresight.functions.numeric import hundredths, sql_number
 from faresight.operators.quantiles import exact_quantile
 
 
@@ -17,27 +17,23 @@ def histogram(rows: DataFrame, column: str, bins: int, in_cents: bool = False) -
     """
     present = rows.dropna(subset=column)
     extremes = present.agg(F.min(column), F.max(column)).first()
-    low, high = (F.lit(end).cast("double") for end in extremes)
-    place = _place_in_cents if in_cents else _place
-    bin_no = F.when(high > low, F.least(place(F.col(column), low, high, bins), F.lit(bins - 1)))
-    counts = present.groupBy(bin_no.otherwise(0).cast("int").alias("bin_no")).count()
-    return counts.select(
+    low, high = (sql_number(float(end or 0)) for end in extremes)
+    if low == high:
+        place = "0"
+    elif in_cents:
+        value, start, stop = map(hundredths, (column, low, high))
+        place = f"{bins} * ({value} - {start}) div ({stop} - {start})"
+    else:
+        place = f"floor({bins} * ({column} - {low}) / ({high} - {low}))"
+    counts = present.groupBy(F.expr(f"int(least({place}, {bins - 1})) AS bin_no")).count()
+    return counts.selectExpr(
         "bin_no",
-        (low + F.col("bin_no") * (high - low) / bins).alias("bin_low"),
-        (low + (F.col("bin_no") + 1) * (high - low) / bins).alias("bin_high"),
-        F.col("count").alias("trips"),
+        f"{low} + bin_no * ({high} - {low}) / {bins} AS bin_low",
+        f"{low} + (bin_no + 1) * ({high} - {low}) / {bins} AS bin_high",
+        "count AS trips",
     )
 
 
-def _place(value: Column, low: Column, high: Column, bins: int) -> Column:
-    return F.floor(F.try_divide(bins * (value - low), high - low))
-
-
-def _place_in_cents(value: Column, low: Column, high: Column, bins: int) -> Column:
-    offset, width = hundredths(value) - hundredths(low), hundredths(high) - hundredths(low)
-    return F.call_function("div", bins * offset, width)
-
-
 def below_quantile(rows: DataFrame, column: str, level: float) -> DataFrame:
     """The rows strictly below a quantile of ``column``: the bulk without its long tail."""
     return rows.filter(F.col(column) < F.lit(exact_quantile(rows, column, level)))
@@ -47,3 +43,8 @@ def normal_pricing(trips: DataFrame, bins: int = 40, level: float = 0.99) -> Dat
     """The histogram of fare per mile, without the tail that would squeeze it into one bin."""
     bulk = below_quantile(trips, "fare_per_mile", level)
     return histogram(bulk, "fare_per_mile", bins, in_cents=True)
+
+
+def score_spread(scored: DataFrame, bins: int = 30) -> DataFrame:
+    """The histogram of the forest's scores."""
+    return histogram(scored, "iso_forest_score", bins)

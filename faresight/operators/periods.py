@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from faresight.errors import DataCheckError
 from faresight.functions.clock import wall_time
 from faresight.functions.logic import records
-from faresight.operators.quantiles import approximate_quantiles, time_at_quantile
+from faresight.operators.quantiles import approximate_quantiles, times_until_quantile
 from faresight.sources.scratch import checkpoint_measured
 from faresight.sources.small import small_table
 
@@ -22,15 +22,16 @@ class TimeSplit:
     """Trips picked up until ``cut`` are for training and later ones for validation.
 
     A random split would let the model learn from the days that it is judged on. ``cut`` is None
-    if there were no trips to split.
+    if there were no trips to split, and ``n_train`` if the train rows have not been counted.
     """
 
     cut: datetime | None
+    n_train: int | None = None
 
     @classmethod
     def exact(cls, trips: DataFrame, train_share: float) -> TimeSplit:
         """The split at the exact quantile of the pickup times."""
-        return cls(time_at_quantile(trips, "pickup_time", train_share))
+        return cls(*times_until_quantile(trips, "pickup_time", train_share))
 
     @classmethod
     def approximate(cls, trips: DataFrame, train_share: float) -> TimeSplit:

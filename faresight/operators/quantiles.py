@@ -11,7 +11,8 @@ repeated values, however many, collapse before the shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from fractions import Fraction
 from typing import NamedTuple
@@ -19,94 +20,154 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faresight.functions.clock import epoch_seconds, from_epoch_seconds, wall_time
-from faresight.functions.logic import any_of, first_match
-from faresight.operators.lookup import GroupLookup
+from faresight.functions.clock import epoch_seconds, from_epoch_seconds, hour_number, sql_time
+from faresight.functions.numeric import sql_number
+from faresight.sources.scratch import materialize
 
-CELLS_PER_PASS = 1 << 16
+# The most rows that are ever sorted in one task.
 MAX_SORTED_ROWS = 100_000
 
+_PARTS_PER_CELL = 1 << 16
+
+# The first cells widen with the magnitude, which suits any scale; there are about 340,000.
+_FIRST_CELL = "floor(signum(value) * log1p(least(abs(value), 1e9)) * 8192)"
+
 Level = float | Fraction
 
 
 class _Cell(NamedTuple):
-    """The ``n_rows`` values of a series from ``low`` to ``high``; ``below`` others are smaller."""
+    """The ``n_rows`` values from ``low`` to ``high``; ``below`` other values are smaller."""
 
-    series: int
     low: float
     high: float
     below: int
     n_rows: int
 
-    def holds(self, rank: int) -> bool:
-        return self.below <= rank < self.below + self.n_rows
-
     def value_at(self, rank: int) -> float | None:
         if rank == self.below or self.low == self.high:
             return self.low
         return self.high if rank == self.below + self.n_rows - 1 else None
 
 
-class _Numbers:
-    """How a numeric column is laid out in cells."""
+@dataclass
+class Distribution:
+    """What is known of a column: how many values it has, and the cells around some levels."""
 
-    def __init__(self, column: Column):
-        self.column = column
-
-    def value(self) -> Column:
-        return self.column.cast("double")
+    n_rows: int
+    levels: Sequence[Level]
+    cells: list[_Cell]
+
+    @property
+    def quantiles(self) -> list[float]:
+        """Per level, the value interpolated linearly at sorted position ``level * (n - 1)``."""
+        return [_interpolate(*self._neighbours(at), at) for at in self._positions]
+
+    @property
+    def lower_values(self) -> list[float]:
+        """Per level, the greatest value that is not above its quantile."""
+        return [self._neighbours(at)[0] for at in self._positions]
+
+    def n_below(self, limit: float) -> int | None:
+        """How many values are under ``limit``, if the cells tell; at a quantile they usually do."""
+        for at in self._positions:
+            lower, upper = self._neighbours(at)
+            if lower < limit <= upper:
+                return math.ceil(at)
+        return next((cell.below for cell in self.cells if cell.low == limit), None)
+
+    def unsettled(self) -> dict[_Cell, list[int]]:
+        """The cells that must be cut up, and the ranks wanted from each."""
+        wanted = {nearest(at) for at in self._positions for nearest in (math.floor, math.ceil)}
+        cells: dict[_Cell, list[int]] = {}
+        for rank in sorted(wanted):
+            if (cell := self._cell_of(rank)).value_at(rank) is None:
+                cells.setdefault(cell, []).append(rank)
+        return cells
+
+    @property
+    def _positions(self) -> list[Fraction]:
+        return [_position(level, self.n_rows) for level in self.levels]
+
+    def _neighbours(self, position: Fraction) -> list[float]:
+        ranks = math.floor(position), math.ceil(position)
+        return [self._cell_of(rank).value_at(rank) for rank in ranks]
+
+    def _cell_of(self, rank: int) -> _Cell:
+        return next(cell for cell in reversed(self.cells) if 0 <= rank - cell.below < cell.n_rows)
+
+
+def distributions(
+    rows: DataFrame, columns: Sequence[str], levels: Sequence[Level]
+) -> dict[str, Distribution]:
+    """The exact quantiles of several numeric columns, which share the same passes over ``rows``.
+
+    Null and NaN are skipped, and a column without any value is left out of the result.
+    """
 
-    def between(self, low: float, high: float) -> Column:
-        return self.column.between(low, high)
+    def stacked(wide: DataFrame) -> DataFrame:
+        values = ", ".join(f"double(`{name}`)" for name in columns)
+        long = wide.selectExpr(f"posexplode(array({values})) AS (series, value)")
+        return long.filter("value IS NOT NULL AND NOT isnan(value)")
 
-    @staticmethod
-    def first_cell(value: Column) -> Column:
-        """Logarithmic cells, which suit any scale; there are about 340,000 in all."""
-        return F.floor(F.signum(value) * F.log1p(F.least(F.abs(value), F.lit(1e9))) * 8192)
+    def values_in(cells: Sequence[tuple[int, _Cell]]) -> DataFrame:
+        ranges = (f"`{columns[series]}` {_between(cell, sql_number)}" for series, cell in cells)
+        return stacked(rows.filter(" OR ".join(ranges)))
 
+    first_cells = count_cells(stacked(rows), ["series"], F.expr(_FIRST_CELL))
+    found = _settle(first_cells, levels, values_in)
+    return {name: found[series] for series, name in enumerate(columns) if series in found}
 
-class _Times(_Numbers):
-    """How a column of zoneless times is laid out in cells."""
 
-    def value(self) -> Column:
-        return epoch_seconds(self.column)
+def exact_quantiles(
+    rows: DataFrame, columns: Sequence[str], levels: Sequence[Level]
+) -> dict[str, list[float]]:
+    """The linearly interpolated quantiles of each column that has values."""
+    return {name: one.quantiles for name, one in distributions(rows, columns, levels).items()}
 
-    def between(self, low: float, high: float) -> Column:
-        return self.column.between(*(wall_time(from_epoch_seconds(end)) for end in (low, high)))
 
-    @staticmethod
-    def first_cell(value: Column) -> Column:
-        """One cell per hour."""
-        return F.floor(value / 3600)
+def exact_quantile(rows: DataFrame, column: str, level: Level) -> float | None:
+    """One quantile of one column, None if it has no values."""
+    return exact_quantiles(rows, [column], [level]).get(column, [None])[0]
 
 
-def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str] | Mapping[str, Column], levels: Sequence[Level]
-) -> dict[str, list[float]]:
-    """The quantiles of each column, interpolated linearly at sorted position ``level * (n - 1)``.
+def costly_quantile(rows: DataFrame, column: str, level: Level, n_rows: int) -> float | None:
+    """A high quantile of ``n_rows`` values, none missing, that are computed only once.
 
-    All columns share the same passes over ``rows``. Null and NaN are skipped, and a column
-    without any value is left out of the result.
+    If few enough values lie above it, they are picked like a top list. Otherwise the column is
+    stored for the passes of :func:`exact_quantile`.
     """
-    if not isinstance(columns, Mapping):
-        columns = {name: F.col(name) for name in columns}
-    neighbours = _select(rows, [_Numbers(column) for column in columns.values()], levels)
-    return {
-        name: [_interpolate(*pair) for pair in neighbours[series]]
-        for series, name in enumerate(columns)
-        if series in neighbours
-    }
+    if n_rows == 0:
+        return None
+    position = _position(level, n_rows)
+    n_top = n_rows - math.floor(position)
+    if n_top > MAX_SORTED_ROWS:
+        return exact_quantile(materialize(rows.select(column)), column, level)
+    top = rows.select(column).orderBy(F.desc(column)).limit(n_top)
+    lowest = [value for value, in top.offset(max(n_top - 2, 0)).collect()]
+    return _interpolate(min(lowest), max(lowest), position) if lowest else None
 
 
-def exact_quantile(rows: DataFrame, column: str, level: Level) -> float | None:
-    """One quantile of one column, None if it has no values."""
-    return exact_quantiles(rows, [column], [level]).get(column, [None])[0]
+def times_until_quantile(rows: DataFrame, column: str, level: Level) -> tuple[datetime | None, int]:
+    """The latest time that is not after the column's quantile, and the rows up to and at it.
 
+    The first cells are clock hours, so the second pass reads only one hour of a sorted table.
+    """
 
-def time_at_quantile(rows: DataFrame, column: str, level: Level) -> datetime | None:
-    """The latest time in ``column`` that is not after its quantile, None if it has no values."""
-    neighbours = _select(rows, [_Times(F.col(column))], [level])
-    return from_epoch_seconds(neighbours[0][0][0]) if neighbours else None
+    def values_in(cells: Sequence[tuple[int, _Cell]]) -> DataFrame:
+        ranges = (_between(cell, lambda end: sql_time(from_epoch_seconds(end))) for _, cell in cells)
+        inside = rows.filter(" OR ".join(f"{column} {between}" for between in ranges))
+        return inside.select(F.lit(0).alias("series"), epoch_seconds(column).alias("value"))
+
+    times = rows.selectExpr("0 AS series", f"{column} AS value").filter("value IS NOT NULL")
+    hours = count_cells(times, ["series"], hour_number("value"))
+    first_cells = hours.withColumns({end: epoch_seconds(end) for end in ("low", "high")})
+    if not (found := _settle(first_cells, [level], values_in).get(0)):
+        return None, 0
+    (latest,) = found.lower_values
+    while not (last := [cell for cell in found.cells if cell.high == latest]):
+        cell = next(cell for cell in reversed(found.cells) if cell.low == latest)
+        _cut_up({0: found}, {(0, cell): [cell.below]}, values_in)
+    return from_epoch_seconds(latest), last[0].below + last[0].n_rows
 
 
 def approximate_quantiles(
@@ -116,162 +177,80 @@ def approximate_quantiles(
 
     Levels 0 and 1 give the exact extremes. A column without any value is left out.
     """
-    floats = [float(level) for level in levels]
-    sketches = [F.percentile_approx(name, floats, accuracy).alias(name) for name in columns]
+    wanted = F.expr(sql_number([float(level) for level in levels]))
+    sketches = [F.percentile_approx(name, wanted, accuracy).alias(name) for name in columns]
     return {name: found for name, found in rows.agg(*sketches).first().asDict().items() if found}
 
 
-def _interpolate(lower: float, upper: float, weight: float) -> float:
-    return lower if lower == upper else lower + (upper - lower) * weight
-
-
-def _select(
-    rows: DataFrame, series: Sequence[_Numbers], levels: Sequence[Level]
-) -> dict[int, list[tuple[float, float, float]]]:
-    """Per series and level: the values on both sides of the position and the upper one's weight."""
-    cells, sizes = _first_pass(rows, series, levels)
-    positions = {
-        number: [Fraction(str(level)) * (size - 1) for level in levels]
-        for number, size in sizes.items()
-    }
-    wanted = {
-        (number, nearest(position))
-        for number in positions
-        for position in positions[number]
-        for nearest in (math.floor, math.ceil)
-    }
-    found: dict[tuple[int, int], float] = {}
-    while True:
-        unsettled: dict[_Cell, list[int]] = {}
-        for number, rank in sorted(wanted - found.keys()):
-            cell = next(cell for cell in cells if cell.series == number and cell.holds(rank))
-            if (value := cell.value_at(rank)) is None:
-                unsettled.setdefault(cell, []).append(rank)
-            else:
-                found[number, rank] = value
-        if not unsettled:
-            break
-        cells = _next_pass(rows, series, unsettled)
-    return {
-        number: [
-            (found[number, math.floor(at)], found[number, math.ceil(at)], float(at % 1))
-            for at in positions[number]
-        ]
-        for number in positions
-    }
-
-
-def _first_pass(
-    rows: DataFrame, series: Sequence[_Numbers], levels: Sequence[Level]
-) -> tuple[list[_Cell], dict[int, int]]:
-    """The few cells around each level, and the number of values in each series."""
-    cells = _count_cells(_values(rows, series), ["series"], series[0].first_cell(F.col("value")))
-    sized = cells.withColumn("size", F.sum("n_rows").over(Window.partitionBy("series")))
-    positions = F.transform(
-        F.lit([float(level) for level in levels]), lambda level: level * (F.col("size") - 1)
-    )
-    near = sized.filter(_is_near(positions)).select(*_Cell._fields, "size").collect()
-    return [_Cell(*row[:-1]) for row in near], {row.series: row.size for row in near}
-
-
-def _next_pass(
-    rows: DataFrame, series: Sequence[_Numbers], unsettled: Mapping[_Cell, Sequence[int]]
-) -> list[_Cell]:
-    """Cut each unsettled cell up and return the few parts around its wanted ranks."""
-    parents = list(unsettled)
-    inside = any_of(series[cell.series].between(cell.low, cell.high) for cell in parents)
-    value, parent = F.col("value"), F.col("parent")
-    parent_no = first_match(
-        ((F.col("series") == cell.series) & value.between(cell.low, cell.high), number)
-        for number, cell in enumerate(parents)
-    )
-    values = _values(rows.filter(inside), series).withColumn("parent", parent_no)
-    low = F.lit([cell.low for cell in parents])[parent]
-    high = F.lit([cell.high for cell in parents])[parent]
-    ranks = F.lit([[float(rank - cell.below) for rank in unsettled[cell]] for cell in parents])
-    parts = _count_cells(values.filter(parent.isNotNull()), ["parent"], _part(value, low, high))
-    return [
-        _Cell(cell.series, part.low, part.high, cell.below + part.below, part.n_rows)
-        for part in parts.filter(_is_near(ranks[parent])).collect()
-        for cell in [parents[part.parent]]
-    ]
-
-
-def _values(rows: DataFrame, series: Sequence[_Numbers]) -> DataFrame:
-    stacked = F.posexplode(F.array(*(one.value() for one in series))).alias("series", "value")
-    return rows.select(stacked).dropna(subset="value")
-
-
-def _part(value: Column, low: Column, high: Column) -> Column:
-    """Equal cells between two values. Both ends get their own, so every pass makes progress."""
-    return (
-        F.when(value == low, -1)
-        .when(value == high, CELLS_PER_PASS + 2)
-        .otherwise(F.coalesce(F.width_bucket(value, low, high, CELLS_PER_PASS), F.lit(0)))
+def count_cells(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
+    """Per keys and cell of ``value``: ``low``, ``high``, ``n_rows`` and the rows ``below`` it."""
+    measures = ("min(value) AS low", "max(value) AS high", "count(*) AS n_rows")
+    counted = values.groupBy(*keys, cell.alias("cell")).agg(*map(F.expr, measures))
+    running = F.sum("n_rows").over(Window.partitionBy(*keys).orderBy("cell"))
+    return counted.withColumn("below", running - F.col("n_rows"))
+
+
+def part_between(low: str, high: str) -> Column:
+    """Equal cells of ``value`` between two ends, which get their own so that each pass gains."""
+    return F.expr(
+        f"""CASE value WHEN {low} THEN -1 WHEN {high} THEN {_PARTS_PER_CELL + 2}
+            ELSE coalesce(width_bucket(value, {low}, {high}, {_PARTS_PER_CELL}), 0) END"""
     )
 
 
-def _count_cells(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
-    """Count and extremes per cell, and the number of values in the lower cells of its keys."""
-    counted = values.groupBy(*keys, cell.alias("cell")).agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n_rows")
+_ValuesIn = Callable[[Sequence[tuple[int, _Cell]]], DataFrame]
+
+
+def _settle(
+    first_cells: DataFrame, levels: Sequence[Level], values_in: _ValuesIn
+) -> dict[int, Distribution]:
+    """Collect the few cells around each level of each series, and refine them as far as needed."""
+    sized = first_cells.selectExpr("*", "sum(n_rows) OVER (PARTITION BY series) AS size")
+    positions = f"transform({sql_number([float(one) for one in levels])}, q -> q * (size - 1))"
+    found: dict[int, Distribution] = {}
+    for row in sized.filter(_is_near(positions)).collect():
+        cell = _Cell(row.low, row.high, row.below, row.n_rows)
+        found.setdefault(row.series, Distribution(row.size, levels, [])).cells.append(cell)
+    while wanted := {
+        (series, cell): ranks for series in found for cell, ranks in found[series].unsettled().items()
+    }:
+        _cut_up(found, wanted, values_in)
+    return found
+
+
+def _cut_up(
+    found: Mapping[int, Distribution],
+    wanted: Mapping[tuple[int, _Cell], Sequence[int]],
+    values_in: _ValuesIn,
+) -> None:
+    """Divide the wanted cells in one pass, and add the parts around their ranks to ``found``."""
+    parents = list(wanted)
+    choices = " ".join(
+        f"WHEN series = {series} AND value {_between(cell, sql_number)} THEN {number}"
+        for number, (series, cell) in enumerate(parents)
     )
-    running = F.sum("n_rows").over(Window.partitionBy(*keys).orderBy("cell"))
-    return counted.withColumn("below", running - F.col("n_rows"))
+    values = values_in(parents).selectExpr("value", f"CASE {choices} END AS parent")
+    lows, highs, _, _ = (sql_number(field) for field in zip(*(cell for _, cell in parents)))
+    ranks = sql_number([[rank - key[1].below for rank in wanted[key]] for key in parents])
+    part = part_between(f"{lows}[parent]", f"{highs}[parent]")
+    parts = count_cells(values.filter("parent IS NOT NULL"), ["parent"], part)
+    for row in parts.filter(_is_near(f"{ranks}[parent]")).collect():
+        series, cell = parents[row.parent]
+        found[series].cells.append(_Cell(row.low, row.high, cell.below + row.below, row.n_rows))
 
 
-def _is_near(positions: Column) -> Column:
-    first, last = F.col("below") - 2, F.col("below") + F.col("n_rows") + 1
-    return F.exists(positions, lambda position: position.between(first, last))
+def _between(cell: _Cell, literal: Callable[[float], str]) -> str:
+    return f"BETWEEN {literal(cell.low)} AND {literal(cell.high)}"
 
 
-def group_medians(
-    rows: DataFrame, keys: Sequence[str], column: str, max_sorted: int = MAX_SORTED_ROWS
-) -> DataFrame:
-    """``keys`` and the exact ``median`` of ``column``, for any number of groups of any size.
+def _is_near(positions: str) -> str:
+    return f"exists({positions}, at -> at BETWEEN below - 2 AND below + n_rows + 1)"
 
-    Each group has a stretch of values that holds its middle. Stretches are narrowed until none
-    has more than ``max_sorted`` distinct values, and only they are sorted. Groups without a
-    value are left out.
-    """
-    values = rows.select(*keys, F.col(column).cast("double").alias("value")).dropna(subset="value")
-    whole = values.groupBy(*keys).agg(
-        F.min("value").alias("start"),
-        F.max("value").alias("end"),
-        ((F.count("*") - 1) / 2).alias("middle"),
-        F.count("*").alias("group_rows"),
-        F.count("*").alias("to_sort"),
-    )
-    stretches = GroupLookup(whole, keys, "group_rows")
-    to_sort = stretches.largest_group
-    while to_sort > max(max_sorted, 2):
-        part = _part(F.col("value"), F.col("start"), F.col("end"))
-        stretches = GroupLookup(_narrow(values, stretches, keys, part), keys, "group_rows")
-        to_sort = stretches.groups.agg(F.max("to_sort")).first()[0]
-    middle_pair = _narrow(values, stretches, keys, F.col("value"))
-    return middle_pair.select(*keys, ((F.col("start") + F.col("end")) / 2).alias("median"))
-
-
-def _narrow(
-    values: DataFrame, stretches: GroupLookup, keys: Sequence[str], cell: Column
-) -> DataFrame:
-    """Shrink each stretch to the cell that holds its ``middle`` position.
-
-    If the middle falls between two cells, the stretch becomes the gap between them and is
-    settled: its ``middle`` is null from then on.
-    """
-    inside = stretches.attach(values).filter(F.col("value").between(F.col("start"), F.col("end")))
-    group = [*keys, "group_rows", "middle"]
-    middle, below = F.col("middle"), F.col("below")
-    cells = _count_cells(inside, group, cell)
-    is_central = (middle > below - 1) & (middle < below + F.col("n_rows"))
-    central = cells.filter(middle.isNull() | is_central)
-    in_one_cell = F.count("*") == 1
-    is_varied = in_one_cell & (F.min("low") < F.max("high"))
-    narrowed = F.struct(
-        F.when(in_one_cell, F.min("low")).otherwise(F.min("high")).alias("start"),
-        F.when(in_one_cell, F.max("high")).otherwise(F.max("low")).alias("end"),
-        F.when(in_one_cell, middle - F.min("below")).alias("middle"),
-        F.when(is_varied, F.sum("n_rows")).otherwise(2).alias("to_sort"),
-    )
-    return central.groupBy(*group).agg(narrowed.alias("new")).select(*keys, "group_rows", "new.*")
+
+def _position(level: Level, n_rows: int) -> Fraction:
+    return Fraction(str(level)) * (n_rows - 1)
+
+
+def _interpolate(lower: float, upper: float, position: Fraction) -> float:
+    weight = float(position % 1)
+    return lower if lower == upper or weight == 0 else lower + (upper - lower) * weight

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from faresight.errors import DataCheckError
 from faresight.functions.logic import records
-from faresight.functions.numeric import is_missing
 from faresight.sources.small import small_table
 
 
@@ -97,5 +96,5 @@ def require_features(table: DataFrame, features: Sequence[str], description: str
 
 
 def _n_missing(name: str, data_type: str) -> Column:
-    value = F.col(name)
-    return F.count_if(is_missing(value) if data_type in ("double", "float") else value.isNull())
+    is_nan = f"isnan(`{name}`)" if data_type in ("double", "float") else "false"
+    return F.expr(f"count_if(`{name}` IS NULL OR {is_nan})")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faresight.functions.clock import day_of_week, hour_of_day, minutes_between, within_days
 from faresight.functions.logic import first_match, holds, records
-from faresight.functions.numeric import round_half_away
+from faresight.functions.numeric import round_half_away, sql_number
 from faresight.operators.ranking import top_ranked
 from faresight.operators.schemas import require_columns
 from faresight.settings import ROUTE, TripRules
@@ -48,7 +48,7 @@ def typed_trips(raw: DataFrame) -> DataFrame:
     """Raw records under the internal names and types; a value that cannot be cast becomes null."""
     require_columns(raw, [source for source, _ in _TRIP_COLUMNS.values()], "the trip file")
     columns = _TRIP_COLUMNS.items()
-    return raw.select([F.col(source).try_cast(to).alias(name) for name, (source, to) in columns])
+    return raw.selectExpr(*(f"try_cast({old} AS {to}) AS {name}" for name, (old, to) in columns))
 
 
 def is_measurable(rules: TripRules) -> Column:
@@ -58,11 +58,12 @@ def is_measurable(rules: TripRules) -> Column:
 
 def touches_zones(zones: tuple[int, ...]) -> Column:
     """Whether a trip begins or ends in one of the zones."""
-    return F.col("pulocationid").isin(*zones) | F.col("dolocationid").isin(*zones)
+    listed = ", ".join(map(sql_number, zones))
+    return F.expr(f"pulocationid IN ({listed}) OR dolocationid IN ({listed})" if zones else "false")
 
 
 def fare_per_mile() -> Column:
-    return round_half_away(F.try_divide("fare_amount", "trip_distance"))
+    return round_half_away("try_divide(fare_amount, trip_distance)")
 
 
 def with_pickup_date(trips: DataFrame) -> DataFrame:
@@ -72,12 +73,11 @@ def with_pickup_date(trips: DataFrame) -> DataFrame:
 def valid_trips(trips: DataFrame, rules: TripRules = TripRules()) -> DataFrame:
     """The typed trips that can be compared with others, with the features that need no others."""
     valid = trips.filter(is_measurable(rules) & _has_route() & ~touches_zones(rules.reserved_zones))
-    hours = F.col("duration_minutes") / 60.0
     return valid.withColumns({"duration_minutes": _duration(), **_calendar()}).withColumns(
         {
-            "speed_mph": round_half_away(F.try_divide("trip_distance", hours)),
+            "speed_mph": round_half_away("try_divide(trip_distance, duration_minutes / 60)"),
             "fare_per_mile": fare_per_mile(),
-            "fare_total_gap": round_half_away(F.col("total_amount") - F.col("fare_amount")),
+            "fare_total_gap": round_half_away("total_amount - fare_amount"),
         }
     )
 
@@ -146,29 +146,28 @@ def _exclusion_reasons(rules: TripRules) -> list[tuple[Column, str]]:
 
 
 def _calendar() -> dict[str, Column]:
-    pickup = F.col("pickup_time")
-    return {"hour_of_day": hour_of_day(pickup), "day_of_week": day_of_week(pickup)}
+    return {"hour_of_day": hour_of_day("pickup_time"), "day_of_week": day_of_week("pickup_time")}
 
 
 def _duration() -> Column:
-    return minutes_between(F.col("pickup_time"), F.col("dropoff_time"))
+    return minutes_between("pickup_time", "dropoff_time")
 
 
 def _has_times() -> Column:
-    return F.col("pickup_time").isNotNull() & F.col("dropoff_time").isNotNull()
+    return F.expr("pickup_time IS NOT NULL AND dropoff_time IS NOT NULL")
 
 
 def _has_route() -> Column:
-    return F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull()
+    return F.expr("pulocationid IS NOT NULL AND dolocationid IS NOT NULL")
 
 
 def _in_window(rules: TripRules) -> Column:
-    return within_days(F.col("pickup_time"), rules.first_day, rules.last_day)
+    return within_days("pickup_time", rules.first_day, rules.last_day)
 
 
 def _is_paid() -> Column:
-    return (F.col("fare_amount") > 0) & (F.col("total_amount") > 0)
+    return F.expr("fare_amount > 0 AND total_amount > 0")
 
 
 def _is_near_zero(rules: TripRules) -> Column:
-    return F.col("trip_distance") <= rules.min_distance
+    return F.expr(f"trip_distance <= {sql_number(rules.min_distance)}")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faresight.functions.logic import holds, records
+from faresight.functions.numeric import sql_number
 from faresight.operators.quantiles import Level, approximate_quantiles, exact_quantiles
 
 
@@ -19,7 +20,7 @@ def moments(train: DataFrame, features: Sequence[str]) -> DataFrame:
                 "feature": name,
                 "n_rows": F.count("*"),
                 "train_mean": F.avg(name),
-                "train_std": F.when(F.min(name) < F.max(name), F.stddev_samp(name)),
+                "train_std": F.expr(f"if(min({name}) < max({name}), stddev_samp({name}), NULL)"),
             }
             for name in features
         )
@@ -32,12 +33,11 @@ def fit_zscore(train: DataFrame, features: Sequence[str]) -> Column:
     Constant features are skipped, and the score is null if all are constant.
     """
     distances = [
-        F.abs(F.col(row.feature) - row.train_mean) / row.train_std
+        f"abs({row.feature} - {sql_number(row.train_mean)}) / {sql_number(row.train_std)}"
         for row in moments(train, features).collect()
         if row.train_std
     ]
-    nothing = F.lit(None).cast("double")
-    return F.greatest(nothing, *distances) if distances else nothing
+    return F.expr(f"double(greatest({', '.join([*distances, 'NULL', 'NULL'])}))")
 
 
 def zscore_threshold(

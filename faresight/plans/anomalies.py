@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faresight.functions.clock import wall_time
 from faresight.operators import bias, overview, periods, zscore
 from faresight.operators.forest import grow_forest
-from faresight.operators.histograms import histogram
+from faresight.operators.histograms import score_spread
 from faresight.plans.stages import warehouse_with_silver, write_scored
 from faresight.plans.study import Study
 from faresight.settings import ModelSettings
@@ -118,7 +118,7 @@ def top_flagged(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFram
 def score_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """How unusual the flagged trips are: a histogram of their scores."""
     scores = materialize(Study(spark, data_dir).flagged.select("iso_forest_score"))
-    return histogram(scores, "iso_forest_score", bins)
+    return score_spread(scores, bins)
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

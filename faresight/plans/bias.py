@@ -54,7 +54,7 @@ def reliability_flag_ablation(
     def trial(variant: str, features: tuple[str, ...]) -> DataFrame:
         settings = replace(model, features=features)
         forest = Forest(grow_forest(train, settings), features)
-        scored = Detector.calibrate(forest, train, settings).flag(validation)
+        scored = Detector.calibrate(forest, train, settings, study.split.n_train).flag(validation)
         check = (~F.col(reliability), F.col("iso_forest_flag"))
         return bias.lifts(scored, "variant", {variant: check})
 

@@ -12,8 +12,9 @@ from faresight.operators.merge import merge_trips, with_change_kind
 from faresight.operators.retraining import schedule_retraining
 from faresight.operators.schemas import compare_schemas
 from faresight.operators.trips import typed_trips
-from faresight.plans.stages import Warehouse, by_pickup, fit_and_store, write_silver
+from faresight.plans.stages import by_pickup, fit_and_store, write_silver
 from faresight.plans.study import Study
+from faresight.plans.warehouse import Warehouse
 from faresight.settings import DriftSettings, TripRules
 from faresight.sources import layouts
 from faresight.sources.parquet import read_deliveries, read_table, stream_files, table_path
@@ -87,7 +88,8 @@ def drift_triggered_retrain(
     StoredTable(spark, f"{folder}/drift_check").overwrite(decision)
     log.info("largest PSI of the new trips: %s; retraining: %s", found["max_psi"], retrained)
     if retrained:
-        detector = fit_and_store(StoredTable(spark, f"{folder}/retrained_model"), new, study.model)
+        models = StoredTable(spark, f"{folder}/retrained_model")
+        detector = fit_and_store(models, new, found["n_rows"], study.model)
     else:
         detector = study.detector
     return detector.flag(new).select(

@@ -22,9 +22,14 @@ def drift_report(
     return write_drift(warehouse_with_silver(spark, data_dir, output_dir), settings=settings)
 
 
+def psi_long(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The stored drift report as one row per feature and scenario, for a line chart."""
+    return drift.to_long(drift_report(spark, data_dir, output_dir))
+
+
 def decile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bin edges that describe the train distribution of each monitored feature."""
-    return drift.edge_table(Study(spark, data_dir).train)
+    return Profile.learn(Study(spark, data_dir).train).edge_table(spark)
 
 
 def psi_bins(spark: SparkSession, data_dir: str) -> DataFrame:

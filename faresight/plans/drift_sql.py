@@ -91,6 +91,8 @@ SELECT feature, part AS shift_pct, psi, verdict, max(psi) OVER (PARTITION BY par
 FROM ({psi(_SHIFTED_VALUES)})
 """
 
+PSI_LONG = f"SELECT * EXCLUDE retrain FROM ({PSI_SCENARIOS})"
+
 _SCENARIO_COLUMNS = ", ".join(
     f"max({measure}) FILTER (shift_pct = {shift}) AS {measure}_{name}"
     for shift, name in {0: "real", 20: "shift_20pct", 35: "shift_35pct", 50: "shift_50pct"}.items()

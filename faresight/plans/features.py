@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from faresight.operators import baselines, histograms, schemas, trips
 from faresight.operators.ranking import sample_by_key
-from faresight.plans.stages import Warehouse, write_excluded, write_silver
+from faresight.plans.stages import write_excluded, write_silver
 from faresight.plans.study import Study
+from faresight.plans.warehouse import Warehouse
 from faresight.settings import MODEL_FEATURES, ROUTE, TripRules
 from faresight.sources import layouts
 from faresight.sources.parquet import read_table, stream_files, table_path

@@ -6,7 +6,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faresight.errors import ConfigurationError
 from faresight.functions.clock import hour_of_day
@@ -84,8 +83,8 @@ def message_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed record in each wire-format message, or the reason why it cannot be read."""
     registry = wire.load_registry(read_table(spark, data_dir, "feed_schemas"))
-    messages = read_table(spark, data_dir, "trip_messages").select("message_no", "payload")
-    return wire.decode(messages.distinct(), registry).drop("payload")
+    messages = read_table(spark, data_dir, "trip_messages", layouts.WIRE_MESSAGES)
+    return wire.decode(messages.select("message_no", "payload").distinct(), registry).drop("payload")
 
 
 def typed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +191,7 @@ def vendor_hour_baseline(
     priced = typed.filter(trips.is_measurable(rules)).select(
         "message_no",
         "vendor_id",
-        hour_of_day(F.col("pickup_time")).alias("hour_of_day"),
+        hour_of_day("pickup_time").alias("hour_of_day"),
         trips.fare_per_mile().alias("fare_per_mile"),
         "fare_amount",
         "trip_distance",
@@ -209,7 +208,7 @@ def feed_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(layouts.FEED).parquet(table_path(data_dir, "trip_feed"))
+    return read_table(spark, data_dir, "trip_feed", layouts.FEED)
 
 
 def _arriving_feed(spark: SparkSession, data_dir: str) -> DataFrame:

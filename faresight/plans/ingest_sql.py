@@ -11,7 +11,10 @@ _SIGNATURE = "tpep_pickup_datetime, total_amount"
 _BAD_FARE = "fare_amount NOT BETWEEN 0 AND 1000"
 _BAD_PASSENGERS = "passenger_count NOT BETWEEN 0 AND 10"
 
-_NUMBERS = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in NUMBER_FIELDS)
+# Parquet statistics leave NaN out and DuckDB folds isnan() on their word, so the text is tested.
+_NUMBERS = ", ".join(
+    f"if({name}::VARCHAR LIKE '%nan', NULL, {name}) AS {name}" for name in NUMBER_FIELDS
+)
 _MESSAGES = f"SELECT * REPLACE ({_NUMBERS}) FROM trip_feed"
 
 _ARRIVALS = f"""

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faresight.errors import ConfigurationError
 from faresight.operators import canned, classifier, questions
-from faresight.plans.stages import Warehouse
 from faresight.plans.study import Study
+from faresight.plans.warehouse import Warehouse
 from faresight.session import side_by_side
+from faresight.sources import layouts
 from faresight.sources.parquet import read_table
 
 
@@ -121,4 +122,4 @@ def ask_the_data(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 def _log_and_menu(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[questions.Intent]]:
     menu = questions.load_menu(read_table(spark, data_dir, "intent_catalog"))
-    return read_table(spark, data_dir, "question_log"), menu
+    return read_table(spark, data_dir, "question_log", layouts.QUESTION_LOG), menu

@@ -13,13 +13,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faresight.errors import ConfigurationError, MissingTableError
-from faresight.functions.clock import wall_time
+from faresight.errors import ConfigurationError
 from faresight.operators import drift, explanations
 from faresight.operators.baselines import route_baselines, route_lookup, silver_table
 from faresight.operators.bias import agreement_counts
@@ -28,62 +27,15 @@ from faresight.operators.periods import TimeSplit, checked_bounds
 from faresight.operators.schemas import require_columns, require_features
 from faresight.operators.trips import EXCLUSION_REASONS, set_aside_trips, typed_trips, valid_trips
 from faresight.operators.zscore import fit_zscore, with_zscore_flag, zscore_threshold
+from faresight.plans.warehouse import STAGE_NAMES, Warehouse
 from faresight.session import side_by_side
 from faresight.settings import DriftSettings, ModelSettings, TripRules
 from faresight.sources.parquet import read_deliveries, read_table, table_path
-from faresight.sources.scratch import checkpoint, scratch_path
-from faresight.sources.small import small_table
+from faresight.sources.scratch import checkpoint
 from faresight.sources.tables import StoredTable, Version
 
 log = logging.getLogger(__name__)
 
-STAGE_NAMES = {1: "features", 2: "scoring", 3: "explanation", 4: "drift"}
-STAGE_OF_TABLE = {"silver": 1, "excluded": 1, "model": 2, "scored": 2, "explained": 3, "drift": 4}
-
-
-class Warehouse:
-    """The stage tables in one folder; without a folder, in a new one in the shared scratch area."""
-
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = spark
-        self.folder = str(folder or scratch_path(spark, "warehouse"))
-
-    def __getitem__(self, name: str) -> StoredTable:
-        if name not in STAGE_OF_TABLE:
-            raise MissingTableError(f"no stage writes a table named {name}")
-        stage = STAGE_OF_TABLE[name]
-        written_by = f"stage {stage} ({STAGE_NAMES[stage]})"
-        return StoredTable(self.spark, f"{self.folder}/{name}", written_by)
-
-    def read(self, name: str) -> DataFrame:
-        """A stage table; fails with the stage to run first if it is absent."""
-        return self[name].read()
-
-    def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL in which ``{silver}``, ``{scored}`` and so on stand for stage tables."""
-        bound = {name: self.read(name) for name in STAGE_OF_TABLE if f"{{{name}}}" in statement}
-        return self.spark.sql(statement, **bound)
-
-    def describe(self) -> DataFrame:
-        """Size, time span and flag count of each stage's output; an absent one has no rows."""
-        names = [name for name in STAGE_OF_TABLE if name != "model"]
-        return reduce(DataFrame.union, map(self._describe, names))
-
-    def _describe(self, name: str) -> DataFrame:
-        version = self[name].current()
-        rows = version.read(self.spark) if version else small_table(self.spark, [], "none int")
-        pickup = F.col("pickup_time") if "pickup_time" in rows.columns else wall_time(None)
-        flag = F.col("iso_forest_flag") if version else F.lit(False)
-        n_flagged = F.count_if(flag) if name in ("scored", "explained") else F.lit(None)
-        return rows.agg(
-            F.lit(name).alias("table_name"),
-            F.lit(STAGE_OF_TABLE[name]).alias("stage_no"),
-            F.count("*").alias("n_rows"),
-            F.min(pickup).alias("first_pickup"),
-            F.max(pickup).alias("last_pickup"),
-            n_flagged.cast("bigint").alias("flagged_rows"),
-        )
-
 
 def by_pickup(trips: DataFrame) -> DataFrame:
     """Trips in time order, so that a reader of one period skips the files of the others."""
@@ -125,11 +77,11 @@ def write_excluded(
 
 
 def fit_and_store(
-    table: StoredTable, train: DataFrame, settings: ModelSettings = ModelSettings(), **notes
+    table: StoredTable, train: DataFrame, n_train: int, settings: ModelSettings, **notes
 ) -> Detector:
     """Grow and calibrate a forest, and add it to ``table`` as a version beside the older ones."""
     nodes = checkpoint(grow_forest(train, settings))
-    detector = Detector.calibrate(Forest(nodes, settings.features), train, settings)
+    detector = Detector.calibrate(Forest(nodes, settings.features), train, settings, n_train)
     learned = {"features": settings.features, "threshold": detector.threshold}
     table.overwrite(nodes, notes=notes | learned)
     return detector
@@ -148,7 +100,7 @@ def write_model(
     silver = version.read(warehouse.spark)
     split = split or TimeSplit.exact(silver, settings.train_share)
     notes = {"cut": split.cut and split.cut.isoformat(), "silver": version.name}
-    return fit_and_store(warehouse["model"], split.train(silver), settings, **notes)
+    return fit_and_store(warehouse["model"], split.train(silver), split.n_train, settings, **notes)
 
 
 def write_scored(warehouse: Warehouse, settings: ModelSettings = ModelSettings()) -> DataFrame:
@@ -193,7 +145,7 @@ def write_explained(warehouse: Warehouse) -> DataFrame:
 
 
 def _report_explanations(flagged: DataFrame, features: Sequence[str]) -> None:
-    cases = explanations.describe_cases(explanations.choose_cases(flagged), features)
+    cases = explanations.study_cases(flagged, features)
     main_reasons, importance = side_by_side(
         flagged.sparkSession,
         cases.filter(F.col("feature_rank") == 1).collect,

@@ -14,6 +14,7 @@ from faresight.operators.trips import set_aside_trips, typed_trips, valid_trips
 from faresight.operators.zscore import fit_zscore, with_zscore_flag, zscore_threshold
 from faresight.session import side_by_side
 from faresight.settings import ModelSettings, TripRules
+from faresight.sources import layouts
 from faresight.sources.parquet import read_table
 
 
@@ -74,13 +75,14 @@ class Study:
     @cached_property
     def forest(self) -> Forest:
         """The forest in service."""
-        return Forest(read_table(self._spark, self._data_dir, "forest_nodes"), self.model.features)
+        nodes = read_table(self._spark, self._data_dir, "forest_nodes", layouts.FOREST_NODES)
+        return Forest(nodes, self.model.features)
 
     @cached_property
     def detector(self) -> Detector:
         """The forest in service, with its threshold set on the train period."""
         self.prepare("routes", "split", "forest")
-        return Detector.calibrate(self.forest, self.train, self.model)
+        return Detector.calibrate(self.forest, self.train, self.model, self.split.n_train)
 
     @cached_property
     def scored(self) -> DataFrame:

@@ -39,6 +39,10 @@ class Folder:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def discard(self) -> None:
+        """Delete this folder. Only for folders that the running job has made itself."""
+        self._files.delete(self._location, True)
+
     def write_json(self, name: str, content: Any) -> None:
         """Add a small JSON file that is either whole or absent."""
         draft = self.fresh("_draft")

@@ -1,4 +1,4 @@
-"""The declared schemas of what is read or written as a stream."""
+"""The declared schemas of the inputs. Reading with one saves a look into the files."""
 
 # The columns of a trip file that the features are made from.
 TRIP_FILE = """
@@ -22,3 +22,13 @@ CLEAN_FEED = f"message_no bigint, batch_no bigint, {_RECORD}"
 
 # A message that is still in wire format.
 WIRE_MESSAGES = "message_no bigint, received_at timestamp_ntz, message_key string, payload binary"
+
+FOREST_NODES = """
+    tree_no int, node_no int, left_no int, right_no int, feature string, threshold double,
+    n_rows int, node_depth int
+"""
+
+QUESTION_LOG = """
+    question_id bigint, asked_at timestamp_ntz, question string, reply_status int, latency_ms int,
+    model_reply string, menu_intent string
+"""

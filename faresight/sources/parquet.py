@@ -16,9 +16,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` in ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: str | None = None
+) -> DataFrame:
+    """The table ``name`` in ``data_dir``, under a declared schema or else its own."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_deliveries(

@@ -1,7 +1,7 @@
 """Parquet outputs that a job can be stopped in the middle of writing.
 
-Neither kind of output ever changes or deletes a published file, so a reader never sees half a
-result and a failed write never harms the previous one.
+Neither kind of output ever changes a published file, so a reader never sees half a result and a
+failed write never harms the previous one.
 """
 
 from __future__ import annotations
@@ -46,12 +46,24 @@ class StoredTable:
 
     Each replacement goes to the next numbered subfolder and counts once its manifest, which is
     written last, is there. ``written_by`` names the job to run when the table is absent.
+
+    Older versions stay, for readers that still use them. A stream, which writes one per
+    micro-batch, sets ``keep`` to drop all but that many of the versions that this very object
+    has written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, written_by: str = "the job that writes it"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        written_by: str = "the job that writes it",
+        keep: int | None = None,
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._written_by = written_by
+        self._keep = keep
+        self._own_versions: list[Folder] = []
 
     def current(self) -> Version | None:
         """The newest complete version, if there is one."""
@@ -91,6 +103,9 @@ class StoredTable:
             "notes": dict(notes or {}),
         }
         folder.write_json(_MANIFEST, manifest)
+        self._own_versions.append(folder)
+        if self._keep and len(self._own_versions) > self._keep:
+            self._own_versions.pop(0).discard()
         return Version(folder.path, **manifest)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> Version:

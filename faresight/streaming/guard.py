@@ -26,7 +26,7 @@ def guard(messages: DataFrame) -> DataFrame:
     seen_at = F.current_timestamp().alias("seen_at")
     keyed = without_nan(messages).select(
         signature().alias("signature"),
-        F.struct(seen_at, hour_start(F.col("received_at")).alias("hour_start")).alias("tally"),
+        F.struct(seen_at, hour_start("received_at").alias("hour_start")).alias("tally"),
         F.struct(*messages.columns).alias("message"),
         seen_at,
     )
@@ -71,7 +71,7 @@ class BoundedDedupe:
         # Spark's operator keeps whichever repeat it meets first, so it must meet only the earliest.
         combined = first_in_partition(without_nan(messages))
         earliest = first_in_partition(combined.repartition(signature()))
-        event_time = wall_clock_instant(F.col("received_at"))
+        event_time = wall_clock_instant("received_at")
         fresh = (
             earliest.withColumns({"signature": signature(), "event_time": event_time})
             .withWatermark("event_time", self._memory)

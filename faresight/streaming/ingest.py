@@ -53,7 +53,7 @@ class Ingest:
         self.clean = AppendFolder(spark, f"{folder}/clean")
         self.quarantine = AppendFolder(spark, f"{folder}/quarantine")
         self.audit = AppendFolder(spark, f"{folder}/audit")
-        self._waiting = StoredTable(spark, f"{folder}/waiting")
+        self._waiting = StoredTable(spark, f"{folder}/waiting", keep=queries.KEPT_VERSIONS)
         self._spark = spark
         self._folder = folder
         self._rules = rules

@@ -37,7 +37,7 @@ class LiveSummary:
         summarize: Callable[[DataFrame], DataFrame],
         keys: Sequence[str],
     ):
-        self.table = StoredTable(spark, f"{folder}/table", "its stream")
+        self.table = StoredTable(spark, f"{folder}/table", "its stream", queries.KEPT_VERSIONS)
         self._folder = folder
         self._summarize = summarize
         self._keys = keys
@@ -76,7 +76,7 @@ class QualityMonitor:
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: FeedRules = FeedRules()):
-        self.table = StoredTable(spark, f"{folder}/table", "the quality monitor")
+        self.table = StoredTable(spark, f"{folder}/table", "its stream", queries.KEPT_VERSIONS)
         self._spark = spark
         self._folder = folder
         self._rules = rules
@@ -109,7 +109,7 @@ class QualityMonitor:
         """Every arrival counts as blocked, and each message that passed takes one back."""
         arrivals = guard.hourly_arrivals(guarded).withColumn("blocked", F.col("n_rows"))
         passed = guard.passed(guarded).select(
-            hour_start(F.col("received_at")).alias("hour_start"),
+            hour_start("received_at").alias("hour_start"),
             F.lit(-1).alias("blocked"),
             *(is_out_of_range(rule).cast("int").alias(rule.counter) for rule in self._rules.ranges),
             lacks_a_value(self._rules).cast("int").alias("rows_with_nulls"),

@@ -71,6 +71,7 @@ JOBS = [
     (bias.flagged_medians, bias_sql.FLAGGED_MEDIANS),
     (bias.over_representation, bias_sql.OVER_REPRESENTATION),
     (drift.drift_report, drift_sql.DRIFT_REPORT),
+    (drift.psi_long, drift_sql.PSI_LONG),
     (drift.decile_edges, drift_sql.DECILE_EDGES),
     (drift.psi_bins, drift_sql.PSI_BINS),
     (drift.psi_scenarios, drift_sql.PSI_SCENARIOS),
