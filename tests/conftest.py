@@ -1,5 +1,6 @@
 import os
 import shutil
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -45,6 +46,31 @@ def data_dir(request):
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--data-set"))
 
 
+@pytest.fixture(scope="session")
+def larger_data_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """A block in which a method fails, before doing its work or just ``after``."""
+
+    @contextmanager
+    def failing(owner, method, after=False):
+        original = getattr(owner, method)
+
+        def fail(*args, **kwargs):
+            if after:
+                original(*args, **kwargs)
+            raise OSError("simulated crash")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(owner, method, fail)
+            yield
+
+    return failing
+
+
 @pytest.fixture(scope="session", params=["empty", "single", "identical", "tied"])
 def edge_case_dir(request, data_dir, tmp_path_factory):
     """Tables with no row, one row, only equal rows, or many ties and null keys."""
