@@ -37,9 +37,9 @@ def minutes_between(start: str, end: str) -> Column:
     return F.expr(f"{_elapsed(end, _MINUTE)} - {_elapsed(start, _MINUTE)}")
 
 
-def hour_number(time: str) -> Column:
-    """Whole hours since 1970."""
-    return F.expr(_elapsed(time, _HOUR))
+def time_slot(time: str, seconds: int) -> Column:
+    """How many whole slots of that many seconds have passed since 1970."""
+    return F.expr(_elapsed(time, seconds))
 
 
 def hour_of_day(time: str) -> Column:

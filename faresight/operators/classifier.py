@@ -140,7 +140,8 @@ class WordModel:
             small_table(question_log.sparkSession, described, "question string, intent string")
         )
         label = F.array_position(F.lit(self._labels), F.col("intent")) - 1
-        self._model = NaiveBayes(smoothing=0.1).fit(self._encode(examples.withColumn("label", label)))
+        labelled = self._encode(examples.withColumn("label", label))
+        self._model = NaiveBayes(smoothing=0.1).fit(labelled)
 
     def reply(self, texts: DataFrame) -> DataFrame:
         predicted = self._model.transform(self._encode(texts))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from faresight.functions.logic import first_match, records
 from faresight.functions.numeric import sql_number
-from faresight.operators.quantiles import Distribution, approximate_quantiles, distributions
+from faresight.operators.quantiles import Distribution, distributions
 from faresight.settings import DriftSettings
 from faresight.sources.small import small_table
 
@@ -45,19 +45,15 @@ class Profile:
 
     @classmethod
     def learn(
-        cls, rows: DataFrame, settings: DriftSettings = DriftSettings(), approximate: bool = False
+        cls, rows: DataFrame, settings: DriftSettings = DriftSettings(), tolerance: float = 0.0
     ) -> Profile:
-        """The profile of ``rows``. With ``approximate`` the edges come from a sketch."""
+        """The profile of ``rows``, with quantiles that are exact or within a share of the rows."""
         levels = [Fraction(step, settings.bins) for step in range(settings.bins + 1)]
-        if approximate:
-            sketched = approximate_quantiles(rows, settings.features, levels)
-            quantiles = {name: list(map(float, values)) for name, values in sketched.items()}
-        else:
-            found = distributions(rows, settings.features, levels)
-            quantiles = {name: one.quantiles for name, one in found.items()}
-            counts = {name: _known_counts(one, settings.bins) for name, one in found.items()}
-            if all(counts.values()):
-                return cls(quantiles, counts, settings)
+        found = distributions(rows, settings.features, levels, tolerance)
+        quantiles = {name: one.quantiles for name, one in found.items()}
+        counts = {name: _known_counts(one, settings.bins) for name, one in found.items()}
+        if all(counts.values()):
+            return cls(quantiles, counts, settings)
         counted = cls(quantiles, {}, settings)._count(rows, (), (0,)).collect()
         return cls(quantiles, {row.feature: row.counts for row in counted}, settings)
 

@@ -9,8 +9,9 @@ signature that fills a large part of the feed costs no more than any other.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ SIGNATURE = ("tpep_pickup_datetime", "total_amount")
 
 _SIGNATURES_PER_SHARD = 2_000_000
 _MIN_SHARDS = 32
-_ROWS_PER_REDUCTION = 250_000
+_BATCHES_PER_STRETCH = 25
+_SHARDS_PER_PARTITION = 16
 
 
 def signature() -> Column:
@@ -71,35 +73,42 @@ def count_duplicates(messages: DataFrame) -> DataFrame:
     )
 
 
-def first_in_partition(messages: DataFrame) -> DataFrame:
-    """The first message of each signature within each partition of a table or a micro-batch.
+def thin_out_repeats(messages: DataFrame) -> DataFrame:
+    """Drop repeats that lie near an earlier message in their partition, in constant memory.
 
-    This keeps no state, so on a stream it can go ahead of an operator that does. The messages
-    must be without NaN.
+    This keeps no state, so it also applies to a stream. The messages must be without NaN.
     """
+    earliest, stretch = _earliest_per_signature(), _BATCHES_PER_STRETCH
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, stretch)):
+            yield from earliest(pa.Table.from_batches(some)).to_batches(len(some[0]) or None)
+
+    return messages.mapInArrow(thin_out, messages.schema)
+
+
+def first_in_micro_batch(messages: DataFrame) -> DataFrame:
+    """The first message of each signature within each micro-batch of a stream without NaN.
+
+    An aggregation would keep state. This does not, so it can go ahead of an operator that does.
+    """
+    partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard = F.pmod(F.xxhash64(signature()), F.lit(_SHARDS_PER_PARTITION * partitions))
+    grouped = thin_out_repeats(messages).groupBy(shard)
+    return grouped.applyInArrow(_earliest_per_signature(), messages.schema)
+
+
+def _earliest_per_signature() -> Callable[[pa.Table], pa.Table]:
     pickup, total = SIGNATURE
-    step = _ROWS_PER_REDUCTION
 
-    def earliest(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches).sort_by("message_no")
+    def earliest(table: pa.Table) -> pa.Table:
+        table = table.sort_by("message_no")
         totals = pc.add(table[total], 0.0)
         keyed = pa.table({pickup: table[pickup], total: totals, "row": np.arange(len(table))})
         rows = keyed.group_by([pickup, total], use_threads=False).aggregate([("row", "min")])
-        return table.take(rows["row_min"]).to_batches(max_chunksize=10_000)
-
-    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_held, limit = [], 0, step
-        for batch in batches:
-            held.append(batch)
-            n_held += len(batch)
-            if n_held > limit:
-                held = earliest(held)
-                n_held = sum(map(len, held))
-                limit = 2 * n_held + step
-        if held:
-            yield from earliest(held)
+        return table.take(rows["row_min"])
 
-    return messages.mapInArrow(reduce_partition, messages.schema)
+    return earliest
 
 
 @dataclass(frozen=True)
@@ -147,7 +156,7 @@ def probable_first_arrivals(messages: DataFrame, size: FilterSize) -> DataFrame:
 
     cores = messages.sparkSession.sparkContext.defaultParallelism
     return (
-        first_in_partition(without_nan(messages))
+        thin_out_repeats(without_nan(messages))
         .withColumn("shard", hashed(-1, size.shards))
         .repartition(size.shards if size.shards > _MIN_SHARDS else cores, "shard")
         .sortWithinPartitions("shard", "message_no")

@@ -22,6 +22,7 @@ from faresight.errors import DataCheckError
 from faresight.functions.logic import holds
 from faresight.operators import trees
 from faresight.operators.quantiles import costly_quantile
+from faresight.operators.ranking import enough_for
 from faresight.operators.schemas import require_columns, require_features
 from faresight.settings import MODEL_FEATURES, ModelSettings
 from faresight.sources.small import collect_small
@@ -78,10 +79,9 @@ def _deal(train: DataFrame, n_rows: int, settings: ModelSettings, key: str) -> D
     """Give each tree a random hand of rows, a small multiple of its sample size.
 
     One deal spreads all rows over as many hands as they fill, and only hands that go to a tree
-    are shuffled. A table too small to serve every tree at once is dealt several times. A hand
-    is so much larger than a sample that the chance of it falling short is below 1e-25.
+    are shuffled. A table too small to serve every tree at once is dealt several times.
     """
-    n_hands = max(1, n_rows // (2 * settings.sample_size + 128))
+    n_hands = max(1, n_rows // enough_for(settings.sample_size))
     n_deals = math.ceil(settings.trees / n_hands)
     deals = train.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(n_deals - 1))))
     hand = F.pmod(F.xxhash64(F.lit(settings.seed), "deal", key), F.lit(n_hands))
@@ -213,8 +213,8 @@ class Detector:
         A caller that knows the number of train rows saves a pass by giving it.
         """
         n_train = train.count() if n_train is None else n_train
-        scored = forest.score(train)
-        return cls(forest, costly_quantile(scored, "iso_forest_score", settings.alert_level, n_train))
+        scored, level = forest.score(train), settings.alert_level
+        return cls(forest, costly_quantile(scored, "iso_forest_score", level, n_train))
 
     @property
     def is_flagged(self) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faresight.functions.numeric import hundredths, sql_number
 from faresight.operators.quantiles import exact_quantile
+from faresight.sources.scratch import checkpoint_measured
 
 
 def histogram(rows: DataFrame, column: str, bins: int, in_cents: bool = False) -> DataFrame:
@@ -15,9 +16,10 @@ def histogram(rows: DataFrame, column: str, bins: int, in_cents: bool = False) -
     With ``in_cents`` the bins are worked out in whole hundredths, so that an amount exactly on
     a boundary cannot slip into the bin below.
     """
-    present = rows.dropna(subset=column)
-    extremes = present.agg(F.min(column), F.max(column)).first()
-    low, high = (sql_number(float(end or 0)) for end in extremes)
+    per_value, extremes = checkpoint_measured(
+        rows.dropna(subset=column).groupBy(column).count(), low=F.min(column), high=F.max(column)
+    )
+    low, high = (sql_number(float(extremes[end] or 0)) for end in ("low", "high"))
     if low == high:
         place = "0"
     elif in_cents:
@@ -25,12 +27,13 @@ def histogram(rows: DataFrame, column: str, bins: int, in_cents: bool = False) -
         place = f"{bins} * ({value} - {start}) div ({stop} - {start})"
     else:
         place = f"floor({bins} * ({column} - {low}) / ({high} - {low}))"
-    counts = present.groupBy(F.expr(f"int(least({place}, {bins - 1})) AS bin_no")).count()
+    bin_no = F.expr(f"int(least({place}, {bins - 1})) AS bin_no")
+    counts = per_value.groupBy(bin_no).agg(F.sum("count").alias("trips"))
     return counts.selectExpr(
         "bin_no",
         f"{low} + bin_no * ({high} - {low}) / {bins} AS bin_low",
         f"{low} + (bin_no + 1) * ({high} - {low}) / {bins} AS bin_high",
-        "count AS trips",
+        "trips",
     )
 
 

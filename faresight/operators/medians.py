@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faresight.operators.lookup import GroupLookup
-from faresight.operators.quantiles import MAX_SORTED_ROWS, count_cells, part_between
+from faresight.operators.quantiles import count_cells, part_between
+
+# The most values of one group that are ever sorted in one task.
+MAX_SORTED_ROWS = 100_000
 
 
 def group_medians(
@@ -46,7 +49,8 @@ def _narrow(
     settled: its ``middle`` is null from then on.
     """
     group = [*keys, "group_rows", "middle"]
-    cells = count_cells(stretches.attach(values).filter("value BETWEEN start AND stop"), group, cell)
+    inside = stretches.attach(values).filter("value BETWEEN start AND stop")
+    cells = count_cells(inside, group, cell)
     central = cells.filter("middle IS NULL OR (middle > below - 1 AND middle < below + n_rows)")
     narrowed = """struct(
         if(count(*) = 1, min(low), min(high)) AS start,

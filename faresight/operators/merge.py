@@ -16,7 +16,9 @@ from faresight.operators.trips import valid_trips
 from faresight.settings import TripRules
 
 
-def merge_trips(silver: DataFrame, delivery: DataFrame, rules: TripRules = TripRules()) -> DataFrame:
+def merge_trips(
+    silver: DataFrame, delivery: DataFrame, rules: TripRules = TripRules()
+) -> DataFrame:
     """The feature table as it would be had the typed ``delivery`` been there from the start.
 
     A delivered trip replaces the one with its ``trip_id``, or removes it if it is no longer

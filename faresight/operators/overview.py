@@ -15,7 +15,7 @@ def headline_numbers(silver: DataFrame, excluded: DataFrame, scored: DataFrame)
     """One row with the trips analysed, set aside and flagged, and the number of routes."""
     per_route = silver.groupBy(*ROUTE).count()
     counts = [
-        per_route.agg(F.sum("count").alias("trips_analyzed"), F.count("*").alias("distinct_routes")),
+        per_route.selectExpr("sum(count) AS trips_analyzed", "count(*) AS distinct_routes"),
         excluded.agg(F.count("*").alias("trips_set_aside")),
         scored.agg(F.count_if("iso_forest_flag").alias("trips_flagged")),
     ]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from faresight.errors import DataCheckError
 from faresight.functions.clock import wall_time
 from faresight.functions.logic import records
-from faresight.operators.quantiles import approximate_quantiles, times_until_quantile
+from faresight.operators.quantiles import cut_in_time
 from faresight.sources.scratch import checkpoint_measured
 from faresight.sources.small import small_table
 
@@ -22,22 +22,25 @@ class TimeSplit:
     """Trips picked up until ``cut`` are for training and later ones for validation.
 
     A random split would let the model learn from the days that it is judged on. ``cut`` is None
-    if there were no trips to split, and ``n_train`` if the train rows have not been counted.
+    if there were no trips to split.
     """
 
     cut: datetime | None
-    n_train: int | None = None
+    n_train: int
+    n_validation: int
 
     @classmethod
-    def exact(cls, trips: DataFrame, train_share: float) -> TimeSplit:
-        """The split at the exact quantile of the pickup times."""
-        return cls(*times_until_quantile(trips, "pickup_time", train_share))
+    def find(cls, trips: DataFrame, train_share: float, tolerance: float = 0.0) -> TimeSplit:
+        """The split at a quantile of the pickup times, exact or within a share of the rows."""
+        return cls(*cut_in_time(trips, "pickup_time", train_share, tolerance))
+
+    def to_json(self) -> list:
+        return [self.cut and self.cut.isoformat(), self.n_train, self.n_validation]
 
     @classmethod
-    def approximate(cls, trips: DataFrame, train_share: float) -> TimeSplit:
-        """A split within a ten-thousandth of the rows of the exact one, from a single pass."""
-        found = approximate_quantiles(trips, ["pickup_time"], [train_share])
-        return cls(found.get("pickup_time", [None])[0])
+    def from_json(cls, stored: list) -> TimeSplit:
+        cut, n_train, n_validation = stored
+        return cls(cut and datetime.fromisoformat(cut), n_train, n_validation)
 
     @property
     def is_train(self) -> Column:
@@ -100,7 +103,7 @@ def category_shares(labelled: DataFrame, column: str, categories: Sequence[int])
 
 def segments(columns: Sequence[str], value_name: str) -> Column:
     """One row per whole-number column, with its name and its value."""
-    return records({"column_name": name, value_name: F.col(name).cast("bigint")} for name in columns)
+    return records({"column_name": name, value_name: F.expr(f"bigint({name})")} for name in columns)
 
 
 def vanished_categories(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:

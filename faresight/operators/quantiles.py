@@ -6,13 +6,17 @@ least and greatest value of each. That tells which cell holds a wanted rank. If
 cell's first or last, or all its values are equal, the answer is known; otherwise only that cell
 is cut up in another pass. Amounts in cents take one pass, arbitrary doubles two or three, and
 repeated values, however many, collapse before the shuffle.
+
+With a ``tolerance``, a cell that holds at most that share of the rows is not cut up. That gives
+an approximate quantile with a guaranteed rank error, nearly always from the first pass, and
+unlike ``percentile_approx`` it does not merge a sketch of every partition in one task.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from fractions import Fraction
 from typing import NamedTuple
@@ -20,13 +24,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faresight.functions.clock import epoch_seconds, from_epoch_seconds, hour_number, sql_time
+from faresight.functions.clock import epoch_seconds, from_epoch_seconds, time_slot, wall_time
 from faresight.functions.numeric import sql_number
 from faresight.sources.scratch import materialize
 
-# The most rows that are ever sorted in one task.
-MAX_SORTED_ROWS = 100_000
+# The share of the rows by which the rank of an approximate quantile may be off.
+RANK_TOLERANCE = 0.0005
 
+_MAX_TOP_LIST = 25_000
+_FIRST_CELL_SECONDS = 600
 _PARTS_PER_CELL = 1 << 16
 
 # The first cells widen with the magnitude, which suits any scale; there are about 340,000.
@@ -43,10 +49,10 @@ class _Cell(NamedTuple):
     below: int
     n_rows: int
 
-    def value_at(self, rank: int) -> float | None:
-        if rank == self.below or self.low == self.high:
-            return self.low
-        return self.high if rank == self.below + self.n_rows - 1 else None
+    @property
+    def up_to(self) -> int:
+        """The number of values up to and at ``high``."""
+        return self.below + self.n_rows
 
 
 @dataclass
@@ -55,51 +61,54 @@ class Distribution:
 
     n_rows: int
     levels: Sequence[Level]
-    cells: list[_Cell]
+    tolerance: float
+    cells: list[_Cell] = field(default_factory=list)
 
     @property
     def quantiles(self) -> list[float]:
-        """Per level, the value interpolated linearly at sorted position ``level * (n - 1)``."""
-        return [_interpolate(*self._neighbours(at), at) for at in self._positions]
+        """Per level, the value interpolated linearly at sorted position ``level * (n - 1)``.
 
-    @property
-    def lower_values(self) -> list[float]:
-        """Per level, the greatest value that is not above its quantile."""
-        return [self._neighbours(at)[0] for at in self._positions]
+        With a tolerance it is instead one of the values near there; the extremes are exact.
+        """
+        return [_interpolate(*self._neighbours(at), at) for at in self._positions()]
 
     def n_below(self, limit: float) -> int | None:
         """How many values are under ``limit``, if the cells tell; at a quantile they usually do."""
-        for at in self._positions:
+        for at in self._positions():
             lower, upper = self._neighbours(at)
             if lower < limit <= upper:
                 return math.ceil(at)
         return next((cell.below for cell in self.cells if cell.low == limit), None)
 
-    def unsettled(self) -> dict[_Cell, list[int]]:
-        """The cells that must be cut up, and the ranks wanted from each."""
-        wanted = {nearest(at) for at in self._positions for nearest in (math.floor, math.ceil)}
-        cells: dict[_Cell, list[int]] = {}
-        for rank in sorted(wanted):
-            if (cell := self._cell_of(rank)).value_at(rank) is None:
-                cells.setdefault(cell, []).append(rank)
-        return cells
+    def cell_of(self, rank: int) -> _Cell:
+        """The smallest known cell that holds the zero-based rank."""
+        return next(cell for cell in reversed(self.cells) if cell.below <= rank < cell.up_to)
+
+    def is_small(self, cell: _Cell) -> bool:
+        return cell.n_rows <= self.tolerance * self.n_rows
+
+    def unknown_ranks(self) -> list[int]:
+        wanted = {nearest(at) for at in self._positions() for nearest in (math.floor, math.ceil)}
+        return sorted(rank for rank in wanted if self._value_at(rank) is None)
 
-    @property
     def _positions(self) -> list[Fraction]:
-        return [_position(level, self.n_rows) for level in self.levels]
+        exact = [_position(level, self.n_rows) for level in self.levels]
+        return [Fraction(math.floor(at)) for at in exact] if self.tolerance else exact
 
-    def _neighbours(self, position: Fraction) -> list[float]:
-        ranks = math.floor(position), math.ceil(position)
-        return [self._cell_of(rank).value_at(rank) for rank in ranks]
+    def _neighbours(self, position: Fraction) -> tuple[float, float]:
+        return self._value_at(math.floor(position)), self._value_at(math.ceil(position))
 
-    def _cell_of(self, rank: int) -> _Cell:
-        return next(cell for cell in reversed(self.cells) if 0 <= rank - cell.below < cell.n_rows)
+    def _value_at(self, rank: int) -> float | None:
+        cell = self.cell_of(rank)
+        if rank == cell.up_to - 1 or cell.low == cell.high:
+            return cell.high
+        return cell.low if rank == cell.below or self.is_small(cell) else None
 
 
 def distributions(
-    rows: DataFrame, columns: Sequence[str], levels: Sequence[Level]
+    rows: DataFrame, columns: Sequence[str], levels: Sequence[Level], tolerance: float = 0.0
 ) -> dict[str, Distribution]:
-    """The exact quantiles of several numeric columns, which share the same passes over ``rows``.
+    """The quantiles of several numeric columns, which share the same passes over ``rows``.
 
     Null and NaN are skipped, and a column without any value is left out of the result.
     """
@@ -110,11 +119,13 @@ def distributions(
         return long.filter("value IS NOT NULL AND NOT isnan(value)")
 
     def values_in(cells: Sequence[tuple[int, _Cell]]) -> DataFrame:
-        ranges = (f"`{columns[series]}` {_between(cell, sql_number)}" for series, cell in cells)
+        ranges = (f"`{columns[series]}` {_between(cell)}" for series, cell in cells)
         return stacked(rows.filter(" OR ".join(ranges)))
 
     first_cells = count_cells(stacked(rows), ["series"], F.expr(_FIRST_CELL))
-    found = _settle(first_cells, levels, values_in)
+    found = _around_levels(first_cells, levels, tolerance)
+    while wanted := [(no, rank) for no, one in found.items() for rank in one.unknown_ranks()]:
+        _cut_up(found, wanted, values_in)
     return {name: found[series] for series, name in enumerate(columns) if series in found}
 
 
@@ -131,55 +142,47 @@ def exact_quantile(rows: DataFrame, column: str, level: Level) -> float | None:
 
 
 def costly_quantile(rows: DataFrame, column: str, level: Level, n_rows: int) -> float | None:
-    """A high quantile of ``n_rows`` values, none missing, that are computed only once.
+    """The exact high quantile of a column that is computed only once.
 
-    If few enough values lie above it, they are picked like a top list. Otherwise the column is
-    stored for the passes of :func:`exact_quantile`.
+    The column has ``n_rows`` values, or none at all. If few enough lie above the quantile, they
+    are picked like a top list. Otherwise the column is stored for :func:`exact_quantile`.
     """
     if n_rows == 0:
         return None
     position = _position(level, n_rows)
     n_top = n_rows - math.floor(position)
-    if n_top > MAX_SORTED_ROWS:
+    if n_top > _MAX_TOP_LIST:
         return exact_quantile(materialize(rows.select(column)), column, level)
     top = rows.select(column).orderBy(F.desc(column)).limit(n_top)
-    lowest = [value for value, in top.offset(max(n_top - 2, 0)).collect()]
-    return _interpolate(min(lowest), max(lowest), position) if lowest else None
+    last_two = [value for (value,) in top.offset(max(n_top - 2, 0)).collect() if value is not None]
+    return _interpolate(min(last_two), max(last_two), position) if last_two else None
 
 
-def times_until_quantile(rows: DataFrame, column: str, level: Level) -> tuple[datetime | None, int]:
-    """The latest time that is not after the column's quantile, and the rows up to and at it.
+def cut_in_time(
+    rows: DataFrame, column: str, level: Level, tolerance: float = 0.0
+) -> tuple[datetime | None, int, int]:
+    """The latest time that is not after the column's quantile, and the rows until and after it.
 
-    The first cells are clock hours, so the second pass reads only one hour of a sorted table.
+    The first cells are ten minutes long, so of a sorted table a second pass reads next to nothing.
     """
 
     def values_in(cells: Sequence[tuple[int, _Cell]]) -> DataFrame:
-        ranges = (_between(cell, lambda end: sql_time(from_epoch_seconds(end))) for _, cell in cells)
-        inside = rows.filter(" OR ".join(f"{column} {between}" for between in ranges))
+        ((_, cell),) = cells
+        ends = (wall_time(from_epoch_seconds(end)) for end in (cell.low, cell.high))
+        inside = rows.filter(F.col(column).between(*ends))
         return inside.select(F.lit(0).alias("series"), epoch_seconds(column).alias("value"))
 
     times = rows.selectExpr("0 AS series", f"{column} AS value").filter("value IS NOT NULL")
-    hours = count_cells(times, ["series"], hour_number("value"))
-    first_cells = hours.withColumns({end: epoch_seconds(end) for end in ("low", "high")})
-    if not (found := _settle(first_cells, [level], values_in).get(0)):
-        return None, 0
-    (latest,) = found.lower_values
-    while not (last := [cell for cell in found.cells if cell.high == latest]):
-        cell = next(cell for cell in reversed(found.cells) if cell.low == latest)
-        _cut_up({0: found}, {(0, cell): [cell.below]}, values_in)
-    return from_epoch_seconds(latest), last[0].below + last[0].n_rows
-
-
-def approximate_quantiles(
-    rows: DataFrame, columns: Sequence[str], levels: Sequence[Level], accuracy: int = 10_000
-) -> dict[str, list]:
-    """Values of each column whose rank is within ``n / accuracy`` of each level, from one pass.
-
-    Levels 0 and 1 give the exact extremes. A column without any value is left out.
-    """
-    wanted = F.expr(sql_number([float(level) for level in levels]))
-    sketches = [F.percentile_approx(name, wanted, accuracy).alias(name) for name in columns]
-    return {name: found for name, found in rows.agg(*sketches).first().asDict().items() if found}
+    slots = count_cells(times, ["series"], time_slot("value", _FIRST_CELL_SECONDS))
+    first_cells = slots.withColumns({end: epoch_seconds(end) for end in ("low", "high")})
+    if not (found := _around_levels(first_cells, [level], tolerance).get(0)):
+        return None, 0, 0
+    rank = math.floor(_position(level, found.n_rows))
+    while True:
+        cell = found.cell_of(rank)
+        if rank == cell.up_to - 1 or cell.low == cell.high or found.is_small(cell):
+            return from_epoch_seconds(cell.high), cell.up_to, found.n_rows - cell.up_to
+        _cut_up({0: found}, [(0, rank)], values_in)
 
 
 def count_cells(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
@@ -198,49 +201,46 @@ def part_between(low: str, high: str) -> Column:
     )
 
 
-_ValuesIn = Callable[[Sequence[tuple[int, _Cell]]], DataFrame]
-
-
-def _settle(
-    first_cells: DataFrame, levels: Sequence[Level], values_in: _ValuesIn
+def _around_levels(
+    first_cells: DataFrame, levels: Sequence[Level], tolerance: float
 ) -> dict[int, Distribution]:
-    """Collect the few cells around each level of each series, and refine them as far as needed."""
+    """Collect, per series, its size and the few cells around each level."""
     sized = first_cells.selectExpr("*", "sum(n_rows) OVER (PARTITION BY series) AS size")
     positions = f"transform({sql_number([float(one) for one in levels])}, q -> q * (size - 1))"
     found: dict[int, Distribution] = {}
     for row in sized.filter(_is_near(positions)).collect():
         cell = _Cell(row.low, row.high, row.below, row.n_rows)
-        found.setdefault(row.series, Distribution(row.size, levels, [])).cells.append(cell)
-    while wanted := {
-        (series, cell): ranks for series in found for cell, ranks in found[series].unsettled().items()
-    }:
-        _cut_up(found, wanted, values_in)
+        found.setdefault(row.series, Distribution(row.size, levels, tolerance)).cells.append(cell)
     return found
 
 
 def _cut_up(
     found: Mapping[int, Distribution],
-    wanted: Mapping[tuple[int, _Cell], Sequence[int]],
-    values_in: _ValuesIn,
+    wanted: Sequence[tuple[int, int]],
+    values_in: Callable[[Sequence[tuple[int, _Cell]]], DataFrame],
 ) -> None:
-    """Divide the wanted cells in one pass, and add the parts around their ranks to ``found``."""
-    parents = list(wanted)
+    """Divide the cell of each wanted (series, rank) in one pass, and note the parts around it."""
+    places: dict[tuple[int, _Cell], list[int]] = {}
+    for series, rank in wanted:
+        cell = found[series].cell_of(rank)
+        places.setdefault((series, cell), []).append(rank - cell.below)
+    parents = list(places)
     choices = " ".join(
-        f"WHEN series = {series} AND value {_between(cell, sql_number)} THEN {number}"
+        f"WHEN series = {series} AND value {_between(cell)} THEN {number}"
         for number, (series, cell) in enumerate(parents)
     )
     values = values_in(parents).selectExpr("value", f"CASE {choices} END AS parent")
-    lows, highs, _, _ = (sql_number(field) for field in zip(*(cell for _, cell in parents)))
-    ranks = sql_number([[rank - key[1].below for rank in wanted[key]] for key in parents])
+    lows = sql_number([cell.low for _, cell in parents])
+    highs = sql_number([cell.high for _, cell in parents])
     part = part_between(f"{lows}[parent]", f"{highs}[parent]")
     parts = count_cells(values.filter("parent IS NOT NULL"), ["parent"], part)
-    for row in parts.filter(_is_near(f"{ranks}[parent]")).collect():
+    for row in parts.filter(_is_near(f"{sql_number(list(places.values()))}[parent]")).collect():
         series, cell = parents[row.parent]
         found[series].cells.append(_Cell(row.low, row.high, cell.below + row.below, row.n_rows))
 
 
-def _between(cell: _Cell, literal: Callable[[float], str]) -> str:
-    return f"BETWEEN {literal(cell.low)} AND {literal(cell.high)}"
+def _between(cell: _Cell) -> str:
+    return f"BETWEEN {sql_number(cell.low)} AND {sql_number(cell.high)}"
 
 
 def _is_near(positions: str) -> str:

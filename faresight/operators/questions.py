@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 MAX_INTENTS = 1_000
 REPLY_TIME_LIMIT_MS = 12_000
 
+_UNANSWERED = "intent_name string, questions bigint, status string"
+
 
 class Intent(NamedTuple):
     """One entry of the menu of canned questions."""
@@ -105,7 +107,7 @@ def answer_questions(
     without_cells = (
         asked.filter(~is_known)
         .withColumn("status", F.lit("unknown_intent"))
-        .union(small_table(spark, unanswered, "intent_name string, questions bigint, status string"))
+        .union(small_table(spark, unanswered, _UNANSWERED))
         .withColumns({"row_no": F.lit(0), "column_name": F.lit("")})
         .withColumn("cell_value", F.lit(None).cast("double"))
     )

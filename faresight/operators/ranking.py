@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from faresight.sources.small import small_table
 
 ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 20_000
+MAX_RANGES = 50_000
+_PROBES_PER_RANGE = 10
 
 
 def top_ranked(
@@ -31,32 +32,45 @@ def sample_by_key(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """A uniform sample of exactly ``size`` rows, or all if there are fewer.
 
     The draw depends only on the seed and the unique ``key``, unlike ``DataFrame.sample``, which
-    changes with the partitioning.
+    changes with the partitioning. The sample is the rows with the lowest hashes. So that not
+    every task sends ``size`` of them, hashes too high to have any real chance are dropped first.
     """
-    return rows.orderBy(F.xxhash64(F.lit(seed), key), key).limit(size)
+    draw = F.xxhash64(F.lit(seed), key)
+    share = enough_for(size) / max(rows.count(), 1)
+    if share < 1:
+        rows = rows.filter(draw < math.ceil(share * 2**64) - 2**63)
+    return rows.orderBy(draw, key).limit(size)
+
+
+def enough_for(size: int) -> int:
+    """How many rows to expect of a random draw so that the chance of under ``size`` is < 1e-25."""
+    return 2 * size + 128
 
 
 def with_position(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
     """The ``n_rows`` rows with their zero-based ``position`` in the order of a unique number.
 
-    The keys are cut into ranges of about equal size, each range is numbered by a task of its
-    own, and the sizes of the earlier ranges are added. The ranges are fixed values, so a task
-    that runs again gives the same numbers. ``rows`` is read three times and should be stored.
+    The keys are cut into ranges of about equal size, the ranges are numbered in parallel, and
+    the sizes of the earlier ranges are added. The limits are fixed values, so a task that runs
+    again gives the same numbers. ``rows`` is read three times and should be stored.
     """
-    spark = rows.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_RANGE), 2)
-    n_ranges = min(wanted, MAX_RANGES)
-    levels = [step / n_ranges for step in range(1, n_ranges)]
-    limits = sorted(set(rows.approxQuantile(key, levels, 0.25 / n_ranges))) or [0.0]
-    ranged = Bucketizer(
-        splits=[-math.inf, *limits, math.inf], inputCol=key, outputCol="key_range"
-    ).transform(rows)
+    splits = [-math.inf, *_range_limits(rows, key, n_rows), math.inf]
+    ranged = Bucketizer(splits=splits, inputCol=key, outputCol="key_range").transform(rows)
     sizes = dict(sorted(ranged.groupBy("key_range").count().collect()))
     starts = zip(sizes, accumulate(sizes.values(), initial=0))
-    offsets = small_table(spark, starts, "key_range double, range_start bigint")
+    offsets = small_table(rows.sparkSession, starts, "key_range double, range_start bigint")
     within = F.row_number().over(Window.partitionBy("key_range").orderBy(key))
     return (
         ranged.join(F.broadcast(offsets), "key_range")
         .withColumn("position", F.col("range_start") + within - 1)
         .drop("key_range", "range_start")
     )
+
+
+def _range_limits(rows: DataFrame, key: str, n_rows: int) -> list[float]:
+    """At most ``MAX_RANGES`` keys that divide the work evenly; they do not affect the result."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_ranges = min(max(8 * cores, n_rows // ROWS_PER_RANGE), MAX_RANGES)
+    share = min(_PROBES_PER_RANGE * n_ranges / max(n_rows, 1), 1.0)
+    probes = rows.select(key).sample(share, seed=0).toArrow()[key].sort().to_pylist()
+    return sorted(set(map(float, probes[:: len(probes) // n_ranges + 1]))) or [0.0]

@@ -12,9 +12,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 
 _LEAVES_PER_MASK_BLOCK = 2048
-_LEAVES_PER_TABLE_BLOCK = 64
+_LEAVES_PER_TABLE_BLOCK = 256
 _ROWS_PER_STEP = 1024
 
 
@@ -52,96 +53,80 @@ def leaf_boxes(nodes: dict[str, np.ndarray], n_features: int) -> dict[str, np.nd
     """Describe each leaf by the box of rows that reach it, from nodes sorted by tree and number.
 
     A row is in the box if ``low < value <= high`` for every feature. ``share`` is, per feature,
-    the part of the sample that the splits on that feature let through towards the leaf.
+    the part of the sample that the splits on that feature let through towards the leaf. The
+    leaves of a tree come from left to right, so that neighbours share most of their splits.
     """
     address = (nodes["tree_no"].astype(np.int64) << 32) + nodes["node_no"]
     shape = (len(address), n_features)
     low, high, share = np.full(shape, -np.inf), np.full(shape, np.inf), np.ones(shape)
-    is_leaf = nodes["left_no"] < 0
+    is_leaf, place = nodes["left_no"] < 0, np.zeros(len(address))
+    sides = (("left_no", high, np.minimum, -1), ("right_no", low, np.maximum, 1))
     for depth in range(int(nodes["node_depth"].max())):
         parent = np.flatnonzero(~is_leaf & (nodes["node_depth"] == depth))
         feature, threshold = nodes["feature"][parent], nodes["threshold"][parent]
-        for side, bound, tighten in (("left_no", high, np.minimum), ("right_no", low, np.maximum)):
+        for side, bound, tighten, direction in sides:
             child = address.searchsorted((address + nodes[side] - nodes["node_no"])[parent])
             low[child], high[child], share[child] = low[parent], high[parent], share[parent]
             bound[child, feature] = tighten(bound[child, feature], threshold)
             share[child, feature] *= nodes["n_rows"][child] / nodes["n_rows"][parent]
+            place[child] = place[parent] + direction * 0.5**depth
     length = nodes["node_depth"] + expected_depth(nodes["n_rows"])
     boxes = {"tree": nodes["tree_no"], "low": low, "high": high, "share": share, "length": length}
-    return {name: values[is_leaf] for name, values in boxes.items()}
+    in_order = np.lexsort((place, nodes["tree_no"]))
+    return {name: values[in_order[is_leaf[in_order]]] for name, values in boxes.items()}
 
 
 class _Grid:
-    """The intervals into which some leaves cut each feature, and which of them each leaf admits."""
+    """The intervals into which the chosen leaves cut each feature."""
 
-    def __init__(self, low: np.ndarray, high: np.ndarray):
-        self._low, self._high = low.T, high.T
-        self.ends = [np.unique([*lows, *highs, np.inf]) for lows, highs in zip(low.T, high.T)]
+    def __init__(self, leaves: dict[str, np.ndarray], chosen: slice | np.ndarray = slice(None)):
+        self._bounds = list(zip(leaves["low"][chosen].T, leaves["high"][chosen].T))
+        self.ends = [np.unique(np.concatenate([*pair, [np.inf]])) for pair in self._bounds]
 
-    def locate(self, columns) -> list[np.ndarray]:
+    def locate(self, columns: list[np.ndarray]) -> list[np.ndarray]:
         """Per feature, the interval of each value."""
         return [ends.searchsorted(values) for ends, values in zip(self.ends, columns)]
 
     def admits(self) -> list[np.ndarray]:
-        """Per feature, a table of intervals by leaves."""
+        """Per feature, whether each interval (row) lies in the box of each leaf (column)."""
         return [
-            (lows < ends[:, None]) & (ends[:, None] <= highs)
-            for ends, lows, highs in zip(self.ends, self._low, self._high)
+            (low < ends[:, None]) & (ends[:, None] <= high)
+            for ends, (low, high) in zip(self.ends, self._bounds)
         ]
 
 
-class _BlockSum:
-    """Adds up a result over blocks of leaves, each small enough to stay in the processor cache."""
-
-    def __init__(self, leaves: dict[str, np.ndarray], result_shape: tuple[int, ...]):
-        self._grid = _Grid(leaves["low"], leaves["high"])
-        self._n_trees = len(np.unique(leaves["tree"]))
-        self._result_shape = result_shape
-        self._blocks = []
-
-    def _add_block(self, grid: _Grid, tables: list[np.ndarray], *payload: np.ndarray) -> None:
-        self._blocks.append((grid.locate(self._grid.ends), tables, payload))
-
-    def __call__(self, columns: list[np.ndarray]) -> np.ndarray:
-        intervals = self._grid.locate(np.nan_to_num(values) for values in columns)
-        total = np.zeros((len(columns[0]), *self._result_shape))
-        for coarser, tables, payload in self._blocks:
-            own = [mapping.take(fine) for mapping, fine in zip(coarser, intervals)]
-            for start in range(0, len(total), _ROWS_PER_STEP):
-                step = slice(start, start + _ROWS_PER_STEP)
-                bits = tables[0].take(own[0][step], axis=0)
-                for table, interval in zip(tables[1:], own[1:]):
-                    bits &= table.take(interval[step], axis=0)
-                total[step] += self._look_up(bits, *payload)
-        return total / self._n_trees
-
-
-class PathLengths(_BlockSum):
+class PathLengths:
     """Maps feature columns to each row's mean path length.
 
     Every tree has one bit per leaf. A feature's interval clears the bits of the leaves that it
-    rules out, which leaves one bit per tree standing.
+    rules out, which leaves one bit per tree standing. The trees are taken in blocks whose masks
+    fit in the processor's cache.
     """
 
     def __init__(self, leaves: dict[str, np.ndarray]):
-        super().__init__(leaves, ())
         tree = leaves["tree"]
+        self._grid, self._n_trees, self._blocks = _Grid(leaves), len(np.unique(tree)), []
         bit = (np.arange(len(tree)) - tree.searchsorted(tree)) % 64
-        slot = (np.cumsum(bit == 0) - 1) * 64 + bit
-        for start in range(0, slot[-1] + 1, _LEAVES_PER_MASK_BLOCK):
-            chosen = (slot >= start) & (slot < start + _LEAVES_PER_MASK_BLOCK)
-            slots = slot[chosen] - start
-            n_words = slots[-1] // 64 + 1
-            grid = _Grid(leaves["low"][chosen], leaves["high"][chosen])
-            masks = [_pack(admitted, slots, n_words) for admitted in grid.admits()]
+        block, slot = np.divmod((np.cumsum(bit == 0) - 1) * 64 + bit, _LEAVES_PER_MASK_BLOCK)
+        for chosen in block == np.unique(block)[:, None]:
+            grid, slots = _Grid(leaves, chosen), slot[chosen]
             # The 65th entry, which is 0, serves a word that has no bit left.
-            lengths = np.zeros((n_words, 65))
-            lengths[slots // 64, slots % 64] = leaves["length"][chosen]
-            self._add_block(grid, masks, np.arange(n_words) * 65, lengths.ravel())
+            lengths = np.zeros((slots[-1] // 64 + 1, 65))
+            lengths[np.divmod(slots, 64)] = leaves["length"][chosen]
+            masks = [_pack(admitted, slots, len(lengths)) for admitted in grid.admits()]
+            self._blocks.append((grid.locate(self._grid.ends), masks, lengths))
 
-    @staticmethod
-    def _look_up(words: np.ndarray, offsets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return lengths.take(offsets + np.bitwise_count(words - np.uint64(1))).sum(axis=1)
+    def __call__(self, columns: list[np.ndarray]) -> np.ndarray:
+        intervals = self._grid.locate(np.nan_to_num(columns))
+        total = np.zeros(len(columns[0]))
+        for to_block, masks, lengths in self._blocks:
+            offsets = np.arange(0, lengths.size, 65)
+            for start in range(0, len(total), _ROWS_PER_STEP):
+                rows, words = slice(start, start + _ROWS_PER_STEP), ~np.uint64(0)
+                for mask, own, interval in zip(masks, to_block, intervals):
+                    words &= mask.take(own.take(interval[rows]), axis=0)
+                total[rows] += lengths.take(offsets + np.bitwise_count(words - 1)).sum(axis=1)
+        return total / self._n_trees
 
 
 def _pack(flags: np.ndarray, slots: np.ndarray, n_words: int) -> np.ndarray:
@@ -150,33 +135,52 @@ def _pack(flags: np.ndarray, slots: np.ndarray, n_words: int) -> np.ndarray:
     return np.packbits(spread, axis=1, bitorder="little").view("<u8")
 
 
-class Contributions(_BlockSum):
+class Contributions:
     """Maps feature columns to the Shapley value of each feature in each row's mean path length.
 
     What a leaf adds depends only on which of its features the row satisfies, so it is worked out
-    once for every such pattern and then looked up.
+    once for every such pattern. Neighbouring leaves see most rows of a batch alike, so their
+    patterns are read as one 64-bit word and looked up once per distinct word.
     """
 
     def __init__(self, leaves: dict[str, np.ndarray]):
-        super().__init__(leaves, (leaves["low"].shape[1],))
+        self._grid, self._n_trees, self._blocks = _Grid(leaves), len(np.unique(leaves["tree"])), []
+        leaves = _fill_last_word(leaves)
         used = np.isfinite(leaves["low"]) | np.isfinite(leaves["high"])
-        weight = used << np.maximum(used.cumsum(axis=1) - 1, 0)
-        all_met = weight.sum(axis=1)
-        offsets = np.cumsum(all_met + 1) - (all_met + 1)
-        table = _pattern_table(leaves, used, offsets)
-        pattern_type = np.min_scalar_type(all_met.max())
+        bits = (used << used.cumsum(axis=1)) >> 1
+        n_patterns = bits.sum(axis=1) + 1
+        bits = bits.astype(np.min_scalar_type(n_patterns.max() - 1))
+        offsets = np.cumsum(n_patterns) - n_patterns
+        self._table = _pattern_table(leaves, used, offsets)
         for start in range(0, len(used), _LEAVES_PER_TABLE_BLOCK):
             chosen = slice(start, start + _LEAVES_PER_TABLE_BLOCK)
-            grid = _Grid(leaves["low"][chosen], leaves["high"][chosen])
-            patterns = [
-                (all_met[chosen] - ~admitted * bit).astype(pattern_type)
-                for admitted, bit in zip(grid.admits(), weight[chosen].T)
-            ]
-            self._add_block(grid, patterns, offsets[chosen], table)
-
-    @staticmethod
-    def _look_up(patterns: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.ndarray:
-        return table.take(patterns.T + offsets[:, None], axis=0).sum(axis=0)
+            grid = _Grid(leaves, chosen)
+            met = [admitted * bit for admitted, bit in zip(grid.admits(), bits[chosen].T)]
+            self._blocks.append((grid.locate(self._grid.ends), met, offsets[chosen]))
+
+    def __call__(self, columns: list[np.ndarray]) -> np.ndarray:
+        intervals = self._grid.locate(np.nan_to_num(columns))
+        total = np.zeros((len(columns[0]), len(columns)))
+        for to_block, met, offsets in self._blocks:
+            patterns = 0
+            for bits, own, interval in zip(met, to_block, intervals):
+                patterns |= bits.take(own.take(interval), axis=0)
+            words = patterns.view(np.uint64).T.copy()
+            for word, starts in zip(words, offsets.reshape(len(words), -1)):
+                kinds = pa.array(word).dictionary_encode()
+                distinct = kinds.dictionary.to_numpy().view(patterns.dtype).reshape(-1, len(starts))
+                per_kind = self._table.take((distinct + starts).T, axis=0).sum(axis=0)
+                total += per_kind.take(kinds.indices.to_numpy(), axis=0)
+        return total / self._n_trees
+
+
+def _fill_last_word(leaves: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Pad the leaves to a multiple of eight with leaves of length 0, which contribute nothing."""
+    n_leaves = len(leaves["tree"])
+    chosen = np.minimum(np.arange(n_leaves + -n_leaves % 8), n_leaves - 1)
+    padded = {name: values[chosen] for name, values in leaves.items()}
+    padded["length"][n_leaves:] = 0
+    return padded
 
 
 def _pattern_table(leaves: dict, used: np.ndarray, offsets: np.ndarray) -> np.ndarray:

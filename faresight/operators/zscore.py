@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faresight.functions.logic import holds, records
 from faresight.functions.numeric import sql_number
-from faresight.operators.quantiles import Level, approximate_quantiles, exact_quantiles
+from faresight.operators.quantiles import RANK_TOLERANCE, Level, costly_quantile, distributions
 
 
 def moments(train: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -40,16 +40,18 @@ def fit_zscore(train: DataFrame, features: Sequence[str]) -> Column:
     return F.expr(f"double(greatest({', '.join([*distances, 'NULL', 'NULL'])}))")
 
 
-def zscore_threshold(
-    rows: DataFrame, zscore: Column, level: Level, approximate: bool = False
-) -> float | None:
-    """The quantile of the rows' own z-scores from which they are flagged."""
-    quantiles = approximate_quantiles if approximate else exact_quantiles
-    found = quantiles(rows.select(zscore.alias("zscore")), ["zscore"], [level])
-    return found.get("zscore", [None])[0]
+def zscore_threshold(rows: DataFrame, n_rows: int, zscore: Column, level: Level) -> float | None:
+    """The exact quantile of the z-scores of the ``n_rows`` rows, from which they are flagged."""
+    return costly_quantile(rows.select(zscore.alias("zscore")), "zscore", level, n_rows)
+
+
+def nearby_zscore_threshold(rows: DataFrame, zscore: Column, level: Level) -> float | None:
+    """One of the z-scores close to that quantile, for which nothing has to be stored."""
+    found = distributions(rows.select(zscore.alias("zscore")), ["zscore"], [level], RANK_TOLERANCE)
+    return found["zscore"].quantiles[0] if found else None
 
 
 def with_zscore_flag(rows: DataFrame, zscore: Column, threshold: float | None) -> DataFrame:
-    """``rows`` with ``baseline_zscore`` and ``baseline_flag``, which is set from the threshold on."""
+    """``rows`` with ``baseline_zscore``, and ``baseline_flag`` set from the threshold on."""
     is_flagged = holds(F.col("baseline_zscore") >= F.lit(threshold))
     return rows.withColumn("baseline_zscore", zscore).withColumn("baseline_flag", is_flagged)

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faresight.functions.clock import wall_time
 from faresight.operators import bias, overview, periods, zscore
 from faresight.operators.forest import grow_forest
 from faresight.operators.histograms import score_spread
+from faresight.operators.quantiles import RANK_TOLERANCE
 from faresight.plans.stages import warehouse_with_silver, write_scored
 from faresight.plans.study import Study
 from faresight.settings import ModelSettings
-from faresight.sources.scratch import materialize, scratch_path
+from faresight.sources.scratch import scratch_path
+from faresight.sources.small import small_table
 from faresight.sources.tables import StoredTable
 
 
@@ -33,15 +34,12 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cut between the periods from a one-pass sketch, and the exact counts on both sides."""
+    """An approximate cut between the periods and the exact counts on both sides, from one pass."""
     study = Study(spark, data_dir)
-    split = periods.TimeSplit.approximate(study.valid, study.model.train_share)
-    return study.valid.agg(
-        F.count("*").alias("n_rows"),
-        wall_time(split.cut).alias("split_time"),
-        F.count_if(split.is_train).alias("train_rows"),
-        F.count_if(~split.is_train).alias("validation_rows"),
-    )
+    split = periods.TimeSplit.find(study.valid, study.model.train_share, RANK_TOLERANCE)
+    row = (split.n_train + split.n_validation, split.cut, split.n_train, split.n_validation)
+    schema = "n_rows bigint, split_time timestamp_ntz, train_rows bigint, validation_rows bigint"
+    return small_table(spark, [row], schema)
 
 
 def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,21 +53,26 @@ def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     return zscore.moments(study.train, study.model.features)
 
 
-def zscore_flags(spark: SparkSession, data_dir: str, approximate: bool = False) -> DataFrame:
+def zscore_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score validation trips by their most extreme feature and flag the top percent."""
     study = Study(spark, data_dir)
+    return _flagged_by_zscore(study, study.zscore_threshold)
+
+
+def approx_zscore_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag about the top percent of z-scores, with an approximate threshold from one pass."""
+    study = Study(spark, data_dir)
     level = study.model.alert_level
-    threshold = zscore.zscore_threshold(study.validation, study.zscore, level, approximate)
+    threshold = zscore.nearby_zscore_threshold(study.validation, study.zscore, level)
+    return _flagged_by_zscore(study, threshold)
+
+
+def _flagged_by_zscore(study: Study, threshold: float | None) -> DataFrame:
     shown = F.lit(threshold).cast("double").alias("threshold")
     flagged = zscore.with_zscore_flag(study.validation, study.zscore, threshold)
     return flagged.select("trip_id", "baseline_zscore", shown, "baseline_flag")
 
 
-def approx_zscore_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag about the top percent of z-scores, with a threshold from a one-pass sketch."""
-    return zscore_flags(spark, data_dir, approximate=True)
-
-
 def iforest_fit(
     spark: SparkSession,
     data_dir: str,
@@ -117,8 +120,7 @@ def top_flagged(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFram
 
 def score_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """How unusual the flagged trips are: a histogram of their scores."""
-    scores = materialize(Study(spark, data_dir).flagged.select("iso_forest_score"))
-    return score_spread(scores, bins)
+    return score_spread(Study(spark, data_dir).flagged, bins)
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

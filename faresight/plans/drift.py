@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faresight.operators import drift, periods
 from faresight.operators.drift import Profile
+from faresight.operators.quantiles import RANK_TOLERANCE
 from faresight.plans.stages import warehouse_with_silver, write_drift
 from faresight.plans.study import Study
 from faresight.settings import CALENDAR_FEATURES, ROUTE, DriftSettings
@@ -54,9 +55,9 @@ def psi_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_psi_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The real drift of each monitored feature, over bins from a one-pass sketch."""
+    """The real drift of each monitored feature, over bins from approximate deciles."""
     study = Study(spark, data_dir)
-    profile = Profile.learn(study.train, approximate=True)
+    profile = Profile.learn(study.train, tolerance=RANK_TOLERANCE)
     return profile.compare(study.validation).select(
         "feature",
         F.lit(profile.n_rows).cast("bigint").alias("train_rows"),

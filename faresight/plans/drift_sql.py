@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from faresight.plans.features_sql import LABELLED_SILVER
 from faresight.settings import CALENDAR_FEATURES, DRIFT_FEATURES, FARE_FEATURES
 
+_LEVELS = [step / 10 for step in range(11)]
 _TRAIN = f"FROM ({LABELLED_SILVER}) WHERE is_train"
 _VALIDATION = f"SELECT *, 0 AS part FROM ({LABELLED_SILVER}) WHERE NOT is_train"
 
@@ -18,8 +19,7 @@ def _edges(train_values: str) -> str:
     SELECT feature, (row_number() OVER per_feature - 1)::INT AS edge_no, edge,
            edge_no = 0 OR lead(edge) OVER per_feature IS NULL AS is_outer
     FROM (
-        SELECT DISTINCT feature,
-               round(unnest(quantile_cont(x::DOUBLE, {[step / 10 for step in range(11)]})), 9) AS edge
+        SELECT DISTINCT feature, round(unnest(quantile_cont(x::DOUBLE, {_LEVELS})), 9) AS edge
         FROM ({train_values}) GROUP BY feature
     )
     WINDOW per_feature AS (PARTITION BY feature ORDER BY edge)
@@ -72,7 +72,8 @@ def psi(values: str, features: Sequence[str] = DRIFT_FEATURES) -> str:
 
 _SHIFTED_VALUES = f"""
 SELECT part, feature, if(feature IN {FARE_FEATURES}, x * factor, x) AS x FROM (
-    SELECT unnest([0, 20, 35, 50]) AS part, unnest([1e0, 1.2e0, 1.35e0, 1.5e0]) AS factor, feature, x
+    SELECT unnest([0, 20, 35, 50]) AS part, unnest([1e0, 1.2e0, 1.35e0, 1.5e0]) AS factor,
+           feature, x
     FROM ({long_form(_VALIDATION)})
 )
 """

@@ -26,7 +26,9 @@ def typed(raw: str) -> str:
 IN_RESERVED_ZONE = "(pulocationid IN (264, 265) OR dolocationid IN (264, 265))"
 
 
-def valid(raw: str = "trips", month: str = "2024-01", zones: str = f"NOT {IN_RESERVED_ZONE}") -> str:
+def valid(
+    raw: str = "trips", month: str = "2024-01", zones: str = f"NOT {IN_RESERVED_ZONE}"
+) -> str:
     return f"""
     SELECT *, date_diff('minute', pickup_time, dropoff_time) AS duration_minutes,
            hour(pickup_time) AS hour_of_day, isodow(pickup_time) AS day_of_week,

@@ -84,7 +84,8 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed record in each wire-format message, or the reason why it cannot be read."""
     registry = wire.load_registry(read_table(spark, data_dir, "feed_schemas"))
     messages = read_table(spark, data_dir, "trip_messages", layouts.WIRE_MESSAGES)
-    return wire.decode(messages.select("message_no", "payload").distinct(), registry).drop("payload")
+    delivered_once = messages.select("message_no", "payload").distinct()
+    return wire.decode(delivered_once, registry).drop("payload")
 
 
 def typed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +173,9 @@ def batch_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return expectations.audit_batches(checked_messages(spark, data_dir))
 
 
-def passenger_summary(spark: SparkSession, data_dir: str, clean_dir: str | None = None) -> DataFrame:
+def passenger_summary(
+    spark: SparkSession, data_dir: str, clean_dir: str | None = None
+) -> DataFrame:
     """Trips, mean fare and mean distance per passenger count, over all of a clean folder.
 
     Without the ``clean_dir`` of a running ingest, the feed is first landed in a new one.

@@ -89,7 +89,8 @@ CHECKED_MESSAGES = f"""
 SELECT *, CASE
     WHEN {_BAD_FARE} THEN 'fare_out_of_range'
     WHEN {_BAD_PASSENGERS} THEN 'passengers_out_of_range'
-    WHEN bool_or({_BAD_FARE} OR {_BAD_PASSENGERS}) OVER (PARTITION BY batch_no) IS NOT TRUE THEN NULL
+    WHEN bool_or({_BAD_FARE} OR {_BAD_PASSENGERS}) OVER (PARTITION BY batch_no) IS NOT TRUE
+        THEN NULL
     WHEN fare_amount IS NULL THEN 'fare_missing'
     WHEN passenger_count IS NULL THEN 'passengers_missing' END AS failed_rule
 FROM (

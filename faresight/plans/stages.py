@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,8 +97,8 @@ def write_model(
     """Fit a forest on the earlier silver trips and store it with its threshold and the split."""
     version = warehouse["silver"].require()
     silver = version.read(warehouse.spark)
-    split = split or TimeSplit.exact(silver, settings.train_share)
-    notes = {"cut": split.cut and split.cut.isoformat(), "silver": version.name}
+    split = split or TimeSplit.find(silver, settings.train_share)
+    notes = {"split": split.to_json(), "silver": version.name}
     return fit_and_store(warehouse["model"], split.train(silver), split.n_train, settings, **notes)
 
 
@@ -121,22 +120,21 @@ def write_scored(warehouse: Warehouse, settings: ModelSettings = ModelSettings()
     scored = with_zscore_flag(detector.flag(validation), *baseline)
     stored = warehouse["scored"].overwrite(scored, agreement_counts(), {"origin": origin})
     both = stored.metrics["both_flagged"]
-    log.info(
-        "scored %d trips: %s; the z-score catches %.1f%% of the forest's flags",
-        *(stored.n_rows, stored.metrics, 100 * both / max(both + stored.metrics["forest_only"], 1)),
-    )
+    agreement = both / max(both + stored.metrics["forest_only"], 1)
+    log.info("scored %d trips: %s, agreement %.3f", stored.n_rows, stored.metrics, agreement)
     return stored.read(spark)
 
 
 def write_explained(warehouse: Warehouse) -> DataFrame:
     """Store the validation trips with their contributions under the scoring stage's forest."""
-    spark, version, model = warehouse.spark, warehouse["silver"].require(), warehouse["model"].require()
-    silver, features, cut = version.read(spark), model.notes["features"], model.notes["cut"]
+    spark, version = warehouse.spark, warehouse["silver"].require()
+    model = warehouse["model"].require()
+    silver, features = version.read(spark), model.notes["features"]
     require_columns(silver, ["pickup_time", *features], "the silver table")
     if model.notes["silver"] != version.name:
         log.warning("the silver table is newer than the model; stage 2 would refit it")
     detector = load_detector(spark, model)
-    validation = TimeSplit(cut and datetime.fromisoformat(cut)).validation(silver)
+    validation = TimeSplit.from_json(model.notes["split"]).validation(silver)
     explained = detector.flag(validation, explain=True)
     origin = _origin(version.name, model.name)
     stored = warehouse["explained"].overwrite(explained, notes={"origin": origin}).read(spark)
@@ -180,7 +178,7 @@ def write_drift(
 
 
 def _checked_split(silver: DataFrame, settings: ModelSettings) -> TimeSplit:
-    split = TimeSplit.exact(silver, settings.train_share)
+    split = TimeSplit.find(silver, settings.train_share)
     for period in checked_bounds(split.label(silver)).collect():
         log.info(
             "%(period_name)s: %(n_rows)d trips from %(first_pickup)s to %(last_pickup)s",
@@ -205,8 +203,9 @@ def run_stages(
 ) -> DataFrame:
     """Run the chosen stages in order and describe the tables afterwards.
 
-    Only stage 1 reads ``inputs``. With ``resume``, a table is left alone if it is complete and
-    was made with the same settings from the same paths or table versions.
+    Only stage 1 reads ``inputs``; if it finds no valid trip, the run ends there. With ``resume``,
+    a table is left alone if it is complete and was made with the same settings from the same
+    paths or table versions.
     """
     stages = set(stages)
     if unknown := stages - STAGE_NAMES.keys():
@@ -222,12 +221,14 @@ def run_stages(
     if 1 in stages:
         trips = typed_trips(read_deliveries(warehouse.spark, inputs, key="trip_id"))
         made_from = (sorted(inputs), rules)
-        writers = {"silver": write_silver, "excluded": write_excluded}
-        due = [name for name in writers if is_due(name, *made_from)]
-        before = warehouse["silver"].current()
-        writes = (partial(writers[name], warehouse, trips, rules, _origin(*made_from)) for name in due)
-        side_by_side(warehouse.spark, *writes)
-        if "silver" in due and warehouse["silver"].current() == before:
+        earlier, found_none = warehouse["silver"].current(), False
+        if is_due("silver", *made_from):
+            write_silver(warehouse, trips, rules, _origin(*made_from))
+            found_none = warehouse["silver"].current() == earlier
+        # An earlier silver table that stays in force keeps the excluded trips that go with it.
+        if is_due("excluded", *made_from) and not (found_none and earlier):
+            write_excluded(warehouse, trips, rules, _origin(*made_from))
+        if found_none:
             return warehouse.describe()
     if 2 in stages and is_due("scored", version("silver"), model):
         write_scored(warehouse, model)

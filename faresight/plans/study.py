@@ -60,7 +60,7 @@ class Study:
 
     @cached_property
     def split(self) -> TimeSplit:
-        return TimeSplit.exact(self.valid, self.model.train_share)
+        return TimeSplit.find(self.valid, self.model.train_share)
 
     @cached_property
     def train(self) -> DataFrame:
@@ -99,7 +99,8 @@ class Study:
 
     @cached_property
     def zscore_threshold(self) -> float | None:
-        return zscore_threshold(self.validation, self.zscore, self.model.alert_level)
+        rows, level = self.validation, self.model.alert_level
+        return zscore_threshold(rows, self.split.n_validation, self.zscore, level)
 
     @property
     def scored_twice(self) -> DataFrame:

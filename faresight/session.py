@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MAX_ACTIONS_AT_ONCE = 16
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -34,6 +36,6 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Results come back in order. A failure is raised after all actions have ended.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -85,5 +85,5 @@ def read_records(bodies: pa.Array, fields: Sequence[Field], schema: pa.Schema) -
                 values = cursors.values(kind, cursors.sound & (branch == number))
                 widened = values.cast(columns[name].type, safe=False)
                 columns[name] = pc.coalesce(columns[name], widened)
-    is_whole = cursors.sound & (cursors.at == cursors.end)
-    return pa.StructArray.from_arrays(list(columns.values()), schema.names, mask=pa.array(~is_whole))
+    is_broken = pa.array(~cursors.sound | (cursors.at < cursors.end))
+    return pa.StructArray.from_arrays(list(columns.values()), schema.names, mask=is_broken)

@@ -7,8 +7,10 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from faresight.errors import ConfigurationError
+from faresight.session import side_by_side
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,22 +38,35 @@ def read_deliveries(
     """
     if not paths:
         raise ConfigurationError("no input path was given")
-
-    def read(path: str) -> DataFrame:
-        rows = spark.read.option("mergeSchema", True).parquet(str(path))
-        if key is None or key.lower() in map(str.lower, rows.columns):
-            return rows
-        first_of_file = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2)
-        return rows.withColumn(key, first_of_file + F.col("_metadata.row_index"))
-
     if isinstance(paths, Mapping):
-        labelled = paths.items()
-        tables = [read(path).select(F.lit(name).alias("delivery"), "*") for name, path in labelled]
+        tables = [
+            read_deliveries(spark, [path], key).select(F.lit(label).alias("delivery"), "*")
+            for label, path in paths.items()
+        ]
     else:
-        tables = [read(path) for path in paths]
+        tables = [_with_key(table, key) for table in _scan_per_schema(spark, list(map(str, paths)))]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
+def _scan_per_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """Paths with the same schema share a scan, which keeps the plan small for a long list."""
+
+    def schema_of(path: str) -> StructType:
+        return spark.read.option("mergeSchema", True).parquet(path).schema
+
+    alike: dict[StructType, list[str]] = {}
+    for path, schema in zip(paths, side_by_side(spark, *(partial(schema_of, p) for p in paths))):
+        alike.setdefault(schema, []).append(path)
+    return [spark.read.schema(schema).parquet(*members) for schema, members in alike.items()]
+
+
+def _with_key(rows: DataFrame, key: str | None) -> DataFrame:
+    if key is None or key.lower() in map(str.lower, rows.columns):
+        return rows
+    first_of_file = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2)
+    return rows.withColumn(key, first_of_file + F.col("_metadata.row_index"))
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None
 ) -> DataFrame:

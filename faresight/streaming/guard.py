@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faresight.functions.clock import hour_start, wall_clock_instant
-from faresight.operators.duplicates import first_in_partition, signature
+from faresight.operators.duplicates import first_in_micro_batch, signature
 from faresight.operators.feed import without_nan
 from faresight.sources import layouts
 from faresight.streaming import queries
@@ -69,8 +69,7 @@ class BoundedDedupe:
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         # Spark's operator keeps whichever repeat it meets first, so it must meet only the earliest.
-        combined = first_in_partition(without_nan(messages))
-        earliest = first_in_partition(combined.repartition(signature()))
+        earliest = first_in_micro_batch(without_nan(messages))
         event_time = wall_clock_instant("received_at")
         fresh = (
             earliest.withColumns({"signature": signature(), "event_time": event_time})
@@ -79,7 +78,8 @@ class BoundedDedupe:
             .select(*messages.columns)
         )
         writer = fresh.writeStream.format("parquet").option("path", f"{self._folder}/passed")
-        return queries.start(writer, self._folder, every)
+        with queries.state_on_disk(self._spark):
+            return queries.start(writer, self._folder, every)
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(layouts.FEED).parquet(f"{self._folder}/passed")

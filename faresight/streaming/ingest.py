@@ -123,10 +123,7 @@ class Ingest:
         writes = (partial(out.append, part_no, rows) for out, rows, n_rows in outputs if n_rows)
         side_by_side(judged.sparkSession, *writes)
         if n_failed:
-            log.warning(
-                "%d of %d batches failed the range checks; %d rows are in quarantine",
-                *(n_failed, n_batches, n_rejected),
-            )
+            log.warning("%d of %d batches failed, with %d rows", n_failed, n_batches, n_rejected)
         return replace(
             progress,
             next_batch_no=progress.next_batch_no + n_batches,
@@ -199,10 +196,10 @@ class WireIngest:
         return self.landing.clean.read(f"message_no bigint, batch_no bigint, {wire.RECORD_LAYOUT}")
 
     def _start_decoding(self, messages: DataFrame, every: str | None) -> StreamingQuery:
-        decoded = wire.decode(messages.select("message_no", "received_at", "payload"), self._registry)
+        decoded = wire.decode(messages.drop("message_key"), self._registry)
         slim = decoded.withColumn("payload", F.when(F.col("status") != "ok", F.col("payload")))
-        writer = slim.writeStream.format("parquet").partitionBy("status")
-        query = queries.start(writer.option("path", self._decoded), f"{self._folder}/decoding", every)
+        writer = slim.writeStream.format("parquet").option("path", self._decoded)
+        query = queries.start(writer.partitionBy("status"), f"{self._folder}/decoding", every)
         if every is None:
             query.awaitTermination()
         return query

@@ -85,7 +85,7 @@ def test_any_shifts_move_only_the_chosen_features_and_survive_the_wide_form(spar
     assert_same_rows(drift.to_long(drift.to_wide(compared, shifts)), compared)
 
 
-def test_sketched_deciles_are_close_and_their_psi_is_exact(spark, data_dir, periods):
+def test_approximate_deciles_are_close_and_their_psi_is_exact(spark, data_dir, periods):
     train, validation, _ = periods
     report = drift_jobs.approx_psi_report(spark, data_dir).collect()
     assert sorted(row.feature for row in report) == sorted(DRIFT_FEATURES)

@@ -86,7 +86,8 @@ def test_a_merge_replaces_removes_and_inserts_and_can_be_repeated(spark):
     late = [trip(4, fare_amount=20.0), trip(5, fare_amount=0.0), trip(7)]
     delivery = typed(spark, [*late, trip(8, datetime(2024, 2, 2))])
     after = merge.merge_trips(before, delivery)
-    assert_same_rows(after, silver_of(spark, [*map(trip, range(4)), trip(6, dolocationid=22), *late]))
+    untouched = [*map(trip, range(4)), trip(6, dolocationid=22)]
+    assert_same_rows(after, silver_of(spark, [*untouched, *late]))
     kinds = dict(merge.with_change_kind(after, before).select("trip_id", "change_kind").collect())
     assert kinds == dict.fromkeys(range(5), "updated") | {6: "unchanged", 7: "inserted"}
     assert_same_rows(merge.merge_trips(after, delivery), after)

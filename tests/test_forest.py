@@ -177,7 +177,8 @@ def test_a_planted_outlier_ranks_first_for_the_right_reasons(spark):
     detector = Detector.calibrate(Forest(grow_forest(rows, settings), FEATURES), rows, settings)
     assert detector.flag(rows).filter("iso_forest_flag").count() == 30
     outlier = spark.sql("SELECT -1, 9D, 1, 20D, 1D")
-    top = detector.flag(rows.union(outlier), explain=True).orderBy(F.desc("iso_forest_score")).first()
+    explained = detector.flag(rows.union(outlier), explain=True)
+    top = explained.orderBy(F.desc("iso_forest_score")).first()
     assert (top.trip_id, top.iso_forest_flag, top.shap_flat) == (-1, True, 0)
     assert min(top.shap_a, top.shap_c) > abs(top.shap_b)
 
@@ -214,7 +215,8 @@ def test_approximate_cut_and_threshold_stay_within_their_rank_error(spark, data_
     assert (times < split.split_time).sum() <= 0.831 * len(times) + 1
     assert split.train_rows + split.validation_rows == split.n_rows == len(times)
 
-    exact, near = anomalies.zscore_flags(spark, data_dir), anomalies.approx_zscore_flags(spark, data_dir)
+    exact = anomalies.zscore_flags(spark, data_dir)
+    near = anomalies.approx_zscore_flags(spark, data_dir)
     assert_same_rows(*(flags.select("trip_id", "baseline_zscore") for flags in (near, exact)))
     rows = by_key(near, "trip_id").values()
     scores = np.array([row["baseline_zscore"] for row in rows])

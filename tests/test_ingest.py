@@ -81,7 +81,7 @@ def test_a_batch_that_fails_whole_leaves_no_clean_file(spark, tmp_path):
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
-def test_a_crash_within_a_micro_batch_loses_and_repeats_nothing(spark, tmp_path, crash, after_commit):
+def test_a_crash_in_a_micro_batch_loses_and_repeats_nothing(spark, tmp_path, crash, after_commit):
     topic, out = tmp_path / "topic", str(tmp_path / "out")
     deliver(topic, feed_table(map(message, range(4))))
     with crash(StoredTable, "overwrite", after_commit), pytest.raises(StreamingQueryException):
@@ -158,7 +158,7 @@ def test_bounded_memory_is_exact_on_a_backlog(spark, data_dir):
 
 
 def test_the_bloom_filter_passes_no_repeat_and_loses_few(spark, monkeypatch):
-    monkeypatch.setattr(duplicates, "_ROWS_PER_REDUCTION", 5000)
+    monkeypatch.setattr(duplicates, "_BATCHES_PER_STRETCH", 2)
     messages = spark.range(90_000, numPartitions=2).select(
         F.col("id").alias("message_no"),
         F.expr("if(id % 3 = 0, NULL, string(id % 45000)) AS tpep_pickup_datetime"),

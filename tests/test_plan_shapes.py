@@ -41,7 +41,9 @@ def test_filtering_on_the_flag_scores_once(spark, data_dir):
     assert steps(Study(spark, data_dir).flagged, "ArrowEvalPython") == 1
 
 
-@pytest.mark.parametrize("job", [questions.top_fares, features.top_excluded, features.seeded_sample])
+@pytest.mark.parametrize(
+    "job", [questions.top_fares, features.top_excluded, features.seeded_sample]
+)
 def test_top_lists_need_no_full_sort(spark, data_dir, job):
     rows = job(spark, data_dir)
     assert (steps(rows, "TakeOrderedAndProject"), steps(rows, "Exchange")) == (1, 0)

@@ -50,7 +50,7 @@ def test_infinite_neighbours_do_not_stall_the_search(spark):
 def test_a_costly_quantile_is_the_same_by_top_list_and_by_passes(
     spark, monkeypatch, n_rows, max_sorted
 ):
-    monkeypatch.setattr(quantiles, "MAX_SORTED_ROWS", max_sorted)
+    monkeypatch.setattr(quantiles, "_MAX_TOP_LIST", max_sorted)
     values = SHAPES["signed"][:n_rows]
     rows = frame(spark, pa.table({"x": values})).repartition(3)
     found = quantiles.costly_quantile(rows, "x", 0.99, n_rows)
@@ -71,8 +71,22 @@ def test_the_time_cut_is_exact_and_counts_the_rows_up_to_it(spark, offsets, leve
     times = sorted(datetime(2024, 3, 10) + timedelta(microseconds=int(at)) for at in offsets)
     rows = frame(spark, pa.table({"time": [*times, None]})).repartition(3)
     cut = times[math.floor(level * (len(times) - 1))]
-    expected = cut, sum(time <= cut for time in times)
-    assert quantiles.times_until_quantile(rows, "time", level) == expected
+    expected = cut, sum(time <= cut for time in times), sum(time > cut for time in times)
+    assert quantiles.cut_in_time(rows, "time", level) == expected
+
+
+def test_approximate_quantiles_are_values_within_the_tolerance(spark):
+    found = quantiles.distributions(frame(spark, pa.table(SHAPES)), list(SHAPES), LEVELS, 0.1)
+    for name, values in SHAPES.items():
+        assert found[name].quantiles[:: len(LEVELS) - 1] == [values.min(), values.max()]
+        for level, value in zip(LEVELS, found[name].quantiles):
+            assert value in values
+            assert (values < value).mean() <= level + 0.1
+            assert (values <= value).mean() >= level - 0.1
+
+    times = [datetime(2024, 1, 1) + timedelta(seconds=7 * step) for step in range(N)]
+    cut, until, after = quantiles.cut_in_time(frame(spark, pa.table({"t": times})), "t", 0.83, 0.05)
+    assert (times[until - 1], until + after) == (cut, N) and abs(until / N - 0.83) <= 0.05
 
 
 @pytest.mark.parametrize("max_sorted", [2, 100_000])

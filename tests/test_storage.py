@@ -39,7 +39,7 @@ def test_parts_are_added_once_and_matched_by_name(spark, tmp_path, crash):
     assert folder.append(0, spark.range(2)) == {"n_rows": 2}
     assert folder.append(0, spark.range(2)) is None
     folder.append(1, spark.sql("SELECT 'new' AS note, 7L AS id"))
-    assert sorted(folder.read().select("id", "note").collect()) == [(0, None), (1, None), (7, "new")]
+    assert dict(folder.read().select("id", "note").collect()) == {0: None, 1: None, 7: "new"}
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

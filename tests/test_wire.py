@@ -101,8 +101,9 @@ def decoded(spark, payloads):
 
 def test_records_come_back_as_they_were_encoded(spark):
     note = "ünï\0çødé 🚕" * 5000
-    payloads = [encode(7, "", None, math.nan), encode(2**32 - 1, -1.5, "x", -(2**63), 2**31 - 1, note)]
-    first, second = ({k: v for k, v in row.items() if v is not None} for row in decoded(spark, payloads))
+    extreme = encode(2**32 - 1, -1.5, "x", -(2**63), 2**31 - 1, note)
+    rows = decoded(spark, [encode(7, "", None, math.nan), extreme])
+    first, second = ({name: row[name] for name in row if row[name] is not None} for row in rows)
     assert first == {"status": "ok", "schema_no": 7, "vendor_id": ""}
     assert second == {
         "status": "ok",
@@ -180,7 +181,8 @@ def test_a_kafka_topic_is_configured_from_the_session(spark):
     config = ingest.WireIngestConfig.from_session(session, "tables")
     assert (config.registry, config.output) == ("tables/feed_schemas.parquet", "landing")
     options = config.source.options()
-    assert (options["startingOffsets"], options["kafka.security.protocol"]) == ("earliest", "SASL_SSL")
+    assert options["startingOffsets"] == "earliest"
+    assert options["kafka.security.protocol"] == "SASL_SSL"
     assert options["kafka.sasl.jaas.config"].endswith(r'username="u" password="p\"w";')
     assert 'p"w' not in repr(config)
     assert "kafka.security.protocol" not in KafkaTopic("broker.test:9092", "cabs").options()
@@ -190,5 +192,6 @@ def test_kafka_records_get_unique_numbers_in_offset_order(spark):
     places = [(0, 0), (1, 0), (0, 1), (1, 1)]
     listed = [(b"cab", b"\0", *place, datetime(2024, 1, 1)) for place in places]
     layout = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    numbers = [row.message_no for row in as_wire_messages(small_table(spark, listed, layout)).collect()]
+    messages = as_wire_messages(small_table(spark, listed, layout))
+    numbers = [row.message_no for row in messages.collect()]
     assert numbers == sorted(set(numbers))
