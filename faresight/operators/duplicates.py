@@ -22,25 +22,30 @@ from pyspark.sql import functions as F
 from faresight.functions.numeric import without_negative_zero
 from faresight.operators.feed import RECORD_FIELDS, without_nan
 
-SIGNATURE = ("tpep_pickup_datetime", "total_amount")
+# The total comes first because Spark sorts fastest on keys that differ in their first bytes.
+SIGNATURE = ("total_amount", "tpep_pickup_datetime")
 
 _SIGNATURES_PER_SHARD = 2_000_000
-_MIN_SHARDS = 32
+_MIN_SHARDS = 16
 _BATCHES_PER_STRETCH = 25
 _SHARDS_PER_PARTITION = 16
 
 
 def signature() -> Column:
     """The signature of a message without NaN as a single value."""
-    pickup, total = SIGNATURE
-    return F.struct(pickup, without_negative_zero(F.col(total)).alias(total))
+    total, pickup = SIGNATURE
+    return F.struct(without_negative_zero(F.col(total)).alias(total), pickup)
+
+
+def _signature_hash(seed: int = 0) -> Column:
+    return F.xxhash64(F.lit(seed), signature())
 
 
 def first_arrivals(messages: DataFrame) -> DataFrame:
     """The first message of each signature, and the number of ``copies`` that arrived in all."""
     first = F.min_by(F.struct(*messages.columns), "message_no").alias("first")
-    grouped = without_nan(messages).groupBy(*SIGNATURE).agg(first, F.count("*").alias("copies"))
-    return grouped.select("first.*", "copies")
+    grouped = without_nan(messages).groupBy(*SIGNATURE)
+    return grouped.agg(first, F.count("*").alias("copies")).select("first.*", "copies")
 
 
 def count_duplicates(messages: DataFrame) -> DataFrame:
@@ -93,13 +98,13 @@ def first_in_micro_batch(messages: DataFrame) -> DataFrame:
     An aggregation would keep state. This does not, so it can go ahead of an operator that does.
     """
     partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard = F.pmod(F.xxhash64(signature()), F.lit(_SHARDS_PER_PARTITION * partitions))
+    shard = F.pmod(_signature_hash(), F.lit(_SHARDS_PER_PARTITION * partitions))
     grouped = thin_out_repeats(messages).groupBy(shard)
     return grouped.applyInArrow(_earliest_per_signature(), messages.schema)
 
 
 def _earliest_per_signature() -> Callable[[pa.Table], pa.Table]:
-    pickup, total = SIGNATURE
+    total, pickup = SIGNATURE
 
     def earliest(table: pa.Table) -> pa.Table:
         table = table.sort_by("message_no")
@@ -137,29 +142,21 @@ def probable_first_arrivals(messages: DataFrame, size: FilterSize) -> DataFrame:
     n_bits, n_hashes, columns = size.bits_per_shard, size.hashes, messages.columns
 
     def admit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, bits = None, None
+        bits = np.zeros(n_bits // 8 + 1, dtype=np.uint8)
         for batch in batches:
-            runs = np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)
-            for number, start, length in zip(*runs):
-                if number != shard:
-                    shard, bits = number, np.zeros(n_bits // 8 + 1, dtype=np.uint8)
-                run = batch.slice(start, length)
-                # A row is new exactly if it is the first to name one of the bits still unset.
-                named, first = np.unique(run["probes"].flatten().to_numpy(), return_index=True)
-                masks = (1 << (named % 8)).astype(np.uint8)
-                unset = bits[named // 8] & masks == 0
-                np.bitwise_or.at(bits, named // 8, masks)
-                yield run.select(columns).take(np.unique(first[unset] // n_hashes))
-
-    def hashed(seed: int, modulus: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), signature()), F.lit(modulus))
-
-    cores = messages.sparkSession.sparkContext.defaultParallelism
+            # A row is new exactly if it is the first to name one of the bits still unset.
+            named, first = np.unique(batch["probes"].flatten().to_numpy(), return_index=True)
+            masks = (1 << (named % 8)).astype(np.uint8)
+            unset = bits[named // 8] & masks == 0
+            np.bitwise_or.at(bits, named // 8, masks)
+            yield batch.select(columns).take(np.unique(first[unset] // n_hashes))
+
+    shard = F.pmod(_signature_hash(-1), F.lit(size.shards)).cast("int")
+    probes = (F.pmod(_signature_hash(seed), F.lit(n_bits)) for seed in range(n_hashes))
+    thinned = thin_out_repeats(without_nan(messages))
     return (
-        thin_out_repeats(without_nan(messages))
-        .withColumn("shard", hashed(-1, size.shards))
-        .repartition(size.shards if size.shards > _MIN_SHARDS else cores, "shard")
-        .sortWithinPartitions("shard", "message_no")
-        .withColumn("probes", F.array(*(hashed(seed, n_bits) for seed in range(n_hashes))))
-        .mapInArrow(admit, without_nan(messages).schema)
+        thinned.repartitionById(size.shards, shard)
+        .sortWithinPartitions("message_no")
+        .withColumn("probes", F.array(*probes))
+        .mapInArrow(admit, thinned.schema)
     )

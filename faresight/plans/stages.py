@@ -35,19 +35,23 @@ from faresight.sources.tables import StoredTable, Version
 
 log = logging.getLogger(__name__)
 
+# The key lets a sort divide a pickup time that many trips share.
+_PICKUP_ORDER = ("pickup_time", "trip_id")
+
 
 def by_pickup(trips: DataFrame) -> DataFrame:
     """Trips in time order, so that a reader of one period skips the files of the others."""
-    return trips.orderBy("pickup_time", "trip_id")
+    return trips.orderBy(*_PICKUP_ORDER)
 
 
 def write_silver(
     warehouse: Warehouse, trips: DataFrame, rules: TripRules = TripRules(), origin: str = ""
 ) -> DataFrame:
     """Store the feature table of the typed trips and return it. An empty one is not stored."""
-    valid = valid_trips(trips, rules)
-    routes = route_lookup(route_baselines(valid, rules))
-    silver = silver_table(valid, routes, rules)
+    routes = route_lookup(route_baselines(valid_trips(trips, rules), rules))
+    # The shuffle for the sort comes before the features, while the rows are half as wide.
+    in_ranges = trips.repartitionByRange(*_PICKUP_ORDER)
+    silver = silver_table(valid_trips(in_ranges, rules), routes, rules)
     if routes.n_rows == 0:
         log.warning("no valid trip from %s to %s; nothing written", rules.first_day, rules.last_day)
         return silver
