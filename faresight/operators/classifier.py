@@ -36,7 +36,7 @@ NO_INTENT = "NONE"
 
 class IntentModel(Protocol):
     def reply(self, texts: DataFrame) -> DataFrame:
-        """``texts`` with a free-text ``reply`` to each ``question``, null if there is none."""
+        """``texts`` with a free-text ``reply`` to each ``question`` that is not null, if any."""
 
 
 def classify(questions: DataFrame, menu: Sequence[Intent], model: IntentModel) -> DataFrame:
@@ -45,10 +45,10 @@ def classify(questions: DataFrame, menu: Sequence[Intent], model: IntentModel) -
     People ask the same things, so the model sees each distinct text once, and its choices are
     joined back by a digest of the text.
     """
-    keyed = questions.withColumn("digest", F.unhex(F.sha2("question", 256)))
+    asked = F.when(has_content(F.col("question")), F.col("question"))
+    keyed = questions.withColumns({"question": asked, "digest": F.unhex(F.sha2(asked, 256))})
     texts = keyed.groupBy("digest", "question").agg(F.count("*").alias("times_asked"))
-    replies = model.reply(texts.filter(has_content(F.col("question"))))
-    choices = with_named_intent(replies, F.col("reply"), menu)
+    choices = with_named_intent(model.reply(texts), F.col("reply"), menu)
     lookup = GroupLookup(
         choices.select("digest", "times_asked", "routed_intent"), ["digest"], "times_asked"
     )
@@ -114,7 +114,7 @@ class ServedModel:
         def ask_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             is_up = call("/models", None, health_time_limit) is not None
             for prompts in batches:
-                replies = [ask(prompt) if is_up else None for prompt in prompts.to_pylist()]
+                replies = [ask(text) if is_up and text else None for text in prompts.to_pylist()]
                 yield pa.array(replies, pa.string())
 
         reply = ask_all.asNondeterministic()(routing_prompt(F.col("question"), self.menu))
@@ -145,14 +145,15 @@ class WordModel:
 
     def reply(self, texts: DataFrame) -> DataFrame:
         predicted = self._model.transform(self._encode(texts))
-        is_sure = F.array_max(vector_to_array("probability")) >= self._confidence
+        certainty = F.array_max(vector_to_array("probability"))
+        is_sure = (F.size("words") > 0) & (certainty >= self._confidence)
         choice = F.get(F.lit(self._labels), F.col("prediction").cast("int"))
         return predicted.select(*texts.columns, F.when(is_sure, choice).alias("reply"))
 
     def _encode(self, texts: DataFrame) -> DataFrame:
         # Scripts without spaces count each character as a word.
         word = F.lit(r"\p{IsIdeographic}|[\p{L}\p{M}&&\P{IsIdeographic}]+")
-        words = F.regexp_extract_all(F.lower("question"), word, 0)
+        words = F.regexp_extract_all(F.lower(F.coalesce("question", F.lit(""))), word, 0)
         return self._hasher.transform(texts.withColumn("words", words))
 
 

@@ -156,13 +156,22 @@ class Profile:
 
         Null and NaN fall in no bin.
         """
-        value = f"{feature} * {sql_number((100 + shift) / 100)}"
+        value = _raised(feature, shift)
         inner = distinct_edges(self.quantiles.get(feature, ()))[1:-1]
         tests = [f"{value} < {sql_number(edge)}" for edge in inner]
         tests.append(f"{value} <= {sql_number(math.inf)}")
         return f"CASE {' '.join(f'WHEN {test} THEN {no}' for no, test in enumerate(tests))} END"
 
 
+def scale_columns(rows: DataFrame, columns: Sequence[str], shift: int) -> DataFrame:
+    """The rows of a what-if scenario: ``columns`` raised by ``shift`` percent, unrounded."""
+    return rows.withColumns({name: F.expr(_raised(name, shift)) for name in columns})
+
+
+def _raised(column: str, shift: int) -> str:
+    return f"{column} * {sql_number((100 + shift) / 100)}"
+
+
 def _known_counts(found: Distribution, bins: int) -> list[int] | None:
     """The counts per bin if the search for the quantiles has revealed them, which saves a pass."""
     below = [found.n_below(edge) for edge in distinct_edges(found.quantiles)[1:-1]]

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faresight.errors import ConfigurationError
 from faresight.functions.numeric import without_negative_zero
 from faresight.operators.feed import RECORD_FIELDS, without_nan
 
@@ -127,6 +128,8 @@ class FilterSize:
     @classmethod
     def for_load(cls, expected_signatures: int, error_rate: float) -> FilterSize:
         """The smallest filter that errs at ``error_rate`` once it holds the expected number."""
+        if not 0 < error_rate < 1:
+            raise ConfigurationError("error_rate must lie strictly between 0 and 1")
         shards = max(_MIN_SHARDS, math.ceil(expected_signatures / _SIGNATURES_PER_SHARD))
         per_shard = max(expected_signatures / shards, 64)
         hashes = -math.log2(error_rate)

@@ -50,7 +50,8 @@ class GroupLookup:
 
         A table within the limit is broadcast and the rows stay where they are. Of a larger one
         only the busy groups are: fewer than the limit can each hold more than a limit-th of all
-        rows, and the other groups are too small to skew a shuffle.
+        rows, and the other groups are too small to skew a shuffle. Should new rows crowd into one
+        of those, Spark's adaptive skew join splits it.
         """
         if self.n_groups <= self._max_broadcast:
             return self._join(rows, F.broadcast(self.groups), "left")

@@ -15,7 +15,8 @@ unlike ``percentile_approx`` it does not merge a sketch of every partition in on
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from fractions import Fraction
@@ -32,6 +33,7 @@ from faresight.sources.scratch import materialize
 RANK_TOLERANCE = 0.0005
 
 _MAX_TOP_LIST = 25_000
+_MAX_LISTED_VALUES = 1_000
 _FIRST_CELL_SECONDS = 600
 _PARTS_PER_CELL = 1 << 16
 
@@ -229,14 +231,31 @@ def _cut_up(
         f"WHEN series = {series} AND value {_between(cell)} THEN {number}"
         for number, (series, cell) in enumerate(parents)
     )
-    values = values_in(parents).selectExpr("value", f"CASE {choices} END AS parent")
-    lows = sql_number([cell.low for _, cell in parents])
-    highs = sql_number([cell.high for _, cell in parents])
-    part = part_between(f"{lows}[parent]", f"{highs}[parent]")
-    parts = count_cells(values.filter("parent IS NOT NULL"), ["parent"], part)
-    for row in parts.filter(_is_near(f"{sql_number(list(places.values()))}[parent]")).collect():
-        series, cell = parents[row.parent]
-        found[series].cells.append(_Cell(row.low, row.high, cell.below + row.below, row.n_rows))
+    labelled = values_in(parents).selectExpr(f"CASE {choices} END AS parent", "value")
+    values = labelled.filter("parent IS NOT NULL")
+    if sum(cell.n_rows for _, cell in parents) <= _MAX_LISTED_VALUES:
+        parts = _list_values(values)
+    else:
+        parts = _count_parts(values, [cell for _, cell in parents], list(places.values()))
+    for parent, low, high, below, n_rows in parts:
+        series, cell = parents[parent]
+        found[series].cells.append(_Cell(low, high, cell.below + below, n_rows))
+
+
+def _count_parts(values: DataFrame, parents: Sequence[_Cell], places: Sequence[list[int]]) -> list:
+    lows = sql_number([cell.low for cell in parents])
+    highs = sql_number([cell.high for cell in parents])
+    parts = count_cells(values, ["parent"], part_between(f"{lows}[parent]", f"{highs}[parent]"))
+    near = parts.filter(_is_near(f"{sql_number(places)}[parent]"))
+    return near.select("parent", *_Cell._fields).collect()
+
+
+def _list_values(values: DataFrame) -> Iterator[tuple]:
+    """One part per distinct value, when so few are left that this needs no shuffle."""
+    below: Counter[int] = Counter()
+    for (parent, value), n_rows in sorted(Counter(values.collect()).items()):
+        yield parent, value, value, below[parent], n_rows
+        below[parent] += n_rows
 
 
 def _between(cell: _Cell) -> str:

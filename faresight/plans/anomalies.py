@@ -100,6 +100,11 @@ def iforest_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.scored.select("trip_id", "iso_forest_score", threshold, "iso_forest_flag")
 
 
+def flagged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every validation trip that the forest in service flags, with its features and score."""
+    return Study(spark, data_dir).flagged.drop("iso_forest_flag")
+
+
 def method_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the forest adds: how many trips it flags, and how many the z-score catches too."""
     return bias.agreement(Study(spark, data_dir).scored_twice)

@@ -99,7 +99,11 @@ SELECT trip_id, mean_path_length, iso_forest_score FROM ({scored(SILVER_FEATURES
 """
 
 SCORED_VALIDATION = forest_flags(LABELLED_SILVER)
-FLAGGED_TRIPS = f"FROM ({SCORED_VALIDATION}) WHERE iso_forest_flag"
+
+FLAGGED_TRIPS = f"""
+SELECT * EXCLUDE (is_train, threshold, iso_forest_flag)
+FROM ({SCORED_VALIDATION}) WHERE iso_forest_flag
+"""
 
 SCORED_BY_BOTH = f"""
 SELECT forest.*, baseline_zscore, baseline_flag

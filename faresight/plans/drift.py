@@ -10,7 +10,7 @@ from faresight.operators.drift import Profile
 from faresight.operators.quantiles import RANK_TOLERANCE
 from faresight.plans.stages import warehouse_with_silver, write_drift
 from faresight.plans.study import Study
-from faresight.settings import CALENDAR_FEATURES, ROUTE, DriftSettings
+from faresight.settings import CALENDAR_FEATURES, FARE_FEATURES, ROUTE, DriftSettings
 
 
 def drift_report(
@@ -49,6 +49,11 @@ def psi_scenarios(
     return drift.with_retrain_decision(compared.select("feature", "shift_pct", "psi", "verdict"))
 
 
+def fare_rise_trips(spark: SparkSession, data_dir: str, shift: int = 20) -> DataFrame:
+    """The validation trips as a what-if scenario sees them, with their fare features raised."""
+    return drift.scale_columns(Study(spark, data_dir).validation, FARE_FEATURES, shift)
+
+
 def psi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real drift of each monitored feature, and whether to retrain."""
     return psi_scenarios(spark, data_dir, DriftSettings(shifts=())).drop("shift_pct")

@@ -82,6 +82,12 @@ DECILE_EDGES = _edges(long_form(_TRAIN))
 
 PSI_BINS = f"SELECT * EXCLUDE part FROM ({bins(long_form(_VALIDATION))})"
 
+FARE_RISE_TRIPS = f"""
+SELECT * EXCLUDE (is_train, part)
+         REPLACE ({", ".join(f"{name} * 1.2e0 AS {name}" for name in FARE_FEATURES)})
+FROM ({_VALIDATION})
+"""
+
 PSI_REPORT = f"""
 SELECT feature, psi, verdict, max(psi) OVER () >= 0.2 AS retrain
 FROM ({psi(long_form(_VALIDATION))})

@@ -47,6 +47,13 @@ def excluded_trips(
     return write_excluded(Warehouse(spark, output_dir), Study(spark, data_dir).trips, rules)
 
 
+def reserved_zone_trips(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
+    """Every raw trip that begins or ends in a reserved zone, valid in other respects or not."""
+    return Study(spark, data_dir).trips.filter(trips.touches_zones(rules.reserved_zones))
+
+
 def route_baseline(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """The normal fare per mile of every route, with the sums and the trip count behind it."""
     return baselines.route_baselines(Study(spark, data_dir, rules).valid, rules)

@@ -78,6 +78,7 @@ def labelled(rows: str) -> str:
 
 
 TYPED_SOURCE = typed("trips")
+RESERVED_ZONE_TRIPS = f"FROM ({TYPED_SOURCE}) WHERE {IN_RESERVED_ZONE}"
 VALID_TRIPS = valid()
 ROUTE_BASELINE = baselines(VALID_TRIPS)
 SILVER_FEATURES = silver(VALID_TRIPS)

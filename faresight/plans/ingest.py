@@ -31,6 +31,7 @@ class WireIngestConfig:
     source: str | KafkaTopic
     registry: str
     output: str
+    files_per_trigger: int | None = None
 
     @classmethod
     def from_session(
@@ -40,26 +41,30 @@ class WireIngestConfig:
 
         ``ingest.source``, ``ingest.registry`` and ``ingest.output`` are paths. If
         ``kafka.servers`` is set, ``kafka.topic`` is the source, with ``kafka.username`` and
-        ``kafka.password``; Spark hides the latter in its logs.
+        ``kafka.password``; Spark hides the latter in its logs. ``ingest.filesPerTrigger`` and
+        ``kafka.messagesPerTrigger`` limit the size of a micro-batch.
         """
 
         def setting(name: str) -> str | None:
             return spark.conf.get(f"spark.faresight.{name}", None)
 
+        def limit(name: str) -> int | None:
+            return int(setting(name) or 0) or None
+
         source = setting("ingest.source") or table_path(data_dir, "trip_messages")
         if servers := setting("kafka.servers"):
-            if not setting("kafka.topic"):
+            if not (topic := setting("kafka.topic")):
                 raise ConfigurationError("spark.faresight.kafka.topic is not set")
             login = setting("kafka.username"), setting("kafka.password") or ""
-            source = KafkaTopic(servers, setting("kafka.topic"), *login)
+            source = KafkaTopic(servers, topic, *login, limit("kafka.messagesPerTrigger"))
         registry = setting("ingest.registry") or table_path(data_dir, "feed_schemas")
         output = output_dir or setting("ingest.output") or scratch_path(spark, "ingest")
-        return cls(source, registry, output)
+        return cls(source, registry, output, limit("ingest.filesPerTrigger"))
 
     def messages(self, spark: SparkSession) -> DataFrame:
         if isinstance(self.source, KafkaTopic):
             return self.source.stream(spark)
-        return stream_files(spark, self.source, layouts.WIRE_MESSAGES)
+        return stream_files(spark, self.source, layouts.WIRE_MESSAGES, self.files_per_trigger)
 
     def job(self, spark: SparkSession) -> WireIngest:
         return WireIngest(spark, self.output, wire.load_registry(spark.read.parquet(self.registry)))

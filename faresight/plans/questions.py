@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faresight.errors import ConfigurationError
 from faresight.operators import canned, classifier, questions
+from faresight.plans.stages import warehouse_with_silver
 from faresight.plans.study import Study
 from faresight.plans.warehouse import Warehouse
 from faresight.session import side_by_side
 from faresight.sources import layouts
 from faresight.sources.parquet import read_table
 
+_TRIPS_BY_WEEKDAY_AND_HOUR = """
+    SELECT day_of_week, hour_of_day, count(*) AS trips FROM {silver} GROUP BY ALL
+"""
+
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total trips, total revenue, mean fare and mean distance."""
@@ -73,6 +78,16 @@ def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return canned.top_anomalies(Study(spark, data_dir).scored)
 
 
+def own_query(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    statement: str = _TRIPS_BY_WEEKDAY_AND_HOUR,
+) -> DataFrame:
+    """Store the feature table and run SQL on it as ``{silver}``; by default, the week's demand."""
+    return warehouse_with_silver(spark, data_dir, output_dir).sql(statement)
+
+
 def list_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The menu of canned questions by category."""
     return questions.intents_by_category(read_table(spark, data_dir, "intent_catalog"))

@@ -67,6 +67,10 @@ SELECT trip_id, pulocationid, dolocationid, trip_distance, speed_mph, fare_per_m
 FROM ({FLAGGED_TRIPS}) {BY_SCORE} LIMIT 20
 """
 
+TRIPS_BY_WEEKDAY_AND_HOUR = f"""
+SELECT day_of_week, hour_of_day, count(*) AS trips FROM ({VALID_TRIPS}) GROUP BY ALL
+"""
+
 LIST_INTENTS = """
 SELECT category, list(intent_name ORDER BY menu_order, intent_name) AS intent_names,
        count(*)::INT AS n_intents

@@ -14,7 +14,7 @@ import logging
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.errors import ConfigurationError
@@ -116,9 +116,9 @@ def write_scored(warehouse: Warehouse, settings: ModelSettings = ModelSettings()
     train, validation = split.train(silver), split.validation(silver)
     fit_forest = partial(write_model, warehouse, settings, split)
 
-    def fit_baseline() -> tuple:
-        zscore = fit_zscore(train, settings.features)
-        return zscore, zscore_threshold(validation, zscore, settings.alert_level)
+    def fit_baseline() -> tuple[Column, float | None]:
+        zscore, level = fit_zscore(train, settings.features), settings.alert_level
+        return zscore, zscore_threshold(validation, split.n_validation, zscore, level)
 
     detector, baseline = side_by_side(spark, fit_forest, fit_baseline)
     scored = with_zscore_flag(detector.flag(validation), *baseline)

@@ -16,6 +16,12 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let the passes of a job and the micro-batches of a stream reuse compiled code and workers.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Trip files compress so well that even a few megabytes are worth more than one task.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 _MAX_ACTIONS_AT_ONCE = 16

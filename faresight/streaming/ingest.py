@@ -145,6 +145,7 @@ class Ingest:
         if not (folder / _FLUSH_MARK).exists():
             folder.write_json(_FLUSH_MARK, {})
         progress, rows = Progress(**waiting.notes), waiting.read(self._spark)
+        # These are fewer rows than one batch, so one task takes them without a shuffle.
         batched = expectations.with_batch_no(rows, F.lit(progress.next_batch_no)).coalesce(1)
         landed = self._land(expectations.judge_batches(batched, self._rules), progress)
         self._commit(rows.limit(0), landed)

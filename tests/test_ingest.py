@@ -110,8 +110,9 @@ def test_messages_after_an_interrupted_flush_start_a_new_batch(spark, tmp_path,
 def test_wire_messages_land_as_their_decoded_records_would(spark, data_dir, tmp_path):
     messages = pq.read_table(f"{data_dir}/trip_messages.parquet").sort_by("message_no")
     topic, registry = tmp_path / "topic", f"{data_dir}/feed_schemas.parquet"
-    config = ingest.WireIngestConfig(str(topic), registry, str(tmp_path / "out"))
-    deliver(topic, messages[:130])
+    config = ingest.WireIngestConfig(str(topic), registry, str(tmp_path / "out"), 1)
+    deliver(topic, messages[:60])
+    deliver(topic, messages[60:130])
     config.job(spark).start(config.messages(spark))[-1].awaitTermination()
     deliver(topic, messages[130:])
     job = config.job(spark)

@@ -40,6 +40,7 @@ JOBS = [
     (features.valid_trips, features_sql.VALID_TRIPS),
     (features.silver_features, features_sql.SILVER_FEATURES),
     (features.excluded_trips, features_sql.EXCLUDED_TRIPS),
+    (features.reserved_zone_trips, features_sql.RESERVED_ZONE_TRIPS),
     (features.route_baseline, features_sql.ROUTE_BASELINE),
     (features.stream_route_baseline, features_sql.ROUTE_BASELINE),
     (features.mean_of_ratios_contrast, features_sql.MEAN_OF_RATIOS_CONTRAST),
@@ -56,6 +57,7 @@ JOBS = [
     (anomalies.zscore_flags, anomalies_sql.ZSCORE_FLAGS),
     (anomalies.iforest_score, anomalies_sql.IFOREST_SCORE),
     (anomalies.iforest_flag, anomalies_sql.IFOREST_FLAG),
+    (anomalies.flagged_trips, anomalies_sql.FLAGGED_TRIPS),
     (anomalies.method_agreement, anomalies_sql.METHOD_AGREEMENT),
     (anomalies.top_scored, anomalies_sql.TOP_SCORED),
     (anomalies.top_flagged, anomalies_sql.TOP_FLAGGED),
@@ -75,6 +77,7 @@ JOBS = [
     (drift.decile_edges, drift_sql.DECILE_EDGES),
     (drift.psi_bins, drift_sql.PSI_BINS),
     (drift.psi_scenarios, drift_sql.PSI_SCENARIOS),
+    (drift.fare_rise_trips, drift_sql.FARE_RISE_TRIPS),
     (drift.psi_report, drift_sql.PSI_REPORT),
     (drift.calendar_psi, drift_sql.CALENDAR_PSI),
     (drift.weekday_shares, drift_sql.WEEKDAY_SHARES),
@@ -97,6 +100,7 @@ JOBS = [
     (questions.avg_speed_by_hour, questions_sql.AVG_SPEED_BY_HOUR),
     (questions.vendor_comparison, questions_sql.VENDOR_COMPARISON),
     (questions.top_anomalies, questions_sql.TOP_ANOMALIES),
+    (questions.own_query, questions_sql.TRIPS_BY_WEEKDAY_AND_HOUR),
     (questions.list_intents, questions_sql.LIST_INTENTS),
     (questions.route_questions, questions_sql.ROUTE_QUESTIONS),
     (questions.ask_the_data, questions_sql.ASK_THE_DATA),

@@ -61,7 +61,7 @@ def test_a_costly_quantile_is_the_same_by_top_list_and_by_passes(
     "offsets, level",
     [
         (RANDOM.integers(0, 10**11, 500), 0.83),
-        (RANDOM.integers(0, 50, 500), 0.83),
+        (RANDOM.integers(0, 50, 1500), 0.83),
         ([0] * 50 + [3_600_000_000 + step for step in range(51)], 0.5),
         ([5], 0.83),
     ],
