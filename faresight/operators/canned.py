@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faresight.functions.logic import records
 from faresight.functions.numeric import exact_mean, exact_sum, round_half_away
+from faresight.operators.ranking import position_among_few, with_position
 from faresight.settings import ROUTE
+from faresight.sources.scratch import checkpoint_measured
+
+_SHORT_ANSWER = 1_000
 
 
 @dataclass(frozen=True)
@@ -31,23 +35,25 @@ class CannedQuery:
     def __call__(self, table: DataFrame) -> DataFrame:
         return self._sorted(table).drop(*self.sort_only)
 
-    def cells(self, table: DataFrame) -> DataFrame:
-        """The answer as ``row_no``, ``column_name`` and ``cell_value``, a shape that all share.
-
-        Answers are top lists or have a row per hour or vendor, so one task can number them.
-        """
-        answer = self._sorted(table) if self.limit else self.rows(table)
-        shown = [name for name in answer.columns if name not in self.sort_only]
-        numbered = answer.withColumn("row_no", F.row_number().over(Window.orderBy(*self._order())))
+    def cells(self, table: DataFrame) -> DataFrame | None:
+        """Run the query now. Returns ``row_no``, ``column_name`` and ``cell_value``, if any."""
+        answer, measured = checkpoint_measured(
+            self._sorted(table).withColumn("place", F.monotonically_increasing_id()),
+            n_rows=F.count("*"),
+        )
+        if measured["n_rows"] == 0:
+            return None
+        if measured["n_rows"] <= _SHORT_ANSWER:
+            numbered = position_among_few(answer, F.col("place"))
+        else:
+            numbered = with_position(answer, "place", measured["n_rows"])
+        shown = answer.drop("place", *self.sort_only).columns
         cells = ({"column_name": name, "cell_value": F.col(name).cast("double")} for name in shown)
-        return numbered.select("row_no", records(cells))
-
-    def _order(self) -> list[Column]:
-        leading = [F.desc(self.largest_first)] if self.largest_first else []
-        return leading + [F.asc_nulls_last(name) for name in self.then]
+        return numbered.select(F.expr("int(position + 1) AS row_no"), records(cells))
 
     def _sorted(self, table: DataFrame) -> DataFrame:
-        ordered = self.rows(table).orderBy(*self._order())
+        leading = [F.desc(self.largest_first)] if self.largest_first else []
+        ordered = self.rows(table).orderBy(*leading, *map(F.asc_nulls_last, self.then))
         return ordered.limit(self.limit) if self.limit else ordered
 
 

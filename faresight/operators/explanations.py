@@ -13,7 +13,7 @@ from faresight.settings import MODEL_FEATURES, ROUTE
 
 def most_unusual(scored: DataFrame, limit: int, rank_column: str = "rank_no") -> DataFrame:
     """The highest-scoring trips, ranked from 1; of equal scores the lower ``trip_id`` is first."""
-    return top_ranked(scored, [F.desc("iso_forest_score"), "trip_id"], limit, rank_column)
+    return top_ranked(scored, "iso_forest_score", limit, rank_column)
 
 
 def ranked_contributions(

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from faresight.functions.clock import epoch_seconds, from_epoch_seconds, time_slot, wall_time
 from faresight.functions.numeric import sql_number
-from faresight.sources.scratch import materialize
+from faresight.sources.scratch import materialized
 
 # The share of the rows by which the rank of an approximate quantile may be off.
 RANK_TOLERANCE = 0.0005
@@ -154,7 +154,8 @@ def costly_quantile(rows: DataFrame, column: str, level: Level, n_rows: int) ->
     position = _position(level, n_rows)
     n_top = n_rows - math.floor(position)
     if n_top > _MAX_TOP_LIST:
-        return exact_quantile(materialize(rows.select(column)), column, level)
+        with materialized(rows.select(column)) as stored:
+            return exact_quantile(stored, column, level)
     top = rows.select(column).orderBy(F.desc(column)).limit(n_top)
     last_two = [value for (value,) in top.offset(max(n_top - 2, 0)).collect() if value is not None]
     return _interpolate(min(last_two), max(last_two), position) if last_two else None

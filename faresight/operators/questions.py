@@ -17,7 +17,7 @@ from faresight.functions.logic import first_match, holds
 from faresight.functions.text import has_content
 from faresight.operators.canned import CANNED_QUERIES
 from faresight.session import side_by_side
-from faresight.sources.scratch import checkpoint, checkpoint_measured
+from faresight.sources.scratch import checkpoint
 from faresight.sources.small import collect_small, small_table
 
 log = logging.getLogger(__name__)
@@ -121,13 +121,11 @@ def _answer(intent: Intent, read_stage: Callable[[str], DataFrame]) -> tuple[str
         if intent.intent_name not in CANNED_QUERIES:
             log.warning("%s is on the menu but has no query", intent.intent_name)
             return "failed", None
-        cells, measured = checkpoint_measured(
-            CANNED_QUERIES[intent.intent_name].cells(table), n_cells=F.count("*")
-        )
+        cells = CANNED_QUERIES[intent.intent_name].cells(table)
     except MissingTableError as error:
         log.warning("cannot answer %s: %s", intent.intent_name, error)
         return "missing_source", None
     except (PySparkException, Py4JJavaError):
         log.exception("the query %s failed", intent.intent_name)
         return "failed", None
-    return ("ok", cells) if measured["n_cells"] else ("no_rows", None)
+    return ("no_rows" if cells is None else "ok"), cells

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
@@ -18,14 +17,23 @@ _PROBES_PER_RANGE = 10
 
 
 def top_ranked(
-    rows: DataFrame, order: Sequence[Column | str], limit: int, rank_column: str = "rank_no"
+    rows: DataFrame, column: str, limit: int, rank_column: str = "rank_no", key: str = "trip_id"
 ) -> DataFrame:
-    """The first ``limit`` rows in ``order``, numbered from 1.
+    """The ``limit`` rows with the largest ``column``, ranked from 1; ties go to the lower key.
 
-    Each task keeps only its own best rows, so the window sees no more than ``limit``.
+    Each task passes on only its own best rows.
     """
-    best = rows.orderBy(*order).limit(limit)
-    return best.withColumn(rank_column, F.row_number().over(Window.orderBy(*order)))
+    best = rows.orderBy(F.desc(column), key).limit(limit)
+    placed = position_among_few(best, -F.col(column), F.col(key))
+    return placed.select(*rows.columns, (F.col("position") + 1).cast("int").alias(rank_column))
+
+
+def position_among_few(rows: DataFrame, *order: Column) -> DataFrame:
+    """``position`` for rows that are known to be so few that they fit in one array."""
+    keys = (value.alias(f"key_{no}") for no, value in enumerate(order))
+    entries = F.sort_array(F.collect_list(F.struct(*keys, F.struct(*rows.columns).alias("row"))))
+    unfolded = rows.select(F.posexplode(entries))
+    return unfolded.select("col.row.*", F.col("pos").cast("bigint").alias("position"))
 
 
 def sample_by_key(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faresight.operators.drift import Profile
 from faresight.operators.trips import with_pickup_date
-from faresight.sources.scratch import materialize
+from faresight.sources.scratch import materialized
 from faresight.sources.small import collect_small, small_table
 
 MAX_DAYS = 4_000
 # How many days are judged in one job; those after a retraining are judged again.
 _LOOK_AHEAD = 7
 
+_SCHEDULE = """
+    pickup_date date, n_rows bigint, reference_date date, reference_rows bigint,
+    max_psi double, retrain boolean
+"""
+
 
 def schedule_retraining(first: Profile, new: DataFrame, window_days: int = 3) -> DataFrame:
     """Per pickup date of ``new``: its largest PSI against the profile then in force.
@@ -25,33 +30,32 @@ def schedule_retraining(first: Profile, new: DataFrame, window_days: int = 3) ->
     end on it become the profile for later dates. Each decision depends on the one before, so
     they are taken in turn, each from a few numbers that Spark computes over the days concerned.
     """
-    settings = first.settings
-    daily = materialize(
-        with_pickup_date(new).select("pickup_date", *settings.features), cluster_by="pickup_date"
-    )
-    dates = collect_small(daily.select("pickup_date").distinct(), MAX_DAYS, "the list of new days")
-    pending = sorted(dates["pickup_date"].to_pylist()) if first.n_rows else []
-    profile, learned_on, schedule = first, None, []
-    while pending:
-        for day, n_rows, max_psi in _judge_days(profile, daily, pending):
-            is_due = max_psi >= settings.retrain_from
-            schedule.append((day, n_rows, learned_on, profile.n_rows, max_psi, is_due))
-            if is_due:
-                break
-        pending = [later for later in pending if later > day]
-        if pending:
-            recent = F.col("pickup_date").between(day - timedelta(window_days - 1), day)
-            profile, learned_on = Profile.learn(daily.filter(recent), settings), day
-    schema = """
-        pickup_date date, n_rows bigint, reference_date date, reference_rows bigint,
-        max_psi double, retrain boolean
-    """
-    return small_table(new.sparkSession, schedule, schema)
+    features = with_pickup_date(new).select("pickup_date", *first.settings.features)
+    # Files sorted by date let each step skip the days that it does not look at.
+    with materialized(features.sortWithinPartitions("pickup_date")) as daily:
+        decisions = list(_decide(first, daily, window_days)) if first.n_rows else []
+    return small_table(new.sparkSession, decisions, _SCHEDULE)
 
 
-def _judge_days(profile: Profile, daily: DataFrame, days: Sequence[date]) -> Iterator[Row]:
-    for start in range(0, len(days), _LOOK_AHEAD):
-        week = days[start : start + _LOOK_AHEAD]
-        rows = daily.filter(F.col("pickup_date").between(week[0], week[-1]))
-        compared = profile.compare(rows, by=["pickup_date"])
-        yield from sorted(compared.groupBy("pickup_date").max("n_rows", "psi").collect())
+def _decide(profile: Profile, daily: DataFrame, window_days: int) -> Iterator[tuple]:
+    dates = collect_small(daily.select("pickup_date").distinct(), MAX_DAYS, "the list of new days")
+    days = sorted(dates["pickup_date"].to_pylist())
+    learned_on, judged = None, {}
+    for day in days:
+        if day not in judged:
+            judged = _judge(profile, _days(daily, day, day + timedelta(_LOOK_AHEAD - 1)))
+        n_rows, max_psi = judged[day]
+        is_due = max_psi >= profile.settings.retrain_from
+        yield day, n_rows, learned_on, profile.n_rows, max_psi, is_due
+        if is_due and day < days[-1]:
+            recent = _days(daily, day - timedelta(window_days - 1), day)
+            profile, learned_on, judged = Profile.learn(recent, profile.settings), day, {}
+
+
+def _days(daily: DataFrame, first: date, last: date) -> DataFrame:
+    return daily.filter(F.col("pickup_date").between(first, last))
+
+
+def _judge(profile: Profile, rows: DataFrame) -> dict[date, tuple[int, float]]:
+    worst = profile.compare(rows, by=["pickup_date"]).groupBy("pickup_date").max("n_rows", "psi")
+    return {day: (n_rows, max_psi) for day, n_rows, max_psi in worst.collect()}

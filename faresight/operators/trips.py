@@ -108,7 +108,7 @@ def count_reasons(excluded: DataFrame) -> DataFrame:
 
 def costliest(excluded: DataFrame, limit: int = 15) -> DataFrame:
     """The set-aside trips with the highest fares, ranked."""
-    ranked = top_ranked(excluded, [F.desc("fare_amount"), "trip_id"], limit)
+    ranked = top_ranked(excluded, "fare_amount", limit)
     facts = ("fare_amount", "trip_distance", *ROUTE, "reason_excluded")
     return ranked.select("trip_id", "rank_no", *facts)
 

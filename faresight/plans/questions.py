@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faresight.errors import ConfigurationError
 from faresight.operators import canned, classifier, questions
+from faresight.operators.baselines import route_baselines
 from faresight.plans.stages import warehouse_with_silver
 from faresight.plans.study import Study
 from faresight.plans.warehouse import Warehouse
@@ -45,7 +46,7 @@ def popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expensive_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 reliable routes on which a mile costs most."""
-    return canned.expensive_routes(Study(spark, data_dir).silver)
+    return canned.expensive_routes(route_baselines(Study(spark, data_dir).valid))
 
 
 def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

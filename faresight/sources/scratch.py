@@ -5,11 +5,14 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from faresight.errors import ConfigurationError
+from faresight.sources.folders import Folder
 
 _SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
@@ -35,15 +38,24 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{session_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
-    """Compute large ``rows`` once, as Parquet, so that later passes read only what they need.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute large ``rows`` once, as Parquet, so that later passes read only what they need."""
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
 
-    Each file is sorted by ``cluster_by``, which lets a filter on it skip most of the file.
-    """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    (rows.sortWithinPartitions(cluster_by) if cluster_by else rows).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block; the files written for it are then dropped."""
+    own = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "rows"))
+    try:
+        yield _write_and_read(rows, own.path)
+    finally:
+        own.discard()
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

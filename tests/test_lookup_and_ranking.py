@@ -27,12 +27,12 @@ def test_every_row_finds_its_group_within_and_beyond_the_broadcast_limit(
 @pytest.mark.parametrize(
     "keys",
     [
-        random.Random(3).sample(range(-(10**15), 10**15), 700),
-        [2**62 + step for step in range(300)] + [-(2**63), 2**63 - 1],
-        [5],
+        random.Random(3).sample(range(-(10**15), 10**15), 7000),
+        [2**62 + step for step in range(3000)] + [-(2**63), 2**63 - 1],
+        [5, -3, 4],
         [],
     ],
-    ids=["sparse", "beyond_doubles", "single", "none"],
+    ids=["sparse", "beyond_doubles", "few", "none"],
 )
 def test_positions_follow_the_keys(spark, keys):
     rows = small_table(spark, [(key,) for key in keys], "key bigint").repartition(5)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faresight.errors import MissingTableError
-from faresight.operators import classifier, questions
+from faresight.operators import canned, classifier, questions
 from faresight.operators.questions import Intent
 from faresight.plans import questions as question_jobs
 from faresight.sources.parquet import read_table
@@ -76,6 +76,15 @@ def test_one_unanswerable_intent_does_not_hold_up_the_others(spark):
     }
 
 
+def test_a_long_answer_is_numbered_in_its_order(spark):
+    silver = spark.range(4000).selectExpr(
+        "nullif(int(id % 2500), 0) AS vendor_id", "1D AS fare_amount", "0D AS tip_amount"
+    )
+    cells = canned.vendor_comparison.cells(silver).filter("column_name = 'vendor_id'")
+    expected = [*range(1, 1500), None, *range(1500, 2500)]
+    assert sorted(cells.select("row_no", "cell_value").collect()) == list(enumerate(expected, 1))
+
+
 @pytest.mark.parametrize("is_up", [True, False])
 def test_a_served_model_decides_unless_it_is_down_slow_or_unclear(spark, is_up):
     # The server, the questions and the replies are made up for this test.

@@ -46,6 +46,10 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     files = scratch.materialize(spark.range(5)).inputFiles()
     assert files and all(shared in path for path in files)
+    with scratch.materialized(spark.range(5)) as stored:
+        brief = Folder(spark, stored.inputFiles()[0])
+        assert stored.count() == 5
+    assert not brief.exists() and Folder(spark, files[0]).exists()
 
 
 def test_a_cluster_must_name_a_shared_folder():
