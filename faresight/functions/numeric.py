@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,7 +16,9 @@ def sql_number(value: float | Sequence) -> str:
     """A number, or nested lists of numbers, as SQL text that keeps every bit."""
     if isinstance(value, Sequence):
         return f"array({', '.join(map(sql_number, value))})"
-    return str(value) if isinstance(value, int) else f"double('{float(value)!r}')"
+    if isinstance(value, int):
+        return str(value)
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
 def round_half_away(value: str, digits: int = 2) -> Column:

@@ -134,10 +134,14 @@ class Profile:
             for shift in dict.fromkeys(shifts):
                 applied = shift if name in self.settings.shifted_features else 0
                 series.setdefault((name, applied), []).append(shift)
-        bins = ", ".join(self._bin_of(name, shift) for name, shift in series)
+        values = ", ".join(_raised(name, shift) for name, shift in series)
+        limits = sql_number([self._upper_limits(name) for name, _ in series])
         counts = ", ".join(f"sum(if(bin_no = {no}, 1, 0))" for no in range(self.settings.bins))
+        # The edges are data, not code: a branch for each would outgrow what the JVM compiles.
         counted = (
-            rows.selectExpr(*by, f"posexplode(array({bins})) AS (series, bin_no)")
+            rows.selectExpr(*by, f"posexplode(array({values})) AS (series, value)")
+            .selectExpr("*", f"{limits}[series] AS limits")
+            .selectExpr(*by, "series", f"{_bin_number(self.settings.bins)} AS bin_no")
             .groupBy(*by, "series")
             .agg(F.count("*").alias("n_rows"), F.expr(f"array({counts}) AS counts"))
         )
@@ -151,16 +155,15 @@ class Profile:
         )
         return labelled.filter(F.col("feature").isin(*self.quantiles))
 
-    def _bin_of(self, feature: str, shift: int) -> str:
-        """The bin, which includes its lower edge, of the feature raised by ``shift`` percent.
-
-        Null and NaN fall in no bin.
-        """
-        value = _raised(feature, shift)
+    def _upper_limits(self, feature: str) -> list[float]:
+        """Per bin, the value that it ends before. Spark puts NaN above every number."""
         inner = distinct_edges(self.quantiles.get(feature, ()))[1:-1]
-        tests = [f"{value} < {sql_number(edge)}" for edge in inner]
-        tests.append(f"{value} <= {sql_number(math.inf)}")
-        return f"CASE {' '.join(f'WHEN {test} THEN {no}' for no, test in enumerate(tests))} END"
+        return inner + [math.nan] * (self.settings.bins - len(inner))
+
+
+def _bin_number(bins: int) -> str:
+    """The first bin whose limit is above ``value``; null and NaN fall in none."""
+    return f"CASE {' '.join(f'WHEN value < limits[{no}] THEN {no}' for no in range(bins))} END"
 
 
 def scale_columns(rows: DataFrame, columns: Sequence[str], shift: int) -> DataFrame:

@@ -97,6 +97,7 @@ def first_in_micro_batch(messages: DataFrame) -> DataFrame:
     """The first message of each signature within each micro-batch of a stream without NaN.
 
     An aggregation would keep state. This does not, so it can go ahead of an operator that does.
+    A task holds one hash shard at a time, a sixteenth of what that operator is about to store.
     """
     partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard = F.pmod(_signature_hash(), F.lit(_SHARDS_PER_PARTITION * partitions))

@@ -54,13 +54,9 @@ def number_batches(
 ) -> DataFrame:
     """The ``n_rows`` distinct, stored messages with a ``batch_no`` that follows ``message_no``."""
     batch_no = F.call_function("div", F.col("position"), F.lit(rules.batch_size)) + first_batch
-    return with_batch_no(with_position(messages, "message_no", n_rows), batch_no).drop("position")
-
-
-def with_batch_no(messages: DataFrame, batch_no: Column) -> DataFrame:
-    """Messages with ``batch_no`` as their second column."""
+    placed = with_position(messages, "message_no", n_rows)
     others = (name for name in messages.columns if name != "message_no")
-    return messages.select("message_no", batch_no.cast("bigint").alias("batch_no"), *others)
+    return placed.select("message_no", batch_no.alias("batch_no"), *others)
 
 
 def judge_batches(batched: DataFrame, rules: FeedRules = FeedRules()) -> DataFrame:

@@ -116,9 +116,7 @@ def distributions(
     """
 
     def stacked(wide: DataFrame) -> DataFrame:
-        values = ", ".join(f"double(`{name}`)" for name in columns)
-        long = wide.selectExpr(f"posexplode(array({values})) AS (series, value)")
-        return long.filter("value IS NOT NULL AND NOT isnan(value)")
+        return _stack(wide, [f"double(`{name}`)" for name in columns]).filter("NOT isnan(value)")
 
     def values_in(cells: Sequence[tuple[int, _Cell]]) -> DataFrame:
         ranges = (f"`{columns[series]}` {_between(cell)}" for series, cell in cells)
@@ -166,7 +164,8 @@ def cut_in_time(
 ) -> tuple[datetime | None, int, int]:
     """The latest time that is not after the column's quantile, and the rows until and after it.
 
-    The first cells are ten minutes long, so of a sorted table a second pass reads next to nothing.
+    The first cells are ten minutes long. A month has under 4,500 however many rows it holds, and
+    of a sorted table a second pass reads next to nothing.
     """
 
     def values_in(cells: Sequence[tuple[int, _Cell]]) -> DataFrame:
@@ -175,8 +174,7 @@ def cut_in_time(
         inside = rows.filter(F.col(column).between(*ends))
         return inside.select(F.lit(0).alias("series"), epoch_seconds(column).alias("value"))
 
-    times = rows.selectExpr("0 AS series", f"{column} AS value").filter("value IS NOT NULL")
-    slots = count_cells(times, ["series"], time_slot("value", _FIRST_CELL_SECONDS))
+    slots = count_cells(_stack(rows, [column]), ["series"], time_slot("value", _FIRST_CELL_SECONDS))
     first_cells = slots.withColumns({end: epoch_seconds(end) for end in ("low", "high")})
     if not (found := _around_levels(first_cells, [level], tolerance).get(0)):
         return None, 0, 0
@@ -204,6 +202,12 @@ def part_between(low: str, high: str) -> Column:
     )
 
 
+def _stack(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Each ``value`` that is not null, with the number of its expression as ``series``."""
+    stacked = rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (series, value)")
+    return stacked.filter("value IS NOT NULL")
+
+
 def _around_levels(
     first_cells: DataFrame, levels: Sequence[Level], tolerance: float
 ) -> dict[int, Distribution]:

@@ -101,7 +101,7 @@ SELECT trip_id, mean_path_length, iso_forest_score FROM ({scored(SILVER_FEATURES
 SCORED_VALIDATION = forest_flags(LABELLED_SILVER)
 
 FLAGGED_TRIPS = f"""
-SELECT * EXCLUDE (is_train, threshold, iso_forest_flag)
+SELECT * EXCLUDE (is_train, mean_path_length, threshold, iso_forest_flag)
 FROM ({SCORED_VALIDATION}) WHERE iso_forest_flag
 """
 

@@ -28,6 +28,11 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def holds(self, qualified_path: str) -> bool:
+        """Whether a path that is written with its scheme lies inside this folder."""
+        own = self._files.makeQualified(self._location).toString()
+        return qualified_path.startswith(f"{own.rstrip('/')}/")
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():

@@ -23,13 +23,15 @@ def session_folder(spark: SparkSession) -> str:
 
     Only a local session may do without the setting; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, shared = spark.sparkContext, spark.conf.get(_SETTING, None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            shared = spark.conf.get(_SETTING, None)
-            if not shared and not context.master.startswith("local"):
+        in_use = context.getCheckpointDir()
+        if shared and not (in_use and Folder(spark, shared).holds(in_use)):
+            context.setCheckpointDir(shared)
+        elif not in_use:
+            if not context.master.startswith("local"):
                 raise ConfigurationError(f"set {_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="faresight-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="faresight-"))
         return context.getCheckpointDir()
 
 

@@ -93,18 +93,16 @@ class Ingest:
 
     def _fill_batches(self, rows: DataFrame, n_rows: int, progress: Progress) -> None:
         if waiting := self._waiting.current():
-            earlier = waiting.read(rows.sparkSession)
+            earlier = waiting.read(rows.sparkSession).drop("batch_no", "failed_rule")
             rows = rows.unionByName(earlier, allowMissingColumns=True)
             n_rows += waiting.n_rows
-        n_full = n_rows // self._rules.batch_size
-        if n_full == 0:
-            self._commit(rows, progress)
-            return
         batched = expectations.number_batches(rows, n_rows, self._rules, progress.next_batch_no)
+        n_full = n_rows // self._rules.batch_size
         is_full = F.col("batch_no") < progress.next_batch_no + n_full
         with queries.cached(expectations.judge_batches(batched, self._rules)) as judged:
-            landed = self._land(judged.filter(is_full), progress)
-            self._commit(judged.filter(~is_full).drop("batch_no", "failed_rule"), landed)
+            if n_full:
+                progress = self._land(judged.filter(is_full), progress)
+            self._commit(judged.filter(~is_full), progress)
 
     def _land(self, judged: DataFrame, progress: Progress) -> Progress:
         outcomes = expectations.audit_batches(judged, self._rules)
@@ -144,11 +142,8 @@ class Ingest:
         folder = Folder(self._spark, waiting.path)
         if not (folder / _FLUSH_MARK).exists():
             folder.write_json(_FLUSH_MARK, {})
-        progress, rows = Progress(**waiting.notes), waiting.read(self._spark)
-        # These are fewer rows than one batch, so one task takes them without a shuffle.
-        batched = expectations.with_batch_no(rows, F.lit(progress.next_batch_no)).coalesce(1)
-        landed = self._land(expectations.judge_batches(batched, self._rules), progress)
-        self._commit(rows.limit(0), landed)
+        rows = waiting.read(self._spark)
+        self._commit(rows.limit(0), self._land(rows, Progress(**waiting.notes)))
 
     def _complete_interrupted_flush(self) -> None:
         waiting = self._waiting.current()

@@ -117,7 +117,7 @@ def run_sql(statement, data_dir):
 
 def assert_matches_sql(rows, statement, data_dir):
     actual, expected = rows.toArrow(), run_sql(statement, data_dir)
-    assert actual.schema.types == expected.schema.types
+    assert actual.schema.types == expected.schema.types, f"{actual.schema}\n!=\n{expected.schema}"
     assert_same_rows(actual, expected)
 
 
