@@ -23,7 +23,7 @@ from faresight.plans import (
     questions,
     stages,
 )
-from faresight.plans.reports import REPORTS
+from faresight.plans.reports import REPORTS, ask
 from faresight.plans.warehouse import STAGE_NAMES, Warehouse
 from faresight.session import build_session
 from faresight.settings import DriftSettings, ModelSettings, TripRules
@@ -69,6 +69,10 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return REPORTS[args.name].run(Warehouse(spark, args.warehouse))
 
 
+def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return ask(Warehouse(spark, args.warehouse), args.data, args.question, args.fallback)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Warehouse(spark, args.warehouse).sql(args.statement)
 
@@ -132,6 +136,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=REPORTS, metavar="NAME", help="one of the reports below")
     report.add_argument("--warehouse", required=True)
 
+    asking = command("ask", _ask, "answer a question in plain words with a canned query")
+    asking.add_argument("question")
+    asking.add_argument("--warehouse", required=True)
+    asking.add_argument("--data", required=True, help="the folder of the catalog and question log")
+    asking.add_argument("--fallback", metavar="NAME", help="the query to run if none fits")
+
     sql = command("sql", _sql, "run SQL in which {silver}, {scored} etc. name stage tables")
     sql.add_argument("statement")
     sql.add_argument("--warehouse", required=True)

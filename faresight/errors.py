@@ -19,3 +19,7 @@ class DataCheckError(FaresightError):
 
 class TableTooLargeError(FaresightError):
     """A table that must be small, such as a model or a menu, is over its limit."""
+
+
+class UnansweredQuestionError(FaresightError):
+    """A typed question matches none of the canned queries."""

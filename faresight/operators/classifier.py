@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faresight.errors import ConfigurationError
 from faresight.functions.text import has_content
 from faresight.operators.lookup import GroupLookup
 from faresight.operators.questions import (
@@ -61,6 +62,16 @@ def classify(questions: DataFrame, menu: Sequence[Intent], model: IntentModel) -
     )
 
 
+def configured_model(question_log: DataFrame, menu: Sequence[Intent]) -> IntentModel:
+    """The served model that the session names, or else a word model trained on the log."""
+    settings = question_log.sparkSession.conf
+    if not (url := settings.get("spark.faresight.assistant.url", None)):
+        return WordModel(question_log, menu)
+    if not (name := settings.get("spark.faresight.assistant.model", None)):
+        raise ConfigurationError("spark.faresight.assistant.model is not set")
+    return ServedModel(url, name, menu)
+
+
 def routing_prompt(question: Column, menu: Sequence[Intent]) -> Column:
     options = "\n".join(f"{intent.intent_name} = {intent.description}" for intent in menu)
     instructions = (

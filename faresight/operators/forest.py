@@ -125,7 +125,8 @@ class Forest:
     def score(self, rows: DataFrame, explain: bool = False) -> DataFrame:
         """``rows``, at rest or streaming, with ``mean_path_length`` and ``iso_forest_score``.
 
-        The score lies in (0, 1]. The fewer splits it takes to isolate a row, the higher it is.
+        The score lies in (0, 1]. The fewer splits it takes to isolate a row, the higher it is. A
+        row with a null or NaN feature gets none.
 
         ``explain`` adds a ``shap_`` column per feature: by how much it shortens the row's paths,
         so positive means more unusual. ``base_path_length`` less a row's contributions is exactly
@@ -169,7 +170,8 @@ class Forest:
             path_lengths = None
             for columns in batches:
                 path_lengths = path_lengths or trees.PathLengths(leaves.value)
-                yield pa.array(path_lengths([np.asarray(column) for column in columns]))
+                values = np.stack(columns)
+                yield pa.array(path_lengths(values), mask=np.isnan(values).any(axis=0))
 
         return mean_path_length.asNondeterministic()
 
@@ -181,8 +183,9 @@ class Forest:
             shapley = None
             for columns in batches:
                 shapley = shapley or trees.Contributions(leaves.value)
-                shortening = 0.0 - shapley([np.asarray(column) for column in columns])
-                yield pa.StructArray.from_arrays(list(shortening.T), names)
+                values = np.stack(columns)
+                shortening, is_incomplete = 0.0 - shapley(values), np.isnan(values).any(axis=0)
+                yield pa.StructArray.from_arrays(shortening.T, names, mask=pa.array(is_incomplete))
 
         return contributions.asNondeterministic()
 
@@ -190,7 +193,7 @@ class Forest:
 def _spread_evenly(rows: DataFrame) -> DataFrame:
     """Explaining a row costs far more than moving it, and a period fills only a few files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, rows.rdd.getNumPartitions()))
+    return rows.repartition(cores if rows.isStreaming else max(cores, rows.rdd.getNumPartitions()))
 
 
 @dataclass(frozen=True)

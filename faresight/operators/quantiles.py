@@ -32,7 +32,7 @@ from faresight.sources.scratch import materialized
 # The share of the rows by which the rank of an approximate quantile may be off.
 RANK_TOLERANCE = 0.0005
 
-_MAX_TOP_LIST = 25_000
+_MAX_TOP_LIST = 5_000
 _MAX_LISTED_VALUES = 1_000
 _FIRST_CELL_SECONDS = 600
 _PARTS_PER_CELL = 1 << 16

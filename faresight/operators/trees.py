@@ -83,7 +83,7 @@ class _Grid:
         self._bounds = list(zip(leaves["low"][chosen].T, leaves["high"][chosen].T))
         self.ends = [np.unique(np.concatenate([*pair, [np.inf]])) for pair in self._bounds]
 
-    def locate(self, columns: list[np.ndarray]) -> list[np.ndarray]:
+    def locate(self, columns: np.ndarray | list[np.ndarray]) -> list[np.ndarray]:
         """Per feature, the interval of each value."""
         return [ends.searchsorted(values) for ends, values in zip(self.ends, columns)]
 
@@ -116,7 +116,7 @@ class PathLengths:
             masks = [_pack(admitted, slots, len(lengths)) for admitted in grid.admits()]
             self._blocks.append((grid.locate(self._grid.ends), masks, lengths))
 
-    def __call__(self, columns: list[np.ndarray]) -> np.ndarray:
+    def __call__(self, columns: np.ndarray) -> np.ndarray:
         intervals = self._grid.locate(np.nan_to_num(columns))
         total = np.zeros(len(columns[0]))
         for to_block, masks, lengths in self._blocks:
@@ -158,7 +158,7 @@ class Contributions:
             met = [admitted * bit for admitted, bit in zip(grid.admits(), bits[chosen].T)]
             self._blocks.append((grid.locate(self._grid.ends), met, offsets[chosen]))
 
-    def __call__(self, columns: list[np.ndarray]) -> np.ndarray:
+    def __call__(self, columns: np.ndarray) -> np.ndarray:
         intervals = self._grid.locate(np.nan_to_num(columns))
         total = np.zeros((len(columns[0]), len(columns)))
         for to_block, met, offsets in self._blocks:

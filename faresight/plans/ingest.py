@@ -14,7 +14,7 @@ from faresight.operators.baselines import with_group_deviation
 from faresight.settings import FeedRules, TripRules
 from faresight.sources import layouts, wire
 from faresight.sources.kafka import KafkaTopic
-from faresight.sources.parquet import read_table, stream_files, table_path
+from faresight.sources.parquet import read_deliveries, read_table, stream_files, table_path
 from faresight.sources.scratch import materialize, scratch_path
 from faresight.sources.tables import AppendFolder, StoredTable
 from faresight.streaming.guard import BoundedDedupe
@@ -185,10 +185,11 @@ def passenger_summary(
 
     Without the ``clean_dir`` of a running ingest, the feed is first landed in a new one.
     """
-    clean = AppendFolder(spark, clean_dir or scratch_path(spark, "clean"))
     if clean_dir is None:
-        clean.append(0, expectations.kept(checked_messages(spark, data_dir)))
-    return feed.summarize_by_passengers(clean.read())
+        clean_dir = scratch_path(spark, "clean")
+        kept = expectations.kept(checked_messages(spark, data_dir))
+        AppendFolder(spark, clean_dir).append(0, kept)
+    return feed.summarize_by_passengers(feed.without_nan(read_deliveries(spark, [clean_dir])))
 
 
 def vendor_hour_baseline(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faresight.errors import ConfigurationError
 from faresight.operators import canned, classifier, questions
 from faresight.operators.baselines import route_baselines
 from faresight.plans.stages import warehouse_with_silver
@@ -106,14 +105,7 @@ def classify_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     not set, a word model is trained on the log.
     """
     question_log, menu = _log_and_menu(spark, data_dir)
-    if url := spark.conf.get("spark.faresight.assistant.url", None):
-        name = spark.conf.get("spark.faresight.assistant.model", None)
-        if not name:
-            raise ConfigurationError("spark.faresight.assistant.model is not set")
-        model = classifier.ServedModel(url, name, menu)
-    else:
-        model = classifier.WordModel(question_log, menu)
-    return classifier.classify(question_log, menu, model)
+    return classifier.classify(question_log, menu, classifier.configured_model(question_log, menu))
 
 
 def ask_the_data(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

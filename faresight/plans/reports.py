@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from faresight.operators import bias, drift, explanations, histograms, overview, trips
+from faresight.errors import UnansweredQuestionError
+from faresight.operators import bias, classifier, drift, explanations, histograms, overview, trips
 from faresight.operators.canned import CANNED_QUERIES
+from faresight.operators.questions import load_menu
 from faresight.plans.warehouse import Warehouse
+from faresight.sources.parquet import read_table
+from faresight.sources.small import small_table
+
+log = logging.getLogger(__name__)
 
 
 class Report(NamedTuple):
@@ -46,3 +53,19 @@ REPORTS = {
     "psi_long": Report(drift.to_long, ("drift",)),
     **{name: Report(query, (query.table,)) for name, query in CANNED_QUERIES.items()},
 }
+
+
+def ask(
+    warehouse: Warehouse, data_dir: str, question: str, fallback: str | None = None
+) -> DataFrame:
+    """Answer one typed question with the canned query that a model picks, else ``fallback``."""
+    spark = warehouse.spark
+    menu = load_menu(read_table(spark, data_dir, "intent_catalog"))
+    model = classifier.configured_model(read_table(spark, data_dir, "question_log"), menu)
+    layout = "question_id bigint, question string, menu_intent string"
+    asked = small_table(spark, [(0, question, fallback)], layout)
+    intent = classifier.classify(asked, menu, model).first().final_intent
+    if intent not in CANNED_QUERIES:
+        raise UnansweredQuestionError(f"no canned query fits; these exist: {list(CANNED_QUERIES)}")
+    log.info("answering with %s", intent)
+    return REPORTS[intent].run(warehouse)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,10 +31,10 @@ def read_table(
 def read_deliveries(
     spark: SparkSession, paths: Sequence[str] | Mapping[str, str], key: str | None = None
 ) -> DataFrame:
-    """Several Parquet files, folders or glob patterns as one table.
+    """Several Parquet files, glob patterns or folders with all that is in them, as one table.
 
-    Columns are matched by name. One that a file lacks is null, and where deliveries disagree on
-    a numeric type the wider one is used. If ``paths`` maps labels to paths, a first column
+    Columns are matched by name. One that a file lacks is null, and where files disagree on a
+    numeric type the wider one is used. If ``paths`` maps labels to paths, a first column
     ``delivery`` tells where each row came from. A delivery without the column ``key`` gets it
     from each row's file and place in it.
     """
@@ -50,14 +52,28 @@ def read_deliveries(
 
 def _scan_per_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
     """Paths with the same schema share a scan, which keeps the plan small for a long list."""
-
-    def schema_of(path: str) -> StructType:
-        return spark.read.option("mergeSchema", True).parquet(path).schema
-
     alike: dict[StructType, list[str]] = {}
-    for path, schema in zip(paths, side_by_side(spark, *(partial(schema_of, p) for p in paths))):
-        alike.setdefault(schema, []).append(path)
-    return [spark.read.schema(schema).parquet(*members) for schema, members in alike.items()]
+    for groups in side_by_side(spark, *(partial(_mergeable, spark, [path]) for path in paths)):
+        for schema, members in groups:
+            alike.setdefault(schema, []).extend(members)
+    return [_reader(spark).schema(schema).parquet(*members) for schema, members in alike.items()]
+
+
+def _mergeable(spark: SparkSession, paths: list[str]) -> list[tuple[StructType, list[str]]]:
+    """Spark merges schemas only if their types agree, so files are halved until they do."""
+    try:
+        return [(_reader(spark).option("mergeSchema", True).parquet(*paths).schema, paths)]
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    files = sorted(_reader(spark).parquet(*paths).inputFiles())
+    half = len(files) // 2
+    halves = (list(map(unquote, files[:half])), list(map(unquote, files[half:])))
+    return [group for some in halves for group in _mergeable(spark, some)]
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("recursiveFileLookup", True)
 
 
 def _with_key(rows: DataFrame, key: str | None) -> DataFrame:

@@ -90,9 +90,10 @@ def frame(spark, table):
 
 
 def deliver(folder, table):
-    """Add one file to a folder that is read as a stream."""
-    Path(folder).mkdir(exist_ok=True)
-    pq.write_table(table, Path(folder) / f"{len(list(Path(folder).iterdir())):04d}.parquet")
+    """Add one file, all at once, to a folder that is read as a stream."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(table, folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir())):04d}.parquet")
 
 
 def column(rows, name):

@@ -104,6 +104,20 @@ def test_files_without_a_key_and_with_text_columns_are_read(spark, tmp_path):
     assert [(row["vendor_id"], row["duration_minutes"]) for row in valid.values()] == [(1, 12)] * 6
 
 
+def test_files_of_one_folder_may_differ_in_order_presence_and_type(spark, tmp_path):
+    files = {
+        "a": {"id": [1], "n": pa.array([1], pa.int32())},
+        "b and c": {"n": [2.5], "id": [2]},
+        "d": {"id": [3], "note": ["new"]},
+        "e": {"id": [4], "n": [4]},
+    }
+    for name, columns in files.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    rows = read_deliveries(spark, [tmp_path]).select("id", "n", "note")
+    assert dict(rows.dtypes)["n"] == "double"
+    assert sorted(rows.collect()) == [(1, 1, None), (2, 2.5, None), (3, None, "new"), (4, 4, None)]
+
+
 def test_a_file_without_zones_is_refused_by_name(spark):
     with pytest.raises(DataCheckError, match="pulocationid"):
         trips.typed_trips(frame(spark, trip_table([trip(0)])).drop("pulocationid"))

@@ -136,6 +136,16 @@ def test_unusable_features_are_named(spark):
         grow_forest(rows.withColumns(gaps), SMALL)
 
 
+def test_a_row_with_a_missing_feature_gets_no_score_and_no_flag(spark):
+    rows = points(spark, 10)
+    detector = Detector(Forest(grow_forest(rows, SMALL), FEATURES), threshold=0.0)
+    gap = F.expr("CASE trip_id WHEN 0 THEN NULL WHEN 1 THEN double('NaN') ELSE a END")
+    scored = detector.flag(rows.withColumn("a", gap), explain=True).collect()
+    for row in scored:
+        results = {row.iso_forest_score is not None, row.shap_b is not None, row.iso_forest_flag}
+        assert results == {row.trip_id > 1}
+
+
 def test_a_forest_is_checked_before_it_is_broadcast(spark, data_dir, monkeypatch):
     nodes = spark.read.parquet(f"{data_dir}/forest_nodes.parquet")
     with pytest.raises(DataCheckError, match="hour_of_day"):

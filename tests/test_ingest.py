@@ -128,6 +128,22 @@ def test_wire_messages_land_as_their_decoded_records_would(spark, data_dir, tmp_
     assert_same_rows(job.undecodable().drop("payload"), set_aside)
 
 
+def test_both_wire_steps_can_keep_running_from_an_empty_start(spark, data_dir, tmp_path):
+    topic, registry = tmp_path / "topic", f"{data_dir}/feed_schemas.parquet"
+    topic.mkdir()
+    config = ingest.WireIngestConfig(str(topic), registry, str(tmp_path / "out"))
+    job = config.job(spark)
+    running = job.start(config.messages(spark), every="200 milliseconds")
+    try:
+        deliver(topic, pq.read_table(f"{data_dir}/trip_messages.parquet")[:150])
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert column(job.landing.audit.read(), "rows_in") == [100]
+
+
 def test_running_the_quarantine_again_adds_no_repeats(spark, data_dir, tmp_path):
     ingest.quarantine(spark, data_dir, str(tmp_path))
     again = ingest.quarantine(spark, data_dir, str(tmp_path))

@@ -159,6 +159,8 @@ def test_the_command_line(spark, data_dir, copy, tmp_path, capsys):
     assert "psi_shift_10pct" in output("sql", "SELECT * FROM {drift}", *stored)
     output("report", "psi_long", *stored, "--save", f"{tmp_path}/saved")
     assert set(column(spark.read.parquet(f"{tmp_path}/saved"), "shift_pct")) == {0, 10}
+    assert "avg_tip" in output("ask", "do people tip more at night?", *stored, "--data", data_dir)
+    assert "no canned query" in output("ask", "zzz", *stored, "--data", data_dir, status=1)
     assert "bad_amount" in output("job", "row_accounting", "--data", data_dir)
     assert "run stage 1" in output("report", "top_fares", "--warehouse", str(tmp_path), status=1)
     output("ingest", "--data", data_dir, "--output", f"{tmp_path}/landed")
