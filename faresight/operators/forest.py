@@ -83,7 +83,9 @@ def _deal(train: DataFrame, n_rows: int, settings: ModelSettings, key: str) -> D
     """
     n_hands = max(1, n_rows // enough_for(settings.sample_size))
     n_deals = math.ceil(settings.trees / n_hands)
-    deals = train.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(n_deals - 1))))
+    # With a single deal, Spark can pick the rows by their key before it derives any feature.
+    deal = F.explode(F.sequence(F.lit(0), F.lit(n_deals - 1))) if n_deals > 1 else F.lit(0)
+    deals = train.withColumn("deal", deal)
     hand = F.pmod(F.xxhash64(F.lit(settings.seed), "deal", key), F.lit(n_hands))
     dealt = deals.withColumn("tree_no", F.col("deal") * n_hands + hand)
     return dealt.filter(F.col("tree_no") < settings.trees).select(

@@ -28,6 +28,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._files.getFileStatus(self._location).isFile()
+
     def holds(self, qualified_path: str) -> bool:
         """Whether a path that is written with its scheme lies inside this folder."""
         own = self._files.makeQualified(self._location).toString()

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from faresight.errors import ConfigurationError
 from faresight.session import side_by_side
+from faresight.sources.folders import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -93,6 +94,8 @@ def stream_files(
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if not Folder(spark, path).is_file():
+        return reader.parquet(str(path))
     # The file source takes a plain path for a folder; written as a pattern, a file works too.
-    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    parent, slash, name = str(path).rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -65,6 +65,8 @@ class Ingest:
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Stopping leaves the rows of an unfilled batch waiting."""
+        if self._waiting.current():
+            queries.require_checkpoint(self._spark, self._folder)
         writer = guard.guard(messages).writeStream.outputMode("update").foreachBatch(self._take)
         with queries.state_on_disk(self._spark):
             return queries.start(writer, self._folder, every)
@@ -121,7 +123,7 @@ class Ingest:
         writes = (partial(out.append, part_no, rows) for out, rows, n_rows in outputs if n_rows)
         side_by_side(judged.sparkSession, *writes)
         if n_failed:
-            log.warning("%d of %d batches failed, with %d rows", n_failed, n_batches, n_rejected)
+            log.warning("rejected %d rows in %d of %d batches", n_rejected, n_failed, n_batches)
         return replace(
             progress,
             next_batch_no=progress.next_batch_no + n_batches,

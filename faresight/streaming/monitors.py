@@ -82,6 +82,8 @@ class QualityMonitor:
         self._rules = rules
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+        if self.table.current():
+            queries.require_checkpoint(self._spark, self._folder)
         checked = (rule.column for rule in self._rules.ranges)
         needed = dict.fromkeys(["message_no", "received_at", *SIGNATURE, *checked])
         writer = guard.guard(messages.select(*needed)).writeStream.outputMode("update")

@@ -9,6 +9,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from faresight.errors import ConfigurationError
+from faresight.sources.folders import Folder
+
 # How many versions of a table a running stream leaves for slow readers.
 KEPT_VERSIONS = 20
 
@@ -27,6 +30,15 @@ def start(writer: DataStreamWriter, folder: str, every: str | None) -> Streaming
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
+def require_checkpoint(spark: SparkSession, folder: str) -> None:
+    """Fail if a job that has output has lost its checkpoint.
+
+    Its micro-batches would be numbered from 0 again and be taken for ones already written.
+    """
+    if not (Folder(spark, folder) / "checkpoint").exists():
+        raise ConfigurationError(f"{folder} has output but no checkpoint; start in a new folder")
+
+
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let queries started in this block hold more state than fits in the executors' memory.

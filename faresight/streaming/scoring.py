@@ -33,6 +33,8 @@ class LiveScorer:
         self._detector = detector
 
     def start(self, features: DataFrame, every: str | None = None) -> StreamingQuery:
+        if not self._scored.is_empty():
+            queries.require_checkpoint(features.sparkSession, self._folder)
         scored = self._detector.flag(features).select(*StructType.fromDDL(_SCORED).names)
         return queries.start(scored.writeStream.foreachBatch(self._append), self._folder, every)
 

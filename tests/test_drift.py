@@ -30,12 +30,12 @@ def plain_psi(before, after, quantiles=None):
 
 
 def plain_schedule(train, new, features):
-    days, reference, learned_on = new.pickup_time.dt.date, train, None
+    days, normal, learned_on = new.pickup_time.dt.date, train, None
     for day, rows in new.groupby(days):
-        psi = max(plain_psi(reference[name], rows[name]) for name in features)
-        yield day, len(rows), learned_on, len(reference), pytest.approx(psi, abs=1e-9), psi >= 0.2
+        psi = max(plain_psi(normal[name], rows[name]) for name in features)
+        yield day, len(rows), learned_on, len(normal), pytest.approx(psi, abs=1e-9), psi >= 0.2
         if psi >= 0.2:
-            reference, learned_on = new[days.between(day - timedelta(2), day)], day
+            normal, learned_on = new[days.between(day - timedelta(2), day)], day
 
 
 def values(spark, x):

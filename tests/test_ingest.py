@@ -1,11 +1,13 @@
+import shutil
 from datetime import datetime, timedelta
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
+from faresight.errors import ConfigurationError
 from faresight.operators import duplicates, expectations
 from faresight.plans import ingest, ingest_sql
 from faresight.settings import FeedRules
@@ -107,6 +109,20 @@ def test_messages_after_an_interrupted_flush_start_a_new_batch(spark, tmp_path,
     assert sorted(landed) == [(0, 0), (1, 1), (2, 1)]
 
 
+def test_output_without_its_checkpoint_is_refused(spark, tmp_path):
+    deliver(tmp_path / "topic", feed_table([message(0)]))
+    messages = stream_files(spark, tmp_path / "topic", layouts.FEED)
+    Ingest(spark, str(tmp_path / "out")).start(messages).awaitTermination()
+    shutil.copytree(tmp_path / "out" / "waiting", tmp_path / "copy" / "waiting")
+    with pytest.raises(ConfigurationError, match="no checkpoint"):
+        Ingest(spark, str(tmp_path / "copy")).start(messages)
+
+
+def test_a_mistyped_source_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        ingest.feed_ingest(spark, str(tmp_path))
+
+
 def test_wire_messages_land_as_their_decoded_records_would(spark, data_dir, tmp_path):
     messages = pq.read_table(f"{data_dir}/trip_messages.parquet").sort_by("message_no")
     topic, registry = tmp_path / "topic", f"{data_dir}/feed_schemas.parquet"
