@@ -133,12 +133,15 @@ def thin_route_share(baselines: DataFrame) -> DataFrame:
 def contrast_estimators(valid: DataFrame) -> DataFrame:
     """Per route: the mean, the median and the ratio-of-sums estimate of its fare per mile."""
     priced = valid.withColumn("ratio", F.try_divide("fare_amount", "trip_distance"))
-    means = priced.groupBy(*ROUTE).agg(
-        F.count("*").alias("trips"),
-        F.avg("ratio").alias("mean_of_ratios"),
-        F.try_divide(F.sum("fare_amount"), F.sum("trip_distance")).alias("ratio_of_sums"),
+    estimates = group_medians(
+        priced,
+        ROUTE,
+        "ratio",
+        trips=F.count("*"),
+        mean_of_ratios=F.avg("ratio"),
+        ratio_of_sums=F.try_divide(F.sum("fare_amount"), F.sum("trip_distance")),
     )
-    return means.join(group_medians(priced, ROUTE, "ratio"), list(ROUTE)).select(
+    return estimates.select(
         *ROUTE,
         "trips",
         "mean_of_ratios",

@@ -107,6 +107,7 @@ def popular_routes(silver: DataFrame) -> DataFrame:
 
 @_canned(largest_first="avg_fare_per_mile", then=ROUTE, limit=20)
 def expensive_routes(silver: DataFrame) -> DataFrame:
+    """Reads only route columns, so the table of route baselines serves as well."""
     price = F.col("route_avg_fare_per_mile").alias("avg_fare_per_mile")
     reliable = silver.filter("has_reliable_route_baseline")
     return reliable.select(*ROUTE, "route_trip_count", price).distinct()

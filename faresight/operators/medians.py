@@ -15,29 +15,35 @@ MAX_SORTED_ROWS = 100_000
 
 
 def group_medians(
-    rows: DataFrame, keys: Sequence[str], column: str, max_sorted: int = MAX_SORTED_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    max_sorted: int = MAX_SORTED_ROWS,
+    **others: Column,
 ) -> DataFrame:
-    """``keys`` and the exact ``median`` of ``column``; groups without a value are left out.
+    """``keys``, the exact ``median`` of ``column`` and any ``others`` aggregates of the same rows.
 
-    Each group has a stretch of values that holds its middle. The stretches are narrowed as in
-    :mod:`faresight.operators.quantiles` until none has more than ``max_sorted`` distinct values,
-    and only those are sorted.
+    Rows without a value are left out. Each group has a stretch of values that holds its middle.
+    The stretches are narrowed as in :mod:`faresight.operators.quantiles` until none has more
+    than ``max_sorted`` distinct values, and only those are sorted.
     """
-    values = rows.select(*keys, F.col(column).cast("double").alias("value")).dropna(subset="value")
-    whole = values.groupBy(*keys).agg(
+    present = rows.withColumn("value", F.col(column).cast("double")).dropna(subset="value")
+    whole = present.groupBy(*keys).agg(
         F.min("value").alias("start"),
         F.max("value").alias("stop"),
         ((F.count("*") - 1) / 2).alias("middle"),
         F.count("*").alias("group_rows"),
+        *(aggregate.alias(name) for name, aggregate in others.items()),
     )
-    stretches = GroupLookup(whole, keys, "group_rows")
-    to_sort = stretches.largest_group
+    summary = stretches = GroupLookup(whole, keys, "group_rows")
+    values, to_sort = present.select(*keys, "value"), summary.largest_group
     while to_sort > max(max_sorted, 2):
         narrowed = _narrow(values, stretches, keys, part_between("start", "stop"))
         stretches = GroupLookup(narrowed, keys, "group_rows")
         to_sort = stretches.groups.agg(F.max("to_sort")).first()[0]
     middle_pair = _narrow(values, stretches, keys, F.col("value"))
-    return middle_pair.select(*keys, F.expr("(start + stop) / 2 AS median"))
+    medians = middle_pair.select(*keys, F.expr("(start + stop) / 2 AS median"))
+    return summary.attach(medians).select(*keys, "median", *others)
 
 
 def _narrow(

@@ -59,7 +59,9 @@ def silver_late_merge(
     else:
         before = write_silver(warehouse, Study(spark, data_dir).trips, rules)
     delivery = typed_trips(read_table(spark, data_dir, "trips_next"))
-    merged = warehouse["silver"].overwrite(by_pickup(merge_trips(before, delivery, rules)))
+    after = by_pickup(merge_trips(before, delivery, rules))
+    # Keeping the notes tells a resumed run to go on from this table and not to rebuild it.
+    merged = warehouse["silver"].overwrite(after, notes=stored and stored.notes)
     log.info("the silver table has %d trips after the merge", merged.n_rows)
     return with_change_kind(merged.read(spark), before)
 

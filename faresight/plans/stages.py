@@ -109,7 +109,7 @@ def write_model(
 def write_scored(warehouse: Warehouse, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Fit both methods on the earlier silver trips, store the later ones scored and return them."""
     spark, version = warehouse.spark, warehouse["silver"].require()
-    silver, origin = version.read(spark), _origin(version.name, settings)
+    silver = version.read(spark)
     require_columns(silver, ["pickup_time", *settings.features], "the silver table")
     check_features = partial(require_features, silver, settings.features, "the silver table")
     _, split = side_by_side(spark, check_features, partial(_checked_split, silver, settings))
@@ -122,6 +122,7 @@ def write_scored(warehouse: Warehouse, settings: ModelSettings = ModelSettings()
 
     detector, baseline = side_by_side(spark, fit_forest, fit_baseline)
     scored = with_zscore_flag(detector.flag(validation), *baseline)
+    origin = _origin(version.name, warehouse["model"].require().name, settings)
     stored = warehouse["scored"].overwrite(scored, agreement_counts(), {"origin": origin})
     both = stored.metrics["both_flagged"]
     agreement = both / max(both + stored.metrics["forest_only"], 1)
@@ -214,35 +215,44 @@ def run_stages(
     stages = set(stages)
     if unknown := stages - STAGE_NAMES.keys():
         raise ConfigurationError(f"there is no stage {min(unknown)}")
+    is_due = partial(_is_due, warehouse, resume)
 
-    def is_due(table: str, *made_from: object) -> bool:
+    def version(table: str) -> str | None:
         stored = warehouse[table].current()
-        return not (resume and stored and stored.notes.get("origin") == _origin(*made_from))
-
-    def version(table: str) -> str:
-        return warehouse[table].require().name
-
-    if 1 in stages:
-        trips = typed_trips(read_deliveries(warehouse.spark, inputs, key="trip_id"))
-        made_from = (sorted(inputs), rules)
-        earlier, found_none = warehouse["silver"].current(), False
-        if is_due("silver", *made_from):
-            write_silver(warehouse, trips, rules, _origin(*made_from))
-            found_none = warehouse["silver"].current() == earlier
-        # An earlier silver table that stays in force keeps the excluded trips that go with it.
-        if is_due("excluded", *made_from) and not (found_none and earlier):
-            write_excluded(warehouse, trips, rules, _origin(*made_from))
-        if found_none:
-            return warehouse.describe()
-    if 2 in stages and is_due("scored", version("silver"), model):
+        return stored and stored.name
+
+    if 1 in stages and not _run_feature_stage(warehouse, inputs, rules, resume):
+        return warehouse.describe()
+    if 2 in stages and is_due("scored", _origin(version("silver"), version("model"), model)):
         write_scored(warehouse, model)
-    if 3 in stages and is_due("explained", version("silver"), version("model")):
+    if 3 in stages and is_due("explained", _origin(version("silver"), version("model"))):
         write_explained(warehouse)
-    if 4 in stages and is_due("drift", version("silver"), model.train_share, monitoring):
+    if 4 in stages and is_due("drift", _origin(version("silver"), model.train_share, monitoring)):
         write_drift(warehouse, model, monitoring)
     return warehouse.describe()
 
 
+def _run_feature_stage(
+    warehouse: Warehouse, inputs: Sequence[str], rules: TripRules, resume: bool
+) -> bool:
+    """Write both tables of stage 1 and tell whether the inputs hold any valid trip."""
+    trips = typed_trips(read_deliveries(warehouse.spark, inputs, key="trip_id"))
+    origin = _origin(sorted(map(str, inputs)), rules)
+    earlier, has_trips = warehouse["silver"].current(), True
+    if _is_due(warehouse, resume, "silver", origin):
+        write_silver(warehouse, trips, rules, origin)
+        has_trips = warehouse["silver"].current() != earlier
+    # An earlier silver table that stays in force keeps the excluded trips that go with it.
+    if (has_trips or not earlier) and _is_due(warehouse, resume, "excluded", origin):
+        write_excluded(warehouse, trips, rules, origin)
+    return has_trips
+
+
+def _is_due(warehouse: Warehouse, resume: bool, table: str, origin: str) -> bool:
+    stored = warehouse[table].current()
+    return not (resume and stored and stored.notes.get("origin") == origin)
+
+
 def warehouse_with_silver(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
     """A warehouse ready for a later stage, with a silver table even if no raw trip is valid."""
     warehouse = Warehouse(spark, output_dir)

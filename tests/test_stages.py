@@ -21,7 +21,7 @@ from faresight.plans import (
 )
 from faresight.plans.reports import REPORTS
 from faresight.plans.warehouse import STAGE_OF_TABLE, Warehouse
-from faresight.settings import TripRules
+from faresight.settings import ModelSettings, TripRules
 from tests.support import assert_matches_sql, assert_same_rows, by_key, column
 
 USUAL_DEPTH_OF_256 = 10.244770920119917
@@ -104,6 +104,12 @@ def test_resuming_redoes_only_what_was_left_unfinished(copy, warehouse, data_dir
     assert_same_rows(resumed, warehouse.describe())
 
 
+def test_resuming_does_not_pair_scores_with_another_forest(copy, warehouse):
+    stages.write_model(copy, ModelSettings(trees=3))
+    stages.run_stages(copy, stages=[2], resume=True)
+    assert_same_rows(copy.read("model"), warehouse.read("model"))
+
+
 def test_an_absent_input_names_the_stage_to_run(spark, warehouse, tmp_path):
     fresh = Warehouse(spark, str(tmp_path))
     for stage in (2, 3, 4):
@@ -142,6 +148,8 @@ def test_merging_the_same_delivery_again_changes_nothing(spark, data_dir, copy):
     assert_matches_sql(merged, deliveries_sql.SILVER_LATE_MERGE, data_dir)
     again = deliveries.silver_late_merge(spark, data_dir, copy.folder)
     assert_same_rows(again, merged.withColumn("change_kind", F.lit("unchanged")))
+    stages.run_stages(copy, [f"{data_dir}/trips.parquet"], stages=[1], resume=True)
+    assert_same_rows(copy.read("silver"), merged.drop("change_kind"))
 
 
 @pytest.mark.parametrize("name", REPORTS)
