@@ -88,7 +88,7 @@ def iforest_fit(
 def iforest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of every trip in the feature table under the forest in service."""
     study = Study(spark, data_dir)
-    study.prepare("routes", "forest")
+    study.prepare("silver", "forest")
     scored = study.forest.score(study.silver)
     return scored.select("trip_id", "mean_path_length", "iso_forest_score")
 
@@ -113,7 +113,7 @@ def method_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_scored(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The validation trips with the highest forest scores, beside their z-scores."""
     study = Study(spark, data_dir)
-    study.prepare("routes", "split", "forest")
+    study.prepare("silver", "split", "forest")
     scored = study.forest.score(study.validation).withColumn("baseline_zscore", study.zscore)
     return overview.highest_scores(scored, limit)
 

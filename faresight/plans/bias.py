@@ -32,7 +32,7 @@ def lift_reserved_zones(
 def flagged_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged trips on reliable and on thin routes: count and median speed, price and z-score."""
     study = Study(spark, data_dir)
-    study.prepare("routes", "split", "forest")
+    study.prepare("silver", "split", "forest")
     study.prepare("detector", "zscore")
     flagged = study.flagged.withColumn("baseline_zscore", study.zscore)
     needed = flagged.select("has_reliable_route_baseline", *bias.MEDIAN_COLUMNS)

@@ -27,7 +27,7 @@ def anomaly_explanations(
 def explain_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each validation trip's result under the forest in service into exact contributions."""
     study = Study(spark, data_dir)
-    study.prepare("routes", "split", "forest")
+    study.prepare("silver", "split", "forest")
     base = F.lit(study.forest.base_path_length).alias("base_path_length")
     explained = study.forest.score(study.validation, explain=True)
     return explained.select("trip_id", base, "mean_path_length", *study.forest.contribution_columns)

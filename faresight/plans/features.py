@@ -77,7 +77,7 @@ def mean_of_ratios_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_only_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's deviation from baselines that saw no validation trip, beside the usual one."""
     study = Study(spark, data_dir)
-    study.prepare("routes", "split")
+    study.prepare("silver", "split")
     train_routes = baselines.route_lookup(baselines.route_baselines(study.split.train(study.valid)))
     usual = F.col("fare_per_mile_deviation_imputed").alias("window_deviation_imputed")
     labelled = study.split.label(study.silver)

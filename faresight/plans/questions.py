@@ -117,7 +117,7 @@ def ask_the_data(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     warehouse = Warehouse(spark, warehouse_dir)
     if warehouse_dir is None:
         study = Study(spark, data_dir)
-        study.prepare("routes", "split", "forest")
+        study.prepare("silver", "split", "forest")
         side_by_side(
             spark,
             lambda: warehouse["silver"].overwrite(study.silver),

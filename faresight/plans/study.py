@@ -64,12 +64,12 @@ class Study:
 
     @cached_property
     def train(self) -> DataFrame:
-        self.prepare("routes", "split")
+        self.prepare("silver", "split")
         return self.split.train(self.silver)
 
     @cached_property
     def validation(self) -> DataFrame:
-        self.prepare("routes", "split")
+        self.prepare("silver", "split")
         return self.split.validation(self.silver)
 
     @cached_property
@@ -81,7 +81,7 @@ class Study:
     @cached_property
     def detector(self) -> Detector:
         """The forest in service, with its threshold set on the train period."""
-        self.prepare("routes", "split", "forest")
+        self.prepare("silver", "split", "forest")
         return Detector.calibrate(self.forest, self.train, self.model, self.split.n_train)
 
     @cached_property
@@ -105,7 +105,7 @@ class Study:
     @property
     def scored_twice(self) -> DataFrame:
         """The validation trips with the scores and flags of both methods."""
-        self.prepare("routes", "split", "forest")
+        self.prepare("silver", "split", "forest")
         self.prepare("detector", "zscore_threshold")
         return with_zscore_flag(self.scored, self.zscore, self.zscore_threshold)
 
@@ -122,5 +122,6 @@ class Study:
     def prepare(self, *steps: str) -> None:
         """Work out steps that do not depend on each other at the same time."""
         if pending := [step for step in steps if step not in vars(self)]:
+            # Most steps start from the valid trips, which are to be set up only once.
             _ = self.valid
             side_by_side(self._spark, *(partial(getattr, self, step) for step in pending))
