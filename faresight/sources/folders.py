@@ -21,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._location).toString().rstrip("/")
+
     def fresh(self, prefix: str) -> Folder:
         """A place inside this folder that nothing has used before."""
         return self / f"{prefix}-{uuid.uuid4().hex}"
@@ -33,8 +38,7 @@ class Folder:
 
     def holds(self, qualified_path: str) -> bool:
         """Whether a path that is written with its scheme lies inside this folder."""
-        own = self._files.makeQualified(self._location).toString()
-        return qualified_path.startswith(f"{own.rstrip('/')}/")
+        return qualified_path.startswith(f"{self.uri}/")
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
