@@ -65,6 +65,14 @@ def fit_trees(
     )
 
 
+def _cuts(values: np.ndarray, n_bins: int) -> np.ndarray:
+    """Thresholds halfway between each quantile and the next larger value, to leave a margin."""
+    ordered = np.sort(values)
+    quantiles = ordered[np.arange(1, n_bins) * len(ordered) // n_bins]
+    larger = ordered.take(np.searchsorted(ordered, quantiles, "right"), mode="clip")
+    return (quantiles + larger) / 2
+
+
 class _Grower:
     """Finds splits on histograms of gradients over the quantile bins of each feature."""
 
@@ -72,7 +80,7 @@ class _Grower:
         self.nodes: list[tuple] = []
         self._labels, self._directions, self._settings = labels, directions, settings
         self._margin = np.full(len(rows), bias)
-        self._cuts = np.quantile(rows, np.arange(1, settings.bins) / settings.bins, axis=0).T
+        self._cuts = np.array([_cuts(values, settings.bins) for values in rows.T])
         self._bins = np.column_stack(list(map(np.searchsorted, self._cuts, rows.T)))
 
     def add_tree(self) -> int:
