@@ -7,7 +7,7 @@ at exactly zero. The few that remain are broadcast, and the corpus is scored wit
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -33,19 +33,21 @@ class ToxicitySettings:
 
     ``phrases`` lists the places of the words of each kind of phrase: ``(0, 1)`` is a word pair,
     ``(0, 2)`` skips a word. Words and phrases each get ``2 ** hash_bits`` weights, which bounds
-    the model; apart, the many phrases of a long text cannot pass for a toxic word. A word that is
-    present has the value 1 and a phrase ``phrase_value``. ``max_examples`` bounds the labelled
-    sample, and ``alpha``, ``beta``, ``l1`` and ``l2`` are as in the paper.
+    the model; apart, the many phrases of a long text cannot pass for a toxic word. Each word also
+    counts cut to ``stem_letters``, which joins its inflections. A word that is present has the
+    value 1 and a phrase ``phrase_value``. ``max_examples`` bounds the labelled sample, and
+    ``alpha``, ``beta``, ``l1`` and ``l2`` are as in the paper.
     """
 
     phrases: tuple[tuple[int, ...], ...] = ((0, 1), (0, 2), (0, 3))
     phrase_value: float = 0.25
+    stem_letters: int = 4
     hash_bits: int = 23
     max_examples: int = 20_000
-    epochs: int = 3
-    alpha: float = 0.5
+    epochs: int = 4
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 10.0
     l2: float = 0.1
     seed: int = 42
 
@@ -151,14 +153,15 @@ def _features(
     terms, starts = texts.terms()
     owner = texts.owners(starts)
     term_no, spellings = terms.numbered()
-    folded = (term.decode(errors="replace").casefold().encode() for term in spellings.to_numpy(False))
-    hashes = np.fromiter(map(xxh3_64_intdigest, folded), np.uint64)[term_no]
+    folded = [term.decode(errors="replace").casefold() for term in spellings.to_numpy(False)]
+    hashes = _hashes(folded)[term_no]
+    stems = _hashes(f"{term[: settings.stem_letters]}-" for term in folded)[term_no]
 
     def bucket(values: np.ndarray) -> np.ndarray:
         return (values >> (64 - settings.hash_bits)).astype(np.int64)
 
-    owners = [np.arange(len(texts)), owner]
-    features = [np.full(len(texts), settings.bias_feature), bucket(hashes)]
+    owners = [np.arange(len(texts)), owner, owner]
+    features = [np.full(len(texts), settings.bias_feature), bucket(hashes), bucket(stems)]
     for kind, places in enumerate(settings.phrases):
         first = np.flatnonzero(owner[: max(len(owner) - places[-1], 0)] == owner[places[-1] :])
         phrase = np.full(len(first), kind, np.uint64)
@@ -173,3 +176,7 @@ def _features(
     pairs = np.sort(owner << 32 | feature)
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _hashes(terms: Iterable[str]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, terms)), np.uint64)
