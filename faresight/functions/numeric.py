@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# From this magnitude on a double no longer tells neighbouring hundredths apart.
-_LARGEST_EXACT_AMOUNT = 2**46
+# Nine trillion amounts under the first limit fit in a bigint as hundredths, and as many under the
+# second in the widest decimal.
+_EVERYDAY_AMOUNT = "1e4"
+_DECIMAL_AMOUNT = "1e23"
 
 
 def sql_number(value: float | Sequence) -> str:
@@ -39,10 +41,9 @@ def hundredths(amount: str) -> str:
 
 
 def exact_sum(column: str, digits: int | None = None) -> Column:
-    """The sum of amounts with two decimals, added up as whole hundredths and perhaps rounded.
+    """The exact decimal sum of amounts with two decimals as a double, perhaps rounded.
 
-    Amounts too large to have hundredths are added as doubles, so a corrupt reading cannot
-    overflow the sum.
+    It cannot overflow: a corrupt reading too large for any decimal sum is added as a double.
     """
     return F.expr(_sum(column)) if digits is None else round_half_away(_sum(column), digits)
 
@@ -53,9 +54,12 @@ def exact_mean(column: str, digits: int = 2) -> Column:
 
 
 def _sum(column: str) -> str:
-    is_exact = f"abs({column}) < {_LARGEST_EXACT_AMOUNT}D"
-    exact = f"double(sum(if({is_exact}, {hundredths(column)}, NULL))::decimal(20, 0) / 100)"
-    return f"coalesce({exact}, 0D) + sum(if({is_exact}, 0D, {column}))"
+    """Wide decimals are slow, so everyday amounts are first added up, as exactly, in hundredths."""
+    is_everyday, fits = (f"abs({column}) < {limit}" for limit in (_EVERYDAY_AMOUNT, _DECIMAL_AMOUNT))
+    everyday = f"sum({hundredths(f'if(NOT {is_everyday}, 0D, {column})')})::decimal(20, 0) * 0.01"
+    large = f"sum(try_cast({column} AS decimal(28, 2))) FILTER (WHERE NOT {is_everyday} AND {fits})"
+    corrupt = f"sum({column}) FILTER (WHERE NOT {fits})"
+    return f"double({everyday} + coalesce({large}, 0)) + coalesce({corrupt}, 0D)"
 
 
 def without_negative_zero(value: Column) -> Column:

@@ -207,19 +207,11 @@ class Detector:
 
     @classmethod
     def calibrate(
-        cls,
-        forest: Forest,
-        train: DataFrame,
-        settings: ModelSettings = ModelSettings(),
-        n_train: int | None = None,
+        cls, forest: Forest, train: DataFrame, settings: ModelSettings = ModelSettings()
     ) -> Detector:
-        """Set the threshold that the ``contamination`` share of the train rows lies above.
-
-        A caller that knows the number of train rows saves a pass by giving it.
-        """
-        n_train = train.count() if n_train is None else n_train
-        scored, level = forest.score(train), settings.alert_level
-        return cls(forest, costly_quantile(scored, "iso_forest_score", level, n_train))
+        """Set the threshold that the ``contamination`` share of the scored train rows lies above."""
+        scored = forest.score(train)
+        return cls(forest, costly_quantile(scored, "iso_forest_score", settings.alert_level))
 
     @property
     def is_flagged(self) -> Column:

@@ -27,12 +27,11 @@ from pyspark.sql import functions as F
 
 from faresight.functions.clock import epoch_seconds, from_epoch_seconds, time_slot, wall_time
 from faresight.functions.numeric import sql_number
-from faresight.sources.scratch import materialized
+from faresight.sources.scratch import cached
 
 # The share of the rows by which the rank of an approximate quantile may be off.
 RANK_TOLERANCE = 0.0005
 
-_MAX_TOP_LIST = 5_000
 _MAX_LISTED_VALUES = 1_000
 _FIRST_CELL_SECONDS = 600
 _PARTS_PER_CELL = 1 << 16
@@ -141,22 +140,16 @@ def exact_quantile(rows: DataFrame, column: str, level: Level) -> float | None:
     return exact_quantiles(rows, [column], [level]).get(column, [None])[0]
 
 
-def costly_quantile(rows: DataFrame, column: str, level: Level, n_rows: int) -> float | None:
-    """The exact high quantile of a column that is computed only once.
+def costly_quantiles(rows: DataFrame, columns: Sequence[str], level: Level) -> list[float | None]:
+    """:func:`exact_quantile` of columns that are so dear that all passes share one evaluation."""
+    with cached(rows.select(*columns)) as values:
+        found = exact_quantiles(values, columns, [level])
+    return [found.get(name, [None])[0] for name in columns]
 
-    The column has ``n_rows`` values, or none at all. If few enough lie above the quantile, they
-    are picked like a top list. Otherwise the column is stored for :func:`exact_quantile`.
-    """
-    if n_rows == 0:
-        return None
-    position = _position(level, n_rows)
-    n_top = n_rows - math.floor(position)
-    if n_top > _MAX_TOP_LIST:
-        with materialized(rows.select(column)) as stored:
-            return exact_quantile(stored, column, level)
-    top = rows.select(column).orderBy(F.desc(column)).limit(n_top)
-    last_two = [value for (value,) in top.offset(max(n_top - 2, 0)).collect() if value is not None]
-    return _interpolate(min(last_two), max(last_two), position) if last_two else None
+
+def costly_quantile(rows: DataFrame, column: str, level: Level) -> float | None:
+    """:func:`costly_quantiles` of one column."""
+    return costly_quantiles(rows, [column], level)[0]
 
 
 def cut_in_time(

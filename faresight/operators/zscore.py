@@ -40,9 +40,9 @@ def fit_zscore(train: DataFrame, features: Sequence[str]) -> Column:
     return F.expr(f"double(greatest({', '.join([*distances, 'NULL', 'NULL'])}))")
 
 
-def zscore_threshold(rows: DataFrame, n_rows: int, zscore: Column, level: Level) -> float | None:
-    """The exact quantile of the z-scores of the ``n_rows`` rows, from which they are flagged."""
-    return costly_quantile(rows.select(zscore.alias("zscore")), "zscore", level, n_rows)
+def zscore_threshold(rows: DataFrame, zscore: Column, level: Level) -> float | None:
+    """The exact quantile of the z-scores of the rows, from which they are flagged."""
+    return costly_quantile(rows.select(zscore.alias("zscore")), "zscore", level)
 
 
 def nearby_zscore_threshold(rows: DataFrame, zscore: Column, level: Level) -> float | None:

@@ -91,7 +91,7 @@ def drift_triggered_retrain(
     log.info("largest PSI of the new trips: %s; retraining: %s", found["max_psi"], retrained)
     if retrained:
         models = StoredTable(spark, f"{folder}/retrained_model")
-        detector = fit_and_store(models, new, found["n_rows"], study.model)
+        detector = fit_and_store(models, new, study.model)
     else:
         detector = study.detector
     return detector.flag(new).select(

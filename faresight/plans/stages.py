@@ -80,11 +80,11 @@ def write_excluded(
 
 
 def fit_and_store(
-    table: StoredTable, train: DataFrame, n_train: int, settings: ModelSettings, **notes
+    table: StoredTable, train: DataFrame, settings: ModelSettings, **notes
 ) -> Detector:
     """Grow and calibrate a forest, and add it to ``table`` as a version beside the older ones."""
     nodes = checkpoint(grow_forest(train, settings))
-    detector = Detector.calibrate(Forest(nodes, settings.features), train, settings, n_train)
+    detector = Detector.calibrate(Forest(nodes, settings.features), train, settings)
     learned = {"features": settings.features, "threshold": detector.threshold}
     table.overwrite(nodes, notes=notes | learned)
     return detector
@@ -103,7 +103,7 @@ def write_model(
     silver = version.read(warehouse.spark)
     split = split or TimeSplit.find(silver, settings.train_share)
     notes = {"split": split.to_json(), "silver": version.name}
-    return fit_and_store(warehouse["model"], split.train(silver), split.n_train, settings, **notes)
+    return fit_and_store(warehouse["model"], split.train(silver), settings, **notes)
 
 
 def write_scored(warehouse: Warehouse, settings: ModelSettings = ModelSettings()) -> DataFrame:
@@ -118,7 +118,7 @@ def write_scored(warehouse: Warehouse, settings: ModelSettings = ModelSettings()
 
     def fit_baseline() -> tuple[Column, float | None]:
         zscore, level = fit_zscore(train, settings.features), settings.alert_level
-        return zscore, zscore_threshold(validation, split.n_validation, zscore, level)
+        return zscore, zscore_threshold(validation, zscore, level)
 
     detector, baseline = side_by_side(spark, fit_forest, fit_baseline)
     scored = with_zscore_flag(detector.flag(validation), *baseline)

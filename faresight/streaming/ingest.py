@@ -15,6 +15,7 @@ from faresight.session import side_by_side
 from faresight.settings import FeedRules
 from faresight.sources import wire
 from faresight.sources.folders import Folder
+from faresight.sources.scratch import cached
 from faresight.sources.tables import AppendFolder, StoredTable
 from faresight.streaming import guard, queries
 
@@ -78,7 +79,7 @@ class Ingest:
         return self.progress
 
     def _take(self, guarded: DataFrame, micro_batch: int) -> None:
-        with queries.cached(guarded):
+        with cached(guarded):
             # This also makes the guard store its state, which a repeated micro-batch needs too.
             received, n_passed = guard.count_messages(guarded)
             self._complete_interrupted_flush()
@@ -101,7 +102,7 @@ class Ingest:
         batched = expectations.number_batches(rows, n_rows, self._rules, progress.next_batch_no)
         n_full = n_rows // self._rules.batch_size
         is_full = F.col("batch_no") < progress.next_batch_no + n_full
-        with queries.cached(expectations.judge_batches(batched, self._rules)) as judged:
+        with cached(expectations.judge_batches(batched, self._rules)) as judged:
             if n_full:
                 progress = self._land(judged.filter(is_full), progress)
             self._commit(judged.filter(~is_full), progress)

@@ -17,6 +17,7 @@ from faresight.operators.duplicates import SIGNATURE
 from faresight.operators.expectations import is_out_of_range, lacks_a_value
 from faresight.operators.trips import typed_trips, valid_trips, with_pickup_date
 from faresight.settings import ROUTE, FeedRules, TripRules
+from faresight.sources.scratch import cached
 from faresight.sources.tables import StoredTable
 from faresight.streaming import guard, queries
 
@@ -91,7 +92,7 @@ class QualityMonitor:
             return queries.start(writer.foreachBatch(self._add), self._folder, every)
 
     def _add(self, guarded: DataFrame, micro_batch: int) -> None:
-        with queries.cached(guarded):
+        with cached(guarded):
             # This also makes the guard store its state, which a repeated micro-batch needs too.
             received, n_passed = guard.count_messages(guarded)
             stored = self.table.current()

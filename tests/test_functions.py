@@ -36,6 +36,9 @@ def test_rounding_gives_no_negative_zero_and_keeps_null(spark):
         ([0.07, -0.07], 0.0),
         ([None], None),
         ([1e300, 1.25], 1e300),
+        ([7e13] * 1400, 9.8e16),
+        ([1e17, 0.01, 9999.99, 10000.01, -1e17], 20000.01),
+        ([1e22, 1e15, 1e15 + 1, -1e22], 2e15 + 1),
     ],
 )
 def test_sums_are_exact_and_survive_absurd_amounts(spark, values, total):

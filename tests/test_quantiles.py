@@ -46,15 +46,13 @@ def test_infinite_neighbours_do_not_stall_the_search(spark):
     assert quantiles.exact_quantile(frame(spark, pa.table({"x": values})), "x", 0.5) == 4e9
 
 
-@pytest.mark.parametrize("n_rows, max_sorted", [(1, 100), (2, 100), (777, 100), (777, 3)])
-def test_a_costly_quantile_is_the_same_by_top_list_and_by_passes(
-    spark, monkeypatch, n_rows, max_sorted
-):
-    monkeypatch.setattr(quantiles, "_MAX_TOP_LIST", max_sorted)
-    values = SHAPES["signed"][:n_rows]
-    rows = frame(spark, pa.table({"x": values})).repartition(3)
-    found = quantiles.costly_quantile(rows, "x", 0.99, n_rows)
-    assert found == pytest.approx(np.quantile(values, 0.99), rel=1e-12)
+@pytest.mark.parametrize("n_rows", [1, 3, 777, 400_000, 600_000])
+def test_a_costly_quantile_skips_nulls_at_any_size(spark, n_rows):
+    values = np.random.default_rng(n_rows).random(n_rows)
+    half_null = pa.array(values, mask=np.arange(n_rows) % 2 == 1)
+    rows = frame(spark, pa.table({"x": half_null})).repartition(3)
+    found = quantiles.costly_quantile(rows, "x", 0.99)
+    assert found == pytest.approx(np.quantile(values[::2], 0.99), rel=1e-12)
 
 
 @pytest.mark.parametrize(
