@@ -9,7 +9,7 @@ signature that fills a large part of the feed costs no more than any other.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
@@ -29,7 +29,6 @@ SIGNATURE = ("total_amount", "tpep_pickup_datetime")
 _SIGNATURES_PER_SHARD = 2_000_000
 _MIN_SHARDS = 16
 _BATCHES_PER_STRETCH = 25
-_SHARDS_PER_PARTITION = 16
 
 
 def signature() -> Column:
@@ -42,9 +41,10 @@ def _signature_hash(seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), signature())
 
 
-def first_arrivals(messages: DataFrame) -> DataFrame:
+def first_arrivals(messages: DataFrame, order: Sequence[str] = ("message_no",)) -> DataFrame:
     """The first message of each signature, and the number of ``copies`` that arrived in all."""
-    first = F.min_by(F.struct(*messages.columns), "message_no").alias("first")
+    rank = F.struct(*order) if len(order) > 1 else order[0]
+    first = F.min_by(F.struct(*messages.columns), rank).alias("first")
     grouped = without_nan(messages).groupBy(*SIGNATURE)
     return grouped.agg(first, F.count("*").alias("copies")).select("first.*", "copies")
 
@@ -80,10 +80,7 @@ def count_duplicates(messages: DataFrame) -> DataFrame:
 
 
 def thin_out_repeats(messages: DataFrame) -> DataFrame:
-    """Drop repeats that lie near an earlier message in their partition, in constant memory.
-
-    This keeps no state, so it also applies to a stream. The messages must be without NaN.
-    """
+    """Drop repeats that lie near an earlier message without NaN, in constant memory."""
     earliest, stretch = _earliest_per_signature(), _BATCHES_PER_STRETCH
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,18 +90,6 @@ def thin_out_repeats(messages: DataFrame) -> DataFrame:
     return messages.mapInArrow(thin_out, messages.schema)
 
 
-def first_in_micro_batch(messages: DataFrame) -> DataFrame:
-    """The first message of each signature within each micro-batch of a stream without NaN.
-
-    An aggregation would keep state. This does not, so it can go ahead of an operator that does.
-    A task holds one hash shard at a time, a sixteenth of what that operator is about to store.
-    """
-    partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard = F.pmod(_signature_hash(), F.lit(_SHARDS_PER_PARTITION * partitions))
-    grouped = thin_out_repeats(messages).groupBy(shard)
-    return grouped.applyInArrow(_earliest_per_signature(), messages.schema)
-
-
 def _earliest_per_signature() -> Callable[[pa.Table], pa.Table]:
     total, pickup = SIGNATURE
 

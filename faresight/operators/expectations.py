@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faresight.functions.logic import all_of, any_of, first_match, holds, records
 from faresight.operators.feed import without_nan
-from faresight.operators.ranking import with_position
+from faresight.operators.ranking import in_numbered_ranges
 from faresight.settings import FeedRules, RangeRule
 
 
@@ -49,20 +51,33 @@ def keep_in_range(messages: DataFrame, rules: FeedRules = FeedRules()) -> DataFr
     return messages.filter(all_of(F.col(r.column).between(r.low, r.high) for r in rules.ranges))
 
 
-def number_batches(
-    messages: DataFrame, n_rows: int, rules: FeedRules = FeedRules(), first_batch: int = 0
+def judge_in_batches(
+    messages: DataFrame,
+    n_rows: int,
+    rules: FeedRules = FeedRules(),
+    first_batch: int = 0,
+    order: Sequence[str] = ("message_no",),
 ) -> DataFrame:
-    """The ``n_rows`` distinct, stored messages with a ``batch_no`` that follows ``message_no``."""
-    batch_no = F.call_function("div", F.col("position"), F.lit(rules.batch_size)) + first_batch
-    placed = with_position(messages, "message_no", n_rows)
+    """The ``n_rows`` distinct, stored messages with their ``batch_no`` and first ``failed_rule``.
+
+    The rule is null for the messages to keep. Batches are judged in the ranges in which they
+    were numbered; only the one batch at each border between two ranges is shuffled again.
+    """
+    placed = in_numbered_ranges(messages, order, n_rows)
+    batch = F.call_function("div", F.col("position"), F.lit(rules.batch_size))
+    batched = placed.withColumn("batch_no", batch + first_batch)
+    is_inside = (batch * rules.batch_size >= F.col("range_start")) & (
+        (batch + 1) * rules.batch_size <= F.col("range_end")
+    )
+    inside = _judge(batched.filter(is_inside), rules, ("range_start", "batch_no"))
+    across = _judge(batched.filter(~is_inside), rules, ("batch_no",))
     others = (name for name in messages.columns if name != "message_no")
-    return placed.select("message_no", batch_no.alias("batch_no"), *others)
+    return inside.union(across).select("message_no", "batch_no", *others, "failed_rule")
 
 
-def judge_batches(batched: DataFrame, rules: FeedRules = FeedRules()) -> DataFrame:
-    """Batched messages with the first ``failed_rule`` of each, which is null for those to keep."""
+def _judge(batched: DataFrame, rules: FeedRules, batch: Sequence[str]) -> DataFrame:
     rejects_missing = {
-        "batch": F.bool_or(breaks_a_range(rules)).over(Window.partitionBy("batch_no")),
+        "batch": F.bool_or(breaks_a_range(rules)).over(Window.partitionBy(*batch)),
         "keep": F.lit(False),
         "drop": F.lit(True),
     }[rules.missing_values]

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from itertools import accumulate
+from collections.abc import Sequence
+from itertools import accumulate, pairwise
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -56,29 +57,38 @@ def enough_for(size: int) -> int:
 
 
 def with_position(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """The ``n_rows`` rows with their zero-based ``position`` in the order of a unique number.
+    """The ``n_rows`` rows with their zero-based ``position`` in the order of a unique number."""
+    return in_numbered_ranges(rows, [key], n_rows).drop("range_start", "range_end")
 
-    The keys are cut into ranges of about equal size, the ranges are numbered in parallel, and
-    the sizes of the earlier ranges are added. The limits are fixed values, so a task that runs
-    again gives the same numbers. ``rows`` is read three times and should be stored.
+
+def in_numbered_ranges(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
+    """The rows with their ``position``, partitioned by ranges ``[range_start, range_end)`` of it.
+
+    ``order`` ends in a unique number; any columns before it have only a few values. The numbers
+    are cut into ranges of about equal size, the ranges are numbered in parallel, and the sizes of
+    the earlier ranges are added. The limits are fixed values, so a task that runs again gives the
+    same positions. ``rows`` is read three times and should be stored.
     """
+    *leading, key = order
     splits = [-math.inf, *_range_limits(rows, key, n_rows), math.inf]
     ranged = Bucketizer(splits=splits, inputCol=key, outputCol="key_range").transform(rows)
-    sizes = dict(sorted(ranged.groupBy("key_range").count().collect()))
-    starts = zip(sizes, accumulate(sizes.values(), initial=0))
-    offsets = small_table(rows.sparkSession, starts, "key_range double, range_start bigint")
-    within = F.row_number().over(Window.partitionBy("key_range").orderBy(key))
+    names = ranged.select(*leading, "key_range")
+    sizes = sorted(names.groupBy(names.columns).count().collect())
+    spans = pairwise(accumulate((size["count"] for size in sizes), initial=0))
+    layout = ", ".join([*map(" ".join, names.dtypes), "range_start bigint, range_end bigint"])
+    listed = ((*size[:-1], *span) for size, span in zip(sizes, spans))
+    within = F.row_number().over(Window.partitionBy("range_start").orderBy(key))
     return (
-        ranged.join(F.broadcast(offsets), "key_range")
+        ranged.join(F.broadcast(small_table(rows.sparkSession, listed, layout)), names.columns)
         .withColumn("position", F.col("range_start") + within - 1)
-        .drop("key_range", "range_start")
+        .drop("key_range")
     )
 
 
 def _range_limits(rows: DataFrame, key: str, n_rows: int) -> list[float]:
     """At most ``MAX_RANGES`` keys that divide the work evenly; they do not affect the result."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_ranges = min(max(8 * cores, n_rows // ROWS_PER_RANGE), MAX_RANGES)
+    n_ranges = min(max(2 * cores, n_rows // ROWS_PER_RANGE), MAX_RANGES)
     share = min(_PROBES_PER_RANGE * n_ranges / max(n_rows, 1), 1.0)
     probes = rows.select(key).sample(share, seed=0).toArrow()[key].sort().to_pylist()
     return sorted(set(map(float, probes[:: len(probes) // n_ranges + 1]))) or [0.0]

@@ -32,6 +32,7 @@ class WireIngestConfig:
     registry: str
     output: str
     files_per_trigger: int | None = None
+    messages_per_file: int = 1_000_000
 
     @classmethod
     def from_session(
@@ -41,8 +42,8 @@ class WireIngestConfig:
 
         ``ingest.source``, ``ingest.registry`` and ``ingest.output`` are paths. If
         ``kafka.servers`` is set, ``kafka.topic`` is the source, with ``kafka.username`` and
-        ``kafka.password``; Spark hides the latter in its logs. ``ingest.filesPerTrigger`` and
-        ``kafka.messagesPerTrigger`` limit the size of a micro-batch.
+        ``kafka.password``; Spark hides the latter in its logs. ``ingest.filesPerTrigger`` files of
+        ``ingest.messagesPerFile`` are the most that the duplicate guard takes at a time.
         """
 
         def setting(name: str) -> str | None:
@@ -56,18 +57,25 @@ class WireIngestConfig:
             if not (topic := setting("kafka.topic")):
                 raise ConfigurationError("spark.faresight.kafka.topic is not set")
             login = setting("kafka.username"), setting("kafka.password") or ""
-            source = KafkaTopic(servers, topic, *login, limit("kafka.messagesPerTrigger"))
+            source = KafkaTopic(servers, topic, *login)
         registry = setting("ingest.registry") or table_path(data_dir, "feed_schemas")
         output = output_dir or setting("ingest.output") or scratch_path(spark, "ingest")
-        return cls(source, registry, output, limit("ingest.filesPerTrigger"))
+        per_file = limit("ingest.messagesPerFile") or cls.messages_per_file
+        return cls(source, registry, output, limit("ingest.filesPerTrigger"), per_file)
 
     def messages(self, spark: SparkSession) -> DataFrame:
         if isinstance(self.source, KafkaTopic):
             return self.source.stream(spark)
-        return stream_files(spark, self.source, layouts.WIRE_MESSAGES, self.files_per_trigger)
+        return stream_files(spark, self.source, layouts.WIRE_MESSAGES)
 
     def job(self, spark: SparkSession) -> WireIngest:
-        return WireIngest(spark, self.output, wire.load_registry(spark.read.parquet(self.registry)))
+        return WireIngest(
+            spark,
+            self.output,
+            lambda: wire.load_registry(spark.read.schema(layouts.SCHEMAS).parquet(self.registry)),
+            files_per_trigger=self.files_per_trigger,
+            messages_per_file=self.messages_per_file,
+        )
 
 
 def feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,7 +90,7 @@ def message_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     config = WireIngestConfig.from_session(spark, data_dir, output_dir)
     job = config.job(spark)
     job.run_to_end(config.messages(spark))
-    return job.read()
+    return job.read().drop("replayed")
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +170,7 @@ def checked_messages(
     """Every first arrival with its batch and the rule it fails, as the ingest would judge it."""
     table = StoredTable(spark, scratch_path(spark, "first-arrivals"))
     firsts = table.overwrite(_first_arrivals(spark, data_dir))
-    batched = expectations.number_batches(firsts.read(spark), firsts.n_rows, rules)
-    return expectations.judge_batches(batched, rules)
+    return expectations.judge_in_batches(firsts.read(spark), firsts.n_rows, rules)
 
 
 def quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -46,6 +46,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def create(self) -> None:
+        self._files.mkdirs(self._location)
+
+    def set_modified(self, epoch_millis: int) -> None:
+        """Date this file. Object stores ignore it, but date a file anew when it is moved."""
+        self._files.setTimes(self._location, epoch_millis, -1)
+
     def move_to(self, target: Folder) -> None:
         """Give this folder or file the name ``target``, which must be free."""
         if target.exists() or not self._files.rename(self._location, target._location):

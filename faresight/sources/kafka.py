@@ -20,7 +20,6 @@ class KafkaTopic:
     topic: str
     username: str | None = None
     password: str = field(default="", repr=False)
-    messages_per_trigger: int | None = None
 
     def options(self) -> dict[str, str]:
         """The connector's options for reading the topic from its earliest message."""
@@ -29,8 +28,6 @@ class KafkaTopic:
             "subscribe": self.topic,
             "startingOffsets": "earliest",
         }
-        if self.messages_per_trigger:
-            options["maxOffsetsPerTrigger"] = str(self.messages_per_trigger)
         if self.username:
             login = f"username={_quoted(self.username)} password={_quoted(self.password)}"
             options |= {

@@ -23,6 +23,8 @@ CLEAN_FEED = f"message_no bigint, batch_no bigint, {_RECORD}"
 # A message that is still in wire format.
 WIRE_MESSAGES = "message_no bigint, received_at timestamp_ntz, message_key string, payload binary"
 
+SCHEMAS = "schema_no bigint, schema_json string"
+
 FOREST_NODES = """
     tree_no int, node_no int, left_no int, right_no int, feature string, threshold double,
     n_rows int, node_depth int

@@ -7,6 +7,7 @@ failed write never harms the previous one.
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -21,6 +22,7 @@ from faresight.sources.small import small_table
 
 _VERSION_NAME = re.compile(r"v\d{9}")
 _MANIFEST = "_manifest.json"
+_RECEIPT_NAME = re.compile(r"\d{15}\.json")
 
 
 @dataclass(frozen=True)
@@ -67,11 +69,17 @@ class StoredTable:
 
     def current(self) -> Version | None:
         """The newest complete version, if there is one."""
-        for name in reversed(self._version_names()):
-            folder = self._folder / name
-            if manifest := folder.read_json(_MANIFEST):
-                return Version(folder.path, **manifest)
-        return None
+        return next(filter(None, map(self.version, reversed(self.version_names()))), None)
+
+    def version(self, name: str) -> Version | None:
+        """The version of that name, if it is complete."""
+        folder = self._folder / name
+        manifest = folder.read_json(_MANIFEST)
+        return manifest and Version(folder.path, **manifest)
+
+    def version_names(self) -> list[str]:
+        """The names of all versions, complete or not, oldest first."""
+        return [name for name in self._folder.names() if _VERSION_NAME.fullmatch(name)]
 
     def require(self) -> Version:
         """The newest complete version; fails with the job to run first if there is none."""
@@ -93,7 +101,7 @@ class StoredTable:
         ``metrics`` are aggregates taken while writing; they and the ``notes`` are published
         together with the rows.
         """
-        taken = self._version_names()
+        taken = self.version_names()
         folder = self._folder / f"v{int(taken[-1][1:]) + 1 if taken else 1:09d}"
         measured = _write(rows, folder, metrics)
         manifest = {
@@ -121,50 +129,97 @@ class StoredTable:
         newest = F.max_by(F.struct(*changes.columns), "is_change").alias("newest")
         return self.overwrite(both.groupBy(*keys).agg(newest).select("newest.*"))
 
-    def _version_names(self) -> list[str]:
-        return [name for name in self._folder.names() if _VERSION_NAME.fullmatch(name)]
-
 
 class AppendFolder:
-    """A plain Parquet folder that grows by numbered parts, each added exactly once.
+    """A plain Parquet folder that grows by ascending, numbered parts, each added exactly once.
 
-    A part is written under a hidden name and then renamed, as Spark does with the checkpoints
-    of a stream.
+    A part is written to a hidden draft, and a small receipt, written last, commits it. Its files
+    are then moved into the folder one by one, in their order. Only single files are renamed, so
+    this also holds on object storage, and a part that was left half moved is completed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._log = self._folder / "_parts"
 
     def append(
-        self, part_no: int, rows: DataFrame, metrics: Mapping[str, Column] | None = None
+        self,
+        part_no: int,
+        rows: DataFrame,
+        metrics: Mapping[str, Column] | None = None,
+        notes: Mapping[str, Any] | None = None,
+        rows_per_file: int = 0,
     ) -> dict[str, Any] | None:
-        """Add ``rows`` and return their ``n_rows`` and ``metrics``.
+        """Add ``rows`` and return their ``n_rows`` and ``metrics``, with the ``notes``.
 
-        Nothing is done, and None returned, if an earlier attempt has added this part.
+        Nothing is written, and None returned, if an earlier attempt has committed this part.
         """
-        part = self._folder / f"part={part_no}"
-        if part.exists():
+        if self.settle(part_no):
             return None
-        draft = self._folder.fresh("_draft")
-        measured = _write(rows, draft, metrics)
-        draft.move_to(part)
-        return measured
+        draft = self._log.fresh("draft")
+        facts = _write(rows, draft, metrics, rows_per_file) | dict(notes or {})
+        receipt = {"draft": draft.path.rpartition("/")[2], "facts": facts}
+        self._log.write_json(f"{part_no:015d}.json", receipt)
+        self.settle(part_no)
+        draft.discard()
+        return facts
+
+    def settle(self, part_no: int) -> bool:
+        """For the writer: tell whether a part is committed, and if so put all its files in place."""
+        receipt = self._log.read_json(f"{part_no:015d}.json")
+        if receipt is None:
+            return False
+        draft, moment = self._log / receipt["draft"], 0
+        for name in sorted(draft.names(), key=_numbers_in):
+            target = self._folder / f"{part_no:015d}-{name}"
+            if name.endswith(".parquet") and not target.exists():
+                # A stream takes files in the order of their times.
+                moment = max(moment + 1, time.time_ns() // 1_000_000)
+                (draft / name).set_modified(moment)
+                (draft / name).move_to(target)
+        return True
+
+    def facts(self, part_no: int) -> dict[str, Any]:
+        """What :meth:`append` returned for a committed part."""
+        return self._log.read_json(f"{part_no:015d}.json")["facts"]
+
+    def last_part(self) -> int | None:
+        receipts = [name for name in self._log.names() if _RECEIPT_NAME.fullmatch(name)]
+        return int(receipts[-1].removesuffix(".json")) if receipts else None
 
     def is_empty(self) -> bool:
-        return not any(name.startswith("part=") for name in self._folder.names())
+        return self.last_part() is None
 
     def read(self, schema_if_empty: str | None = None) -> DataFrame:
         """The rows of all parts, with columns matched by name."""
-        if self.is_empty():
+        if not any(name.endswith(".parquet") for name in self._folder.names()):
             if schema_if_empty is None:
                 raise MissingTableError(f"nothing has been added to {self._folder.path} yet")
             return small_table(self._spark, [], schema_if_empty)
-        return self._spark.read.option("mergeSchema", True).parquet(self._folder.path).drop("part")
+        return self._spark.read.option("mergeSchema", True).parquet(self._folder.path)
+
+    def stream(self, schema: str, files_per_trigger: int | None = None) -> DataFrame:
+        """The files of all present and future parts as a stream, in the order they were added."""
+        self._folder.create()
+        reader = self._spark.readStream.schema(schema)
+        if files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+        return reader.parquet(self._folder.path)
+
+
+def _numbers_in(file_name: str) -> list[int]:
+    """Spark names a file by its task's number and then its own, which outgrow their padding."""
+    return [int(digits) for digits in re.findall(r"\d+", file_name)]
 
 
-def _write(rows: DataFrame, folder: Folder, metrics: Mapping[str, Column] | None) -> dict:
+def _write(
+    rows: DataFrame, folder: Folder, metrics: Mapping[str, Column] | None, rows_per_file: int = 0
+) -> dict:
     seen = Observation()
     named = (value.alias(name) for name, value in (metrics or {}).items())
-    rows.observe(seen, F.count("*").alias("n_rows"), *named).write.parquet(folder.path)
+    writer = rows.observe(seen, F.count("*").alias("n_rows"), *named).write
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
+    writer.parquet(folder.path)
     return seen.get

@@ -21,7 +21,6 @@ from faresight.sources.small import collect_small
 
 cloudpickle.register_pickle_by_value(avro_records)
 
-MAX_SCHEMAS = 10_000
 HEADER_BYTES = 5
 
 # The fields that are passed on, whichever schema version a message has.
@@ -43,9 +42,9 @@ RECORD_LAYOUT = ", ".join(["schema_no bigint", *map(" ".join, DECODED_FIELDS.ite
 Registry = Mapping[int, list[Field]]
 
 
-def load_registry(schemas: DataFrame) -> Registry:
+def load_registry(schemas: DataFrame, max_schemas: int = 10_000) -> Registry:
     """The fields of each schema in a table with ``schema_no`` and ``schema_json``."""
-    listed = collect_small(schemas.select("schema_no", "schema_json"), MAX_SCHEMAS, "the registry")
+    listed = collect_small(schemas.select("schema_no", "schema_json"), max_schemas, "the registry")
     return {
         row["schema_no"]: [_field(field) for field in json.loads(row["schema_json"])["fields"]]
         for row in listed.to_pylist()

@@ -2,84 +2,106 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faresight.functions.clock import hour_start, wall_clock_instant
-from faresight.operators.duplicates import first_in_micro_batch, signature
+from faresight.functions.clock import wall_time
+from faresight.functions.logic import holds
+from faresight.operators.duplicates import first_arrivals, signature
 from faresight.operators.feed import without_nan
+from faresight.operators.lookup import GroupLookup
 from faresight.sources import layouts
+from faresight.sources.scratch import cached, checkpoint
+from faresight.sources.tables import AppendFolder, StoredTable
 from faresight.streaming import queries
 
+log = logging.getLogger(__name__)
+
 
 def guard(messages: DataFrame) -> DataFrame:
-    """An update-mode stream of what is new in each micro-batch; signatures are never forgotten.
+    """An update-mode stream of the messages and, beside them, the signatures that they repeat.
 
-    Read each micro-batch with :func:`passed` and :func:`hourly_arrivals`.
+    Cache each micro-batch and read it with :func:`arrivals` and :func:`passed`.
 
-    This is an aggregation because ``dropDuplicates`` keeps an arbitrary one of the repeats within
-    a micro-batch and shuffles all of them to one task. Here the lowest ``message_no`` wins and
-    repeats are combined before the shuffle. A group is new if all its rows so far carry the same
-    micro-batch time, which Spark keeps when it runs a micro-batch again.
+    Signatures are never forgotten, but the state holds only a count for each, and the messages
+    themselves are not shuffled. ``dropDuplicates`` would keep an arbitrary one of the repeats
+    within a micro-batch, and send all of them to one task.
     """
-    seen_at = F.current_timestamp().alias("seen_at")
-    keyed = without_nan(messages).select(
-        signature().alias("signature"),
-        F.struct(seen_at, hour_start("received_at").alias("hour_start")).alias("tally"),
-        F.struct(*messages.columns).alias("message"),
-        seen_at,
-    )
-    groups = keyed.groupingSets([["signature"], ["tally"]], "signature", "tally").agg(
-        F.min_by("message", "message.message_no").alias("message"),
-        F.count("*").alias("n_rows"),
-        (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
-    )
-    return groups.filter("is_new").select("tally.hour_start", "n_rows", "message")
-
+    messages = without_nan(messages)
+    counts = messages.groupBy(signature().alias("signature")).agg(F.count("*").alias("times_seen"))
+    return messages.unionByName(counts.filter("times_seen > 1"), allowMissingColumns=True)
 
-def passed(guarded: DataFrame) -> DataFrame:
-    """The messages of a guarded micro-batch that are the first of their signature."""
-    return guarded.filter(F.col("hour_start").isNull()).select("message.*")
 
+def arrivals(guarded: DataFrame) -> DataFrame:
+    """All messages of a guarded micro-batch, repeats included."""
+    return guarded.filter("times_seen IS NULL").drop("signature", "times_seen")
 
-def hourly_arrivals(guarded: DataFrame) -> DataFrame:
-    """All messages of a guarded micro-batch, repeats included, as ``n_rows`` per ``hour_start``."""
-    return guarded.filter(F.col("hour_start").isNotNull()).select("hour_start", "n_rows")
 
+def passed(guarded: DataFrame, order: Sequence[str] = ("message_no",)) -> DataFrame:
+    """The messages of a guarded micro-batch that are the first ever of their signature.
 
-def count_messages(guarded: DataFrame) -> tuple[int, int]:
-    """How many messages a guarded micro-batch received, and how many of them passed."""
-    is_tally = F.col("hour_start").isNotNull()
-    counts = guarded.agg(F.sum(F.when(is_tally, F.col("n_rows"))), F.count_if(~is_tally)).first()
-    return counts[0] or 0, counts[1]
+    A repeated signature is new if all of its copies are in this micro-batch. Calling this makes
+    the guard store its state, which a micro-batch that runs a second time must do as well.
+    """
+    counts = guarded.filter("times_seen IS NOT NULL").select("signature", "times_seen")
+    repeated = GroupLookup(counts, ["signature"], "times_seen")
+    marked = repeated.attach(arrivals(guarded).withColumn("signature", signature()))
+    contested = first_arrivals(marked.filter("times_seen IS NOT NULL").drop("signature"), order)
+    winners = checkpoint(contested.filter("copies = times_seen").drop("copies", "times_seen"))
+    return arrivals(marked).unionByName(winners)
 
 
 class BoundedDedupe:
     """Appends the first arrivals of a feed to ``folder/passed``, with state that does not grow.
 
-    A signature is forgotten once the feed's ``received_at`` has moved on by ``memory``, so a
-    later repeat passes again. A message that lags by more than that is dropped.
+    A signature is forgotten once the feed's ``received_at`` has moved on, so a later repeat
+    passes again, but never within ``memory`` of the last. A message that lags behind an earlier
+    micro-batch by ``memory`` or more is dropped as if it had never been sent.
+
+    The state is the small table ``remembered``. A watermark would expire signatures only after a
+    micro-batch, so that a backlog of months would pass through the state store whole.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, memory: str = "1 hour"):
+    def __init__(self, spark: SparkSession, folder: str, memory: timedelta = timedelta(hours=1)):
+        self.remembered = StoredTable(spark, f"{folder}/remembered", keep=queries.KEPT_VERSIONS)
+        self._passed = AppendFolder(spark, f"{folder}/passed")
         self._spark = spark
         self._folder = folder
         self._memory = memory
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        # Spark's operator keeps whichever repeat it meets first, so it must meet only the earliest.
-        earliest = first_in_micro_batch(without_nan(messages))
-        event_time = wall_clock_instant("received_at")
-        fresh = (
-            earliest.withColumns({"signature": signature(), "event_time": event_time})
-            .withWatermark("event_time", self._memory)
-            .dropDuplicatesWithinWatermark(["signature"])
-            .select(*messages.columns)
-        )
-        writer = fresh.writeStream.format("parquet").option("path", f"{self._folder}/passed")
-        with queries.state_on_disk(self._spark):
-            return queries.start(writer, self._folder, every)
+        if not self._passed.is_empty():
+            queries.require_checkpoint(self._spark, self._folder)
+        return queries.start(messages.writeStream.foreachBatch(self._take), self._folder, every)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(layouts.FEED).parquet(f"{self._folder}/passed")
+        return self._passed.read(layouts.FEED)
+
+    def _take(self, messages: DataFrame, micro_batch: int) -> None:
+        stored = self.remembered.current()
+        if stored and micro_batch <= stored.notes["micro_batch"]:
+            return
+        received = F.col("received_at")
+        clock = wall_time(stored and datetime.fromisoformat(stored.notes["clock"]))
+        is_late = holds(received <= clock - self._memory)
+        n_late, now = messages.agg(F.count_if(is_late), F.greatest(F.max(received), clock)).first()
+        if now is None:
+            return
+        if n_late:
+            log.warning("dropped %d messages that lag by %s or more", n_late, self._memory)
+
+        firsts = first_arrivals(messages.filter(~is_late)).withColumn("signature", signature())
+        entries = ("signature", "received_at")
+        known = stored.read(messages.sparkSession) if stored else firsts.select(*entries).limit(0)
+        with cached(firsts.join(known, "signature", "left_anti")) as fresh:
+            self._passed.append(micro_batch, fresh.select(*messages.columns))
+            # The next message may lag by almost ``memory``, and must be as far from its original.
+            is_needed = received > wall_time(now) - 2 * self._memory
+            recent = known.union(fresh.select(*entries)).filter(is_needed).hint("rebalance")
+            notes = {"micro_batch": micro_batch, "clock": now.isoformat()}
+            self.remembered.overwrite(recent, notes=notes)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from faresight.errors import DataCheckError
 from faresight.operators import expectations
 from faresight.session import side_by_side
 from faresight.settings import FeedRules
@@ -21,16 +23,21 @@ from faresight.streaming import guard, queries
 
 log = logging.getLogger(__name__)
 
+CLEAN_MESSAGES = f"message_no bigint, batch_no bigint, {wire.RECORD_LAYOUT}, replayed boolean"
+
 _FLUSH_MARK = "_flushing.json"
 _DECODED = f"""
     message_no bigint, received_at timestamp_ntz, payload binary, {wire.RECORD_LAYOUT},
-    status string
+    status string, replayed boolean, intake_no bigint
 """
 
 
 @dataclass(frozen=True)
 class Progress:
-    """How far an ingest has come, and its counts since the first message."""
+    """How far an ingest has come, and its counts since the first message.
+
+    ``out_of_order`` counts messages that passed only after one with a higher number had.
+    """
 
     micro_batch: int = -1
     next_batch_no: int = 0
@@ -39,6 +46,8 @@ class Progress:
     kept: int = 0
     quarantined: int = 0
     failed_batches: int = 0
+    highest_message_no: int | None = None
+    out_of_order: int = 0
 
 
 class Ingest:
@@ -48,9 +57,17 @@ class Ingest:
     one wait in a small table for the next micro-batch. Publishing that table, with the
     :class:`Progress`, completes a micro-batch. Before that, the micro-batch can run again any
     number of times, because its output is filed under its first batch number.
+
+    Within a micro-batch, messages are taken in the ``order`` of these columns.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: FeedRules = FeedRules()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: FeedRules = FeedRules(),
+        order: Sequence[str] = ("message_no",),
+    ):
         self.clean = AppendFolder(spark, f"{folder}/clean")
         self.quarantine = AppendFolder(spark, f"{folder}/quarantine")
         self.audit = AppendFolder(spark, f"{folder}/audit")
@@ -58,6 +75,7 @@ class Ingest:
         self._spark = spark
         self._folder = folder
         self._rules = rules
+        self._order = order
 
     @property
     def progress(self) -> Progress:
@@ -80,29 +98,37 @@ class Ingest:
 
     def _take(self, guarded: DataFrame, micro_batch: int) -> None:
         with cached(guarded):
-            # This also makes the guard store its state, which a repeated micro-batch needs too.
-            received, n_passed = guard.count_messages(guarded)
+            passed = guard.passed(guarded, self._order).drop("received_at")
             self._complete_interrupted_flush()
             before = self.progress
             if micro_batch <= before.micro_batch:
                 return
+            number, reached = F.col("message_no"), F.lit(before.highest_message_no)
+            measures = F.count("*"), F.count_if(number < reached), F.greatest(F.max(number), reached)
+            received, (n_passed, n_behind, highest) = side_by_side(
+                guarded.sparkSession, guard.arrivals(guarded).count, passed.agg(*measures).first
+            )
+            if n_behind:
+                log.warning("%d messages came after number %d", n_behind, before.highest_message_no)
             counted = replace(
                 before,
                 micro_batch=micro_batch,
                 received=before.received + received,
                 blocked=before.blocked + received - n_passed,
+                highest_message_no=highest,
+                out_of_order=before.out_of_order + n_behind,
             )
-            self._fill_batches(guard.passed(guarded).drop("received_at"), n_passed, counted)
+            self._fill_batches(passed, n_passed, counted)
 
     def _fill_batches(self, rows: DataFrame, n_rows: int, progress: Progress) -> None:
         if waiting := self._waiting.current():
             earlier = waiting.read(rows.sparkSession).drop("batch_no", "failed_rule")
             rows = rows.unionByName(earlier, allowMissingColumns=True)
             n_rows += waiting.n_rows
-        batched = expectations.number_batches(rows, n_rows, self._rules, progress.next_batch_no)
-        n_full = n_rows // self._rules.batch_size
-        is_full = F.col("batch_no") < progress.next_batch_no + n_full
-        with cached(expectations.judge_batches(batched, self._rules)) as judged:
+        first_batch, n_full = progress.next_batch_no, n_rows // self._rules.batch_size
+        batched = expectations.judge_in_batches(rows, n_rows, self._rules, first_batch, self._order)
+        is_full = F.col("batch_no") < first_batch + n_full
+        with cached(batched) as judged:
             if n_full:
                 progress = self._land(judged.filter(is_full), progress)
             self._commit(judged.filter(~is_full), progress)
@@ -154,25 +180,43 @@ class Ingest:
             self._flush()
 
 
+@dataclass(frozen=True)
+class Intake:
+    """How far the decoding has come: the parts written, and the schemas that the last one knew."""
+
+    micro_batch: int = -1
+    n_parts: int = 0
+    schemas: Sequence[int] = ()
+
+
 class WireIngest:
     """Lands wire-format messages in two steps, each a stream with its own checkpoint.
 
-    The first decodes into ``folder/decoded``, which has one subfolder per status; messages that
-    cannot be decoded keep their payload there. The second is an :class:`Ingest` of the others.
+    The first takes all that has arrived and decodes it into one part of ``folder/decoded``, where
+    messages that cannot be decoded keep their payload. It reads the registry each time, and when
+    that has grown, the messages that waited for the new schemas join the part.
+
+    The second is an :class:`Ingest` of the decoded messages, part by part and by ``message_no``.
+    ``files_per_trigger`` limits its micro-batches. The parts are then sorted into files of at
+    most ``messages_per_file``, so the limit changes the pace but not the result.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        registry: wire.Registry,
+        read_registry: Callable[[], wire.Registry],
         rules: FeedRules = FeedRules(),
+        files_per_trigger: int | None = None,
+        messages_per_file: int = 1_000_000,
     ):
-        self.landing = Ingest(spark, folder, rules)
+        self.landing = Ingest(spark, folder, rules, order=("intake_no", "message_no"))
+        self._decoded = AppendFolder(spark, f"{folder}/decoded")
         self._spark = spark
-        self._folder = folder
-        self._decoded = f"{folder}/decoded"
-        self._registry = registry
+        self._decoding_folder = f"{folder}/decoding"
+        self._read_registry = read_registry
+        self._files_per_trigger = files_per_trigger
+        self._messages_per_file = messages_per_file
 
     def start(self, messages: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume both steps. Without an interval, the first ends before the second."""
@@ -185,24 +229,70 @@ class WireIngest:
         return self.landing.run_to_end(self._sound_messages())
 
     def undecodable(self) -> DataFrame:
-        """The messages that were set aside, with their status and payload."""
-        stored = self._spark.read.schema(_DECODED).parquet(self._decoded)
-        set_aside = stored.filter(F.col("status") != "ok")
-        return set_aside.select("message_no", "status", "schema_no", "payload").distinct()
+        """The messages that are set aside, with status and payload; some wait for their schema."""
+        set_aside = self._decoded.read(_DECODED).filter(F.col("status") != "ok")
+        still = set_aside.filter(~_waited_for(self._intake().schemas))
+        return still.select("message_no", "status", "schema_no", "payload").distinct()
+
+    def replay_counts(self) -> tuple[int, int]:
+        """How many messages have been replayed, and how many still wait for their schema."""
+        replayed = self._decoded.read(_DECODED).filter("replayed").select("message_no").distinct()
+        waiting = self.undecodable().filter(F.col("status") == "unknown_schema")
+        return tuple(side_by_side(self._spark, replayed.count, waiting.count))
 
     def read(self) -> DataFrame:
-        """The content of the clean folder."""
-        return self.landing.clean.read(f"message_no bigint, batch_no bigint, {wire.RECORD_LAYOUT}")
+        """The content of the clean folder. ``replayed`` marks messages that had to wait."""
+        return self.landing.clean.read(CLEAN_MESSAGES).drop("intake_no")
 
     def _start_decoding(self, messages: DataFrame, every: str | None) -> StreamingQuery:
-        decoded = wire.decode(messages.drop("message_key"), self._registry)
-        slim = decoded.withColumn("payload", F.when(F.col("status") != "ok", F.col("payload")))
-        writer = slim.writeStream.format("parquet").option("path", self._decoded)
-        query = queries.start(writer.partitionBy("status"), f"{self._folder}/decoding", every)
+        if (last := self._decoded.last_part()) is not None:
+            queries.require_checkpoint(self._spark, self._decoding_folder)
+            self._decoded.settle(last)
+        writer = messages.writeStream.foreachBatch(self._take)
+        query = queries.start(writer, self._decoding_folder, every)
         if every is None:
             query.awaitTermination()
+            self._decode(None, self._intake().micro_batch)
         return query
 
+    def _take(self, messages: DataFrame, micro_batch: int) -> None:
+        if micro_batch > self._intake().micro_batch:
+            self._decode(messages, micro_batch)
+
+    def _decode(self, messages: DataFrame | None, micro_batch: int) -> None:
+        """Add a part with the new messages, if any, and those whose schema has become known."""
+        before, registry = self._intake(), self._read_registry()
+        if lost := set(before.schemas) - registry.keys():
+            raise DataCheckError(f"the schemas {sorted(lost)} have gone from the registry")
+        due = [] if messages is None else [_as_taken(messages, replayed=False)]
+        if added := before.n_parts and sorted(registry.keys() - before.schemas):
+            waiting = self._decoded.read().filter(_waited_for(added))
+            due.append(_as_taken(waiting, replayed=True))
+        if not due:
+            return
+        taken = reduce(DataFrame.union, due)
+        if self._files_per_trigger:
+            taken = taken.orderBy("message_no")
+        payload = F.when(F.col("status") != "ok", F.col("payload"))
+        intake_no = F.lit(before.n_parts).cast("bigint")
+        part = wire.decode(taken, registry).withColumns({"payload": payload, "intake_no": intake_no})
+        after = asdict(Intake(micro_batch, before.n_parts + 1, sorted(registry)))
+        self._decoded.append(before.n_parts, part, {}, {"intake": after}, self._messages_per_file)
+        if added:
+            log.info("new schemas %s: %d messages replayed, %d wait", added, *self.replay_counts())
+
+    def _intake(self) -> Intake:
+        last = self._decoded.last_part()
+        return Intake() if last is None else Intake(**self._decoded.facts(last)["intake"])
+
     def _sound_messages(self) -> DataFrame:
-        stored = self._spark.readStream.schema(_DECODED).parquet(self._decoded)
+        stored = self._decoded.stream(_DECODED, self._files_per_trigger)
         return stored.filter(F.col("status") == "ok").drop("payload", "status")
+
+
+def _as_taken(messages: DataFrame, replayed: bool) -> DataFrame:
+    return messages.select("message_no", "received_at", "payload", F.lit(replayed).alias("replayed"))
+
+
+def _waited_for(schemas: Sequence[int]) -> Column:
+    return (F.col("status") == "unknown_schema") & F.col("schema_no").isin(*schemas)

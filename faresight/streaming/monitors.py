@@ -93,26 +93,30 @@ class QualityMonitor:
 
     def _add(self, guarded: DataFrame, micro_batch: int) -> None:
         with cached(guarded):
-            # This also makes the guard store its state, which a repeated micro-batch needs too.
-            received, n_passed = guard.count_messages(guarded)
+            passed = guard.passed(guarded)
             stored = self.table.current()
             if stored and micro_batch <= stored.notes["micro_batch"]:
                 return
-            counts = self._increments(guarded)
+            counts = self._increments(guard.arrivals(guarded), passed)
             if stored:
                 counts = counts.unionByName(stored.read(guarded.sparkSession).drop("alert"))
-            version = self.table.overwrite(
-                self._totals(counts), {"alerts": F.count_if("alert")}, {"micro_batch": micro_batch}
-            )
-        log.info("feed quality: %d messages, %d blocked", received, received - n_passed)
+            metrics = {
+                "received": F.sum("n_rows"),
+                "blocked": F.sum("blocked"),
+                "alerts": F.count_if("alert"),
+            }
+            notes = {"micro_batch": micro_batch}
+            version = self.table.overwrite(self._totals(counts), metrics, notes)
+        log.info("feed quality so far: %s", version.metrics)
         if version.metrics["alerts"] > (stored.metrics["alerts"] if stored else 0):
             log.warning("%d hours now have values out of range", version.metrics["alerts"])
 
-    def _increments(self, guarded: DataFrame) -> DataFrame:
+    def _increments(self, arrivals: DataFrame, passed: DataFrame) -> DataFrame:
         """Every arrival counts as blocked, and each message that passed takes one back."""
-        arrivals = guard.hourly_arrivals(guarded).withColumn("blocked", F.col("n_rows"))
-        passed = guard.passed(guarded).select(
-            hour_start("received_at").alias("hour_start"),
+        hour = hour_start("received_at").alias("hour_start")
+        arrivals = arrivals.select(hour, F.lit(1).alias("n_rows"), F.lit(1).alias("blocked"))
+        passed = passed.select(
+            hour,
             F.lit(-1).alias("blocked"),
             *(is_out_of_range(rule).cast("int").alias(rule.counter) for rule in self._rules.ranges),
             lacks_a_value(self._rules).cast("int").alias("rows_with_nulls"),

@@ -48,8 +48,8 @@ def test_the_fate_of_a_missing_value_follows_the_policy(spark, policy, rejected)
         message(4, passenger_count=None),
     ]
     rules = FeedRules(batch_size=3, missing_values=policy)
-    batched = expectations.number_batches(frame(spark, feed_table(messages)), 5, rules)
-    failed = expectations.rejected(expectations.judge_batches(batched, rules))
+    judged = expectations.judge_in_batches(frame(spark, feed_table(messages)), 5, rules)
+    failed = expectations.rejected(judged)
     assert dict(failed.select("message_no", "failed_rule").collect()) == rejected
 
 
@@ -138,12 +138,89 @@ def test_wire_messages_land_as_their_decoded_records_would(spark, data_dir, tmp_
     sound = decoded.filter("status = 'ok'").drop("status")
     pq.write_table(sound.toArrow(), tmp_path / "trip_feed.parquet")
     kept = run_sql(f"SELECT message_no, batch_no FROM ({ingest_sql.CLEAN_MESSAGES})", tmp_path)
-    assert_same_rows(job.read(), frame(spark, kept).join(sound, "message_no"))
-    assert_same_rows(job.read(), ingest.message_ingest(spark, data_dir))
+    assert_same_rows(job.read().drop("replayed"), frame(spark, kept).join(sound, "message_no"))
     set_aside = decoded.filter("status != 'ok'").select("message_no", "status", "schema_no")
     assert_same_rows(job.undecodable().drop("payload"), set_aside)
 
 
+@pytest.mark.parametrize("every", [None, "100 milliseconds"])
+def test_a_limit_bounds_the_guard_and_changes_no_row_of_an_interleaved_backlog(
+    spark, data_dir, tmp_path, every
+):
+    messages = pq.read_table(f"{data_dir}/trip_messages.parquet").sort_by("message_no")
+    topic, registry = tmp_path / "topic", f"{data_dir}/feed_schemas.parquet"
+    for hand in (2, 1, 0):
+        deliver(topic, messages[hand::3])
+    config = ingest.WireIngestConfig(str(topic), registry, str(tmp_path / "out"), 1, 120)
+    job = config.job(spark)
+    for query in job.start(config.messages(spark), every):
+        query.processAllAvailable() if every else query.awaitTermination()
+        query.stop()
+    guarded = [one.numRowsUpdated for step in query.recentProgress for one in step.stateOperators]
+    progress = job.run_to_end(config.messages(spark))
+    assert len(guarded) >= 3 and max(guarded) <= 120 and progress.out_of_order == 0
+    assert_same_rows(job.read().drop("replayed"), ingest.message_ingest(spark, data_dir))
+
+
+def test_messages_that_come_after_higher_numbers_are_landed_and_reported(spark, tmp_path, caplog):
+    job = Ingest(spark, str(tmp_path / "out"), IN_THREES)
+    for numbers in ((5, 6, 7), (1, 2, 6, 8)):
+        deliver(tmp_path / "topic", feed_table(map(message, numbers)))
+        progress = job.run_to_end(stream_files(spark, tmp_path / "topic", layouts.FEED))
+    assert (progress.kept, progress.out_of_order, progress.highest_message_no) == (6, 2, 8)
+    assert "2 messages came after number 7" in caplog.text
+
+
+def test_the_guard_remembers_one_count_per_signature_and_nothing_else(spark, tmp_path):
+    job = Ingest(spark, str(tmp_path / "out"))
+    for first in (0, 600):
+        bulky = (message(first + no, vendor_id="x" * 9999, total_amount=no % 5) for no in range(9))
+        deliver(tmp_path / "topic", feed_table(bulky))
+        job.start(stream_files(spark, tmp_path / "topic", layouts.FEED)).awaitTermination()
+    state = spark.read.format("statestore").load(str(tmp_path / "out" / "checkpoint"))
+    assert sorted(state.select("value.*").collect()) == [(2,), (4,), (4,), (4,), (4,)]
+
+
+@pytest.mark.parametrize("n_early", [200, None], ids=["while_running", "after_the_last_message"])
+def test_messages_wait_for_a_schema_that_is_registered_later(spark, data_dir, tmp_path, n_early):
+    messages = pq.read_table(f"{data_dir}/trip_messages.parquet").sort_by("message_no")
+    schemas = pq.read_table(f"{data_dir}/feed_schemas.parquet").sort_by("schema_version")
+    topic, registry, early = tmp_path / "topic", tmp_path / "registry", messages[:n_early]
+    config = ingest.WireIngestConfig(str(topic), str(registry), str(tmp_path / "out"))
+    deliver(registry, schemas[:-1])
+    deliver(topic, early)
+    job = config.job(spark)
+    decoding, landing = job.start(config.messages(spark), "100 milliseconds")
+    try:
+        decoding.processAllAvailable()
+        _, n_waiting = job.replay_counts()
+        deliver(registry, schemas[-1:])
+        if n_early:
+            deliver(topic, messages[n_early:])
+            decoding.processAllAvailable()
+        landing.processAllAvailable()
+    finally:
+        decoding.stop()
+        landing.stop()
+    job.run_to_end(config.messages(spark))
+
+    # Numbered in the order in which they are taken, the records must land as a plain feed does.
+    last_early, late_schema = early["message_no"][-1].as_py(), schemas["schema_no"][-1].as_py()
+    decoded = ingest.decode_messages(spark, data_dir).withColumn(
+        "replayed", (F.col("schema_no") == late_schema) & (F.col("message_no") <= last_early)
+    )
+    in_order = decoded.filter("status = 'ok'").drop("status").toArrow().to_pandas()
+    in_order["is_after"] = in_order.replayed | (in_order.message_no > last_early)
+    taken = in_order.sort_values(["is_after", "message_no"], ignore_index=True)
+    taken.assign(message_no=taken.index).to_parquet(tmp_path / "trip_feed.parquet")
+    kept = run_sql(ingest_sql.CLEAN_MESSAGES, tmp_path).to_pandas()
+    expected = zip(taken.message_no[kept.message_no], kept.batch_no, taken.replayed[kept.message_no])
+    landed = job.read().select("message_no", "batch_no", "replayed").collect()
+    assert sorted(landed) == sorted(expected) and any(row.replayed for row in landed)
+    n_replayed = decoded.filter("replayed").count()
+    assert job.replay_counts() == (n_replayed, n_waiting - n_replayed)
+
+
 def test_both_wire_steps_can_keep_running_from_an_empty_start(spark, data_dir, tmp_path):
     topic, registry = tmp_path / "topic", f"{data_dir}/feed_schemas.parquet"
     topic.mkdir()
@@ -174,15 +251,25 @@ def test_bounded_memory_blocks_recent_repeats_and_forgets_old_ones(spark, tmp_pa
     parts = [
         [at(5, 3, 0.0), at(0, 1, -0.0), at(0, 1, -0.0), at(6, 4, float("nan")), at(7, 5, None)],
         [at(59, 6, 0.0), at(600, 7, 20.0)],
-        [at(610, 8, 0.0), at(611, 9, 20.0), at(8, 10, 30.0)],
+        [at(610, 8, 0.0), at(611, 9, 20.0), at(8, 10, 30.0), at(9, 11, 40.0), at(612, 12, 40.0)],
     ]
     job = BoundedDedupe(spark, str(tmp_path / "out"))
     for part in parts:
         deliver(tmp_path / "topic", feed_table(part))
-        query = job.start(stream_files(spark, tmp_path / "topic", layouts.FEED))
-        query.awaitTermination()
-    assert column(job.read(), "message_no") == [1, 4, 7, 8]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+        job.start(stream_files(spark, tmp_path / "topic", layouts.FEED)).awaitTermination()
+    assert column(job.read(), "message_no") == [1, 4, 7, 8, 12]
+    assert job.remembered.require().n_rows == 3
+
+
+def test_bounded_memory_stays_flat_over_a_backlog_of_days_and_a_crash(spark, tmp_path, crash):
+    job, topic = BoundedDedupe(spark, str(tmp_path / "out")), tmp_path / "topic"
+    for minutes in (range(1440), range(1400, 7 * 1440)):
+        deliver(topic, feed_table(map(message, minutes)))
+        with crash(StoredTable, "overwrite"), pytest.raises(StreamingQueryException):
+            job.start(stream_files(spark, topic, layouts.FEED)).awaitTermination()
+        job.start(stream_files(spark, topic, layouts.FEED)).awaitTermination()
+        assert job.remembered.require().n_rows == 120
+    assert column(job.read(), "message_no") == list(range(7 * 1440))
 
 
 def test_bounded_memory_is_exact_on_a_backlog(spark, data_dir):

@@ -42,6 +42,23 @@ def test_parts_are_added_once_and_matched_by_name(spark, tmp_path, crash):
     assert dict(folder.read().select("id", "note").collect()) == {0: None, 1: None, 7: "new"}
 
 
+def test_a_half_moved_part_is_completed_and_no_folder_is_renamed(spark, tmp_path, monkeypatch):
+    folder, move, moved = AppendFolder(spark, str(tmp_path)), Folder.move_to, []
+
+    def move_three_files(source, target):
+        assert source.is_file()
+        if len(moved) == 3:
+            raise OSError("simulated crash")
+        moved.append(move(source, target))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "move_to", move_three_files)
+        folder.append(0, spark.range(40, numPartitions=4))
+    assert column(folder.read(), "id") == list(range(20))
+    folder.append(0, spark.range(40, numPartitions=3))
+    assert column(spark.read.parquet(str(tmp_path)), "id") == list(range(40))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     files = scratch.materialize(spark.range(5)).inputFiles()
