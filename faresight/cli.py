@@ -19,18 +19,20 @@ from faresight.plans import (
     drift,
     explanations,
     features,
+    history,
     ingest,
     questions,
     stages,
 )
-from faresight.plans.reports import REPORTS, ask
+from faresight.plans.reports import REPORTS, answer, ask
 from faresight.plans.warehouse import STAGE_NAMES, Warehouse
 from faresight.session import build_session
 from faresight.settings import DriftSettings, ModelSettings, TripRules
 
+_PLANS = (ingest, features, anomalies, explanations, bias, drift, deliveries, history, questions)
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (ingest, features, anomalies, explanations, bias, drift, deliveries, questions)
+    for module in _PLANS
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -73,6 +75,14 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ask(Warehouse(spark, args.warehouse), args.data, args.question, args.fallback)
 
 
+def _answer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return answer(Warehouse(spark, args.warehouse), args.data, args.name)
+
+
+def _versions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return Warehouse(spark, args.warehouse).versions(args.keep)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Warehouse(spark, args.warehouse).sql(args.statement)
 
@@ -92,12 +102,26 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = JOBS[args.name]
-    if args.folder is None:
-        return job(spark, args.data)
-    _, _, *options = inspect.signature(job).parameters
-    if not options or not options[0].endswith("_dir"):
-        raise ConfigurationError(f"{args.name} keeps no folder; use --save to store its result")
-    return job(spark, args.data, args.folder)
+    _, _, *accepted = inspect.signature(job).parameters
+    own_folder = next((name for name in accepted if name.endswith("_dir")), None)
+    days = {name: getattr(args, name) for name in ("first_day", "last_day", "follow_until")}
+    window = {name: day for name, day in days.items() if day}
+    given = {
+        "--folder": (own_folder, args.folder),
+        "--warehouse": ("warehouse_dir", args.warehouse),
+        "--model": ("model_dir", args.model),
+        "--months": ("months", args.months),
+        "--resume": ("resume", args.resume),
+        "a window": ("rules", window and TripRules(**window)),
+    }
+    options = {name: value for name, value in given.values() if value}
+    if refused := [flag for flag, (name, value) in given.items() if value and name not in accepted]:
+        raise ConfigurationError(f"{args.name} does not take {' or '.join(refused)}")
+    return job(spark, args.data, **options)
+
+
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -142,6 +166,15 @@ def _parser() -> argparse.ArgumentParser:
     asking.add_argument("--data", required=True, help="the folder of the catalog and question log")
     asking.add_argument("--fallback", metavar="NAME", help="the query to run if none fits")
 
+    entry = command("answer", _answer, "answer one entry of the menu, with hints for drawing it")
+    entry.add_argument("name")
+    entry.add_argument("--warehouse", required=True)
+    entry.add_argument("--data", required=True, help="the folder of the catalog")
+
+    versions = command("versions", _versions, "list the current and the expired table versions")
+    versions.add_argument("--warehouse", required=True)
+    versions.add_argument("--keep", type=int, default=2, help="how many of each table are needed")
+
     sql = command("sql", _sql, "run SQL in which {silver}, {scored} etc. name stage tables")
     sql.add_argument("statement")
     sql.add_argument("--warehouse", required=True)
@@ -158,4 +191,11 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="NAME", help="one of the jobs below")
     job.add_argument("--data", required=True, help="the folder of the input tables")
     job.add_argument("--folder", help="where a job that stores tables or state keeps them")
+    job.add_argument("--warehouse", help="start from these stage tables, not from the raw trips")
+    job.add_argument("--model", help="a stored model for a stream to score with")
+    job.add_argument("--first-day", type=date.fromisoformat, help="the window of pickups")
+    job.add_argument("--last-day", type=date.fromisoformat)
+    job.add_argument("--follow-until", type=date.fromisoformat, help="the last day of new trips")
+    job.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM", help="for a backfill")
+    job.add_argument("--resume", action="store_true", help="let a backfill keep finished tables")
     return parser

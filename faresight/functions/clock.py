@@ -28,8 +28,8 @@ def wall_time(moment: date | datetime | None) -> Column:
 
 def within_days(time: str, first_day: date, last_day: date) -> Column:
     """Whether ``time`` falls on one of the days, as a range that a Parquet scan can apply."""
-    end = last_day + timedelta(days=1)
-    return F.expr(f"{time} >= {sql_time(first_day)} AND {time} < {sql_time(end)}")
+    end = f"{sql_time(last_day)} + INTERVAL 1 DAY"
+    return F.expr(f"{time} >= {sql_time(first_day)} AND {time} < {end}")
 
 
 def minutes_between(start: str, end: str) -> Column:

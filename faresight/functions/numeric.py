@@ -55,7 +55,7 @@ def exact_mean(column: str, digits: int = 2) -> Column:
 
 def _sum(column: str) -> str:
     """Wide decimals are slow, so everyday amounts are first added up, as exactly, in hundredths."""
-    is_everyday, fits = (f"abs({column}) < {limit}" for limit in (_EVERYDAY_AMOUNT, _DECIMAL_AMOUNT))
+    is_everyday, fits = f"abs({column}) < {_EVERYDAY_AMOUNT}", f"abs({column}) < {_DECIMAL_AMOUNT}"
     everyday = f"sum({hundredths(f'if(NOT {is_everyday}, 0D, {column})')})::decimal(20, 0) * 0.01"
     large = f"sum(try_cast({column} AS decimal(28, 2))) FILTER (WHERE NOT {is_everyday} AND {fits})"
     corrupt = f"sum({column}) FILTER (WHERE NOT {fits})"

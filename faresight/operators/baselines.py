@@ -54,8 +54,12 @@ def fare_baselines(trips: DataFrame, keys: Sequence[str], prefix: str) -> DataFr
     The fare per mile is a ratio of sums. A mean of the trips' own ratios would be ruled by a
     few very short trips.
     """
-    totals = trips.groupBy(*keys).agg(
-        F.count("*").alias(f"{prefix}_trip_count"),
+    return _add_up(trips, keys, prefix, F.count("*"))
+
+
+def _add_up(rows: DataFrame, keys: Sequence[str], prefix: str, n_trips: Column) -> DataFrame:
+    totals = rows.groupBy(*keys).agg(
+        n_trips.alias(f"{prefix}_trip_count"),
         exact_sum("fare_amount").alias("fare_sum"),
         exact_sum("trip_distance").alias("distance_sum"),
     )
@@ -65,9 +69,27 @@ def fare_baselines(trips: DataFrame, keys: Sequence[str], prefix: str) -> DataFr
 
 def route_baselines(valid: DataFrame, rules: TripRules = TripRules()) -> DataFrame:
     """The baseline of every route, and whether enough trips stand behind it to trust it."""
+    return _with_reliability(fare_baselines(valid, ROUTE, "route"), rules)
+
+
+def revised_route_baselines(
+    baselines: DataFrame, added: DataFrame, removed: DataFrame, rules: TripRules = TripRules()
+) -> DataFrame:
+    """The :func:`route_baselines` after some trips have come and gone, without reading the rest."""
+
+    def entries(trips: DataFrame, sign: int) -> DataFrame:
+        amounts = ((F.col(name) * sign).alias(name) for name in ("fare_amount", "trip_distance"))
+        return trips.select(*ROUTE, F.lit(sign).alias("n_trips"), *amounts)
+
+    so_far = baselines.select(*ROUTE, "route_trip_count", "fare_sum", "distance_sum")
+    ledger = entries(added, 1).union(entries(removed, -1)).union(so_far)
+    revised = _add_up(ledger, ROUTE, "route", F.sum("n_trips")).filter("route_trip_count > 0")
+    return _with_reliability(revised, rules)
+
+
+def _with_reliability(rows: DataFrame, rules: TripRules) -> DataFrame:
     is_reliable = F.col("route_trip_count") >= rules.min_route_trips
-    baselines = fare_baselines(valid, ROUTE, "route")
-    return baselines.withColumn("has_reliable_route_baseline", is_reliable)
+    return rows.withColumn("has_reliable_route_baseline", is_reliable)
 
 
 def route_lookup(baselines: DataFrame) -> GroupLookup:
@@ -79,19 +101,20 @@ def route_lookup(baselines: DataFrame) -> GroupLookup:
 def with_route_features(
     valid: DataFrame, routes: GroupLookup, rules: TripRules = TripRules()
 ) -> DataFrame:
-    """Valid trips with the columns of ``ROUTE_FEATURES``; an unknown route counts no trips.
+    """Valid trips with the columns of ``ROUTE_FEATURES``; an unknown route counts no trips."""
+    trip_count = F.coalesce("route_trip_count", F.lit(0))
+    counted = routes.attach(valid).withColumn("route_trip_count", trip_count)
+    return with_route_deviation(_with_reliability(counted, rules), rules)
+
+
+def with_route_deviation(trips: DataFrame, rules: TripRules = TripRules()) -> DataFrame:
+    """Trips that carry their route's baseline, with their deviation from it.
 
     On a thin route the deviation would mostly compare a trip with itself, so it is null there
     and the model reads a neutral 0 in its place.
     """
-    trip_count = F.coalesce("route_trip_count", F.lit(0))
-    compared = routes.attach(valid).withColumns(
-        {
-            "route_trip_count": trip_count,
-            "has_reliable_route_baseline": trip_count >= rules.min_route_trips,
-            "fare_per_mile_deviation": _deviation("route", rules.min_route_trips),
-        }
-    )
+    deviation = _deviation("route", rules.min_route_trips)
+    compared = trips.withColumn("fare_per_mile_deviation", deviation)
     imputed = F.coalesce("fare_per_mile_deviation", F.lit(0.0))
     return compared.withColumn("fare_per_mile_deviation_imputed", imputed)
 
@@ -116,17 +139,24 @@ def _deviation(prefix: str, min_trips: int) -> Column:
     return F.when(F.col(f"{prefix}_trip_count") >= min_trips, gap)
 
 
-def thin_route_share(baselines: DataFrame) -> DataFrame:
-    """One row on how many routes and trips lack a trustworthy baseline, and so a deviation."""
-    is_thin = ~F.col("has_reliable_route_baseline")
-    n_rows = F.coalesce(F.sum("route_trip_count"), F.lit(0))
-    thin_rows = F.coalesce(F.sum(F.when(is_thin, F.col("route_trip_count"))), F.lit(0))
-    return baselines.agg(
+def thin_route_share(silver: DataFrame, rules: TripRules = TripRules()) -> DataFrame:
+    """One row on how many routes and trips lack a trustworthy baseline.
+
+    The rows without a deviation are counted on their own; in a sound table they are the same.
+    """
+    n_null = F.count_if(F.isnull("fare_per_mile_deviation")).alias("n_null")
+    routes = silver.groupBy(*ROUTE).agg(F.count("*").alias("n_trips"), n_null)
+    is_thin = F.col("n_trips") < rules.min_route_trips
+    n_rows, thin_rows, null_rows = (
+        F.coalesce(F.sum(counted), F.lit(0))
+        for counted in ("n_trips", F.when(is_thin, F.col("n_trips")), "n_null")
+    )
+    return routes.agg(
         n_rows.alias("n_rows"),
         F.count_if(is_thin).alias("low_volume_routes"),
         thin_rows.alias("low_volume_rows"),
         F.try_divide(thin_rows * 100.0, n_rows).alias("low_volume_pct"),
-        thin_rows.alias("null_deviation_rows"),
+        null_rows.alias("null_deviation_rows"),
     )
 
 

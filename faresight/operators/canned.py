@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faresight.functions.logic import records
 from faresight.functions.numeric import exact_mean, exact_sum, round_half_away
 from faresight.operators.ranking import position_among_few, with_position
 from faresight.settings import ROUTE
@@ -35,8 +34,8 @@ class CannedQuery:
     def __call__(self, table: DataFrame) -> DataFrame:
         return self._sorted(table).drop(*self.sort_only)
 
-    def cells(self, table: DataFrame) -> DataFrame | None:
-        """Run the query now. Returns ``row_no``, ``column_name`` and ``cell_value``, if any."""
+    def answer(self, table: DataFrame) -> DataFrame | None:
+        """Run the query now. Per row, if any: ``row_no``, ``column_names`` and ``cell_values``."""
         answer, measured = checkpoint_measured(
             self._sorted(table).withColumn("place", F.monotonically_increasing_id()),
             n_rows=F.count("*"),
@@ -48,8 +47,11 @@ class CannedQuery:
         else:
             numbered = with_position(answer, "place", measured["n_rows"])
         shown = answer.drop("place", *self.sort_only).columns
-        cells = ({"column_name": name, "cell_value": F.col(name).cast("double")} for name in shown)
-        return numbered.select(F.expr("int(position + 1) AS row_no"), records(cells))
+        return numbered.select(
+            F.expr("int(position + 1) AS row_no"),
+            F.lit(shown).alias("column_names"),
+            F.array(*(F.col(name).cast("double") for name in shown)).alias("cell_values"),
+        )
 
     def _sorted(self, table: DataFrame) -> DataFrame:
         leading = [F.desc(self.largest_first)] if self.largest_first else []

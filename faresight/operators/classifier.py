@@ -7,9 +7,12 @@ that the user had selected on the menu stands.
 from __future__ import annotations
 
 import json
+import logging
+import math
 import time
 import urllib.request
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http.client import HTTPException
 from typing import Protocol
@@ -18,10 +21,11 @@ import pyarrow as pa
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.errors import ConfigurationError
+from faresight.functions.logic import first_match
 from faresight.functions.text import has_content
 from faresight.operators.lookup import GroupLookup
 from faresight.operators.questions import (
@@ -30,19 +34,23 @@ from faresight.operators.questions import (
     usable_reply,
     with_named_intent,
 )
+from faresight.sources.scratch import checkpoint_measured
 from faresight.sources.small import small_table
 
+log = logging.getLogger(__name__)
+
 NO_INTENT = "NONE"
 
 
 class IntentModel(Protocol):
     def reply(self, texts: DataFrame) -> DataFrame:
-        """``texts`` with a free-text ``reply`` to each ``question`` that is not null, if any."""
+        """``texts`` with a free-text ``reply`` to each ``question``; null if none could be had."""
 
 
 def classify(questions: DataFrame, menu: Sequence[Intent], model: IntentModel) -> DataFrame:
     """Per question: the model's ``routed_intent``, the ``final_intent`` and who decided.
 
+    ``model_outcome`` is ``matched``, ``no_match``, ``unreachable``, or ``not_asked`` for a blank.
     People ask the same things, so the model sees each distinct text once, and its choices are
     joined back by a digest of the text.
     """
@@ -50,26 +58,41 @@ def classify(questions: DataFrame, menu: Sequence[Intent], model: IntentModel) -
     keyed = questions.withColumns({"question": asked, "digest": F.unhex(F.sha2(asked, 256))})
     texts = keyed.groupBy("digest", "question").agg(F.count("*").alias("times_asked"))
     choices = with_named_intent(model.reply(texts), F.col("reply"), menu)
-    lookup = GroupLookup(
-        choices.select("digest", "times_asked", "routed_intent"), ["digest"], "times_asked"
-    )
+    gaps = {"question": "not_asked", "reply": "unreachable", "routed_intent": "no_match"}
+    outcome = first_match(((F.isnull(name), gap) for name, gap in gaps.items()), "matched")
+    judged = choices.withColumn("model_outcome", outcome)
+    needed = judged.select("digest", "times_asked", "routed_intent", "model_outcome")
+    lookup = GroupLookup(needed, ["digest"], "times_asked")
+    if n_missed := lookup.groups.filter("model_outcome = 'unreachable'").count():
+        log.warning("the model gave no reply to %d texts; the menu decides them", n_missed)
     routed = lookup.attach(keyed.select("question_id", "digest", "menu_intent").distinct())
     return routed.select(
         "question_id",
         "routed_intent",
         F.coalesce("routed_intent", "menu_intent").alias("final_intent"),
         F.when(F.col("routed_intent").isNull(), "menu").otherwise("model").alias("decided_by"),
+        "model_outcome",
     )
 
 
-def configured_model(question_log: DataFrame, menu: Sequence[Intent]) -> IntentModel:
-    """The served model that the session names, or else a word model trained on the log."""
-    settings = question_log.sparkSession.conf
-    if not (url := settings.get("spark.faresight.assistant.url", None)):
-        return WordModel(question_log, menu)
-    if not (name := settings.get("spark.faresight.assistant.model", None)):
+def served_model(spark: SparkSession, menu: Sequence[Intent]) -> ServedModel | None:
+    """The model that the session's ``spark.faresight.assistant.*`` settings name, if any."""
+
+    def setting(name: str) -> str | None:
+        return spark.conf.get(f"spark.faresight.assistant.{name}", None)
+
+    if not setting("url"):
+        return None
+    if not setting("model"):
         raise ConfigurationError("spark.faresight.assistant.model is not set")
-    return ServedModel(url, name, menu)
+    options = {
+        "connections": ("connections", int),
+        "time_limit": ("timeLimit", float),
+        "attempts": ("attempts", int),
+        "texts_per_task": ("textsPerTask", int),
+    }
+    given = {field: kind(setting(name)) for field, (name, kind) in options.items() if setting(name)}
+    return ServedModel(setting("url"), setting("model"), menu, **given)
 
 
 def routing_prompt(question: Column, menu: Sequence[Intent]) -> Column:
@@ -86,21 +109,27 @@ def routing_prompt(question: Column, menu: Sequence[Intent]) -> Column:
 class ServedModel:
     """A model behind a chat-completions endpoint, such as ``http://host:8000/v1``.
 
-    ``connections`` tasks ask at a time. Each first checks that the server is up, and a reply
-    that fails or exceeds ``time_limit`` seconds counts as none.
+    A task takes ``texts_per_task`` texts, so losing one costs little, and asks over ``connections``
+    at once. Each text gets ``attempts`` tries with growing pauses. A try is a quick check that the
+    server is up, then the request; a reply that exceeds ``time_limit`` seconds counts as none.
     """
 
     url: str
     name: str
     menu: Sequence[Intent]
-    connections: int = 8
+    connections: int = 4
     time_limit: float = REPLY_TIME_LIMIT_MS / 1000
     health_time_limit: float = 2.0
+    attempts: int = 3
+    first_pause: float = 0.25
+    texts_per_task: int = 500
     open_url: Callable = urllib.request.urlopen
 
     def reply(self, texts: DataFrame) -> DataFrame:
         url, name, open_url = self.url.rstrip("/"), self.name, self.open_url
         time_limit, health_time_limit = self.time_limit, self.health_time_limit
+        pauses = [0, *(self.first_pause * 2**no for no in range(self.attempts - 1))]
+        connections = self.connections
 
         def call(path: str, content: dict | None, limit: float):
             body = content and json.dumps(content).encode()
@@ -116,30 +145,34 @@ class ServedModel:
         def ask(prompt: str) -> str | None:
             turn = {"role": "user", "content": prompt}
             content = {"model": name, "temperature": 0, "messages": [turn]}
-            match call("/chat/completions", content, time_limit):
-                case {"choices": [{"message": {"content": str(text)}}, *_]}:
-                    return text
+            for pause in pauses:
+                time.sleep(pause)
+                if call("/models", None, health_time_limit) is not None:
+                    match call("/chat/completions", content, time_limit):
+                        case {"choices": [{"message": {"content": str(text)}}, *_]}:
+                            return text
             return None
 
         @F.arrow_udf("string")
-        def ask_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            is_up = call("/models", None, health_time_limit) is not None
-            for prompts in batches:
-                replies = [ask(text) if is_up and text else None for text in prompts.to_pylist()]
-                yield pa.array(replies, pa.string())
+        def ask_all(prompts: pa.Array) -> pa.Array:
+            with ThreadPoolExecutor(connections) as pool:
+                replies = pool.map(lambda prompt: prompt and ask(prompt), prompts.to_pylist())
+                return pa.array(list(replies), pa.string())
 
+        stored, counted = checkpoint_measured(texts, n_texts=F.count("*"))
+        n_tasks = max(1, math.ceil(counted["n_texts"] / self.texts_per_task))
         reply = ask_all.asNondeterministic()(routing_prompt(F.col("question"), self.menu))
-        return texts.repartition(self.connections).withColumn("reply", reply)
+        return stored.repartition(n_tasks, "question").withColumn("reply", reply)
 
 
 class WordModel:
     """One bag-of-words language model per intent, for when no served model is at hand.
 
-    It learns from the menu's descriptions and from how the assistant answered logged questions,
-    and names the intent under which a question is most likely, if it is sure enough.
+    It learns from the menu's descriptions and from ``examples`` of a ``question`` and its
+    ``intent``, and names the intent under which a question is most likely, if it is sure enough.
     """
 
-    def __init__(self, question_log: DataFrame, menu: Sequence[Intent], confidence: float = 0.6):
+    def __init__(self, examples: DataFrame, menu: Sequence[Intent], confidence: float = 0.6):
         self._labels = [NO_INTENT, *(intent.intent_name for intent in menu)]
         self._confidence = confidence
         self._hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 15)
@@ -147,9 +180,8 @@ class WordModel:
         described = [("", NO_INTENT)] + [
             (f"{intent.intent_name} {intent.description}", intent.intent_name) for intent in menu
         ]
-        examples = _logged_examples(question_log, menu).union(
-            small_table(question_log.sparkSession, described, "question string, intent string")
-        )
+        from_menu = small_table(examples.sparkSession, described, "question string, intent string")
+        examples = examples.filter(F.col("intent").isin(*self._labels)).unionByName(from_menu)
         label = F.array_position(F.lit(self._labels), F.col("intent")) - 1
         labelled = self._encode(examples.withColumn("label", label))
         self._model = NaiveBayes(smoothing=0.1).fit(labelled)
@@ -159,7 +191,8 @@ class WordModel:
         certainty = F.array_max(vector_to_array("probability"))
         is_sure = (F.size("words") > 0) & (certainty >= self._confidence)
         choice = F.get(F.lit(self._labels), F.col("prediction").cast("int"))
-        return predicted.select(*texts.columns, F.when(is_sure, choice).alias("reply"))
+        reply = F.when(is_sure, choice).otherwise(NO_INTENT)
+        return predicted.select(*texts.columns, reply.alias("reply"))
 
     def _encode(self, texts: DataFrame) -> DataFrame:
         # Scripts without spaces count each character as a word.
@@ -168,7 +201,16 @@ class WordModel:
         return self._hasher.transform(texts.withColumn("words", words))
 
 
-def _logged_examples(question_log: DataFrame, menu: Sequence[Intent]) -> DataFrame:
+def labelled_examples(question_log: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each hand-labelled text once, with the ``intent`` that it was given most often."""
+    texts = question_log.filter(has_content(F.col("question"))).select("question_id", "question")
+    given = labels.select("question_id", F.col("labelled_intent").alias("intent")).dropna()
+    votes = texts.distinct().join(given, "question_id").groupBy("question", "intent").count()
+    winner = F.max_by("intent", F.struct("count", "intent"))
+    return votes.groupBy("question").agg(winner.alias("intent"))
+
+
+def logged_examples(question_log: DataFrame, menu: Sequence[Intent]) -> DataFrame:
     """The distinct pairs of a question and the intent, or explicit lack of one, in its reply."""
     routed = with_named_intent(question_log, usable_reply(), menu)
     declined = F.when(F.upper(F.trim(usable_reply())) == NO_INTENT, NO_INTENT)

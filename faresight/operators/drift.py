@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from fractions import Fraction
 from itertools import pairwise
 
@@ -57,6 +57,15 @@ class Profile:
         counted = cls(quantiles, {}, settings)._count(rows, (), (0,)).collect()
         return cls(quantiles, {row.feature: row.counts for row in counted}, settings)
 
+    def to_json(self) -> dict:
+        return asdict(self)
+
+    @classmethod
+    def from_json(cls, stored: dict) -> Profile:
+        given = stored["settings"].items()
+        settings = {name: tuple(one) if isinstance(one, list) else one for name, one in given}
+        return cls(stored["quantiles"], stored["counts"], DriftSettings(**settings))
+
     @property
     def n_rows(self) -> int:
         return max((sum(counts) for counts in self.counts.values()), default=0)

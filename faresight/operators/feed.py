@@ -19,7 +19,7 @@ def without_nan(messages: DataFrame) -> DataFrame:
     return messages.withColumns({name: nan_to_null(F.col(name)) for name in doubles})
 
 
-def typed_messages(messages: DataFrame) -> DataFrame:
+def typed_messages(messages: DataFrame, *also: str) -> DataFrame:
     """Messages under the internal trip names and types; ``bad_fields`` counts unreadable texts."""
     vendor, pickup, dropoff = (F.col(name) for name in TEXT_FIELDS)
     parsed = {
@@ -33,6 +33,7 @@ def typed_messages(messages: DataFrame) -> DataFrame:
 
     typed = without_nan(messages).select(
         "message_no",
+        *also,
         *(value.alias(name) for name, value in parsed.items()),
         *NUMBER_FIELDS,
         n_present(TEXT_FIELDS).alias("bad_fields"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Tuple
 
 import numpy as np
@@ -29,9 +29,6 @@ from faresight.sources.small import collect_small
 
 cloudpickle.register_pickle_by_value(trees)
 
-# Ten times what 200 full trees on 256 rows each could need.
-MAX_NODES = 1_000_000
-
 NODE_SCHEMA = pa.schema(
     {
         "tree_no": pa.int32(),
@@ -54,25 +51,41 @@ def grow_forest(
     All draws are hashes of the seed and the unique ``key``, so the forest does not depend on the
     order or partitioning of the rows.
     """
-    features, seed, sample_size = list(settings.features), settings.seed, settings.sample_size
+    return grow_forests(train, [settings.features], settings, key).drop("forest_no")
+
+
+def grow_forests(
+    train: DataFrame,
+    feature_sets: Sequence[Sequence[str]],
+    settings: ModelSettings = ModelSettings(),
+    key: str = "trip_id",
+) -> DataFrame:
+    """:func:`grow_forest` for each set of features, by ``forest_no``, from one check and draw."""
+    features = tuple(dict.fromkeys(name for names in feature_sets for name in names))
     n_rows = require_features(train, features, "the training data")
-    schema = NODE_SCHEMA
+    seed, sample_size = settings.seed, settings.sample_size
+    schema = NODE_SCHEMA.insert(0, pa.field("forest_no", pa.int32()))
     if n_rows < 2:
         return train.sparkSession.createDataFrame(schema.empty_table())
 
-    def grow(hand: pa.Table) -> pa.Table:
-        tree_no = hand["tree_no"][0].as_py()
-        drawn = hand.sort_by([(name, "ascending") for name in ("draw", *features)])[:sample_size]
-        sample = np.column_stack([drawn[name].to_numpy() for name in features])
+    def grow_one(hand: pa.Table, forest_no: int) -> pa.Table:
+        tree_no, used = hand["tree_no"][0].as_py(), feature_sets[forest_no]
+        drawn = hand.sort_by([(name, "ascending") for name in ("draw", *used)])[:sample_size]
+        sample = np.column_stack([drawn[name].to_numpy() for name in used])
         nodes = trees.grow_tree(sample, np.random.default_rng([seed % 2**64, tree_no]))
         node_no, left, right, feature, *rest = zip(*nodes)
-        names = [features[index] if index >= 0 else "" for index in feature]
-        columns = [[tree_no] * len(nodes), node_no, left, right, names, *rest]
+        names = [used[index] if index >= 0 else "" for index in feature]
+        owners = [forest_no] * len(nodes), [tree_no] * len(nodes)
+        columns = [*owners, node_no, left, right, names, *rest]
         return pa.table([list(column) for column in columns], schema=schema)
 
+    def grow(hand: pa.Table) -> pa.Table:
+        return pa.concat_tables(grow_one(hand, no) for no in range(len(feature_sets)))
+
     n_tasks = min(settings.trees, train.sparkSession.sparkContext.defaultParallelism)
-    hands = _deal(train, n_rows, settings, key).repartition(n_tasks, "tree_no")
-    return hands.groupBy("tree_no").applyInArrow(grow, from_arrow_schema(schema))
+    hands = _deal(train, n_rows, replace(settings, features=features), key)
+    by_tree = hands.repartition(n_tasks, "tree_no").groupBy("tree_no")
+    return by_tree.applyInArrow(grow, from_arrow_schema(schema))
 
 
 def _deal(train: DataFrame, n_rows: int, settings: ModelSettings, key: str) -> DataFrame:
@@ -101,9 +114,14 @@ class Forest:
     A forest without trees has nothing to say about any row, so it returns none.
     """
 
-    def __init__(self, nodes: DataFrame, features: Sequence[str] = MODEL_FEATURES):
+    def __init__(
+        self,
+        nodes: DataFrame,
+        features: Sequence[str] = MODEL_FEATURES,
+        max_nodes: int = ModelSettings.max_nodes,
+    ):
         self.features = tuple(features)
-        table = collect_small(nodes.select(*NODE_SCHEMA.names), MAX_NODES, "the forest")
+        table = collect_small(nodes.select(*NODE_SCHEMA.names), max_nodes, "the forest")
         self.is_empty = table.num_rows == 0
         self.base_path_length = self._usual_path_length = 1.0
         self._leaves = None
@@ -194,8 +212,9 @@ class Forest:
 
 def _spread_evenly(rows: DataFrame) -> DataFrame:
     """Explaining a row costs far more than moving it, and a period fills only a few files."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores if rows.isStreaming else max(cores, rows.rdd.getNumPartitions()))
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism))
 
 
 @dataclass(frozen=True)
@@ -209,7 +228,7 @@ class Detector:
     def calibrate(
         cls, forest: Forest, train: DataFrame, settings: ModelSettings = ModelSettings()
     ) -> Detector:
-        """Set the threshold that the ``contamination`` share of the scored train rows lies above."""
+        """Set the threshold that the ``contamination`` share of the train scores lies above."""
         scored = forest.score(train)
         return cls(forest, costly_quantile(scored, "iso_forest_score", settings.alert_level))
 

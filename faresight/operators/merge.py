@@ -8,34 +8,76 @@ from pyspark.sql import functions as F
 from faresight.functions.logic import first_match
 from faresight.operators.baselines import (
     ROUTE_FEATURES,
+    SILVER_COLUMNS,
+    revised_route_baselines,
     route_baselines,
     route_lookup,
     silver_table,
 )
-from faresight.operators.trips import valid_trips
-from faresight.settings import TripRules
+from faresight.operators.lookup import GroupLookup
+from faresight.operators.trips import PICKUP_ORDER, valid_trips
+from faresight.settings import ROUTE, TripRules
+from faresight.sources.scratch import checkpoint
 
+_BASELINE = ("route_trip_count", "route_avg_fare_per_mile")
+# A stored sum this large may have lost hundredths, so the trips behind it are added up afresh.
+_ROUNDED_SUM = 1e13
 
-def merge_trips(
-    silver: DataFrame, delivery: DataFrame, rules: TripRules = TripRules()
-) -> DataFrame:
+
+class Merge:
     """The feature table as it would be had the typed ``delivery`` been there from the start.
 
-    A delivered trip replaces the one with its ``trip_id``, or removes it if it is no longer
-    valid. The table holds all that the baselines are made of, so the earlier raw files are not
-    read again.
+    A delivered trip replaces the one with its ``trip_id``, or removes it if it is no longer valid.
+    The route sums in ``baselines`` change by just these trips; without them, they are first taken
+    from the table. The other trips are neither shuffled nor sorted anew, as long as the replaced
+    ones are few enough to broadcast: they only get their route's new figures.
     """
-    staying = silver.drop(*ROUTE_FEATURES).join(delivery.select("trip_id"), "trip_id", "left_anti")
-    merged = staying.unionByName(valid_trips(delivery, rules).select(*staying.columns))
-    return silver_table(merged, route_lookup(route_baselines(merged, rules)), rules)
-
-
-def with_change_kind(after: DataFrame, before: DataFrame, key: str = "trip_id") -> DataFrame:
-    """The rows of ``after``, each marked as inserted, updated or unchanged since ``before``."""
-    old = before.select(key, F.struct(*after.columns).alias("old"))
-    kinds = [
-        (F.col("old").isNull(), "inserted"),
-        (F.col("old").eqNullSafe(F.struct(*after.columns)), "unchanged"),
-    ]
-    change_kind = first_match(kinds, default="updated").alias("change_kind")
-    return after.join(old, key, "left").select(*after.columns, change_kind)
+
+    def __init__(
+        self,
+        silver: DataFrame,
+        delivery: DataFrame,
+        rules: TripRules = TripRules(),
+        baselines: DataFrame | None = None,
+    ):
+        reissued = silver.select("trip_id").join(delivery.select("trip_id"), "trip_id", "left_semi")
+        marked = _per_trip(reissued, "n_reissues").attach(silver)
+        replaced = checkpoint(marked.filter("n_reissues IS NOT NULL").select(*SILVER_COLUMNS))
+        arriving = valid_trips(delivery, rules)
+        before = checkpoint(route_baselines(silver, rules)) if baselines is None else baselines
+        staying = marked.filter("n_reissues IS NULL").drop(*ROUTE_FEATURES)
+        if before.filter(F.greatest("fare_sum", "distance_sum") >= _ROUNDED_SUM).isEmpty():
+            revised = revised_route_baselines(before, arriving, replaced, rules)
+        else:
+            revised = route_baselines(staying.union(arriving.select(staying.columns)), rules)
+        self.baselines = checkpoint(revised)
+        routes = route_lookup(self.baselines)
+        self._staying = silver_table(staying, routes, rules)
+        self._arriving = silver_table(arriving, routes, rules)
+        self._replaced, self._baselines_before = replaced, before
+
+    @property
+    def rows(self) -> DataFrame:
+        """The merged table. Each file is in pickup order, and delivered trips get their own."""
+        in_place = self._staying.sortWithinPartitions(*PICKUP_ORDER)
+        return in_place.union(self._arriving.orderBy(*PICKUP_ORDER))
+
+    def with_change_kind(self, merged: DataFrame) -> DataFrame:
+        """The stored :attr:`rows`, each marked as inserted, updated or unchanged."""
+        row = F.struct(*SILVER_COLUMNS)
+        old = self._replaced.select("trip_id", row.alias("old"))
+        kinds = [(F.col("old").isNull(), "inserted"), (F.col("old").eqNullSafe(row), "unchanged")]
+        delivered = self._arriving.join(old, "trip_id", "left").select(
+            "trip_id", first_match(kinds, default="updated").alias("own_change")
+        )
+        moved = self.baselines.join(self._baselines_before, [*ROUTE, *_BASELINE], "left_anti")
+        sizes = moved.select(*ROUTE, F.col("route_trip_count").alias("n_affected"))
+        marked = _per_trip(delivered, "n_deliveries").attach(merged)
+        marked = GroupLookup(sizes, ROUTE, "n_affected").attach(marked)
+        by_route = F.when(F.col("n_affected").isNull(), "unchanged").otherwise("updated")
+        kind = F.coalesce("own_change", by_route).alias("change_kind")
+        return marked.select(*merged.columns, kind)
+
+
+def _per_trip(trips: DataFrame, marker: str) -> GroupLookup:
+    return GroupLookup(trips.withColumn(marker, F.lit(1)), ["trip_id"], marker)

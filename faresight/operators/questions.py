@@ -22,24 +22,31 @@ from faresight.sources.small import collect_small, small_table
 
 log = logging.getLogger(__name__)
 
-MAX_INTENTS = 1_000
 REPLY_TIME_LIMIT_MS = 12_000
 
-_UNANSWERED = "intent_name string, questions bigint, status string"
+_SOURCE_STAGES = ("silver", "scored")
+_CHARTS_WITH_AXES = ("bar", "line")
+_ANSWERS = """
+    intent_name string, status string, row_no int, column_names array<string>,
+    cell_values array<double>
+"""
 
 
 class Intent(NamedTuple):
-    """One entry of the menu of canned questions."""
+    """One entry of the menu of canned questions, with hints on how to draw its answer."""
 
     menu_order: int
     intent_name: str
     description: str
     source_stage: str
+    chart: str = "table"
+    x_column: str | None = None
+    y_column: str | None = None
 
 
-def load_menu(catalog: DataFrame) -> list[Intent]:
-    """The catalog's entries in menu order."""
-    entries = collect_small(catalog.select(*Intent._fields), MAX_INTENTS, "the intent catalog")
+def load_menu(catalog: DataFrame, max_intents: int = 1_000) -> list[Intent]:
+    """The catalog's entries in menu order; more than ``max_intents`` are refused."""
+    entries = collect_small(catalog.select(*Intent._fields), max_intents, "the intent catalog")
     return sorted(Intent(**entry) for entry in entries.to_pylist())
 
 
@@ -86,46 +93,76 @@ def answer_questions(
     An intent without an answer gets one row whose ``status`` tells why: ``unknown_intent``,
     ``missing_source``, ``failed`` or ``no_rows``. None of these holds up the others.
     """
-    spark = routed.sparkSession
     asked = checkpoint(
         routed.dropna(subset="final_intent")
         .groupBy(F.col("final_intent").alias("intent_name"))
         .agg(F.count("*").alias("questions"))
     )
-    intents = {intent.intent_name: intent for intent in menu}
-    is_known = F.col("intent_name").isin(*intents)
+    is_known = F.col("intent_name").isin(*(intent.intent_name for intent in menu))
     demand = dict(asked.filter(is_known).collect())
-    answers = side_by_side(spark, *(partial(_answer, intents[name], read_stage) for name in demand))
-
-    parts, unanswered = [], []
-    for (name, n_questions), (status, cells) in zip(demand.items(), answers):
-        if cells is None:
-            unanswered.append((name, n_questions, status))
-        else:
-            about = {"intent_name": name, "questions": n_questions, "status": status}
-            parts.append(cells.withColumns({key: F.lit(value) for key, value in about.items()}))
-    without_cells = (
-        asked.filter(~is_known)
-        .withColumn("status", F.lit("unknown_intent"))
-        .union(small_table(spark, unanswered, _UNANSWERED))
-        .withColumns({"row_no": F.lit(0), "column_name": F.lit("")})
-        .withColumn("cell_value", F.lit(None).cast("double"))
+    wanted = [intent for intent in menu if intent.intent_name in demand]
+    cells = F.inline_outer(F.arrays_zip("column_names", "cell_values"))
+    answers = _answers(routed.sparkSession, wanted, read_stage).select(
+        "intent_name", "status", "row_no", cells.alias("column_name", "cell_value")
     )
+    unanswered = {"status": "unknown_intent", "row_no": 0, "column_name": ""}
     columns = ("intent_name", "row_no", "column_name", "status", "questions", "cell_value")
-    return reduce(DataFrame.unionByName, parts, without_cells).select(*columns)
+    return asked.join(answers, "intent_name", "left").fillna(unanswered).select(*columns)
+
+
+def chart_answers(
+    spark: SparkSession, intents: Sequence[Intent], read_stage: Callable[[str], DataFrame]
+) -> DataFrame:
+    """The answers to some menu entries, row by row, with what it takes to draw them.
+
+    Bar and line charts get axis titles and a point per row. An entry without an answer gets one
+    row, with the ``status`` that :func:`answer_questions` would give it.
+    """
+    hints = [
+        (one.intent_name, one.description, one.chart)
+        + ((one.x_column, one.y_column) if one.chart in _CHARTS_WITH_AXES else (None, None))
+        for one in intents
+    ]
+    layout = "intent_name string, description string, chart string, x string, y string"
+    hinted = _answers(spark, intents, read_stage).join(
+        F.broadcast(small_table(spark, hints, layout)), "intent_name"
+    )
+    by_name = F.map_from_arrays("column_names", "cell_values")
+    return hinted.select(
+        *("intent_name", "row_no", "status", "description", "chart"),
+        *(F.translate(axis, "_", " ").alias(f"{axis}_title") for axis in "xy"),
+        *(by_name[F.col(axis)].alias(f"{axis}_value") for axis in "xy"),
+        *("column_names", "cell_values"),
+    )
+
+
+def _answers(
+    spark: SparkSession, intents: Sequence[Intent], read_stage: Callable[[str], DataFrame]
+) -> DataFrame:
+    results = side_by_side(spark, *(partial(_answer, intent, read_stage) for intent in intents))
+    answered, unanswered = [], []
+    for intent, (status, rows) in zip(intents, results):
+        if rows is None:
+            unanswered.append((intent.intent_name, status, 0, [], []))
+        else:
+            answered.append(rows.select(F.lit(intent.intent_name), F.lit(status), "*"))
+    return reduce(DataFrame.union, answered, small_table(spark, unanswered, _ANSWERS))
 
 
 def _answer(intent: Intent, read_stage: Callable[[str], DataFrame]) -> tuple[str, DataFrame | None]:
+    if intent.source_stage not in _SOURCE_STAGES:
+        log.warning("cannot answer %s from %s", intent.intent_name, intent.source_stage)
+        return "missing_source", None
     try:
         table = read_stage(intent.source_stage)
         if intent.intent_name not in CANNED_QUERIES:
             log.warning("%s is on the menu but has no query", intent.intent_name)
             return "failed", None
-        cells = CANNED_QUERIES[intent.intent_name].cells(table)
+        rows = CANNED_QUERIES[intent.intent_name].answer(table)
     except MissingTableError as error:
         log.warning("cannot answer %s: %s", intent.intent_name, error)
         return "missing_source", None
     except (PySparkException, Py4JJavaError):
         log.exception("the query %s failed", intent.intent_name)
         return "failed", None
-    return ("no_rows" if cells is None else "ok"), cells
+    return ("no_rows" if rows is None else "ok"), rows

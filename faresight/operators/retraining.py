@@ -13,7 +13,6 @@ from faresight.operators.trips import with_pickup_date
 from faresight.sources.scratch import materialized
 from faresight.sources.small import collect_small, small_table
 
-MAX_DAYS = 4_000
 # How many days are judged in one job; those after a retraining are judged again.
 _LOOK_AHEAD = 7
 
@@ -23,22 +22,25 @@ _SCHEDULE = """
 """
 
 
-def schedule_retraining(first: Profile, new: DataFrame, window_days: int = 3) -> DataFrame:
+def schedule_retraining(
+    first: Profile, new: DataFrame, window_days: int = 3, max_days: int = 4_000
+) -> DataFrame:
     """Per pickup date of ``new``: its largest PSI against the profile then in force.
 
     A date with significant drift triggers retraining, and the trips of the ``window_days`` that
     end on it become the profile for later dates. Each decision depends on the one before, so
     they are taken in turn, each from a few numbers that Spark computes over the days concerned.
+    More than ``max_days`` dates are refused.
     """
     features = with_pickup_date(new).select("pickup_date", *first.settings.features)
     # Files sorted by date let each step skip the days that it does not look at.
     with materialized(features.sortWithinPartitions("pickup_date")) as daily:
-        decisions = list(_decide(first, daily, window_days)) if first.n_rows else []
+        decisions = list(_decide(first, daily, window_days, max_days)) if first.n_rows else []
     return small_table(new.sparkSession, decisions, _SCHEDULE)
 
 
-def _decide(profile: Profile, daily: DataFrame, window_days: int) -> Iterator[tuple]:
-    dates = collect_small(daily.select("pickup_date").distinct(), MAX_DAYS, "the list of new days")
+def _decide(profile: Profile, daily: DataFrame, window_days: int, max_days: int) -> Iterator[tuple]:
+    dates = collect_small(daily.select("pickup_date").distinct(), max_days, "the list of new days")
     days = sorted(dates["pickup_date"].to_pylist())
     learned_on, judged = None, {}
     for day in days:

@@ -29,6 +29,9 @@ _TRIP_COLUMNS = {
     "dolocationid": ("dolocationid", "int"),
 }
 
+# The key lets a sort divide a pickup time that many trips share.
+PICKUP_ORDER = ("pickup_time", "trip_id")
+
 EXCLUSION_REASONS = ("near_zero_distance", "reserved_zone_code")
 
 # Where each class of raw trip ends up.
@@ -56,6 +59,15 @@ def is_measurable(rules: TripRules) -> Column:
     return _in_window(rules) & _is_paid() & ~_is_near_zero(rules) & (_duration() > 0)
 
 
+def is_valid(rules: TripRules) -> Column:
+    """Whether a trip is measurable and runs between two real zones."""
+    return is_measurable(rules) & has_route() & ~touches_zones(rules.reserved_zones)
+
+
+def has_route() -> Column:
+    return F.expr("pulocationid IS NOT NULL AND dolocationid IS NOT NULL")
+
+
 def touches_zones(zones: tuple[int, ...]) -> Column:
     """Whether a trip begins or ends in one of the zones."""
     listed = ", ".join(map(sql_number, zones))
@@ -66,16 +78,20 @@ def fare_per_mile() -> Column:
     return round_half_away("try_divide(fare_amount, trip_distance)")
 
 
+def speed_mph() -> Column:
+    return round_half_away("try_divide(trip_distance, duration_minutes / 60)")
+
+
 def with_pickup_date(trips: DataFrame) -> DataFrame:
     return trips.withColumn("pickup_date", F.col("pickup_time").cast("date"))
 
 
 def valid_trips(trips: DataFrame, rules: TripRules = TripRules()) -> DataFrame:
     """The typed trips that can be compared with others, with the features that need no others."""
-    valid = trips.filter(is_measurable(rules) & _has_route() & ~touches_zones(rules.reserved_zones))
+    valid = trips.filter(is_valid(rules))
     return valid.withColumns({"duration_minutes": _duration(), **_calendar()}).withColumns(
         {
-            "speed_mph": round_half_away("try_divide(trip_distance, duration_minutes / 60)"),
+            "speed_mph": speed_mph(),
             "fare_per_mile": fare_per_mile(),
             "fare_total_gap": round_half_away("total_amount - fare_amount"),
         }
@@ -121,7 +137,7 @@ def account_for_rows(trips: DataFrame, rules: TripRules = TripRules()) -> DataFr
             (~_in_window(rules), "out_of_window"),
             (~holds(_is_paid()), "bad_amount"),
             *_exclusion_reasons(rules),
-            (F.col("trip_distance").isNull() | ~_has_route(), "missing_distance_or_zone"),
+            (F.col("trip_distance").isNull() | ~has_route(), "missing_distance_or_zone"),
             (_duration() <= 0, "no_duration"),
         ],
         default="silver",
@@ -157,10 +173,6 @@ def _has_times() -> Column:
     return F.expr("pickup_time IS NOT NULL AND dropoff_time IS NOT NULL")
 
 
-def _has_route() -> Column:
-    return F.expr("pulocationid IS NOT NULL AND dolocationid IS NOT NULL")
-
-
 def _in_window(rules: TripRules) -> Column:
     return within_days("pickup_time", rules.first_day, rules.last_day)
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faresight.operators import bias, overview, periods, zscore
+from faresight.operators import bias, faults, overview, periods, zscore
 from faresight.operators.forest import grow_forest
 from faresight.operators.histograms import score_spread
 from faresight.operators.quantiles import RANK_TOLERANCE
 from faresight.plans.stages import warehouse_with_silver, write_scored
 from faresight.plans.study import Study
-from faresight.settings import ModelSettings
+from faresight.settings import ModelSettings, TripRules
 from faresight.sources.scratch import scratch_path
 from faresight.sources.small import small_table
 from faresight.sources.tables import StoredTable
@@ -20,22 +20,28 @@ from faresight.sources.tables import StoredTable
 def anomaly_scoring(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
     model: ModelSettings = ModelSettings(),
+    rules: TripRules = TripRules(),
 ) -> DataFrame:
-    """Fit a forest and a z-score on the earlier trips, and store the later ones scored by both."""
-    return write_scored(warehouse_with_silver(spark, data_dir, output_dir), model)
+    """Fit a forest and a z-score on the earlier trips, and store the later ones scored by both.
+
+    The trips are the silver table in ``warehouse_dir``, or without a folder the raw ones.
+    """
+    return write_scored(warehouse_with_silver(spark, data_dir, warehouse_dir, rules), model)
 
 
-def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_split(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """Whether each valid trip belongs to the earlier 83 percent, which are used for training."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, rules)
     return study.split.label(study.valid).select("trip_id", "pickup_time", "is_train")
 
 
-def approx_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_time_split(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """An approximate cut between the periods and the exact counts on both sides, from one pass."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, rules)
     split = periods.TimeSplit.find(study.valid, study.model.train_share, RANK_TOLERANCE)
     row = (split.n_train + split.n_validation, split.cut, split.n_train, split.n_validation)
     schema = "n_rows bigint, split_time timestamp_ntz, train_rows bigint, validation_rows bigint"
@@ -47,21 +53,25 @@ def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.checked_bounds(time_split(spark, data_dir))
 
 
-def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_moments(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """The mean and spread of each model feature in the train period."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, rules)
     return zscore.moments(study.train, study.model.features)
 
 
-def zscore_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def zscore_flags(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """Score validation trips by their most extreme feature and flag the top percent."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, rules)
     return _flagged_by_zscore(study, study.zscore_threshold)
 
 
-def approx_zscore_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_zscore_flags(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """Flag about the top percent of z-scores, with an approximate threshold from one pass."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, rules)
     level = study.model.alert_level
     threshold = zscore.nearby_zscore_threshold(study.validation, study.zscore, level)
     return _flagged_by_zscore(study, threshold)
@@ -78,57 +88,81 @@ def iforest_fit(
     data_dir: str,
     output_dir: str | None = None,
     model: ModelSettings = ModelSettings(),
+    rules: TripRules = TripRules(),
 ) -> DataFrame:
     """Grow an isolation forest on the train period and store it as a table of nodes."""
-    nodes = grow_forest(Study(spark, data_dir, model=model).train, model)
+    nodes = grow_forest(Study(spark, data_dir, rules, model).train, model)
     table = StoredTable(spark, output_dir or scratch_path(spark, "forest"))
     return table.overwrite(nodes).read(spark)
 
 
-def iforest_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def iforest_score(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """The score of every trip in the feature table under the forest in service."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, rules)
     study.prepare("silver", "forest")
     scored = study.forest.score(study.silver)
     return scored.select("trip_id", "mean_path_length", "iso_forest_score")
 
 
-def iforest_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def iforest_flag(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """Flag the validation trips that outscore 99 percent of the train period."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, rules)
     threshold = F.lit(study.detector.threshold).cast("double").alias("threshold")
     return study.scored.select("trip_id", "iso_forest_score", threshold, "iso_forest_flag")
 
 
-def flagged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_trips(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """Every validation trip that the forest in service flags, with its features and score."""
-    return Study(spark, data_dir).flagged.drop("iso_forest_flag")
+    return Study(spark, data_dir, rules).flagged.drop("iso_forest_flag")
 
 
-def method_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def method_agreement(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """What the forest adds: how many trips it flags, and how many the z-score catches too."""
-    return bias.agreement(Study(spark, data_dir).scored_twice)
+    return bias.agreement(Study(spark, data_dir, rules).scored_twice)
+
+
+def injected_anomaly_check(
+    spark: SparkSession, data_dir: str, factor: float = 7.0, rules: TripRules = TripRules()
+) -> DataFrame:
+    """Plant known faults in the validation trips: what does each method catch, and for what reason?
+
+    Baselines, moments and thresholds are those of the trips as they really are.
+    """
+    study = Study(spark, data_dir, rules)
+    study.prepare("silver", "split", "forest")
+    study.prepare("detector", "zscore_threshold")
+    scored = study.detector.flag(faults.plant_faults(study.validation, rules, factor=factor))
+    flagged = zscore.with_zscore_flag(scored, study.zscore, study.zscore_threshold)
+    return faults.catch_report(flagged, study.forest)
 
 
-def top_scored(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_scored(
+    spark: SparkSession, data_dir: str, limit: int = 10, rules: TripRules = TripRules()
+) -> DataFrame:
     """The validation trips with the highest forest scores, beside their z-scores."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, rules)
     study.prepare("silver", "split", "forest")
     scored = study.forest.score(study.validation).withColumn("baseline_zscore", study.zscore)
     return overview.highest_scores(scored, limit)
 
 
-def top_flagged(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
+def top_flagged(
+    spark: SparkSession, data_dir: str, limit: int = 15, rules: TripRules = TripRules()
+) -> DataFrame:
     """The most unusual flagged trips, with the facts needed to judge them at a glance."""
-    return overview.most_unusual_flagged(Study(spark, data_dir).scored, limit)
+    return overview.most_unusual_flagged(Study(spark, data_dir, rules).scored, limit)
 
 
-def score_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+def score_histogram(
+    spark: SparkSession, data_dir: str, bins: int = 30, rules: TripRules = TripRules()
+) -> DataFrame:
     """How unusual the flagged trips are: a histogram of their scores."""
-    return score_spread(Study(spark, data_dir).flagged, bins)
+    return score_spread(Study(spark, data_dir, rules).flagged, bins)
 
 
-def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def overview_kpis(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """The headline numbers: trips analysed, set aside and flagged, and distinct routes."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, rules)
     return overview.headline_numbers(study.valid, study.excluded, study.scored)

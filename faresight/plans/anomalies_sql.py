@@ -55,6 +55,7 @@ def _distance(name: str) -> str:
     return f"abs({name} - (SELECT avg({name}) FROM train)) / (SELECT {_spread(name)} FROM train)"
 
 
+ZSCORE = f"greatest({', '.join(map(_distance, MODEL_FEATURES))})"
 BY_SCORE = "ORDER BY iso_forest_score DESC, trip_id"
 
 TIME_SPLIT = f"SELECT trip_id, pickup_time, is_train FROM ({LABELLED_SILVER})"
@@ -85,7 +86,7 @@ ZSCORE_FLAGS = f"""
 WITH periods AS MATERIALIZED ({LABELLED_SILVER}),
 train AS (FROM periods WHERE is_train),
 distances AS MATERIALIZED (
-    SELECT trip_id, greatest({", ".join(map(_distance, MODEL_FEATURES))}) AS baseline_zscore
+    SELECT trip_id, {ZSCORE} AS baseline_zscore
     FROM periods WHERE NOT is_train
 )
 SELECT *, coalesce(baseline_zscore >= threshold, false) AS baseline_flag FROM (

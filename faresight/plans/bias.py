@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faresight.functions.logic import holds
 from faresight.operators import bias
-from faresight.operators.forest import Detector, Forest, grow_forest
+from faresight.operators.forest import Forest, grow_forests
+from faresight.operators.quantiles import costly_quantiles
 from faresight.plans.study import Study
-from faresight.session import side_by_side
 from faresight.settings import ModelSettings, TripRules
-from faresight.sources.scratch import materialize
+from faresight.sources.scratch import checkpoint, materialize
 
 
-def lift_unreliable_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def lift_unreliable_route(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """Whether thin routes are over-represented among forest flags, with the z-score as control."""
-    return bias.thin_route_lifts(Study(spark, data_dir).scored_twice)
+    return bias.thin_route_lifts(Study(spark, data_dir, rules).scored_twice)
 
 
 def lift_reserved_zones(
@@ -29,9 +31,11 @@ def lift_reserved_zones(
     return bias.reserved_zone_lifts(study.scored, rules)
 
 
-def flagged_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_medians(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """Flagged trips on reliable and on thin routes: count and median speed, price and z-score."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, rules)
     study.prepare("silver", "split", "forest")
     study.prepare("detector", "zscore")
     flagged = study.flagged.withColumn("baseline_zscore", study.zscore)
@@ -39,29 +43,37 @@ def flagged_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return bias.medians_by_reliability(materialize(needed))
 
 
-def over_representation(spark: SparkSession, data_dir: str) -> DataFrame:
+def over_representation(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """The lift among the flags of every zone, vendor and hour."""
-    return bias.segment_lifts(Study(spark, data_dir).scored)
+    return bias.segment_lifts(Study(spark, data_dir, rules).scored)
 
 
 def reliability_flag_ablation(
-    spark: SparkSession, data_dir: str, model: ModelSettings = ModelSettings()
+    spark: SparkSession,
+    data_dir: str,
+    model: ModelSettings = ModelSettings(),
+    rules: TripRules = TripRules(),
 ) -> DataFrame:
     """The lift of thin routes under forests fitted without and with route reliability as input."""
-    study, reliability = Study(spark, data_dir, model=model), "has_reliable_route_baseline"
-    train, validation = study.train, study.validation
-
-    def trial(variant: str, features: tuple[str, ...]) -> DataFrame:
-        settings = replace(model, features=features)
-        forest = Forest(grow_forest(train, settings), features)
-        scored = Detector.calibrate(forest, train, settings).flag(validation)
-        check = (~F.col(reliability), F.col("iso_forest_flag"))
-        return bias.lifts(scored, "variant", {variant: check})
-
-    without_flag, with_flag = side_by_side(
-        spark,
-        partial(trial, "without_flag", model.features),
-        partial(trial, "with_flag", (*model.features, reliability)),
-    )
+    study, reliability = Study(spark, data_dir, rules, model), "has_reliable_route_baseline"
+    variants = {"without_flag": model.features, "with_flag": (*model.features, reliability)}
+    nodes = checkpoint(grow_forests(study.train, list(variants.values()), model))
+    forests = {
+        name: Forest(nodes.filter(F.col("forest_no") == no), features, model.max_nodes)
+        for no, (name, features) in enumerate(variants.items())
+    }
+
+    def scored(rows: DataFrame) -> DataFrame:
+        for name, forest in forests.items():
+            rows = forest.score(rows).select(*rows.columns, F.col("iso_forest_score").alias(name))
+        return rows
+
+    thresholds = costly_quantiles(scored(study.train), list(variants), model.alert_level)
+    checks = {
+        name: (~F.col(reliability), holds(F.col(name) > F.lit(threshold)))
+        for name, threshold in zip(variants, thresholds)
+    }
     columns = ("variant", "n_rows", "base_rate", "flagged_rows", "flagged_rate", "lift")
-    return without_flag.union(with_flag).select(*columns)
+    return bias.lifts(scored(study.validation), "variant", checks).select(*columns)

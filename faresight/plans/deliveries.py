@@ -8,20 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.operators.drift import Profile
-from faresight.operators.merge import merge_trips, with_change_kind
+from faresight.operators.merge import Merge
 from faresight.operators.retraining import schedule_retraining
 from faresight.operators.schemas import compare_schemas
 from faresight.operators.trips import typed_trips
-from faresight.plans.stages import by_pickup, fit_and_store, write_silver
-from faresight.plans.study import Study
+from faresight.plans.frozen import frozen_detector, frozen_profile
+from faresight.plans.ingest import WireIngestConfig
+from faresight.plans.stages import fit_and_store, store_silver, write_silver
+from faresight.plans.study import Study, features_against
 from faresight.plans.warehouse import Warehouse
+from faresight.session import side_by_side
 from faresight.settings import DriftSettings, TripRules
-from faresight.sources import layouts
-from faresight.sources.parquet import read_deliveries, read_table, stream_files, table_path
+from faresight.sources.parquet import read_deliveries, read_table, table_path
 from faresight.sources.scratch import checkpoint_measured, scratch_path
 from faresight.sources.tables import StoredTable
+from faresight.streaming.ingest import CLEAN_MESSAGES
 from faresight.streaming.monitors import live_drift
-from faresight.streaming.scoring import LiveScorer
+from faresight.streaming.scoring import LiveAlerts, LiveScorer
+from faresight.streaming.trips import arriving_trips, finish
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +42,11 @@ def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_schemas(read_table(spark, data_dir, "trips"), others)
 
 
-def new_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_trip_features(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """The features of the new month's trips against the frozen baselines of the month before."""
-    return Study(spark, data_dir).new_features()
+    return Study(spark, data_dir, rules).new_features()
 
 
 def silver_late_merge(
@@ -51,19 +57,23 @@ def silver_late_merge(
 ) -> DataFrame:
     """Merge late and re-issued trips into the stored feature table and mark what changed.
 
-    The table is first built from the raw trips if ``output_dir`` does not hold it yet.
+    The table is first built from the raw trips if ``output_dir`` does not hold it yet. The route
+    sums are stored beside it, so that the next merge only has to apply its own difference.
     """
     warehouse = Warehouse(spark, output_dir)
-    if stored := warehouse["silver"].current():
+    sums = StoredTable(spark, f"{warehouse.folder}/route_sums")
+    stored, known = warehouse["silver"].current(), sums.current()
+    if stored:
         before = stored.read(spark)
     else:
         before = write_silver(warehouse, Study(spark, data_dir).trips, rules)
+    is_current = stored and known and known.notes["silver"] == stored.name
     delivery = typed_trips(read_table(spark, data_dir, "trips_next"))
-    after = by_pickup(merge_trips(before, delivery, rules))
-    # Keeping the notes tells a resumed run to go on from this table and not to rebuild it.
-    merged = warehouse["silver"].overwrite(after, notes=stored and stored.notes)
-    log.info("the silver table has %d trips after the merge", merged.n_rows)
-    return with_change_kind(merged.read(spark), before)
+    merge = Merge(before, delivery, rules, known.read(spark) if is_current else None)
+    # Keeping the origin tells a resumed run to go on from this table and not to rebuild it.
+    merged = store_silver(warehouse, merge.rows, stored.notes.get("origin", "") if stored else "")
+    sums.overwrite(merge.baselines, notes={"silver": merged.name})
+    return merge.with_change_kind(merged.read(spark))
 
 
 def drift_triggered_retrain(
@@ -71,6 +81,7 @@ def drift_triggered_retrain(
     data_dir: str,
     output_dir: str | None = None,
     settings: DriftSettings = DriftSettings(),
+    rules: TripRules = TripRules(),
 ) -> DataFrame:
     """Score the new month's trips, with a forest refitted on them only if they have drifted.
 
@@ -78,7 +89,7 @@ def drift_triggered_retrain(
     threshold. The forest in service is left as it is.
     """
     folder = output_dir or scratch_path(spark, "retraining")
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, rules)
     profile, new = Profile.learn(study.train, settings), study.new_features()
     compared, found = checkpoint_measured(
         profile.compare(new).select("feature", "n_rows", "psi", "verdict"),
@@ -105,32 +116,80 @@ def drift_triggered_retrain(
 
 
 def retrain_schedule(
-    spark: SparkSession, data_dir: str, settings: DriftSettings = DriftSettings()
+    spark: SparkSession,
+    data_dir: str,
+    settings: DriftSettings = DriftSettings(),
+    rules: TripRules = TripRules(),
 ) -> DataFrame:
     """The new days on which retraining is due, each retraining resetting what counts as normal."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, rules)
     return schedule_retraining(Profile.learn(study.train, settings), study.new_features())
 
 
 def stream_score_trips(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: TripRules = TripRules(),
+    warehouse_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Score the new trip files that have arrived, with frozen baselines, forest and threshold."""
-    study = Study(spark, data_dir)
-    job = LiveScorer(spark, output_dir or scratch_path(spark, "scoring"), study.detector)
-    job.start(study.new_features(_arriving_trips(spark, data_dir))).awaitTermination()
+    """Score the new trip files that have arrived, with frozen baselines, forest and threshold.
+
+    These are fixed at the first start: from the raw trips and the forest in service, from the
+    tables in ``warehouse_dir``, or with the stored model in ``model_dir``.
+    """
+    folder, window = output_dir or scratch_path(spark, "scoring"), rules.following()
+    study = Study(spark, data_dir, rules, warehouse_dir=warehouse_dir, model_dir=model_dir)
+    routes, detector = frozen_detector(study, folder)
+    job = LiveScorer(spark, folder, detector)
+    raw = arriving_trips(spark, table_path(data_dir, "trips_next"), window)
+    finish(job.start(features_against(routes, raw, window)))
     return job.read()
 
 
 def stream_drift_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: TripRules = TripRules(),
+    warehouse_dir: str | None = None,
+    settings: DriftSettings = DriftSettings(),
 ) -> DataFrame:
-    """Bring a stored table of daily PSI up to date with the new trip files that have arrived."""
-    study = Study(spark, data_dir)
-    job = live_drift(spark, output_dir or scratch_path(spark, "drift"), Profile.learn(study.train))
-    job.start(study.new_features(_arriving_trips(spark, data_dir))).awaitTermination()
+    """Bring a stored table of daily PSI up to date with the new trip files that have arrived.
+
+    Baselines, edges and shares are fixed at the first start, from the raw trips or from the
+    silver table in ``warehouse_dir``.
+    """
+    folder, window = output_dir or scratch_path(spark, "drift"), rules.following()
+    study = Study(spark, data_dir, rules, warehouse_dir=warehouse_dir)
+    routes, profile = frozen_profile(study, folder, settings)
+    job = live_drift(spark, folder, profile)
+    raw = arriving_trips(spark, table_path(data_dir, "trips_next"), window)
+    finish(job.start(features_against(routes, raw, window)))
     return job.table.read()
 
 
-def _arriving_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_files(spark, table_path(data_dir, "trips_next"), layouts.TRIP_FILE)
+def message_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: TripRules = TripRules(),
+    warehouse_dir: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Land wire-format messages, score each clean one and explain those that are flagged.
+
+    The model is fixed at the first start, as for :func:`stream_score_trips`.
+    """
+    config = WireIngestConfig.from_session(spark, data_dir, output_dir)
+    ingest, folder = config.job(spark), f"{config.output}/alerts"
+    study = Study(spark, data_dir, rules, warehouse_dir=warehouse_dir, model_dir=model_dir)
+    _, model = side_by_side(
+        spark,
+        lambda: ingest.run_to_end(config.messages(spark)),
+        lambda: frozen_detector(study, folder),
+    )
+    job = LiveAlerts(spark, folder, *model, rules)
+    job.start(ingest.landing.clean.stream(CLEAN_MESSAGES)).awaitTermination()
+    return job.read()

@@ -2,7 +2,9 @@
 
 from faresight.plans.anomalies_sql import scored
 from faresight.plans.drift_sql import long_form, psi
+from faresight.plans.explanations_sql import contribution_rows
 from faresight.plans.features_sql import LABELLED_SILVER, SILVER_FEATURES, silver, valid
+from faresight.plans.ingest_sql import parsed_time
 
 SCAN_UNION_BY_NAME = """
 SELECT 'trips' AS delivery, * FROM trips
@@ -33,7 +35,7 @@ SCHEMA_DIFF = "UNION ALL".join(
 
 NEW_TRIP_FEATURES = silver(valid("trips_next", "2024-02"), valid())
 
-_COMBINED_TRIPS = """(
+COMBINED_TRIPS = """(
     FROM trips_next UNION ALL BY NAME FROM trips ANTI JOIN trips_next USING (trip_id)
 )"""
 
@@ -41,17 +43,19 @@ SILVER_LATE_MERGE = f"""
 SELECT after.*, CASE WHEN before.trip_id IS NULL THEN 'inserted'
                      WHEN before IS NOT DISTINCT FROM after THEN 'unchanged'
                      ELSE 'updated' END AS change_kind
-FROM ({silver(valid(_COMBINED_TRIPS))}) after
+FROM ({silver(valid(COMBINED_TRIPS))}) after
 LEFT JOIN ({SILVER_FEATURES}) before ON before.trip_id = after.trip_id
 """
 
+_IS_FLAGGED = f"""
+coalesce(iso_forest_score > (
+    SELECT quantile_cont(iso_forest_score, 0.99) FROM ({scored(LABELLED_SILVER)}) WHERE is_train
+), false)
+"""
+
 STREAM_SCORE_TRIPS = f"""
 SELECT trip_id, pickup_time, pulocationid, dolocationid, has_reliable_route_baseline,
-       iso_forest_score,
-       coalesce(iso_forest_score > (
-           SELECT quantile_cont(iso_forest_score, 0.99) FROM ({scored(LABELLED_SILVER)})
-           WHERE is_train
-       ), false) AS iso_forest_flag
+       iso_forest_score, {_IS_FLAGGED} AS iso_forest_flag
 FROM ({scored(NEW_TRIP_FEATURES)})
 """
 
@@ -59,3 +63,25 @@ STREAM_DRIFT_MONITOR = f"""
 SELECT part AS pickup_date, feature, n_rows, psi, verdict
 FROM ({psi(long_form(f"SELECT *, pickup_time::DATE AS part FROM ({NEW_TRIP_FEATURES})"))})
 """
+
+# Needs a further table, clean_messages, with what the wire ingest has kept.
+MESSAGE_ALERTS = f"""
+WITH as_trips AS (
+    SELECT * REPLACE ({parsed_time("tpep_pickup_datetime")} AS tpep_pickup_datetime,
+                      {parsed_time("tpep_dropoff_datetime")} AS tpep_dropoff_datetime),
+           message_no AS trip_id, 0 AS vendorid, 0 AS tolls_amount, 0 AS congestion_surcharge
+    FROM clean_messages
+), finite AS (
+    FROM as_trips WHERE isfinite(trip_distance) AND isfinite(total_amount)
+), judged AS MATERIALIZED (
+    SELECT *, {_IS_FLAGGED} AS is_flagged FROM ({scored(silver(valid("finite", "%"), valid()))})
+), reasons AS (
+    FROM ({contribution_rows("FROM judged WHERE is_flagged")}) WHERE feature_rank = 1
+)
+SELECT message_no, tpep_pickup_datetime AS pickup_time, message.pulocationid, message.dolocationid,
+       CASE WHEN message.pulocationid IS NULL OR message.dolocationid IS NULL THEN 'no_route'
+            WHEN is_flagged IS NULL THEN 'unfit'
+            WHEN is_flagged THEN 'flagged' ELSE 'normal' END AS outcome,
+       iso_forest_score, feature AS top_feature, contribution AS top_contribution
+FROM as_trips message LEFT JOIN judged USING (trip_id) LEFT JOIN reasons USING (trip_id)
+"""

@@ -8,60 +8,87 @@ from pyspark.sql import functions as F
 from faresight.operators import drift, periods
 from faresight.operators.drift import Profile
 from faresight.operators.quantiles import RANK_TOLERANCE
-from faresight.plans.stages import warehouse_with_silver, write_drift
+from faresight.plans.stages import current_drift, warehouse_with_silver, write_drift
 from faresight.plans.study import Study
-from faresight.settings import CALENDAR_FEATURES, FARE_FEATURES, ROUTE, DriftSettings
+from faresight.settings import (
+    CALENDAR_FEATURES,
+    CATEGORY_COLUMNS,
+    FARE_FEATURES,
+    DriftSettings,
+    TripRules,
+)
 
 
 def drift_report(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
     settings: DriftSettings = DriftSettings(),
+    rules: TripRules = TripRules(),
 ) -> DataFrame:
-    """Store each monitored feature's PSI and verdict, as observed and under what-if fare rises."""
-    return write_drift(warehouse_with_silver(spark, data_dir, output_dir), settings=settings)
+    """Store each monitored feature's PSI and verdict, as observed and under what-if fare rises.
 
+    The trips are the silver table in ``warehouse_dir``, or without a folder the raw ones.
+    """
+    warehouse = warehouse_with_silver(spark, data_dir, warehouse_dir, rules)
+    return write_drift(warehouse, settings=settings)
 
-def psi_long(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The stored drift report as one row per feature and scenario, for a line chart."""
-    return drift.to_long(drift_report(spark, data_dir, output_dir))
 
+def psi_long(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    rules: TripRules = TripRules(),
+) -> DataFrame:
+    """The drift report of the silver table as one row per feature and scenario, for a line chart.
 
-def decile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    Nothing is written to ``warehouse_dir``.
+    """
+    warehouse = warehouse_with_silver(spark, data_dir, warehouse_dir, rules)
+    return drift.to_long(current_drift(warehouse))
+
+
+def decile_edges(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """The bin edges that describe the train distribution of each monitored feature."""
-    return Profile.learn(Study(spark, data_dir).train).edge_table(spark)
+    return Profile.learn(Study(spark, data_dir, rules).train).edge_table(spark)
 
 
-def psi_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+def psi_bins(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """Where each feature moved: the shares of both periods and the PSI term of every bin."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, rules)
     return Profile.learn(study.train).compare_bins(study.validation)
 
 
 def psi_scenarios(
-    spark: SparkSession, data_dir: str, settings: DriftSettings = DriftSettings()
+    spark: SparkSession,
+    data_dir: str,
+    settings: DriftSettings = DriftSettings(),
+    rules: TripRules = TripRules(),
 ) -> DataFrame:
     """PSI by the size of a what-if fare rise, with the retraining decision for each scenario."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, rules)
     profile = Profile.learn(study.train, settings)
     compared = profile.compare(study.validation, shifts=(0, *settings.shifts))
     return drift.with_retrain_decision(compared.select("feature", "shift_pct", "psi", "verdict"))
 
 
-def fare_rise_trips(spark: SparkSession, data_dir: str, shift: int = 20) -> DataFrame:
+def fare_rise_trips(
+    spark: SparkSession, data_dir: str, shift: int = 20, rules: TripRules = TripRules()
+) -> DataFrame:
     """The validation trips as a what-if scenario sees them, with their fare features raised."""
-    return drift.scale_columns(Study(spark, data_dir).validation, FARE_FEATURES, shift)
+    return drift.scale_columns(Study(spark, data_dir, rules).validation, FARE_FEATURES, shift)
 
 
-def psi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def psi_report(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """The real drift of each monitored feature, and whether to retrain."""
-    return psi_scenarios(spark, data_dir, DriftSettings(shifts=())).drop("shift_pct")
+    return psi_scenarios(spark, data_dir, DriftSettings(shifts=()), rules).drop("shift_pct")
 
 
-def approx_psi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_psi_report(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """The real drift of each monitored feature, over bins from approximate deciles."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, rules)
     profile = Profile.learn(study.train, tolerance=RANK_TOLERANCE)
     return profile.compare(study.validation).select(
         "feature",
@@ -73,23 +100,24 @@ def approx_psi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def calendar_psi(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_psi(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """The false alarm that calendar features raise when a period is shorter than a week."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, rules)
     settings = DriftSettings(features=CALENDAR_FEATURES)
     profile = Profile.learn(study.split.train(study.valid), settings)
     compared = profile.compare(study.split.validation(study.valid))
     return compared.select("feature", "psi", "verdict", "empty_bins")
 
 
-def weekday_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_shares(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """The weekday mix of the train and validation periods."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, rules)
     return periods.category_shares(study.split.label(study.valid), "day_of_week", range(1, 8))
 
 
-def missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_categories(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """The weekdays, hours, vendors and zones that occur in training but never in validation."""
-    study = Study(spark, data_dir)
-    columns = (*CALENDAR_FEATURES, "vendor_id", *ROUTE)
-    return periods.vanished_categories(study.split.label(study.valid), columns)
+    study = Study(spark, data_dir, rules)
+    return periods.vanished_categories(study.split.label(study.valid), CATEGORY_COLUMNS)

@@ -8,25 +8,31 @@ from pyspark.sql import functions as F
 from faresight.operators import explanations
 from faresight.plans.stages import warehouse_with_silver, write_explained, write_model
 from faresight.plans.study import Study
-from faresight.settings import ModelSettings
+from faresight.settings import ModelSettings, TripRules
 from faresight.sources.scratch import materialize
 
 
 def anomaly_explanations(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
     model: ModelSettings = ModelSettings(),
+    rules: TripRules = TripRules(),
 ) -> DataFrame:
-    """Store each validation trip with the feature contributions to its score under a new forest."""
-    warehouse = warehouse_with_silver(spark, data_dir, output_dir)
-    write_model(warehouse, model)
-    return write_explained(warehouse)
+    """Store each validation trip with the feature contributions to its score.
 
+    The trips and the forest are those that the scoring stage has left in ``warehouse_dir``.
+    Without a folder, a forest is first fitted on the raw trips as that stage would fit it.
+    """
+    warehouse = warehouse_with_silver(spark, data_dir, warehouse_dir, rules)
+    if warehouse_dir is None:
+        write_model(warehouse, model)
+    return write_explained(warehouse, model)
 
-def explain_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def explain_rows(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """Split each validation trip's result under the forest in service into exact contributions."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, rules)
     study.prepare("silver", "split", "forest")
     base = F.lit(study.forest.base_path_length).alias("base_path_length")
     explained = study.forest.score(study.validation, explain=True)
@@ -43,16 +49,18 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanations.mean_importance(_explained_flags(spark, data_dir))
 
 
-def case_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_studies(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """The top five flagged trips on reliable routes and the top one on a thin route, explained."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, rules)
     cases = explanations.choose_cases(materialize(study.flagged))
     return explanations.describe_cases(study.forest.explain(cases))
 
 
-def explain_picklist(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+def explain_picklist(
+    spark: SparkSession, data_dir: str, limit: int = 20, rules: TripRules = TripRules()
+) -> DataFrame:
     """The most unusual flagged trips on reliable routes, each with a readable label."""
-    return explanations.pick_list(Study(spark, data_dir).flagged, limit)
+    return explanations.pick_list(Study(spark, data_dir, rules).flagged, limit)
 
 
 def _explained_flags(spark: SparkSession, data_dir: str) -> DataFrame:

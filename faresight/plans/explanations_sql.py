@@ -1,7 +1,15 @@
 """The results of the explanation jobs in DuckDB SQL."""
 
-from faresight.plans.anomalies_sql import BY_SCORE, FLAGGED_TRIPS, expected_depth
-from faresight.plans.features_sql import LABELLED_SILVER
+from faresight.plans.anomalies_sql import (
+    BY_SCORE,
+    FLAGGED_TRIPS,
+    IFOREST_FLAG,
+    ZSCORE,
+    ZSCORE_FLAGS,
+    expected_depth,
+    scored,
+)
+from faresight.plans.features_sql import LABELLED_SILVER, rounded
 from faresight.settings import MODEL_FEATURES
 
 # The four-point Gauss-Legendre rule on [0, 1], as (point, weight); it is exact up to degree 7.
@@ -71,14 +79,20 @@ _FEATURE_ORDER = f"list_position({list(MODEL_FEATURES)}, feature)"
 
 EXPLAIN_ROWS = explained(f"FROM ({LABELLED_SILVER}) WHERE NOT is_train")
 
-CONTRIBUTION_ROWS = f"""
-WITH wide AS ({explained(FLAGGED_TRIPS)})
-SELECT trip_id, feature, replace(feature, '_', ' ') AS feature_label, contribution,
-       (row_number() OVER (PARTITION BY trip_id ORDER BY abs(contribution) DESC, {_FEATURE_ORDER})
-       )::INT AS feature_rank,
-       contribution > 0 AS pushes_unusual
-FROM (UNPIVOT wide ON {_each("shap_{f} AS {f}")} INTO NAME feature VALUE contribution)
-"""
+
+def contribution_rows(rows: str) -> str:
+    return f"""
+    WITH wide AS ({explained(rows)})
+    SELECT trip_id, feature, replace(feature, '_', ' ') AS feature_label, contribution,
+           row_number() OVER (
+               PARTITION BY trip_id ORDER BY abs(contribution) DESC, {_FEATURE_ORDER}
+           )::INT AS feature_rank,
+           contribution > 0 AS pushes_unusual
+    FROM (UNPIVOT wide ON {_each("shap_{f} AS {f}")} INTO NAME feature VALUE contribution)
+    """
+
+
+CONTRIBUTION_ROWS = contribution_rows(FLAGGED_TRIPS)
 
 FEATURE_IMPORTANCE = f"""
 SELECT feature, count(*) AS flagged_rows, avg(abs(contribution)) AS mean_abs_contribution,
@@ -105,3 +119,42 @@ SELECT trip_id, (row_number() OVER ({BY_SCORE}))::INT AS rank_no,
        iso_forest_score, trip_distance, duration_minutes, speed_mph, fare_per_mile
 FROM ({FLAGGED_TRIPS}) WHERE has_reliable_route_baseline QUALIFY rank_no <= 20
 """
+
+INJECTED_ANOMALY_CHECK = f"""
+WITH labelled AS MATERIALIZED ({LABELLED_SILVER}),
+train AS (FROM labelled WHERE is_train),
+planted AS (
+    SELECT * REPLACE (
+        trip_id || fault AS trip_id,
+        fare_amount * if(fault = 'overcharge', 7, 1) AS fare_amount,
+        duration_minutes * if(fault = 'stalled', 7, 1) AS duration_minutes,
+        trip_distance * if(fault = 'odometer', 7, 1) AS trip_distance
+    )
+    FROM labelled, unnest(['none', 'overcharge', 'stalled', 'odometer']) AS faults(fault)
+    WHERE NOT is_train
+), measured AS (
+    SELECT * REPLACE (
+        {rounded("trip_distance / (duration_minutes / 60)")} AS speed_mph,
+        {rounded("fare_amount / trip_distance")} AS fare_per_mile,
+        if(has_reliable_route_baseline,
+           {rounded(rounded("fare_amount / trip_distance") + " - route_avg_fare_per_mile")}, 0)
+            AS fare_per_mile_deviation_imputed
+    )
+    FROM planted
+), judged AS MATERIALIZED (
+    SELECT *, iso_forest_score > (SELECT max(threshold) FROM ({IFOREST_FLAG})) AS by_forest,
+           {ZSCORE} >= (SELECT max(threshold) FROM ({ZSCORE_FLAGS})) AS by_baseline
+    FROM ({scored("FROM measured")})
+), counts AS (
+    SELECT fault, unnest({list(MODEL_FEATURES)}) AS feature, count(*) AS n_rows,
+           count(*) FILTER (by_forest) AS forest_flagged,
+           count(*) FILTER (by_baseline) AS baseline_flagged,
+           count(*) FILTER (by_forest AND by_baseline) AS both_flagged
+    FROM judged GROUP BY fault
+)
+FROM counts LEFT JOIN (
+    SELECT fault, feature, avg(contribution) AS mean_contribution
+    FROM ({contribution_rows("FROM judged WHERE by_forest")}) JOIN judged USING (trip_id)
+    GROUP BY ALL
+) USING (fault, feature)
+"""

@@ -10,11 +10,11 @@ from faresight.operators.ranking import sample_by_key
 from faresight.plans.stages import write_excluded, write_silver
 from faresight.plans.study import Study
 from faresight.plans.warehouse import Warehouse
-from faresight.settings import MODEL_FEATURES, ROUTE, TripRules
-from faresight.sources import layouts
-from faresight.sources.parquet import read_table, stream_files, table_path
+from faresight.settings import MODEL_FEATURES, ROUTE, STAGE_COLUMNS, TripRules
+from faresight.sources.parquet import read_table, table_path
 from faresight.sources.scratch import scratch_path
 from faresight.streaming.monitors import live_route_baselines
+from faresight.streaming.trips import arriving_trips, finish
 
 
 def typed_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,29 +60,35 @@ def route_baseline(spark: SparkSession, data_dir: str, rules: TripRules = TripRu
 
 
 def stream_route_baseline(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: TripRules = TripRules(),
 ) -> DataFrame:
     """Bring a stored table of route baselines up to date with the trip files that have arrived."""
-    job = live_route_baselines(spark, output_dir or scratch_path(spark, "baselines"))
-    raw = stream_files(spark, table_path(data_dir, "trips"), layouts.TRIP_FILE)
-    job.start(raw).awaitTermination()
+    job = live_route_baselines(spark, output_dir or scratch_path(spark, "baselines"), rules)
+    finish(job.start(arriving_trips(spark, table_path(data_dir, "trips"), rules)))
     return job.table.read()
 
 
-def mean_of_ratios_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_of_ratios_contrast(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """Per route: how far a mean of per-trip ratios strays from the median and the ratio of sums."""
-    return baselines.contrast_estimators(Study(spark, data_dir).valid)
+    return baselines.contrast_estimators(Study(spark, data_dir, rules).valid)
 
 
-def train_only_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_only_deviation(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """Each trip's deviation from baselines that saw no validation trip, beside the usual one."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, rules)
     study.prepare("silver", "split")
     train_routes = baselines.route_lookup(baselines.route_baselines(study.split.train(study.valid)))
     usual = F.col("fare_per_mile_deviation_imputed").alias("window_deviation_imputed")
     labelled = study.split.label(study.silver)
     needed = labelled.select("trip_id", "is_train", *ROUTE, "fare_per_mile", usual)
-    return baselines.with_route_features(needed, train_routes).select(
+    return baselines.with_route_features(needed, train_routes, rules).select(
         "trip_id",
         "is_train",
         "route_trip_count",
@@ -98,19 +104,23 @@ def row_accounting(spark: SparkSession, data_dir: str, rules: TripRules = TripRu
     return trips.account_for_rows(Study(spark, data_dir).trips, rules)
 
 
-def low_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_volume_share(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """How much of the feature table lies on routes too thin for a trustworthy baseline."""
-    return baselines.thin_route_share(route_baseline(spark, data_dir))
+    return baselines.thin_route_share(Study(spark, data_dir, rules).silver, rules)
 
 
-def reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reason_counts(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """The number and share of set-aside trips per reason."""
-    return trips.count_reasons(Study(spark, data_dir).excluded)
+    return trips.count_reasons(Study(spark, data_dir, rules).excluded)
 
 
-def top_excluded(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
+def top_excluded(
+    spark: SparkSession, data_dir: str, limit: int = 15, rules: TripRules = TripRules()
+) -> DataFrame:
     """The set-aside trips with the highest fares."""
-    return trips.costliest(Study(spark, data_dir).excluded, limit)
+    return trips.costliest(Study(spark, data_dir, rules).excluded, limit)
 
 
 def stage_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,23 +129,29 @@ def stage_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     no_trips = trips.valid_trips(trips.typed_trips(raw.filter(F.lit(False))))
     no_routes = baselines.route_lookup(baselines.route_baselines(no_trips))
     tables = {"trips": raw, "silver": baselines.silver_table(no_trips, no_routes)}
-    required = ("pickup_time", "has_reliable_route_baseline", *MODEL_FEATURES)
-    return schemas.describe_columns(tables, required)
+    return schemas.describe_columns(tables, STAGE_COLUMNS)
 
 
-def null_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_guard(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """The missing values in each column of the feature table, and whether they stop the model."""
-    return schemas.count_missing(Study(spark, data_dir).silver.drop("trip_id"), MODEL_FEATURES)
+    silver = Study(spark, data_dir, rules).silver
+    return schemas.count_missing(silver.drop("trip_id"), MODEL_FEATURES)
 
 
-def trimmed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def trimmed_histogram(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """What normal pricing looks like: fare per mile in 40 bins, without its top percent."""
-    return histograms.normal_pricing(Study(spark, data_dir).valid)
+    return histograms.normal_pricing(Study(spark, data_dir, rules).valid)
 
 
 def seeded_sample(
-    spark: SparkSession, data_dir: str, size: int = 20_000, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    size: int = 20_000,
+    seed: int = 1,
+    rules: TripRules = TripRules(),
 ) -> DataFrame:
     """A reproducible uniform sample of the valid trips, for charts."""
     shown = ("trip_id", "pickup_time", "hour_of_day", *ROUTE, "fare_per_mile")
-    return sample_by_key(Study(spark, data_dir).valid.select(*shown), "trip_id", size, seed)
+    return sample_by_key(Study(spark, data_dir, rules).valid.select(*shown), "trip_id", size, seed)

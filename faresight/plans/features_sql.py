@@ -37,7 +37,7 @@ def valid(
            {rounded("total_amount - fare_amount")} AS fare_total_gap
     FROM ({typed(raw)})
     WHERE trip_distance > 0.1 AND fare_amount > 0 AND total_amount > 0 AND duration_minutes > 0
-      AND strftime(pickup_time, '%Y-%m') = '{month}'
+      AND strftime(pickup_time, '%Y-%m') LIKE '{month}'
       AND pulocationid IS NOT NULL AND dolocationid IS NOT NULL AND {zones}
     """
 

@@ -24,7 +24,7 @@ FROM ({_MESSAGES})
 """
 
 
-def _time(text: str) -> str:
+def parsed_time(text: str) -> str:
     pattern = "[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
     return f"""
     if(regexp_full_match(trim({text}, ' '), '{pattern}') AND trim({text}, ' ') NOT LIKE '0000%',
@@ -41,8 +41,8 @@ def _typed(messages: str) -> str:
            + (tpep_dropoff_datetime IS NOT NULL AND dropoff_time IS NULL)::INT AS bad_fields
     FROM (
         SELECT *, try_cast(regexp_extract(vendor_id, '^ *([0-9]{{1,9}}) *$', 1) AS INT) AS vendor,
-               {_time("tpep_pickup_datetime")} AS pickup_time,
-               {_time("tpep_dropoff_datetime")} AS dropoff_time
+               {parsed_time("tpep_pickup_datetime")} AS pickup_time,
+               {parsed_time("tpep_dropoff_datetime")} AS dropoff_time
         FROM ({messages})
     )
     """

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faresight.operators import canned, classifier, questions
 from faresight.operators.baselines import route_baselines
+from faresight.plans.reports import intent_model
 from faresight.plans.stages import warehouse_with_silver
 from faresight.plans.study import Study
 from faresight.plans.warehouse import Warehouse
 from faresight.session import side_by_side
+from faresight.settings import TripRules
 from faresight.sources import layouts
 from faresight.sources.parquet import read_table
 
@@ -18,74 +20,89 @@ _TRIPS_BY_WEEKDAY_AND_HOUR = """
 """
 
 
-def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_summary(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """Total trips, total revenue, mean fare and mean distance."""
-    return canned.executive_summary(Study(spark, data_dir).valid)
+    return canned.executive_summary(Study(spark, data_dir, rules).valid)
 
 
-def revenue_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_hour(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """Revenue by hour of the day."""
-    return canned.revenue_by_hour(Study(spark, data_dir).valid)
+    return canned.revenue_by_hour(Study(spark, data_dir, rules).valid)
 
 
-def top_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_fares(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """The 20 valid trips with the highest fares."""
-    return canned.top_fares(Study(spark, data_dir).valid)
+    return canned.top_fares(Study(spark, data_dir, rules).valid)
 
 
-def avg_tip_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_tip_by_hour(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """The mean tip by hour of the day."""
-    return canned.avg_tip_by_hour(Study(spark, data_dir).valid)
+    return canned.avg_tip_by_hour(Study(spark, data_dir, rules).valid)
 
 
-def popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def popular_routes(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """The 20 most travelled routes with their mean fare."""
-    return canned.popular_routes(Study(spark, data_dir).valid)
+    return canned.popular_routes(Study(spark, data_dir, rules).valid)
 
 
-def expensive_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def expensive_routes(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """The 20 reliable routes on which a mile costs most."""
-    return canned.expensive_routes(route_baselines(Study(spark, data_dir).valid))
+    return canned.expensive_routes(route_baselines(Study(spark, data_dir, rules).valid, rules))
 
 
-def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def pickup_hotspots(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """The 15 zones where most trips begin."""
-    return canned.pickup_hotspots(Study(spark, data_dir).valid)
+    return canned.pickup_hotspots(Study(spark, data_dir, rules).valid)
 
 
-def busiest_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def busiest_hours(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """The rhythm of demand: trips by hour of the day."""
-    return canned.busiest_hours(Study(spark, data_dir).valid)
+    return canned.busiest_hours(Study(spark, data_dir, rules).valid)
 
 
-def longest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def longest_trips(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """The 20 valid trips that covered the most miles."""
-    return canned.longest_trips(Study(spark, data_dir).valid)
+    return canned.longest_trips(Study(spark, data_dir, rules).valid)
 
 
-def avg_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_speed_by_hour(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """Congestion through the day: the mean speed by hour."""
-    return canned.avg_speed_by_hour(Study(spark, data_dir).valid)
+    return canned.avg_speed_by_hour(Study(spark, data_dir, rules).valid)
 
 
-def vendor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_comparison(
+    spark: SparkSession, data_dir: str, rules: TripRules = TripRules()
+) -> DataFrame:
     """The meter suppliers by trips, mean fare and mean tip."""
-    return canned.vendor_comparison(Study(spark, data_dir).valid)
+    return canned.vendor_comparison(Study(spark, data_dir, rules).valid)
 
 
-def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_anomalies(spark: SparkSession, data_dir: str, rules: TripRules = TripRules()) -> DataFrame:
     """The 20 flagged trips that the forest in service finds most unusual."""
-    return canned.top_anomalies(Study(spark, data_dir).scored)
+    return canned.top_anomalies(Study(spark, data_dir, rules).scored)
 
 
 def own_query(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
     statement: str = _TRIPS_BY_WEEKDAY_AND_HOUR,
+    rules: TripRules = TripRules(),
 ) -> DataFrame:
-    """Store the feature table and run SQL on it as ``{silver}``; by default, the week's demand."""
-    return warehouse_with_silver(spark, data_dir, output_dir).sql(statement)
+    """Run SQL on the stored feature table as ``{silver}``; by default, the week's demand."""
+    return warehouse_with_silver(spark, data_dir, warehouse_dir, rules).sql(statement)
 
 
 def list_intents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,30 +119,57 @@ def classify_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let a language model pick an intent for each logged question, falling back to the menu.
 
     The model is the one that ``spark.faresight.assistant.url`` and ``.model`` name. If they are
-    not set, a word model is trained on the log.
+    not set, a word model is trained on the hand-labelled questions.
     """
     question_log, menu = _log_and_menu(spark, data_dir)
-    return classifier.classify(question_log, menu, classifier.configured_model(question_log, menu))
+    return classifier.classify(question_log, menu, intent_model(spark, data_dir, menu))
 
 
-def ask_the_data(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def ask_the_data(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    rules: TripRules = TripRules(),
+) -> DataFrame:
     """Answer all logged questions by running their canned queries on the stored stage tables.
 
     Without a ``warehouse_dir``, the tables are first made from the raw trips and the forest in
     service.
     """
+    warehouse = _answering_from(spark, data_dir, warehouse_dir, rules)
+    question_log, menu = _log_and_menu(spark, data_dir)
+    routed = questions.route_replies(question_log, menu)
+    return questions.answer_questions(routed, menu, warehouse.read)
+
+
+def answer_charts(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    rules: TripRules = TripRules(),
+) -> DataFrame:
+    """Answer the whole menu, ready to draw: descriptions, chart kinds, axis titles and points.
+
+    The stage tables are found or made as for :func:`ask_the_data`.
+    """
+    warehouse = _answering_from(spark, data_dir, warehouse_dir, rules)
+    menu = questions.load_menu(read_table(spark, data_dir, "intent_catalog"))
+    return questions.chart_answers(spark, menu, warehouse.read)
+
+
+def _answering_from(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, rules: TripRules
+) -> Warehouse:
     warehouse = Warehouse(spark, warehouse_dir)
     if warehouse_dir is None:
-        study = Study(spark, data_dir)
+        study = Study(spark, data_dir, rules)
         study.prepare("silver", "split", "forest")
         side_by_side(
             spark,
             lambda: warehouse["silver"].overwrite(study.silver),
             lambda: warehouse["scored"].overwrite(study.scored),
         )
-    question_log, menu = _log_and_menu(spark, data_dir)
-    routed = questions.route_replies(question_log, menu)
-    return questions.answer_questions(routed, menu, warehouse.read)
+    return warehouse
 
 
 def _log_and_menu(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[questions.Intent]]:

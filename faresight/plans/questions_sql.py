@@ -105,11 +105,14 @@ _ANSWERS = {
     "top_anomalies": TOP_ANOMALIES,
 }
 
-_CELLS = "UNION ALL".join(
+_ANSWER_ROWS = "UNION ALL".join(
     f"""
-    SELECT '{name}' AS intent_name, row_no, column_name, cell_value
-    FROM (SELECT (row_number() OVER ())::INT AS row_no, COLUMNS(*)::DOUBLE FROM ({answer}))
-    UNPIVOT INCLUDE NULLS (cell_value FOR column_name IN (COLUMNS(* EXCLUDE row_no)))
+    SELECT '{name}' AS intent_name, (row_number() OVER ())::INT AS row_no,
+           list_value(UNPACK(alias(COLUMNS(*)))) AS column_names,
+           list_value(UNPACK(COLUMNS(*)::DOUBLE)) AS cell_values
+    FROM ({answer})
+    WHERE (SELECT source_stage FROM intent_catalog WHERE intent_name = '{name}')
+          IN ('silver', 'scored')
     """
     for name, answer in _ANSWERS.items()
 )
@@ -119,8 +122,9 @@ WITH asked AS (
     SELECT final_intent AS intent_name, count(*) AS questions
     FROM ({ROUTE_QUESTIONS}) WHERE final_intent IS NOT NULL GROUP BY final_intent
 ), cells AS (
-    FROM ({_CELLS}) SEMI JOIN (FROM intent_catalog WHERE source_stage IN ('silver', 'scored'))
-    USING (intent_name)
+    SELECT intent_name, row_no, unnest(column_names) AS column_name,
+           unnest(cell_values) AS cell_value
+    FROM ({_ANSWER_ROWS})
 )
 SELECT intent_name, coalesce(cells.row_no, 0) AS row_no, coalesce(column_name, '') AS column_name,
        CASE WHEN source_stage IS NULL THEN 'unknown_intent'
@@ -129,3 +133,19 @@ SELECT intent_name, coalesce(cells.row_no, 0) AS row_no, coalesce(column_name, '
        questions, cell_value
 FROM asked LEFT JOIN intent_catalog USING (intent_name) LEFT JOIN cells USING (intent_name)
 """
+
+ANSWER_CHARTS = f"""
+WITH hints AS (
+    SELECT *, if(chart IN ('bar', 'line'), x_column, NULL) AS x,
+           if(chart IN ('bar', 'line'), y_column, NULL) AS y
+    FROM intent_catalog
+)
+SELECT intent_name, coalesce(answers.row_no, 0) AS row_no,
+       CASE WHEN source_stage NOT IN ('silver', 'scored') THEN 'missing_source'
+            WHEN answers.row_no IS NULL THEN 'no_rows' ELSE 'ok' END AS status,
+       description, chart, replace(x, '_', ' ') AS x_title, replace(y, '_', ' ') AS y_title,
+       cell_values[list_position(column_names, x)] AS x_value,
+       cell_values[list_position(column_names, y)] AS y_value,
+       coalesce(column_names, []) AS column_names, coalesce(cell_values, []) AS cell_values
+FROM hints LEFT JOIN ({_ANSWER_ROWS}) answers USING (intent_name)
+"""

@@ -6,14 +6,28 @@ import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from faresight.errors import UnansweredQuestionError
-from faresight.operators import bias, classifier, drift, explanations, histograms, overview, trips
+from faresight.operators import (
+    audit,
+    baselines,
+    bias,
+    classifier,
+    drift,
+    explanations,
+    histograms,
+    overview,
+    periods,
+    schemas,
+    trips,
+)
 from faresight.operators.canned import CANNED_QUERIES
-from faresight.operators.questions import load_menu
+from faresight.operators.questions import Intent, chart_answers, load_menu
 from faresight.plans.warehouse import Warehouse
-from faresight.sources.parquet import read_table
+from faresight.settings import CATEGORY_COLUMNS, MODEL_FEATURES, STAGE_COLUMNS, ModelSettings
+from faresight.sources.folders import Folder
+from faresight.sources.parquet import read_table, table_path
 from faresight.sources.small import small_table
 
 log = logging.getLogger(__name__)
@@ -33,7 +47,46 @@ class Report(NamedTuple):
         return self.build(*tables)
 
 
+def _in_periods(silver: DataFrame) -> DataFrame:
+    return periods.TimeSplit.find(silver, ModelSettings.train_share).label(silver)
+
+
+def _weekday_shares(silver: DataFrame) -> DataFrame:
+    return periods.category_shares(_in_periods(silver), "day_of_week", range(1, 8))
+
+
+def _missing_categories(silver: DataFrame) -> DataFrame:
+    return periods.vanished_categories(_in_periods(silver), CATEGORY_COLUMNS)
+
+
+def _stored_columns(silver: DataFrame) -> DataFrame:
+    return schemas.describe_columns({"silver": silver}, STAGE_COLUMNS)
+
+
+def _missing_values(silver: DataFrame) -> DataFrame:
+    return schemas.count_missing(silver.drop("trip_id"), MODEL_FEATURES)
+
+
+def _full_audit(silver: DataFrame) -> DataFrame:
+    """The audit's findings, after a log of the columns, weekdays and categories behind them."""
+    log.info("stored columns: %s", schemas.column_types(silver))
+    if audit.has_columns(silver, "pickup_time", *CATEGORY_COLUMNS):
+        labelled = _in_periods(silver)
+        shares = periods.category_shares(labelled, "day_of_week", range(1, 8))
+        vanished = periods.vanished_categories(labelled, CATEGORY_COLUMNS)
+        log.info("weekday shares: %s", list(map(tuple, shares.collect())))
+        largest = vanished.orderBy("train_rows", ascending=False).take(20)
+        log.info("largest categories that validation lacks: %s", list(map(tuple, largest)))
+    return audit.audit_silver(silver)
+
+
 REPORTS = {
+    "silver_audit": Report(_full_audit, ("silver",)),
+    "stage_schema_check": Report(_stored_columns, ("silver",)),
+    "null_guard": Report(_missing_values, ("silver",)),
+    "weekday_shares": Report(_weekday_shares, ("silver",)),
+    "missing_categories": Report(_missing_categories, ("silver",)),
+    "low_volume_share": Report(baselines.thin_route_share, ("silver",)),
     "overview_kpis": Report(overview.headline_numbers, ("silver", "excluded", "scored")),
     "trimmed_histogram": Report(histograms.normal_pricing, ("silver",)),
     "reason_counts": Report(trips.count_reasons, ("excluded",)),
@@ -55,17 +108,37 @@ REPORTS = {
 }
 
 
+def intent_model(spark: SparkSession, data_dir: str, menu: list[Intent]) -> classifier.IntentModel:
+    """The served model that the session names, or else a word model.
+
+    That learns from the table ``question_labels``, or without one from the logged replies.
+    """
+    if served := classifier.served_model(spark, menu):
+        return served
+    logged = read_table(spark, data_dir, "question_log")
+    if not Folder(spark, table_path(data_dir, "question_labels")).exists():
+        return classifier.WordModel(classifier.logged_examples(logged, menu), menu)
+    labels = read_table(spark, data_dir, "question_labels")
+    return classifier.WordModel(classifier.labelled_examples(logged, labels), menu)
+
+
+def answer(warehouse: Warehouse, data_dir: str, intent_name: str | None) -> DataFrame:
+    """The answer to one entry of the menu, with its description and the hints for drawing it."""
+    menu = load_menu(read_table(warehouse.spark, data_dir, "intent_catalog"))
+    chosen = [intent for intent in menu if intent.intent_name == intent_name]
+    if not chosen:
+        names = [intent.intent_name for intent in menu]
+        raise UnansweredQuestionError(f"no canned query fits; these exist: {names}")
+    return chart_answers(warehouse.spark, chosen, warehouse.read).orderBy("row_no")
+
+
 def ask(
     warehouse: Warehouse, data_dir: str, question: str, fallback: str | None = None
 ) -> DataFrame:
-    """Answer one typed question with the canned query that a model picks, else ``fallback``."""
+    """The :func:`answer` to the entry that a model picks for a question, else to ``fallback``."""
     spark = warehouse.spark
     menu = load_menu(read_table(spark, data_dir, "intent_catalog"))
-    model = classifier.configured_model(read_table(spark, data_dir, "question_log"), menu)
     layout = "question_id bigint, question string, menu_intent string"
     asked = small_table(spark, [(0, question, fallback)], layout)
-    intent = classifier.classify(asked, menu, model).first().final_intent
-    if intent not in CANNED_QUERIES:
-        raise UnansweredQuestionError(f"no canned query fits; these exist: {list(CANNED_QUERIES)}")
-    log.info("answering with %s", intent)
-    return REPORTS[intent].run(warehouse)
+    decision = classifier.classify(asked, menu, intent_model(spark, data_dir, menu)).first()
+    return answer(warehouse, data_dir, decision.final_intent)

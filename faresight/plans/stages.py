@@ -11,20 +11,27 @@ Stages share nothing but these tables, so each can run again alone.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faresight.errors import ConfigurationError
+from faresight.errors import ConfigurationError, DataCheckError
 from faresight.operators import drift, explanations
 from faresight.operators.baselines import route_baselines, route_lookup, silver_table
 from faresight.operators.bias import agreement_counts
 from faresight.operators.forest import Detector, Forest, grow_forest
 from faresight.operators.periods import TimeSplit, checked_bounds
 from faresight.operators.schemas import require_columns, require_features
-from faresight.operators.trips import EXCLUSION_REASONS, set_aside_trips, typed_trips, valid_trips
+from faresight.operators.trips import (
+    EXCLUSION_REASONS,
+    PICKUP_ORDER,
+    set_aside_trips,
+    typed_trips,
+    valid_trips,
+)
 from faresight.operators.zscore import fit_zscore, with_zscore_flag, zscore_threshold
 from faresight.plans.warehouse import STAGE_NAMES, Warehouse
 from faresight.session import side_by_side
@@ -35,13 +42,17 @@ from faresight.sources.tables import StoredTable, Version
 
 log = logging.getLogger(__name__)
 
-# The key lets a sort divide a pickup time that many trips share.
-_PICKUP_ORDER = ("pickup_time", "trip_id")
+
+class TripSource(NamedTuple):
+    """The paths that trips come from, and how to get them typed once stage 1 needs them."""
+
+    paths: Sequence[str]
+    read: Callable[[], DataFrame]
 
 
 def by_pickup(trips: DataFrame) -> DataFrame:
     """Trips in time order, so that a reader of one period skips the files of the others."""
-    return trips.orderBy(*_PICKUP_ORDER)
+    return trips.orderBy(*PICKUP_ORDER)
 
 
 def write_silver(
@@ -50,15 +61,20 @@ def write_silver(
     """Store the feature table of the typed trips and return it. An empty one is not stored."""
     routes = route_lookup(route_baselines(valid_trips(trips, rules), rules))
     # The shuffle for the sort comes before the features, while the rows are half as wide.
-    in_ranges = trips.repartitionByRange(*_PICKUP_ORDER)
+    in_ranges = trips.repartitionByRange(*PICKUP_ORDER)
     silver = silver_table(valid_trips(in_ranges, rules), routes, rules)
     if routes.n_rows == 0:
         log.warning("no valid trip from %s to %s; nothing written", rules.first_day, rules.last_day)
         return silver
+    return store_silver(warehouse, by_pickup(silver), origin).read(warehouse.spark)
+
+
+def store_silver(warehouse: Warehouse, silver: DataFrame, origin: str) -> Version:
+    """Publish feature rows as they are. ``origin`` tells a resumed run what they were made from."""
     on_thin_routes = {"thin": F.count_if(~F.col("has_reliable_route_baseline"))}
-    stored = warehouse["silver"].overwrite(by_pickup(silver), on_thin_routes, {"origin": origin})
+    stored = warehouse["silver"].overwrite(silver, on_thin_routes, {"origin": origin})
     log.info("kept %d trips, %d on low-volume routes", stored.n_rows, stored.metrics["thin"])
-    return stored.read(warehouse.spark)
+    return stored
 
 
 def write_excluded(
@@ -84,15 +100,24 @@ def fit_and_store(
 ) -> Detector:
     """Grow and calibrate a forest, and add it to ``table`` as a version beside the older ones."""
     nodes = checkpoint(grow_forest(train, settings))
-    detector = Detector.calibrate(Forest(nodes, settings.features), train, settings)
-    learned = {"features": settings.features, "threshold": detector.threshold}
-    table.overwrite(nodes, notes=notes | learned)
+    forest = Forest(nodes, settings.features, settings.max_nodes)
+    detector = Detector.calibrate(forest, train, settings)
+    store_detector(table, nodes, detector, **notes)
     return detector
 
 
-def load_detector(spark: SparkSession, model: Version) -> Detector:
-    """The detector that :func:`fit_and_store` stored."""
-    return Detector(Forest(model.read(spark), model.notes["features"]), model.notes["threshold"])
+def store_detector(table: StoredTable, nodes: DataFrame, detector: Detector, **notes) -> Version:
+    """Publish the nodes of a detector's forest together with its features and threshold."""
+    learned = {"features": detector.forest.features, "threshold": detector.threshold}
+    return table.overwrite(nodes, notes=notes | learned)
+
+
+def load_detector(
+    spark: SparkSession, model: Version, settings: ModelSettings = ModelSettings()
+) -> Detector:
+    """The detector that :func:`store_detector` stored."""
+    forest = Forest(model.read(spark), model.notes["features"], settings.max_nodes)
+    return Detector(forest, model.notes["threshold"])
 
 
 def write_model(
@@ -130,15 +155,15 @@ def write_scored(warehouse: Warehouse, settings: ModelSettings = ModelSettings()
     return stored.read(spark)
 
 
-def write_explained(warehouse: Warehouse) -> DataFrame:
+def write_explained(warehouse: Warehouse, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Store the validation trips with their contributions under the scoring stage's forest."""
     spark, version = warehouse.spark, warehouse["silver"].require()
     model = warehouse["model"].require()
     silver, features = version.read(spark), model.notes["features"]
     require_columns(silver, ["pickup_time", *features], "the silver table")
     if model.notes["silver"] != version.name:
-        log.warning("the silver table is newer than the model; stage 2 would refit it")
-    detector = load_detector(spark, model)
+        raise DataCheckError("the silver table is newer than the model: run stage 2 again")
+    detector = load_detector(spark, model, settings)
     validation = TimeSplit.from_json(model.notes["split"]).validation(silver)
     explained = detector.flag(validation, explain=True)
     origin = _origin(version.name, model.name)
@@ -167,14 +192,10 @@ def write_drift(
 ) -> DataFrame:
     """Store and return the PSI of the validation period, as it is and under each what-if."""
     spark, version = warehouse.spark, warehouse["silver"].require()
-    silver, shifts = version.read(spark), (0, *settings.shifts)
-    require_columns(silver, ["pickup_time", *settings.features], "the silver table")
-    split = _checked_split(silver, model)
-    profile = drift.Profile.learn(split.train(silver), settings)
-    report = drift.to_wide(profile.compare(split.validation(silver), shifts=shifts), shifts)
+    report = _drift_report(version.read(spark), model, settings)
     is_due = {
         name: F.count_if(F.col(f"verdict_{name}") == drift.SIGNIFICANT) > 0
-        for name in map(drift.scenario_name, shifts)
+        for name in map(drift.scenario_name, (0, *settings.shifts))
     }
     origin = _origin(version.name, model.train_share, settings)
     stored = warehouse["drift"].overwrite(report, is_due, {"origin": origin})
@@ -182,6 +203,25 @@ def write_drift(
     return stored.read(spark)
 
 
+def current_drift(
+    warehouse: Warehouse,
+    model: ModelSettings = ModelSettings(),
+    settings: DriftSettings = DriftSettings(),
+) -> DataFrame:
+    """The drift report of the stored silver table: the stored one, or else a fresh one."""
+    silver, stored = warehouse["silver"].require(), warehouse["drift"].current()
+    if stored and stored.notes["origin"] == _origin(silver.name, model.train_share, settings):
+        return stored.read(warehouse.spark)
+    return _drift_report(silver.read(warehouse.spark), model, settings)
+
+
+def _drift_report(silver: DataFrame, model: ModelSettings, settings: DriftSettings) -> DataFrame:
+    require_columns(silver, ["pickup_time", *settings.features], "the silver table")
+    split, shifts = _checked_split(silver, model), (0, *settings.shifts)
+    profile = drift.Profile.learn(split.train(silver), settings)
+    return drift.to_wide(profile.compare(split.validation(silver), shifts=shifts), shifts)
+
+
 def _checked_split(silver: DataFrame, settings: ModelSettings) -> TimeSplit:
     split = TimeSplit.find(silver, settings.train_share)
     for period in checked_bounds(split.label(silver)).collect():
@@ -212,6 +252,25 @@ def run_stages(
     a table is left alone if it is complete and was made with the same settings from the same
     paths or table versions.
     """
+
+    def read_trips() -> DataFrame:
+        return typed_trips(read_deliveries(warehouse.spark, inputs, key="trip_id"))
+
+    source = TripSource(sorted(map(str, inputs)), read_trips)
+    update_tables(warehouse, source, stages, rules, model, monitoring, resume)
+    return warehouse.describe()
+
+
+def update_tables(
+    warehouse: Warehouse,
+    source: TripSource,
+    stages: Iterable[int],
+    rules: TripRules,
+    model: ModelSettings,
+    monitoring: DriftSettings,
+    resume: bool,
+) -> None:
+    """:func:`run_stages` on trips from any source, without the description."""
     stages = set(stages)
     if unknown := stages - STAGE_NAMES.keys():
         raise ConfigurationError(f"there is no stage {min(unknown)}")
@@ -221,23 +280,21 @@ def run_stages(
         stored = warehouse[table].current()
         return stored and stored.name
 
-    if 1 in stages and not _run_feature_stage(warehouse, inputs, rules, resume):
-        return warehouse.describe()
+    if 1 in stages and not _run_feature_stage(warehouse, source, rules, resume):
+        return
     if 2 in stages and is_due("scored", _origin(version("silver"), version("model"), model)):
         write_scored(warehouse, model)
     if 3 in stages and is_due("explained", _origin(version("silver"), version("model"))):
-        write_explained(warehouse)
+        write_explained(warehouse, model)
     if 4 in stages and is_due("drift", _origin(version("silver"), model.train_share, monitoring)):
         write_drift(warehouse, model, monitoring)
-    return warehouse.describe()
 
 
 def _run_feature_stage(
-    warehouse: Warehouse, inputs: Sequence[str], rules: TripRules, resume: bool
+    warehouse: Warehouse, source: TripSource, rules: TripRules, resume: bool
 ) -> bool:
     """Write both tables of stage 1 and tell whether the inputs hold any valid trip."""
-    trips = typed_trips(read_deliveries(warehouse.spark, inputs, key="trip_id"))
-    origin = _origin(sorted(map(str, inputs)), rules)
+    trips, origin = source.read(), _origin(source.paths, rules)
     earlier, has_trips = warehouse["silver"].current(), True
     if _is_due(warehouse, resume, "silver", origin):
         write_silver(warehouse, trips, rules, origin)
@@ -253,16 +310,26 @@ def _is_due(warehouse: Warehouse, resume: bool, table: str, origin: str) -> bool
     return not (resume and stored and stored.notes.get("origin") == origin)
 
 
-def warehouse_with_silver(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
-    """A warehouse ready for a later stage, with a silver table even if no raw trip is valid."""
-    warehouse = Warehouse(spark, output_dir)
-    silver = write_silver(warehouse, typed_trips(read_table(spark, data_dir, "trips")))
-    if warehouse["silver"].current() is None:
-        warehouse = Warehouse(spark)
-        warehouse["silver"].overwrite(silver)
+def warehouse_with_silver(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, rules: TripRules
+) -> Warehouse:
+    """The warehouse in ``warehouse_dir`` exactly as it is, for a later stage to read from.
+
+    Only without a folder is a new one made, with the silver table of the raw trips.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if warehouse_dir is None:
+        silver = write_silver(warehouse, typed_trips(read_table(spark, data_dir, "trips")), rules)
+        if warehouse["silver"].current() is None:
+            warehouse["silver"].overwrite(silver)
     return warehouse
 
 
-def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_all_stages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: TripRules = TripRules(),
+) -> DataFrame:
     """Run the four stages on the raw trips and describe the five tables that they store."""
-    return run_stages(Warehouse(spark, output_dir), [table_path(data_dir, "trips")])
+    return run_stages(Warehouse(spark, output_dir), [table_path(data_dir, "trips")], rules=rules)

@@ -6,16 +6,29 @@ from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from faresight.operators.baselines import route_baselines, route_lookup, silver_table
+from faresight.operators.baselines import (
+    ROUTE_FEATURES,
+    route_baselines,
+    route_lookup,
+    silver_table,
+)
 from faresight.operators.forest import Detector, Forest
 from faresight.operators.lookup import GroupLookup
 from faresight.operators.periods import TimeSplit
 from faresight.operators.trips import set_aside_trips, typed_trips, valid_trips
 from faresight.operators.zscore import fit_zscore, with_zscore_flag, zscore_threshold
+from faresight.plans.stages import load_detector
+from faresight.plans.warehouse import Warehouse
 from faresight.session import side_by_side
 from faresight.settings import ModelSettings, TripRules
 from faresight.sources import layouts
 from faresight.sources.parquet import read_table
+from faresight.sources.tables import StoredTable, Version
+
+
+def features_against(routes: GroupLookup, raw: DataFrame, rules: TripRules) -> DataFrame:
+    """The feature rows of raw trips, at rest or streaming, under baselines from other trips."""
+    return silver_table(valid_trips(typed_trips(raw), rules), routes, rules)
 
 
 class Study:
@@ -23,6 +36,9 @@ class Study:
 
     Each step is worked out when a job first needs it. Only summaries are kept; the trips
     themselves are scanned anew, for just the columns and days that a step reads.
+
+    With a ``warehouse_dir``, its silver table and the model of its scoring stage take the place
+    of those two inputs. ``model_dir`` names any other stored model, such as a retrained one.
     """
 
     def __init__(
@@ -31,19 +47,27 @@ class Study:
         data_dir: str,
         rules: TripRules = TripRules(),
         model: ModelSettings = ModelSettings(),
+        warehouse_dir: str | None = None,
+        model_dir: str | None = None,
     ):
         self.rules = rules
         self.model = model
-        self._spark = spark
+        self.spark = spark
         self._data_dir = data_dir
+        self._warehouse = warehouse_dir and Warehouse(spark, warehouse_dir)
+        self._models = self._warehouse and self._warehouse["model"]
+        if model_dir:
+            self._models = StoredTable(spark, model_dir)
 
     @cached_property
     def trips(self) -> DataFrame:
-        return typed_trips(read_table(self._spark, self._data_dir, "trips"))
+        return typed_trips(read_table(self.spark, self._data_dir, "trips"))
 
     @cached_property
     def valid(self) -> DataFrame:
         """The rows of the feature table without the route features, which take a join."""
+        if self._warehouse:
+            return self._warehouse.read("silver").drop(*ROUTE_FEATURES)
         return valid_trips(self.trips, self.rules)
 
     @property
@@ -72,18 +96,31 @@ class Study:
         self.prepare("silver", "split")
         return self.split.validation(self.silver)
 
+    @cached_property
+    def nodes(self) -> DataFrame:
+        """The node table of the forest in service."""
+        if self._stored_model:
+            return self._stored_model.read(self.spark)
+        return read_table(self.spark, self._data_dir, "forest_nodes", layouts.FOREST_NODES)
+
     @cached_property
     def forest(self) -> Forest:
-        """The forest in service."""
-        nodes = read_table(self._spark, self._data_dir, "forest_nodes", layouts.FOREST_NODES)
-        return Forest(nodes, self.model.features)
+        if self._stored_model:
+            return self.detector.forest
+        return Forest(self.nodes, self.model.features, self.model.max_nodes)
 
     @cached_property
     def detector(self) -> Detector:
-        """The forest in service, with its threshold set on the train period."""
+        """The forest in service, with its stored threshold or else one set on the train period."""
+        if self._stored_model:
+            return load_detector(self.spark, self._stored_model, self.model)
         self.prepare("silver", "split", "forest")
         return Detector.calibrate(self.forest, self.train, self.model)
 
+    @cached_property
+    def _stored_model(self) -> Version | None:
+        return self._models.require() if self._models else None
+
     @cached_property
     def scored(self) -> DataFrame:
         """The validation trips with the forest's score and flag."""
@@ -108,19 +145,14 @@ class Study:
         self.prepare("detector", "zscore_threshold")
         return with_zscore_flag(self.scored, self.zscore, self.zscore_threshold)
 
-    def new_features(self, raw: DataFrame | None = None) -> DataFrame:
-        """The features of the following month's trips, against this month's route baselines.
-
-        ``raw`` may be a stream; by default it is the table ``trips_next``.
-        """
-        if raw is None:
-            raw = read_table(self._spark, self._data_dir, "trips_next")
-        rules = self.rules.following_month()
-        return silver_table(valid_trips(typed_trips(raw), rules), self.routes, rules)
+    def new_features(self) -> DataFrame:
+        """The features of the trips in ``trips_next`` after the window, against its baselines."""
+        raw = read_table(self.spark, self._data_dir, "trips_next")
+        return features_against(self.routes, raw, self.rules.following())
 
     def prepare(self, *steps: str) -> None:
         """Work out steps that do not depend on each other at the same time."""
         if pending := [step for step in steps if step not in vars(self)]:
             # Most steps start from the valid trips, which are to be set up only once.
             _ = self.valid
-            side_by_side(self._spark, *(partial(getattr, self, step) for step in pending))
+            side_by_side(self.spark, *(partial(getattr, self, step) for step in pending))

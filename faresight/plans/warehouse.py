@@ -40,6 +40,24 @@ class Warehouse:
         bound = {name: self.read(name) for name in STAGE_OF_TABLE if f"{{{name}}}" in statement}
         return self.spark.sql(statement, **bound)
 
+    def versions(self, keep: int = 2) -> DataFrame:
+        """Every version of every table: where outside readers find it, and whether it is needed.
+
+        Its ``state`` is ``current``, ``kept`` as one of the ``keep`` newest, ``unfinished`` if a
+        writer may still be at work on it, or else ``expired`` and free to be cleaned up.
+        """
+        listed = []
+        for name in STAGE_OF_TABLE:
+            table, n_newer = self[name], 0
+            for version in reversed(table.version_names()):
+                if table.version(version):
+                    state = "current" if not n_newer else "kept" if n_newer < keep else "expired"
+                    n_newer += 1
+                else:
+                    state = "expired" if n_newer else "unfinished"
+                listed.append((name, state, f"{self.folder}/{name}/{version}"))
+        return small_table(self.spark, listed, "table_name string, state string, path string")
+
     def describe(self) -> DataFrame:
         """Size, time span and flag count of each stage's output; an absent one has no rows."""
         names = [name for name in STAGE_OF_TABLE if name != "model"]

@@ -21,6 +21,10 @@ MODEL_FEATURES = CALENDAR_FEATURES + MOTION_FEATURES + FARE_FEATURES
 # The calendar is not monitored: any period shorter than a week would look like drift.
 DRIFT_FEATURES = MOTION_FEATURES + FARE_FEATURES
 
+# What the later stages need of the feature table, and its columns that hold categories.
+STAGE_COLUMNS = ("pickup_time", "has_reliable_route_baseline", *MODEL_FEATURES)
+CATEGORY_COLUMNS = (*CALENDAR_FEATURES, "vendor_id", *ROUTE)
+
 
 def _require(condition: bool, message: str) -> None:
     if not condition:
@@ -29,7 +33,11 @@ def _require(condition: bool, message: str) -> None:
 
 @dataclass(frozen=True)
 class TripRules:
-    """Which trips are analysed. Both days of the pickup window are included."""
+    """Which trips are analysed. Both days of the pickup window are included.
+
+    Jobs on new deliveries take the days after the window up to ``follow_until``, by default to
+    the end of the month that they begin in.
+    """
 
     first_day: date = date(2024, 1, 1)
     last_day: date = date(2024, 1, 31)
@@ -37,15 +45,21 @@ class TripRules:
     # The catch-all zone codes for "unknown" and "outside the city".
     reserved_zones: tuple[int, ...] = (264, 265)
     min_route_trips: int = 5
+    follow_until: date | None = None
 
     def __post_init__(self) -> None:
         _require(self.first_day <= self.last_day, "the window must not end before it begins")
 
-    def following_month(self) -> TripRules:
-        """The same rules from the day after this window to the end of that day's month."""
+    def for_month(self, day: date) -> TripRules:
+        """The same rules for the calendar month of ``day``."""
+        _, n_days = calendar.monthrange(day.year, day.month)
+        return replace(self, first_day=day.replace(day=1), last_day=day.replace(day=n_days))
+
+    def following(self) -> TripRules:
+        """The same rules for the new trips that come after this window."""
         first = self.last_day + timedelta(days=1)
-        _, days = calendar.monthrange(first.year, first.month)
-        return replace(self, first_day=first, last_day=first.replace(day=days))
+        last = self.follow_until or self.for_month(first).last_day
+        return replace(self, first_day=first, last_day=last, follow_until=None)
 
 
 @dataclass(frozen=True)
@@ -58,6 +72,8 @@ class ModelSettings:
     trees: int = 200
     sample_size: int = 256
     seed: int = 42
+    # A forest is broadcast, so a larger one is refused. 200 trees on 256 rows need at most a tenth.
+    max_nodes: int = 1_000_000
 
     def __post_init__(self) -> None:
         _require(0 <= self.train_share <= 1, "train_share must lie between 0 and 1")

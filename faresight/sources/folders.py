@@ -40,11 +40,13 @@ class Folder:
         """Whether a path that is written with its scheme lies inside this folder."""
         return qualified_path.startswith(f"{self.uri}/")
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match a glob; none if the folder does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        matching = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        entries = self._files.listStatus(self._location, matching)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def create(self) -> None:
         self._files.mkdirs(self._location)

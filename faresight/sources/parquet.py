@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from faresight.errors import ConfigurationError
 from faresight.session import side_by_side
 from faresight.sources.folders import Folder
+from faresight.sources.tables import StoredTable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,7 +38,7 @@ def read_deliveries(
     Columns are matched by name. One that a file lacks is null, and where files disagree on a
     numeric type the wider one is used. If ``paths`` maps labels to paths, a first column
     ``delivery`` tells where each row came from. A delivery without the column ``key`` gets it
-    from each row's file and place in it.
+    from each row's file and place in it. A stored table's folder stands for its current version.
     """
     if not paths:
         raise ConfigurationError("no input path was given")
@@ -47,10 +48,16 @@ def read_deliveries(
             for label, path in paths.items()
         ]
     else:
-        tables = [_with_key(table, key) for table in _scan_per_schema(spark, list(map(str, paths)))]
+        current = [_current_version(spark, str(path)) for path in paths]
+        tables = [_with_key(table, key) for table in _scan_per_schema(spark, current)]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
+def _current_version(spark: SparkSession, path: str) -> str:
+    version = StoredTable(spark, path).current()
+    return version.path if version else path
+
+
 def _scan_per_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
     """Paths with the same schema share a scan, which keeps the plan small for a long list."""
     alike: dict[StructType, list[str]] = {}

@@ -20,9 +20,8 @@ from faresight.errors import MissingTableError
 from faresight.sources.folders import Folder
 from faresight.sources.small import small_table
 
-_VERSION_NAME = re.compile(r"v\d{9}")
+_VERSION_NAME = "v" + "[0-9]" * 9
 _MANIFEST = "_manifest.json"
-_RECEIPT_NAME = re.compile(r"\d{15}\.json")
 
 
 @dataclass(frozen=True)
@@ -79,7 +78,7 @@ class StoredTable:
 
     def version_names(self) -> list[str]:
         """The names of all versions, complete or not, oldest first."""
-        return [name for name in self._folder.names() if _VERSION_NAME.fullmatch(name)]
+        return self._folder.names(_VERSION_NAME)
 
     def require(self) -> Version:
         """The newest complete version; fails with the job to run first if there is none."""
@@ -166,14 +165,14 @@ class AppendFolder:
         return facts
 
     def settle(self, part_no: int) -> bool:
-        """For the writer: tell whether a part is committed, and if so put all its files in place."""
+        """For the writer: whether a part is committed; if so, put all its files in place."""
         receipt = self._log.read_json(f"{part_no:015d}.json")
         if receipt is None:
             return False
         draft, moment = self._log / receipt["draft"], 0
-        for name in sorted(draft.names(), key=_numbers_in):
+        for name in sorted(draft.names("*.parquet"), key=_numbers_in):
             target = self._folder / f"{part_no:015d}-{name}"
-            if name.endswith(".parquet") and not target.exists():
+            if not target.exists():
                 # A stream takes files in the order of their times.
                 moment = max(moment + 1, time.time_ns() // 1_000_000)
                 (draft / name).set_modified(moment)
@@ -185,7 +184,7 @@ class AppendFolder:
         return self._log.read_json(f"{part_no:015d}.json")["facts"]
 
     def last_part(self) -> int | None:
-        receipts = [name for name in self._log.names() if _RECEIPT_NAME.fullmatch(name)]
+        receipts = self._log.names("[0-9]*.json")
         return int(receipts[-1].removesuffix(".json")) if receipts else None
 
     def is_empty(self) -> bool:
@@ -193,7 +192,7 @@ class AppendFolder:
 
     def read(self, schema_if_empty: str | None = None) -> DataFrame:
         """The rows of all parts, with columns matched by name."""
-        if not any(name.endswith(".parquet") for name in self._folder.names()):
+        if not self._folder.names("*.parquet"):
             if schema_if_empty is None:
                 raise MissingTableError(f"nothing has been added to {self._folder.path} yet")
             return small_table(self._spark, [], schema_if_empty)

@@ -104,9 +104,9 @@ class Ingest:
             if micro_batch <= before.micro_batch:
                 return
             number, reached = F.col("message_no"), F.lit(before.highest_message_no)
-            measures = F.count("*"), F.count_if(number < reached), F.greatest(F.max(number), reached)
+            counts = F.count("*"), F.count_if(number < reached), F.greatest(F.max(number), reached)
             received, (n_passed, n_behind, highest) = side_by_side(
-                guarded.sparkSession, guard.arrivals(guarded).count, passed.agg(*measures).first
+                guarded.sparkSession, guard.arrivals(guarded).count, passed.agg(*counts).first
             )
             if n_behind:
                 log.warning("%d messages came after number %d", n_behind, before.highest_message_no)
@@ -274,8 +274,8 @@ class WireIngest:
         if self._files_per_trigger:
             taken = taken.orderBy("message_no")
         payload = F.when(F.col("status") != "ok", F.col("payload"))
-        intake_no = F.lit(before.n_parts).cast("bigint")
-        part = wire.decode(taken, registry).withColumns({"payload": payload, "intake_no": intake_no})
+        stored_as = {"payload": payload, "intake_no": F.lit(before.n_parts).cast("bigint")}
+        part = wire.decode(taken, registry).withColumns(stored_as)
         after = asdict(Intake(micro_batch, before.n_parts + 1, sorted(registry)))
         self._decoded.append(before.n_parts, part, {}, {"intake": after}, self._messages_per_file)
         if added:
@@ -291,7 +291,8 @@ class WireIngest:
 
 
 def _as_taken(messages: DataFrame, replayed: bool) -> DataFrame:
-    return messages.select("message_no", "received_at", "payload", F.lit(replayed).alias("replayed"))
+    needed = messages.select("message_no", "received_at", "payload")
+    return needed.withColumn("replayed", F.lit(replayed))
 
 
 def _waited_for(schemas: Sequence[int]) -> Column:

@@ -1,15 +1,25 @@
-"""Scoring trips as they arrive."""
+"""Scoring trips and messages as they arrive."""
 
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from faresight.functions.logic import holds
+from faresight.operators import trips
+from faresight.operators.baselines import with_route_features
+from faresight.operators.explanations import ranked_contributions
+from faresight.operators.feed import typed_messages
 from faresight.operators.forest import Detector
+from faresight.operators.lookup import GroupLookup
+from faresight.settings import ROUTE, TripRules
+from faresight.sources.scratch import cached
 from faresight.sources.tables import AppendFolder
 from faresight.streaming import queries
 
@@ -19,6 +29,10 @@ _SCORED = """
     trip_id bigint, pickup_time timestamp_ntz, pulocationid int, dolocationid int,
     has_reliable_route_baseline boolean, iso_forest_score double, iso_forest_flag boolean
 """
+_OUTCOMES = """
+    message_no bigint, pickup_time timestamp_ntz, pulocationid int, dolocationid int,
+    outcome string, iso_forest_score double, top_feature string, top_contribution double
+"""
 
 
 class LiveScorer:
@@ -46,3 +60,64 @@ class LiveScorer:
         if added:
             level = logging.WARNING if added["flagged"] else logging.INFO
             log.log(level, "%(flagged)d of %(n_rows)d new trips are flagged", added)
+
+
+class LiveAlerts:
+    """Appends the outcome of each clean message, of whatever month, to ``folder/outcomes``.
+
+    A message has ``no_route``, is ``unfit`` as a trip, or is scored as ``normal`` or ``flagged``.
+    A flagged one names the feature that contributes most to its score.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        routes: GroupLookup,
+        detector: Detector,
+        rules: TripRules = TripRules(),
+    ):
+        self._outcomes = AppendFolder(spark, f"{folder}/outcomes")
+        self._folder = folder
+        self._routes = routes
+        self._detector = detector
+        self._rules = replace(rules, first_day=date.min, last_day=date.max)
+
+    def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+        if not self._outcomes.is_empty():
+            queries.require_checkpoint(messages.sparkSession, self._folder)
+        return queries.start(messages.writeStream.foreachBatch(self._append), self._folder, every)
+
+    def read(self) -> DataFrame:
+        return self._outcomes.read(_OUTCOMES)
+
+    def _append(self, messages: DataFrame, micro_batch: int) -> None:
+        typed, rules = typed_messages(messages, *ROUTE), self._rules
+        is_finite = F.greatest("trip_distance", "total_amount") < float("inf")
+        unscored = typed.filter(~holds(is_finite & trips.is_valid(rules))).withColumn(
+            "outcome", F.when(trips.has_route(), "unfit").otherwise("no_route")
+        )
+        fit = trips.valid_trips(typed.filter(is_finite), rules)
+        counts = {
+            "flagged": F.count_if(F.col("outcome") == "flagged"),
+            "unscored": F.count_if(F.isnull("iso_forest_score")),
+        }
+        with cached(self._detector.flag(with_route_features(fit, self._routes, rules))) as scored:
+            outcomes = self._with_reasons(scored).unionByName(unscored, allowMissingColumns=True)
+            columns = StructType.fromDDL(_OUTCOMES).names
+            added = self._outcomes.append(micro_batch, outcomes.select(*columns), counts)
+        if added:
+            level = logging.WARNING if added["flagged"] else logging.INFO
+            log.log(level, "%(n_rows)d messages: %(flagged)d flagged, %(unscored)d unscored", added)
+
+    def _with_reasons(self, scored: DataFrame) -> DataFrame:
+        forest = self._detector.forest
+        explained = forest.explain(scored.filter("iso_forest_flag"))
+        flagged = (
+            ranked_contributions(explained, forest.features)
+            .filter("feature_rank = 1")
+            .withColumnsRenamed({"feature": "top_feature", "contribution": "top_contribution"})
+            .withColumn("outcome", F.lit("flagged"))
+        )
+        normal = scored.filter("NOT iso_forest_flag").withColumn("outcome", F.lit("normal"))
+        return flagged.unionByName(normal, allowMissingColumns=True)

@@ -116,25 +116,29 @@ def run_sql(statement, data_dir):
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(rows, statement, data_dir):
+def assert_matches_sql(rows, statement, data_dir, ordered=False):
     actual, expected = rows.toArrow(), run_sql(statement, data_dir)
     assert actual.schema.types == expected.schema.types, f"{actual.schema}\n!=\n{expected.schema}"
-    assert_same_rows(actual, expected)
+    assert_same_rows(actual, expected, ordered)
 
 
-def assert_same_rows(actual, expected):
-    """Two DataFrames or Arrow tables have the same rows, in any order, to nine digits."""
+def assert_same_rows(actual, expected, ordered=False):
+    """Two DataFrames or Arrow tables have the same rows to nine digits, if asked in one order."""
     actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
+    listed = _rows if ordered else _sorted_rows
+    for got, wanted in zip(listed(actual), listed(expected)):
         assert all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 
+def _rows(table):
+    return zip(*(values.to_pylist() for values in table.columns))
+
+
 def _sorted_rows(table):
-    rows = zip(*(values.to_pylist() for values in table.columns))
     order = sorted(range(table.num_columns), key=lambda no: table.field(no).type == pa.float64())
-    return sorted(rows, key=lambda row: [_sort_key(row[no]) for no in order])
+    return sorted(_rows(table), key=lambda row: [_sort_key(row[no]) for no in order])
 
 
 def _sort_key(value):
@@ -144,4 +148,6 @@ def _sort_key(value):
 def _is_close(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)
+    if isinstance(got, list) and isinstance(wanted, list):
+        return len(got) == len(wanted) and all(map(_is_close, got, wanted))
     return got == wanted

@@ -3,12 +3,14 @@ from datetime import date, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from faresight.errors import ConfigurationError, DataCheckError
 from faresight.operators import baselines, merge, periods, trips
 from faresight.plans import features
 from faresight.settings import MODEL_FEATURES, TripRules
 from faresight.sources.parquet import read_deliveries
+from faresight.sources.scratch import materialize
 from faresight.sources.small import small_table
 from tests.support import assert_same_rows, by_key, column, frame, trip, trip_table
 
@@ -66,7 +68,7 @@ def test_window_and_limits_are_parameters(spark):
     december = datetime(2023, 12, 24)
     records = [trip(0, december, trip_distance=4.0, pulocationid=264), trip(1, december), trip(2)]
     assert column(trips.valid_trips(typed(spark, records), rules), "trip_id") == [0]
-    assert TripRules().following_month().last_day == date(2024, 2, 29)
+    assert TripRules().following().last_day == date(2024, 2, 29)
     with pytest.raises(ConfigurationError):
         TripRules(first_day=date(2025, 1, 1))
 
@@ -80,17 +82,26 @@ def test_two_short_trips_inflate_a_mean_of_ratios_but_not_the_ratio_of_sums(spar
     assert route.ratio_of_sums == pytest.approx(310 / 40.22)
 
 
-def test_a_merge_replaces_removes_and_inserts_and_can_be_repeated(spark):
-    other_route = [trip(no, dolocationid=21) for no in (4, 5)]
-    before = silver_of(spark, [*map(trip, range(4)), *other_route, trip(6, dolocationid=22)])
+@pytest.mark.parametrize("corrected_fare", [10.0, 1e18])
+def test_a_merge_replaces_removes_and_inserts_and_can_be_repeated(spark, corrected_fare):
+    untouched = [*map(trip, range(4)), trip(6, dolocationid=22), trip(9, dolocationid=21)]
+    reissued = [trip(4, dolocationid=21, fare_amount=corrected_fare), trip(5, dolocationid=23)]
+    before = silver_of(spark, [*untouched, *reissued])
     late = [trip(4, fare_amount=20.0), trip(5, fare_amount=0.0), trip(7)]
     delivery = typed(spark, [*late, trip(8, datetime(2024, 2, 2))])
-    after = merge.merge_trips(before, delivery)
-    untouched = [*map(trip, range(4)), trip(6, dolocationid=22)]
+    first = merge.Merge(before, delivery)
+    after = materialize(first.rows)
     assert_same_rows(after, silver_of(spark, [*untouched, *late]))
-    kinds = dict(merge.with_change_kind(after, before).select("trip_id", "change_kind").collect())
-    assert kinds == dict.fromkeys(range(5), "updated") | {6: "unchanged", 7: "inserted"}
-    assert_same_rows(merge.merge_trips(after, delivery), after)
+    kinds = dict(first.with_change_kind(after).select("trip_id", "change_kind").collect())
+    assert kinds == dict.fromkeys([*range(5), 9], "updated") | {6: "unchanged", 7: "inserted"}
+    assert_same_rows(merge.Merge(after, delivery, baselines=first.baselines).rows, after)
+
+
+def test_rows_without_a_deviation_are_counted_apart_from_thin_routes(spark):
+    silver = silver_of(spark, [*map(trip, range(6)), trip(6, dolocationid=21)])
+    lost = F.when(F.col("trip_id") > 1, F.col("fare_per_mile_deviation"))
+    counts = baselines.thin_route_share(silver.withColumn("fare_per_mile_deviation", lost)).first()
+    assert (counts.low_volume_rows, counts.null_deviation_rows) == (1, 3)
 
 
 def test_files_without_a_key_and_with_text_columns_are_read(spark, tmp_path):

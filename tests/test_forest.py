@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from faresight.errors import DataCheckError, TableTooLargeError
-from faresight.operators import forest as forest_module
 from faresight.operators.forest import Detector, Forest, grow_forest
 from faresight.plans import anomalies
 from faresight.plans.study import Study
@@ -146,13 +145,12 @@ def test_a_row_with_a_missing_feature_gets_no_score_and_no_flag(spark):
         assert results == {row.trip_id > 1}
 
 
-def test_a_forest_is_checked_before_it_is_broadcast(spark, data_dir, monkeypatch):
+def test_a_forest_is_checked_before_it_is_broadcast(spark, data_dir):
     nodes = spark.read.parquet(f"{data_dir}/forest_nodes.parquet")
     with pytest.raises(DataCheckError, match="hour_of_day"):
         Forest(nodes, MODEL_FEATURES[1:])
-    monkeypatch.setattr(forest_module, "MAX_NODES", 100)
     with pytest.raises(TableTooLargeError):
-        Forest(nodes)
+        Forest(nodes, max_nodes=100)
 
 
 def test_contributions_equal_those_from_all_subsets_of_features(spark):

@@ -214,7 +214,8 @@ def test_messages_wait_for_a_schema_that_is_registered_later(spark, data_dir, tm
     taken = in_order.sort_values(["is_after", "message_no"], ignore_index=True)
     taken.assign(message_no=taken.index).to_parquet(tmp_path / "trip_feed.parquet")
     kept = run_sql(ingest_sql.CLEAN_MESSAGES, tmp_path).to_pandas()
-    expected = zip(taken.message_no[kept.message_no], kept.batch_no, taken.replayed[kept.message_no])
+    originals = taken.loc[kept.message_no]
+    expected = zip(originals.message_no, kept.batch_no, originals.replayed)
     landed = job.read().select("message_no", "batch_no", "replayed").collect()
     assert sorted(landed) == sorted(expected) and any(row.replayed for row in landed)
     n_replayed = decoded.filter("replayed").count()

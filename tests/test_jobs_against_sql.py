@@ -2,6 +2,7 @@
 
 import pytest
 
+from faresight.operators.canned import CANNED_QUERIES
 from faresight.plans import (
     anomalies,
     anomalies_sql,
@@ -104,17 +105,27 @@ JOBS = [
     (questions.list_intents, questions_sql.LIST_INTENTS),
     (questions.route_questions, questions_sql.ROUTE_QUESTIONS),
     (questions.ask_the_data, questions_sql.ASK_THE_DATA),
+    (questions.answer_charts, questions_sql.ANSWER_CHARTS),
+    (anomalies.injected_anomaly_check, explanations_sql.INJECTED_ANOMALY_CHECK),
 ]
 
-each_job = pytest.mark.parametrize("job, statement", JOBS, ids=[job.__name__ for job, _ in JOBS])
+# The jobs that promise an order of their rows.
+ORDERED = {ingest.passenger_summary, *(getattr(questions, name) for name in CANNED_QUERIES)}
 
+# Between them these use most operators, so they meet the degenerate tables in every test run.
+ALWAYS_SWEPT = {ingest.batch_outcome, anomalies.method_agreement, drift.psi_bins}
 
-@each_job
+
+def sweep(job, statement):
+    marks = () if job in ALWAYS_SWEPT else pytest.mark.slow
+    return pytest.param(job, statement, id=job.__name__, marks=marks)
+
+
+@pytest.mark.parametrize("job, statement", JOBS, ids=[job.__name__ for job, _ in JOBS])
 def test_on_sample_tables(spark, data_dir, job, statement):
-    assert_matches_sql(job(spark, data_dir), statement, data_dir)
+    assert_matches_sql(job(spark, data_dir), statement, data_dir, ordered=job in ORDERED)
 
 
-@pytest.mark.slow
-@each_job
+@pytest.mark.parametrize("job, statement", [sweep(*entry) for entry in JOBS])
 def test_on_edge_case_tables(spark, edge_case_dir, job, statement):
-    assert_matches_sql(job(spark, edge_case_dir), statement, edge_case_dir)
+    assert_matches_sql(job(spark, edge_case_dir), statement, edge_case_dir, ordered=job in ORDERED)

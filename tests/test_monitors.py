@@ -1,20 +1,23 @@
 """Streams that are cut up, crash and restart end with the tables of their batch definitions."""
 
 import shutil
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from faresight.plans import deliveries, deliveries_sql, features, features_sql, ingest, ingest_sql
+from faresight.settings import TripRules
 from faresight.sources.tables import AppendFolder, StoredTable
-from tests.support import assert_matches_sql, deliver
+from tests.support import assert_matches_sql, column, deliver, trip, trip_table
 
 REPLACING, APPENDING = (StoredTable, "overwrite"), (AppendFolder, "append")
+UPSERTING = (StoredTable, "upsert")
 STREAMS = [
     (ingest.stream_quality_monitor, "trip_feed", REPLACING, ingest_sql.HOURLY_QUALITY),
-    (features.stream_route_baseline, "trips", REPLACING, features_sql.ROUTE_BASELINE),
-    (deliveries.stream_drift_monitor, "trips_next", REPLACING, deliveries_sql.STREAM_DRIFT_MONITOR),
+    (features.stream_route_baseline, "trips", UPSERTING, features_sql.ROUTE_BASELINE),
+    (deliveries.stream_drift_monitor, "trips_next", UPSERTING, deliveries_sql.STREAM_DRIFT_MONITOR),
     (deliveries.stream_score_trips, "trips_next", APPENDING, deliveries_sql.STREAM_SCORE_TRIPS),
 ]
 
@@ -36,4 +39,40 @@ def test_crashes_and_restarts_change_nothing(
     with crash(*writer, after=True), pytest.raises(StreamingQueryException):
         job(spark, str(tmp_path), out)
     deliver(arrivals, rows[len(rows) // 3 :])
+    # A restart must not need the tables that the frozen model came from.
+    for name in {"trips", "forest_nodes"} - {source}:
+        (tmp_path / f"{name}.parquet").unlink()
     assert_matches_sql(job(spark, str(tmp_path), out), statement, data_dir)
+
+
+def test_alerts_on_messages_keep_their_model_across_a_restart(spark, larger_data_dir, tmp_path):
+    data, out = tmp_path / "data", str(tmp_path / "out")
+    data.mkdir()
+    for name in ("trips", "forest_nodes", "feed_schemas"):
+        shutil.copy(f"{larger_data_dir}/{name}.parquet", data)
+    messages = pq.read_table(f"{larger_data_dir}/trip_messages.parquet").sort_by("message_no")
+    deliver(data / "trip_messages.parquet", messages[:2000])
+    deliveries.message_alerts(spark, str(data), out)
+    deliver(data / "trip_messages.parquet", messages[2000:])
+    for name in ("trips", "forest_nodes"):
+        shutil.move(data / f"{name}.parquet", tmp_path)
+    outcomes = deliveries.message_alerts(spark, str(data), out)
+
+    clean = spark.read.parquet(f"{out}/clean").toArrow()
+    pq.write_table(clean, tmp_path / "clean_messages.parquet")
+    assert_matches_sql(outcomes, deliveries_sql.MESSAGE_ALERTS, tmp_path)
+    assert set(column(outcomes, "outcome")) == {"no_route", "unfit", "flagged", "normal"}
+
+
+def test_a_stream_warns_of_trips_after_its_window_and_can_follow_further(
+    spark, data_dir, tmp_path, caplog
+):
+    for name in ("trips", "forest_nodes"):
+        shutil.copy(f"{data_dir}/{name}.parquet", tmp_path)
+    days = (datetime(2024, 2, 29, 23), datetime(2024, 3, 1), datetime(2024, 3, 31))
+    deliver(tmp_path / "trips_next.parquet", trip_table(map(trip, range(3), days)))
+    assert column(deliveries.stream_score_trips(spark, str(tmp_path)), "trip_id") == [0]
+    assert "2 trips were picked up after the window" in caplog.text
+    rules = TripRules(follow_until=date(2024, 3, 31))
+    scored = deliveries.stream_score_trips(spark, str(tmp_path), rules=rules)
+    assert column(scored, "trip_id") == [0, 1, 2]

@@ -6,8 +6,11 @@ import re
 
 import pytest
 
+from faresight.operators.merge import Merge
+from faresight.operators.trips import typed_trips
 from faresight.plans import anomalies, features, ingest, questions
 from faresight.plans.study import Study
+from faresight.sources.parquet import read_table
 
 
 def plan_of(rows):
@@ -53,5 +56,13 @@ def test_repeats_are_combined_before_the_shuffle(spark, data_dir):
     assert "partial_min_by" in plan_of(ingest.dedupe_signature(spark, data_dir))
 
 
+def test_a_merge_shuffles_only_the_delivery(spark, data_dir):
+    silver = features.silver_features(spark, data_dir)
+    merge = Merge(silver, typed_trips(read_table(spark, data_dir, "trips_next")))
+    in_place, delivered = plan_of(merge.rows).partition("\n\n")[0].split("\n   +- Sort")
+    assert not re.search(r"\bExchange", in_place) and re.search(r"\bExchange", delivered)
+    assert steps(merge.with_change_kind(silver), "Exchange") == 0
+
+
 def test_batches_are_numbered_in_parallel(spark, data_dir):
     assert "SinglePartition" not in plan_of(ingest.checked_messages(spark, data_dir))

@@ -1,6 +1,7 @@
 import io
 import json
 import time
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from faresight.operators.questions import Intent
 from faresight.plans import questions as question_jobs
 from faresight.sources.parquet import read_table
 from faresight.sources.small import small_table
-from tests.support import by_key
+from tests.support import by_key, column
 
 MENU = [
     Intent(1, "top_fares", "The dearest rides.", "silver"),
@@ -19,6 +20,7 @@ MENU = [
     Intent(3, "busiest_hours", "Rides by hour.", "silver"),
     Intent(4, "Top_Fares_By_Payment", "The dearest rides by way of paying.", "payments"),
     Intent(5, "not_built_yet", "An entry without a query.", "silver"),
+    Intent(6, "revenue_by_hour", "An entry that reads a table of no trips.", "drift"),
 ]
 LOG = """
     question_id bigint, question string, reply_status int, latency_ms int, model_reply string,
@@ -55,7 +57,7 @@ def test_one_unanswerable_intent_does_not_hold_up_the_others(spark):
     )
 
     def read_stage(name):
-        if name != "silver":
+        if name not in ("silver", "drift"):
             raise MissingTableError(name)
         return silver
 
@@ -68,6 +70,7 @@ def test_one_unanswerable_intent_does_not_hold_up_the_others(spark):
         "longest_trips": "failed",
         "not_built_yet": "failed",
         "Top_Fares_By_Payment": "missing_source",
+        "revenue_by_hour": "missing_source",
         "DROP TABLE x": "unknown_intent",
     }
     cells = {(r.row_no, r.column_name, r.questions, r.cell_value) for r in answers if r.row_no}
@@ -80,9 +83,9 @@ def test_a_long_answer_is_numbered_in_its_order(spark):
     silver = spark.range(4000).selectExpr(
         "nullif(int(id % 2500), 0) AS vendor_id", "1D AS fare_amount", "0D AS tip_amount"
     )
-    cells = canned.vendor_comparison.cells(silver).filter("column_name = 'vendor_id'")
+    vendors = canned.vendor_comparison.answer(silver).selectExpr("row_no", "cell_values[0]")
     expected = [*range(1, 1500), None, *range(1500, 2500)]
-    assert sorted(cells.select("row_no", "cell_value").collect()) == list(enumerate(expected, 1))
+    assert sorted(vendors.collect()) == list(enumerate(expected, 1))
 
 
 @pytest.mark.parametrize("is_up", [True, False])
@@ -106,17 +109,57 @@ def test_a_served_model_decides_unless_it_is_down_slow_or_unclear(spark, is_up):
     logged = small_table(
         spark, [(no, text, None, None, None, "top_fares") for no, text in enumerate(texts)], LOG
     )
-    model = classifier.ServedModel("http://model.test/v1", "m", MENU, 2, 0.3, open_url=open_url)
+    model = classifier.ServedModel(
+        "http://model.test/v1", "m", MENU, 2, 0.3, attempts=2, first_pause=0, open_url=open_url
+    )
     decided = sorted(classifier.classify(logged, MENU, model).collect())
     by_model, by_menu = ("longest_trips", "longest_trips", "model"), (None, "top_fares", "menu")
-    assert [row[1:] for row in decided] == [by_model if is_up else by_menu] * 2 + [by_menu] * 6
+    assert [row[1:4] for row in decided] == [by_model if is_up else by_menu] * 2 + [by_menu] * 6
+    answerable = ["matched", "matched", "no_match"] if is_up else ["unreachable"] * 3
+    outcomes = [row.model_outcome for row in decided]
+    assert outcomes == answerable + ["unreachable"] * 3 + ["not_asked"] * 2
+
+
+def test_a_server_that_fails_now_and_then_costs_no_question(spark):
+    calls = []
+
+    # The server, the questions and the replies are made up for this test.
+    def open_url(request, timeout):
+        calls.append(request)
+        if len(calls) % 4 == 1:
+            raise TimeoutError
+        return io.BytesIO(b'{"choices": [{"message": {"content": "top_fares"}}]}')
+
+    session = spark.newSession()
+    settings = {"url": "http://model.test/v1", "model": "m", "connections": 1, "textsPerTask": 10}
+    for name, value in settings.items():
+        session.conf.set(f"spark.faresight.assistant.{name}", value)
+    model = replace(classifier.served_model(session, MENU), first_pause=0, open_url=open_url)
+    texts = spark.range(120).selectExpr("id question_id", "string(id) question", "'' menu_intent")
+    assert model.reply(texts).rdd.getNumPartitions() == 12
+    assert column(classifier.classify(texts, MENU, model), "model_outcome") == ["matched"] * 120
+
+
+def test_the_word_model_agrees_with_hand_labels_on_texts_it_has_not_seen(spark, larger_data_dir):
+    menu = questions.load_menu(read_table(spark, larger_data_dir, "intent_catalog"))
+    logged = read_table(spark, larger_data_dir, "question_log")
+    labels = read_table(spark, larger_data_dir, "question_labels")
+    is_held_out = F.pmod(F.xxhash64("question"), F.lit(4)) == 0
+    seen, unseen = logged.filter(~is_held_out), logged.filter(is_held_out)
+    model = classifier.WordModel(classifier.labelled_examples(seen, labels), menu)
+    decided = classifier.classify(unseen, menu, model).join(labels, "question_id")
+    names = {"NONE", *(intent.intent_name for intent in menu)}
+    judged = [row for row in decided.collect() if row.labelled_intent in names]
+    hits = sum((row.routed_intent or "NONE") == row.labelled_intent for row in judged)
+    assert len(judged) > 50 and hits / len(judged) > 0.85
 
 
 def test_the_word_model_agrees_with_the_assistant_on_texts_it_has_not_seen(spark, larger_data_dir):
     menu = questions.load_menu(read_table(spark, larger_data_dir, "intent_catalog"))
     logged = read_table(spark, larger_data_dir, "question_log")
     is_held_out = F.pmod(F.xxhash64("question"), F.lit(4)) == 0
-    model = classifier.WordModel(logged.filter(~is_held_out), menu)
+    examples = classifier.logged_examples(logged.filter(~is_held_out), menu)
+    model = classifier.WordModel(examples, menu)
     names = [intent.intent_name for intent in menu]
     plainly_answered = logged.filter(is_held_out & questions.usable_reply().isin("NONE", *names))
     truth = dict(plainly_answered.select("question_id", "model_reply").collect())

@@ -1,8 +1,11 @@
+import inspect
 import logging
+import random
 import shutil
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,17 +17,25 @@ from faresight.plans import (
     bias,
     deliveries,
     deliveries_sql,
+    drift,
     drift_sql,
     explanations,
     features_sql,
+    questions,
     stages,
 )
 from faresight.plans.reports import REPORTS
+from faresight.plans.study import Study
 from faresight.plans.warehouse import STAGE_OF_TABLE, Warehouse
 from faresight.settings import ModelSettings, TripRules
-from tests.support import assert_matches_sql, assert_same_rows, by_key, column
+from faresight.sources.parquet import read_deliveries
+from tests.support import assert_matches_sql, assert_same_rows, by_key, column, trip, trip_table
+from tests.test_jobs_against_sql import JOBS
 
 USUAL_DEPTH_OF_256 = 10.244770920119917
+STATEMENTS = {job.__name__: statement for job, statement in JOBS}
+# The job on reserved zones keeps those trips, which a stored table has set aside.
+STATED_REPORTS = sorted(REPORTS.keys() & STATEMENTS.keys() - {"lift_reserved_zones"})
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +101,25 @@ def test_single_jobs_fit_the_same_forest_as_the_stages(spark, data_dir, warehous
     assert variants["with_flag"]["base_rate"] == forest["base_rate"]
 
 
+def test_reliability_as_a_feature_biases_the_forest_against_thin_routes(spark, tmp_path):
+    draw = random.Random(1)
+    # The trips on thin routes are ordinary in every other respect.
+    records = [
+        trip(
+            no,
+            datetime(2024, 1, 1) + timedelta(minutes=7 * no),
+            minutes=draw.randint(8, 30),
+            trip_distance=draw.randint(150, 400) / 100,
+            fare_amount=draw.randint(900, 1400) / 100,
+            dolocationid=20 if no % 25 else 21 + no // 25,
+        )
+        for no in range(6000)
+    ]
+    pq.write_table(trip_table(records), tmp_path / "trips.parquet")
+    variants = by_key(bias.reliability_flag_ablation(spark, str(tmp_path)), "variant")
+    assert variants["with_flag"]["lift"] > max(3, 2 * variants["without_flag"]["lift"])
+
+
 def test_a_stage_runs_alone_and_replaces_only_its_own_table(copy):
     before = versions(copy)
     stages.run_stages(copy, stages=[4])
@@ -152,9 +182,100 @@ def test_merging_the_same_delivery_again_changes_nothing(spark, data_dir, copy):
     assert_same_rows(copy.read("silver"), merged.drop("change_kind"))
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_every_report_can_be_read_off_the_stored_tables(warehouse, name):
-    assert REPORTS[name].run(warehouse).collect()
+def test_later_jobs_read_the_merged_table_and_the_stored_forest(spark, data_dir, copy):
+    merged = deliveries.silver_late_merge(spark, data_dir, copy.folder).toArrow().to_pandas()
+    before = versions(copy)
+    demand = questions.own_query(spark, data_dir, copy.folder)
+    scenarios = drift.psi_long(spark, data_dir, copy.folder).toArrow()
+    assert sum(column(demand, "trips")) == len(merged) and versions(copy) == before
+    with pytest.raises(DataCheckError, match="newer than the model"):
+        explanations.anomaly_explanations(spark, data_dir, copy.folder)
+
+    scored = anomalies.anomaly_scoring(spark, data_dir, copy.folder, ModelSettings(seed=7))
+    explained = explanations.anomaly_explanations(spark, data_dir, copy.folder)
+    assert_same_rows(*(rows.select("trip_id", "iso_forest_score") for rows in (explained, scored)))
+    later = merged[merged.pickup_time > merged.pickup_time.quantile(0.83)]
+    assert column(scored, "trip_id") == sorted(later.trip_id)
+    assert "inserted" in set(later.change_kind)
+    outdated = column(copy.read("drift"), "psi_real")
+    assert column(drift.drift_report(spark, data_dir, copy.folder), "psi_real") != outdated
+    assert_same_rows(REPORTS["psi_long"].run(copy), scenarios)
+    assert versions(copy)["silver"] == before["silver"]
+
+
+def test_a_later_job_does_not_fill_an_empty_folder_from_the_raw_trips(spark, data_dir, tmp_path):
+    scoring = (anomalies.anomaly_scoring, explanations.anomaly_explanations)
+    for job in (*scoring, drift.drift_report, drift.psi_long, questions.own_query):
+        with pytest.raises(MissingTableError, match="run stage 1"):
+            job(spark, data_dir, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+@pytest.fixture(scope="module")
+def in_service(spark, data_dir, warehouse, tmp_path_factory):
+    """The stage tables as the forest in service gives them, which SQL can state."""
+    folder = shutil.copytree(warehouse.folder, tmp_path_factory.mktemp("in_service") / "tables")
+    tables, study = Warehouse(spark, folder), Study(spark, data_dir)
+    tables["scored"].overwrite(study.scored_twice)
+    tables["explained"].overwrite(study.detector.flag(study.validation, explain=True))
+    return tables
+
+
+@pytest.mark.parametrize("name", STATED_REPORTS)
+def test_reports_on_stored_tables_equal_their_statements(in_service, data_dir, name):
+    assert_matches_sql(REPORTS[name].run(in_service), STATEMENTS[name], data_dir)
+
+
+def test_stored_tables_hold_no_reserved_zone_and_all_needed_columns(warehouse):
+    assert column(REPORTS["lift_reserved_zones"].run(warehouse), "lift") == [0, 0]
+    assert column(REPORTS["stage_schema_check"].run(warehouse), "table_ok") == [True] * 23
+
+
+def test_the_audit_reports_all_damage_to_a_stored_table(copy):
+    def findings():
+        audited = REPORTS["silver_audit"].run(copy).collect()
+        assert len(audited) == 29
+        return {(row.check_name, row.subject): row.n_bad for row in audited if not row.passed}
+
+    silver = copy.read("silver")
+    n_rows, n_thursday = silver.count(), silver.filter("day_of_week = 4").count()
+    assert findings() == {("unseen_weekday", "4"): n_thursday}
+    twice = silver.filter("route_trip_count = 2 AND day_of_week = 1").orderBy("trip_id").limit(1)
+    damaged = silver.union(twice.withColumn("speed_mph", F.lit(float("nan")))).drop("hour_of_day")
+    copy["silver"].overwrite(damaged)
+    assert findings() == {
+        ("absent_column", "hour_of_day"): n_rows + 1,
+        ("missing_value", "speed_mph"): 1,
+        ("repeated_key", "trip_id"): 1,
+        ("stale_baseline", "route_trip_count"): 3,
+        ("unseen_weekday", "4"): n_thursday,
+    }
+    copy["silver"].overwrite(silver.select("fare_amount"))
+    assert list(findings().values()) == [n_rows] * 12
+
+
+def test_outside_readers_find_the_current_version_and_the_expired_ones(spark, copy, tmp_path):
+    for n_rows in (5, 6):
+        copy["silver"].overwrite(spark.range(n_rows))
+    (tmp_path / "copy" / "silver" / "v000000004").mkdir()
+    listed = copy.versions(keep=2).filter("table_name = 'silver'").collect()
+    assert [row.state for row in listed] == ["unfinished", "current", "kept", "expired"]
+    assert spark.read.parquet(listed[1].path).count() == 6
+    assert read_deliveries(spark, [f"{copy.folder}/silver"]).count() == 6
+
+
+def test_a_stream_can_score_with_the_model_of_the_stages(spark, data_dir, copy, tmp_path):
+    shutil.copy(f"{data_dir}/trips_next.parquet", tmp_path)
+    streamed = deliveries.stream_score_trips(spark, str(tmp_path), warehouse_dir=copy.folder)
+    detector = stages.load_detector(spark, copy["model"].require())
+    expected = detector.flag(deliveries.new_trip_features(spark, data_dir))
+    assert_same_rows(streamed, expected.select(streamed.columns))
+
+
+def test_every_job_that_chooses_among_trips_takes_a_window():
+    on_trips = [job for job in cli.JOBS.values() if "Study(" in inspect.getsource(job)]
+    without = [job.__name__ for job in on_trips if "rules" not in inspect.signature(job).parameters]
+    assert len(on_trips) > 60 and without == ["typed_source"]
 
 
 def test_the_command_line(spark, data_dir, copy, tmp_path, capsys):
@@ -170,6 +291,12 @@ def test_the_command_line(spark, data_dir, copy, tmp_path, capsys):
     assert "avg_tip" in output("ask", "do people tip more at night?", *stored, "--data", data_dir)
     assert "no canned query" in output("ask", "zzz", *stored, "--data", data_dir, status=1)
     assert "bad_amount" in output("job", "row_accounting", "--data", data_dir)
+    december = ("--first-day", "2023-12-01", "--last-day", "2023-12-31")
+    assert "|2023-12-" in output("job", "time_split", "--data", data_dir, *december)
+    refusal = output("job", "list_intents", "--data", data_dir, *december, status=1)
+    assert "does not take a window" in refusal
+    assert "hour of day" in output("answer", "busiest_hours", *stored, "--data", data_dir)
+    assert "expired" in output("versions", *stored, "--keep", "1")
     assert "run stage 1" in output("report", "top_fares", "--warehouse", str(tmp_path), status=1)
     output("ingest", "--data", data_dir, "--output", f"{tmp_path}/landed")
     assert spark.read.parquet(f"{tmp_path}/landed/clean").count() > 0
