@@ -77,7 +77,8 @@ def _mergeable(spark: SparkSession, paths: list[str]) -> list[tuple[StructType,
     files = sorted(_reader(spark).parquet(*paths).inputFiles())
     half = len(files) // 2
     halves = (list(map(unquote, files[:half])), list(map(unquote, files[half:])))
-    return [group for some in halves for group in _mergeable(spark, some)]
+    first, second = side_by_side(spark, *(partial(_mergeable, spark, some) for some in halves))
+    return first + second
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

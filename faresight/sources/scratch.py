@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -21,7 +23,7 @@ _choosing_folder = threading.Lock()
 def session_folder(spark: SparkSession) -> str:
     """This application's own subfolder of ``spark.checkpoint.dir``.
 
-    Only a local session may do without the setting; it then gets a temporary folder.
+    Only a local session may do without the setting; it gets a folder that goes at its end.
     """
     context, shared = spark.sparkContext, spark.conf.get(_SETTING, None)
     with _choosing_folder:
@@ -31,7 +33,9 @@ def session_folder(spark: SparkSession) -> str:
         elif not in_use:
             if not context.master.startswith("local"):
                 raise ConfigurationError(f"set {_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="faresight-"))
+            own = tempfile.mkdtemp(prefix="faresight-")
+            atexit.register(shutil.rmtree, own, ignore_errors=True)
+            context.setCheckpointDir(own)
         return context.getCheckpointDir()
 
 
