@@ -22,6 +22,8 @@ from faresight.sources.scratch import materialize
 
 # Two independent 64-bit hashes make a false match unlikely even among trillions of turns.
 _HASHES = ("hash_a", "hash_b")
+# What tells turns apart, in the order that sorts them.
+_TURN = ("conv", "turn", "digest")
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,8 @@ def format_chats(
         _defused(text, template).alias("text"),
     )
     prefixes = materialize(_prefix_hashes(_positions(messages, turns_per_part)))
-    later = prefixes.filter("part > 0").select("conv", "turn", "digest", "part", F.lit(1).alias("n"))
-    placed = GroupLookup(later, ["conv", "turn", "digest"], "n").attach(messages).fillna(0, "part")
+    later = prefixes.filter("part > 0").select(*_TURN, "part", F.lit(1).alias("size"))
+    placed = GroupLookup(later, _TURN, "size").attach(messages).fillna(0, "part")
     in_order = F.sort_array(F.collect_set(F.struct("turn", F.hex("digest"), "role", "text")))
     parts = placed.groupBy("conv", "part").agg(in_order.alias("turns"))
     numbers = F.explode(F.sequence(F.lit(0).cast("bigint"), "last_part")).alias("part")
@@ -80,12 +82,11 @@ def format_chats(
 
 def _positions(messages: DataFrame, turns_per_part: int) -> DataFrame:
     """Each distinct turn's ``position`` and ``part``; a long conversation spans several tasks."""
-    order = ("conv", "turn", "digest")
-    numbered = with_row_numbers(messages.select(*order).distinct(), "row_no", *order)
+    numbered = with_row_numbers(messages.select(*_TURN).distinct(), "row_no", *_TURN)
     spans = numbered.groupBy("conv").agg(F.min("row_no").alias("first"), F.count("*").alias("size"))
     position = F.col("row_no") - F.col("first")
     return GroupLookup(spans, ["conv"], "size").attach(numbered).select(
-        *order,
+        *_TURN,
         position.alias("position"),
         F.floor(position / turns_per_part).alias("part"),
         (position == F.col("size") - 1).alias("is_last"),

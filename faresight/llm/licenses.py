@@ -114,27 +114,38 @@ class _Scanner:
         """The pairs of text and template that have enough words in common, in any order."""
         pairs, counts = np.unique(owner << 32 | words, return_counts=True)
         common = np.zeros((n_texts, len(self._templates)), np.int64)
-        np.add.at(common, pairs >> 32, np.minimum(self._counts[pairs & 0xFFFFFFFF], counts[:, None]))
+        usable = np.minimum(self._counts[pairs & 0xFFFFFFFF], counts[:, None])
+        np.add.at(common, pairs >> 32, usable)
         return np.argwhere(common >= self._needed).tolist()
 
     def _matches(self, template_no: int, places: list[int], words: list[int]) -> list[_Match]:
         """Slide over the template's words in a text, and align wherever enough are in reach."""
-        template, needed = self._words[template_no], self._needed[template_no]
-        lacking, n_common, stop, matches = Counter(template), 0, 0, []
+        lacking, n_common, stop = Counter(self._words[template_no]), 0, 0
+        matches, flawless_until = [], -1
         for first, place in enumerate(places):
             while stop < len(places) and places[stop] < place + self._reach[template_no]:
                 n_common += lacking[words[stop]] > 0
                 lacking[words[stop]] -= 1
                 stop += 1
-            pairs = align(words[first:stop], template) if n_common >= needed else []
-            if len(pairs) >= needed and self._keys[template_no] <= {template[j] for _, j in pairs}:
-                begin, end = places[first + pairs[0][0]], places[first + pairs[-1][0]]
-                misfits = (len(template) - len(pairs)) + (end - begin + 1 - len(pairs))
-                matches.append(_Match(misfits - len(pairs), template_no, begin, end, len(pairs)))
+            if n_common >= self._needed[template_no] and place > flawless_until:
+                if match := self._align(template_no, places[first:stop], words[first:stop]):
+                    matches.append(match)
+                    if -match.penalty == len(self._words[template_no]):
+                        flawless_until = match.last
             lacking[words[first]] += 1
             n_common -= lacking[words[first]] > 0
         return matches
 
+    def _align(self, template_no: int, places: list[int], words: list[int]) -> _Match | None:
+        template = self._words[template_no]
+        pairs = align(words, template)
+        has_key_words = self._keys[template_no] <= {template[at] for _, at in pairs}
+        if len(pairs) < self._needed[template_no] or not has_key_words:
+            return None
+        first, last = places[pairs[0][0]], places[pairs[-1][0]]
+        misfits = (len(template) - len(pairs)) + (last - first + 1 - len(pairs))
+        return _Match(misfits - len(pairs), template_no, first, last, len(pairs))
+
 
 def _terms(text: str) -> Texts:
     return Texts.of(pa.array([text])).ascii_lower().terms()[0]

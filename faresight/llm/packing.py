@@ -40,7 +40,8 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, length: int = SEQUENCE_LEN
         total = 0
         for doc_ids, ids in tokenizer.encode(batches):
             bounds = total + ids.bounds // TOKEN_ID.itemsize
-            columns = [doc_ids, bounds[:-1], bounds[1:] - bounds[:-1], ids.to_arrow().cast("binary")]
+            sizes = ids.sizes // TOKEN_ID.itemsize
+            columns = [doc_ids, bounds[:-1], sizes, ids.to_arrow().cast(pa.binary())]
             yield pa.record_batch(columns, ["doc_id", "position", "doc_tokens", "ids"])
             total = bounds[-1]
 

@@ -22,8 +22,8 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Pair]:
         here, there = gaps.pop()
         if not here or not there:
             continue
-        theirs = _unique_words(template, there)
-        anchors = [(at, theirs[word]) for word, at in _unique_words(text, here).items() if word in theirs]
+        ours, theirs = _unique_words(text, here), _unique_words(template, there)
+        anchors = [(at, theirs[word]) for word, at in ours.items() if word in theirs]
         ends = [(here[0], there[0]), (here[-1], there[-1])]
         # The gap before the first match borders on a match only at its far end.
         ends = [(i, j) for i, j in ends[:: 1 if there[0] else -1] if text[i] == template[j]]

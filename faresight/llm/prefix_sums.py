@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from faresight.operators.lookup import MAX_BROADCAST_GROUPS
 from faresight.sources.scratch import materialize
-from faresight.sources.small import small_table
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -25,8 +25,10 @@ def with_global_offsets(rows: DataFrame, offset: str, size: Column) -> DataFrame
     """
     stored = materialize(rows.withColumn("partition_no", F.spark_partition_id()))
     totals = dict(sorted(stored.groupBy("partition_no").agg(F.sum(size)).collect()))
-    before = zip(totals, accumulate(totals.values(), initial=0))
-    bases = small_table(rows.sparkSession, before, "partition_no int, partition_base bigint")
+    before = json.dumps(list(zip(totals, accumulate(totals.values(), initial=0))))
+    pairs = F.explode(F.from_json(F.lit(before), "array<array<bigint>>"))
+    listed = rows.sparkSession.range(1, numPartitions=1).select(pairs.alias("pair"))
+    bases = listed.selectExpr("pair[0] AS partition_no", "pair[1] AS partition_base")
     if len(totals) <= MAX_BROADCAST_GROUPS:
         bases = F.broadcast(bases)
     shifted = stored.join(bases, "partition_no")

@@ -97,7 +97,9 @@ def packed_pieces(spark: SparkSession, data_dir: str, vocabularies: str | None =
     """Per piece of a document: where it lies among the packed sequences, and a checksum."""
     pieces = packing.cut_pieces(_texts(spark, data_dir), training_tokenizer(spark, vocabularies))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

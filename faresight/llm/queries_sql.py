@@ -43,8 +43,8 @@ FORMATTED_CHATS = r"""
         FROM messages
     ), chats AS (
         SELECT conv_id, count(*) AS n_turns, string_agg(piece, '' ORDER BY upto) AS chat,
-               list({'start': upto - length(text || '<|im_end|>') - 1, 'end': upto - 1} ORDER BY upto)
-                   FILTER (role = 'assistant') AS spans
+               list({'start': upto - length(text || '<|im_end|>') - 1, 'end': upto - 1}
+                    ORDER BY upto) FILTER (role = 'assistant') AS spans
         FROM written GROUP BY conv_id
     )
     SELECT min(conv_id) AS conv_id, 0::BIGINT AS part, n_turns, count(*) AS n_copies, chat AS text,

@@ -126,7 +126,7 @@ def _groups(prints: DataFrame, settings: SimHash) -> DataFrame:
 
 
 def near_links(codes: DataFrame, n_codes: int, settings: SimHash = SimHash()) -> DataFrame:
-    """Links ``(a, b)`` that connect the ``n_codes`` distinct values of ``code`` as near pairs do."""
+    """Links ``(a, b)`` that connect the ``n_codes`` distinct codes just as near pairs do."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,13 +177,13 @@ def _pages(entries: DataFrame, settings: SimHash) -> DataFrame:
         # Codes with a common prefix are consecutive in Gray order.
         low_bits = f"greatest(length(bin(~mask)) - {_SPLIT_BITS}, 0)"
         child = F.xxhash64("node", F.expr(f"shiftrightunsigned(code, {low_bits})"))
-        split = marked.filter("size IS NOT NULL")
-        split = materialize(split.select(F.col("node").alias("parent"), child.alias("node"), "code"))
+        lineage = F.col("node").alias("parent"), child.alias("node")
+        split = materialize(marked.filter("size IS NOT NULL").select(*lineage, "code"))
         neighbours = checkpoint(_refine(neighbours, split, settings.max_distance))
         entries = split.drop("parent")
 
-    everything = reduce(DataFrame.union, settled, entries)
-    pages = everything.repartition("node").groupBy("node").agg(F.collect_list("code").alias("codes"))
+    everything = reduce(DataFrame.union, settled, entries).repartition("node")
+    pages = everything.groupBy("node").agg(F.collect_list("code").alias("codes"))
     if neighbours is None:
         return pages.select("codes")
 

@@ -64,7 +64,7 @@ def merge_groups(parts: DataFrame, keys: Sequence[str], k: int = SKETCH_SIZE) ->
 def resemblance(one: Column | str, other: Column | str, k: int = SKETCH_SIZE) -> Column:
     """The share of the two texts' shingles that are in both (Jaccard); 1 if neither has any."""
     in_both = F.array_intersect(_or_empty(one), _or_empty(other))
-    return bind(merge(one, other, k), lambda sample: F.coalesce(_share(sample, in_both), F.lit(1.0)))
+    return F.coalesce(_share(merge(one, other, k), in_both), F.lit(1.0))
 
 
 def containment(part: Column | str, whole: Column | str, k: int = SKETCH_SIZE) -> Column:
@@ -103,7 +103,7 @@ def _bottom(hashes: Column, k: int) -> Column:
 
 
 def _share(sample: Column, members: Column) -> Column:
-    return F.try_divide(F.size(F.array_intersect(sample, members)), F.size(sample))
+    return bind(sample, lambda of: F.try_divide(F.size(F.array_intersect(of, members)), F.size(of)))
 
 
 def _or_empty(sketched: Column | str) -> Column:

@@ -66,7 +66,7 @@ class TokenStore:
         with_global_offsets(files, "start", F.col("n_tokens")).write.parquet(f"{path}/manifest")
 
     def manifest(self) -> DataFrame:
-        """Per ``file``: the position ``start`` of its first token in the store, and ``n_tokens``."""
+        """Per ``file``: the position ``start`` of its first token, and ``n_tokens``."""
         return self._spark.read.parquet(f"{self._path}/manifest")
 
     def documents(self) -> DataFrame:
@@ -95,7 +95,7 @@ class TokenStore:
             return pa.table({"position": wanted["position"], "token_id": ids.astype(np.int64)})
 
         first, last = F.col("start"), F.col("start") + F.col("n_tokens") - 1
-        stretches = F.sequence(F.shiftright(first, _STRETCH_BITS), F.shiftright(last, _STRETCH_BITS))
+        stretches = F.sequence(*(F.shiftright(end, _STRETCH_BITS) for end in (first, last)))
         return (
             positions.select(F.col("position").cast("bigint").alias("position"))
             .distinct()

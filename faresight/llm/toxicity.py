@@ -14,7 +14,6 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from faresight.errors import ConfigurationError
@@ -96,7 +95,7 @@ def fit_toxicity(
         yield pa.record_batch({"feature": active, "weight": learner.weights(active).astype(float)})
 
     sample = labelled_sample(docs, labels, "toxic", settings.max_examples, settings.seed)
-    examples = sample.select("draw", "label", per_text(describe, "array<int>", "text").alias("features"))
+    examples = sample.withColumn("features", per_text(describe, "array<int>", "text")).drop("text")
     epoch = checkpoint(examples.repartition(1).sortWithinPartitions("draw"))
     stream = reduce(DataFrame.union, [epoch] * settings.epochs).coalesce(1)
     learned = stream.mapInArrow(learn, "feature bigint, weight double").toArrow()
@@ -132,8 +131,8 @@ class Ftrl:
 
     def weights(self, features: np.ndarray) -> np.ndarray:
         settings, pull = self._settings, self.pull[features]
-        stiffness = (settings.beta + np.sqrt(self._squares[features])) / settings.alpha + settings.l2
-        return (np.clip(pull, -settings.l1, settings.l1) - pull) / stiffness
+        inverse_rate = (settings.beta + np.sqrt(self._squares[features])) / settings.alpha
+        return (np.clip(pull, -settings.l1, settings.l1) - pull) / (inverse_rate + settings.l2)
 
     def learn(self, features: np.ndarray, label: int) -> None:
         """Take one example, given by its distinct features."""
@@ -149,7 +148,7 @@ class Ftrl:
 def _features(
     texts: Texts, settings: ToxicitySettings, only: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text number and feature, in order, perhaps of ``only`` some features."""
+    """The distinct pairs of text number and feature in order, perhaps ``only`` some features."""
     terms, starts = texts.terms()
     owner = texts.owners(starts)
     term_no, spellings = terms.numbered()

@@ -37,7 +37,8 @@ def in_order(rows):
 
 
 def uses_python(table):
-    return bool(re.search("Python|Arrow|Pandas", table._jdf.queryExecution().sparkPlan().toString()))
+    plan = table._jdf.queryExecution().sparkPlan().toString()
+    return bool(re.search("Python|Arrow|Pandas", plan))
 
 
 # Nulls in each column, empty, blank and long texts, ties, repeated rows and repeated ids.
@@ -50,7 +51,7 @@ ODD_ROWS = [
     (4, "", "en", None),
     (5, " \t\n\x0b\x0c\r ", None, "src1"),
     (6, "Word", "fr", "src1"),
-    (7, "ÄÖ 漢字 x y 🚕🚕 \0 #*$%&|<> İ", "fr", "src1"),
+    (7, "ÄÖ 漢字\u00a0x\u2003y 🚕🚕 \0 #*$%&|<> İ", "fr", "src1"),
     (8, prose(3, 30_000), "en", "src0"),
     (9, "a" * 70_000, "en", "src0"),
     (None, prose(2, 70), "en", "src0"),

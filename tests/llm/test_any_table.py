@@ -9,7 +9,17 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 import faresight.llm
-from faresight.llm import chat, licenses, mixing, packing, quality, repeats, simhash, sketches, toxicity
+from faresight.llm import (
+    chat,
+    licenses,
+    mixing,
+    packing,
+    quality,
+    repeats,
+    simhash,
+    sketches,
+    toxicity,
+)
 from faresight.llm.queries import RECIPE, training_tokenizer
 from faresight.llm.token_files import TokenStore
 from faresight.sources.parquet import read_table

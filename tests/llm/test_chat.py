@@ -55,7 +55,8 @@ def test_a_long_conversation_is_compared_whole_and_rendered_in_parts(spark):
     turns = logged(1, texts[:50]) + logged(2, texts) * 2 + logged(3, ["other", *texts[1:50]])
     table = small_table(spark, turns, TURNS)
     parts = sorted(rows_of(format_chats(table, turns_per_part=7), "conv_id", "part", "text"))
-    assert [row[:2] for row in parts] == [(2, no) for no in range(15)] + [(3, no) for no in range(8)]
+    expected = [(2, no) for no in range(15)] + [(3, no) for no in range(8)]
+    assert [row[:2] for row in parts] == expected
     for conv_id, whole in by_key(format_chats(table), "conv_id").items():
         assert "".join(text for key, _, text in parts if key == conv_id) == whole["text"]
 

@@ -103,7 +103,8 @@ def test_the_notices_in_the_sample_corpus(spark, larger_data_dir):
         "CC-BY-NC-4.0": "CC BY-NC 4.0",
         "All-Rights-Reserved": "All rights reserved",
     }
-    findings, n_quoted, n_found = by_key(queries.license_findings(spark, larger_data_dir), "doc_id"), 0, 0
+    findings = by_key(queries.license_findings(spark, larger_data_dir), "doc_id")
+    n_quoted = n_found = 0
     for doc in pq.read_table(f"{larger_data_dir}/documents.parquet").to_pylist():
         quoted = {name for name, phrase in phrases.items() if phrase in doc["text"]}
         found = {match["license"] for match in findings[doc["doc_id"]]["matches"]}

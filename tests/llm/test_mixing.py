@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 from dataclasses import replace
-from itertools import count, groupby
+from itertools import count, groupby, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,7 +51,7 @@ def test_siblings_make_up_a_shortage_before_other_branches_do(spark):
 
 def test_budgets_equal_a_plain_recursion_and_add_up(spark):
     draw = random.Random(3)
-    sizes = {(lang, s): draw.randrange(1, 10 ** draw.randint(1, 4)) for lang in "xyz" for s in "abcde"}
+    sizes = {leaf: draw.randrange(1, 10 ** draw.randint(1, 4)) for leaf in product("xyz", "abcde")}
     total = sum(sizes.values())
     weights = {"web": 0.2, "books": 3}, {"x": 2.5}, {"a": 4, "e": 0.1}
     found = budgets(spark, sizes, Recipe(DOMAINS, "other", *weights, max_epochs=2))

@@ -42,7 +42,8 @@ def plain_groups(rows):
     prints = [(row[0], plain_fingerprint(row[1])) for row in rows]
     groups = components(near_pairs(list({code for _, code in prints}), 4))
     for doc_id, code in prints:
-        ids = [key for key, other in prints if key is not None and other in groups.get(code, {code})]
+        group = groups.get(code, {code})
+        ids = [key for key, other in prints if key is not None and other in group]
         yield doc_id, code, min(ids, default=None)
 
 
@@ -73,7 +74,8 @@ def test_the_index_finds_exactly_the_near_pairs_of_each_page(max_distance):
         for pair in zip(index.codes[one].tolist(), index.codes[other].tolist())
     ]
     pages = (codes[a:b] for a, b in pairwise(bounds))
-    assert sorted(found) == sorted(sorted(p) for page in pages for p in near_pairs(page, max_distance))
+    expected = [sorted(pair) for page in pages for pair in near_pairs(page, max_distance)]
+    assert sorted(found) == sorted(expected)
 
 
 @pytest.mark.parametrize(

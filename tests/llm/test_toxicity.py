@@ -53,7 +53,8 @@ def model(spark):
 
 
 def test_skip_grams_are_learned_and_the_weights_stay_sparse(spark, model):
-    texts = ["«YOU», old Toad!", "toad and you", prose(1, 20_000) + " you old toad", "you", "a toad"]
+    long = prose(1, 20_000) + " you old toad"
+    texts = ["«YOU», old Toad!", "toad and you", long, "you", "a toad"]
     scored = score_toxicity(documents(spark, enumerate(texts)).coalesce(1), model)
     is_toxic = [score > 0.5 for _, score in rows_of(scored, "doc_id", "toxicity")]
     assert is_toxic == [True, False, True, False, False]
