@@ -5,6 +5,9 @@
 Each stage takes the session, all documents that the stage before has kept, and the data folder.
 All but the last return the columns of their input. Between stages the documents are written to the
 shared folder as Parquet, so a lost executor costs at most a part of one stage.
+
+Every stage reads texts of any length whole, gives an empty table for an empty one, and is not
+disturbed by further columns, whatever their names. Nulls and ties go as its operator describes.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from faresight.sources.scratch import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that the quality rules accept. Null, empty and very short texts go."""
+    """Keep the rows that the quality rules accept, repeated or not. Null and short texts go."""
     model = quality.fit_quality(docs, read_table(spark, sf_dir, "labels"))
     return unwrap(quality.judge_quality(_apart(docs, "text"), model).filter("kept"))
 
@@ -49,12 +52,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mix. A document comes once per epoch that takes it, so some come twice."""
-    return unwrap(mixing.mix(_apart(docs, "doc_id", "text", "lang", "source"), RECIPE))
+    """Draw the training mix: each document once per epoch that takes it, so some come twice.
+
+    A null language or source is a group of its own, and repeated rows are drawn together. The
+    result is shuffled, which keeps sources and the two uses of a document apart when packed.
+    """
+    mixed = mixing.mix(_apart(docs, "doc_id", "text", "lang", "source"), RECIPE)
+    return unwrap(mixed.orderBy(F.xxhash64(F.lit(RECIPE.seed), "epoch", "row.doc_id", "row.text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 token ids, with a record of each document's place."""
+    """Pack every row into sequences of 2,048 token ids, with a record of each document's place.
+
+    A null or empty text is just the end id, and a very long one fills several sequences.
+    """
     return packing.assemble(packing.cut_pieces(docs, training_tokenizer(spark)))
 
 
