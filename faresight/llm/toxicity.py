@@ -14,6 +14,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from faresight.errors import ConfigurationError
@@ -24,6 +25,8 @@ from faresight.sources.scratch import checkpoint
 
 # The golden ratio in 64 bits, the usual factor of multiplicative hashing.
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
+# A feature's value stops growing at this many occurrences, so one number holds it and its count.
+_SATURATION = 32
 
 
 @dataclass(frozen=True)
@@ -33,20 +36,19 @@ class ToxicitySettings:
     ``phrases`` lists the places of the words of each kind of phrase: ``(0, 1)`` is a word pair,
     ``(0, 2)`` skips a word. Words and phrases each get ``2 ** hash_bits`` weights, which bounds
     the model; apart, the many phrases of a long text cannot pass for a toxic word. Each word also
-    counts cut to ``stem_letters``, which joins its inflections. A word that is present has the
-    value 1 and a phrase ``phrase_value``. ``max_examples`` bounds the labelled sample, and
-    ``alpha``, ``beta``, ``l1`` and ``l2`` are as in the paper.
+    counts cut to ``stem_letters``, which joins its inflections. A feature's value is its
+    TF-IDF. ``max_examples`` bounds the labelled sample, and ``alpha``, ``beta``, ``l1`` and ``l2``
+    are as in the paper.
     """
 
     phrases: tuple[tuple[int, ...], ...] = ((0, 1), (0, 2), (0, 3))
-    phrase_value: float = 0.25
     stem_letters: int = 4
     hash_bits: int = 23
     max_examples: int = 20_000
     epochs: int = 4
-    alpha: float = 1.0
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 10.0
+    l1: float = 5.0
     l2: float = 0.1
     seed: int = 42
 
@@ -59,13 +61,10 @@ class ToxicitySettings:
         """The feature that every text has. It comes after all others."""
         return 2 << self.hash_bits
 
-    def values(self, features: np.ndarray) -> np.ndarray:
-        return np.where(features >> self.hash_bits == 1, self.phrase_value, 1.0)
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ascending ``features`` whose ``weights`` are not zero."""
+    """The ascending ``features`` whose ``weights``, with the IDF folded in, are not zero."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -78,26 +77,37 @@ def fit_toxicity(
     """Learn ``labels.toxic`` from the texts alone. Without labels every score is one half.
 
     Features are made in parallel. FTRL then takes one example after the other, so the bounded
-    sample streams through a single task, in an order that only the seed decides.
+    sample streams through a single task, in an order that only the seed decides: once to count
+    the texts that have each feature, and once per epoch.
     """
 
     def describe(texts: Texts) -> pa.Array:
-        owner, features = _features(texts, settings)
+        owner, entries = _entries(texts, settings)
         bounds = offsets(np.bincount(owner, minlength=len(texts)))
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), features.astype(np.int32))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), entries.astype(np.int32))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learner = Ftrl(settings)
+        learner, n_texts = Ftrl(settings), np.zeros(settings.bias_feature + 1, np.int32)
+
+        def idf(features: np.ndarray) -> np.ndarray:
+            commonness = np.log1p(n_texts[features]) / np.log(n_texts[settings.bias_feature] + 2)
+            return np.where(features == settings.bias_feature, 1.0, 1 - commonness)
+
         for batch in batches:
-            for label, features in zip(batch["label"].to_pylist(), batch["features"]):
-                learner.learn(features.values.to_numpy(), label)
-        active = np.flatnonzero(np.abs(learner.pull) > settings.l1)
-        yield pa.record_batch({"feature": active, "weight": learner.weights(active).astype(float)})
+            for epoch, label, entries in zip(batch["epoch"], batch["label"], batch["entries"]):
+                features, values = _unpack(entries.values.to_numpy())
+                if epoch.as_py() == 0:
+                    n_texts[features] += 1
+                else:
+                    learner.learn(features, values * idf(features), label.as_py())
+        active = learner.active_features()
+        yield pa.record_batch({"feature": active, "weight": learner.weights(active) * idf(active)})
 
     sample = labelled_sample(docs, labels, "toxic", settings.max_examples, settings.seed)
-    examples = sample.withColumn("features", per_text(describe, "array<int>", "text")).drop("text")
-    epoch = checkpoint(examples.repartition(1).sortWithinPartitions("draw"))
-    stream = reduce(DataFrame.union, [epoch] * settings.epochs).coalesce(1)
+    described = sample.withColumn("entries", per_text(describe, "array<int>", "text")).drop("text")
+    examples = checkpoint(described.repartition(1).sortWithinPartitions("draw"))
+    passes = (examples.withColumn("epoch", F.lit(no)) for no in range(settings.epochs + 1))
+    stream = reduce(DataFrame.union, passes).coalesce(1)
     learned = stream.mapInArrow(learn, "feature bigint, weight double").toArrow()
     return ToxicityModel(learned["feature"].to_numpy(), learned["weight"].to_numpy(), settings)
 
@@ -114,41 +124,45 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(texts: Texts) -> pa.Array:
         active, weights = shared.value
-        owner, features = _features(texts, settings, only=active)
-        terms = weights[np.searchsorted(active, features)] * settings.values(features)
+        owner, entries = _entries(texts, settings, only=active)
+        features, values = _unpack(entries)
+        terms = weights[np.searchsorted(active, features)] * values
         return pa.array(sigmoid(np.bincount(owner, terms, len(texts))))
 
     return docs.withColumn("toxicity", per_text(score, "double", "text"))
 
 
 class Ftrl:
-    """The state of the learner: per feature, its ``pull`` (z) and its squared gradients (n)."""
+    """The state of the learner: per feature, its pull (z) and its squared gradients (n)."""
 
     def __init__(self, settings: ToxicitySettings):
         self._settings = settings
-        self.pull = np.zeros(settings.bias_feature + 1, np.float32)
-        self._squares = np.zeros_like(self.pull)
+        self._pull = np.zeros(settings.bias_feature + 1, np.float32)
+        self._squares = np.zeros_like(self._pull)
+
+    def active_features(self) -> np.ndarray:
+        return np.flatnonzero((self._pull > self._settings.l1) | (self._pull < -self._settings.l1))
 
     def weights(self, features: np.ndarray) -> np.ndarray:
-        settings, pull = self._settings, self.pull[features]
+        settings, pull = self._settings, self._pull[features]
         inverse_rate = (settings.beta + np.sqrt(self._squares[features])) / settings.alpha
         return (np.clip(pull, -settings.l1, settings.l1) - pull) / (inverse_rate + settings.l2)
 
-    def learn(self, features: np.ndarray, label: int) -> None:
-        """Take one example, given by its distinct features."""
-        weights, values = self.weights(features), self._settings.values(features)
+    def learn(self, features: np.ndarray, values: np.ndarray, label: int) -> None:
+        """Take one example, given by its distinct features and their values."""
+        weights = self.weights(features)
         gradient = (sigmoid((weights * values).sum()) - label) * values
         before = self._squares[features]
         after = before + gradient**2
         slowdown = (np.sqrt(after) - np.sqrt(before)) / self._settings.alpha
-        self.pull[features] += gradient - slowdown * weights
+        self._pull[features] += gradient - slowdown * weights
         self._squares[features] = after
 
 
-def _features(
+def _entries(
     texts: Texts, settings: ToxicitySettings, only: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text number and feature in order, perhaps ``only`` some features."""
+    """Per text and distinct feature, perhaps ``only`` some: the text and the counted entry."""
     terms, starts = texts.terms()
     owner = texts.owners(starts)
     term_no, spellings = terms.numbered()
@@ -172,9 +186,14 @@ def _features(
     if only is not None:
         is_wanted = np.isin(feature, only, kind="table")
         owner, feature = owner[is_wanted], feature[is_wanted]
-    pairs = np.sort(owner << 32 | feature)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    pairs, counts = np.unique(owner << 32 | feature, return_counts=True)
+    return pairs >> 32, (pairs & 0xFFFFFFFF) * _SATURATION + np.minimum(counts, _SATURATION) - 1
+
+
+def _unpack(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features of counted entries, and their logarithmic term frequencies."""
+    features, repeats = np.divmod(entries, _SATURATION)
+    return features, 1 + np.log1p(repeats)
 
 
 def _hashes(terms: Iterable[str]) -> np.ndarray:

@@ -36,7 +36,7 @@ def test_the_learner_follows_the_published_update_rule():
             sigma = (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / settings.alpha
             z[i] += gradient - sigma * weights[i]
             n[i] += gradient**2
-        learner.learn(np.array(features), label)
+        learner.learn(np.array(features), np.ones(4), label)
     assert learner.weights(np.arange(16)) == pytest.approx(list(map(weight, range(16))), abs=1e-4)
 
 
