@@ -5,4 +5,4 @@ them, ``sources`` the readers and writers, ``streaming`` the continuous jobs, an
 complete jobs that lead from input folders to results.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -212,9 +212,8 @@ class Forest:
 
 def _spread_evenly(rows: DataFrame) -> DataFrame:
     """Explaining a row costs far more than moving it, and a period fills only a few files."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores if rows.isStreaming else max(cores, len(rows.inputFiles())))
 
 
 @dataclass(frozen=True)

@@ -168,9 +168,8 @@ def checked_messages(
     spark: SparkSession, data_dir: str, checks: FeedRules = FeedRules()
 ) -> DataFrame:
     """Every first arrival with its batch and the rule it fails, as the ingest would judge it."""
-    table = StoredTable(spark, scratch_path(spark, "first-arrivals"))
-    firsts = table.overwrite(_first_arrivals(spark, data_dir))
-    return expectations.judge_in_batches(firsts.read(spark), firsts.n_rows, checks)
+    firsts = materialize(_first_arrivals(spark, data_dir))
+    return expectations.judge_in_batches(firsts, firsts.count(), checks)
 
 
 def quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

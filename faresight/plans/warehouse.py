@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from faresight.errors import MissingTableError
 from faresight.functions.clock import wall_time
+from faresight.sources.folders import Folder
 from faresight.sources.scratch import scratch_path
 from faresight.sources.small import small_table
 from faresight.sources.tables import StoredTable
@@ -44,11 +45,12 @@ class Warehouse:
         """Every version of every table: where outside readers find it, and whether it is needed.
 
         Its ``state`` is ``current``, ``kept`` as one of the ``keep`` newest, ``unfinished`` if a
-        writer may still be at work on it, or else ``expired`` and free to be cleaned up.
+        writer may still be at work on it, or else ``expired`` and free to be cleaned up. The
+        folder may also be that of a stream.
         """
         listed = []
-        for name in STAGE_OF_TABLE:
-            table, n_newer = self[name], 0
+        for name in Folder(self.spark, self.folder).names():
+            table, n_newer = StoredTable(self.spark, f"{self.folder}/{name}"), 0
             for version in reversed(table.version_names()):
                 if table.version(version):
                     state = "current" if not n_newer else "kept" if n_newer < keep else "expired"

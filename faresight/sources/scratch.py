@@ -8,9 +8,10 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from faresight.errors import ConfigurationError
@@ -18,6 +19,7 @@ from faresight.sources.folders import Folder
 
 _SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
+_until_exit: list[Folder] = []
 
 
 def session_folder(spark: SparkSession) -> str:
@@ -45,8 +47,20 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute large ``rows`` once, as Parquet, so that later passes read only what they need."""
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
+    """Compute large ``rows`` once, as Parquet, so that later passes read only what they need.
+
+    The files are dropped when this program ends.
+    """
+    own = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "rows"))
+    _until_exit.append(own)
+    return _write_and_read(rows, own.path)
+
+
+@atexit.register
+def _drop_materialized() -> None:
+    with suppress(Py4JError, OSError):
+        while _until_exit:
+            _until_exit.pop().discard()
 
 
 @contextmanager
