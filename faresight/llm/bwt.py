@@ -1,10 +1,11 @@
 """Sorting all suffixes of many short strings, one column of symbols at a time.
 
 This is the construction of Bauer, Cox and Rosone with its extension to common prefixes by Cox,
-Garofalo, Rosone and Sciortino (2016). Pass ``j`` inserts the suffix of length ``j`` of every
-string. The Burrows-Wheeler transform (BWT: the symbol before each sorted suffix) and the longest
-common prefixes (LCP) of neighbouring suffixes lie in a file. Each pass reads that file from
-front to back and writes the next, holding one chunk and a few numbers per string in memory.
+Garofalo, Rosone and Sciortino (2016). Each pass takes one column, from the last to the first, and
+inserts the suffix that begins there in every string. The Burrows-Wheeler transform (BWT: the symbol
+before each sorted suffix) and the longest common prefixes (LCP) of neighbouring suffixes lie in a
+file. A pass reads that file from front to back and writes the next, holding one chunk and a few
+numbers per string in memory.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyarrow import fs
 
 CHUNK_ENTRIES = 1 << 17
 
-# Stands before a whole string in the BWT, and sorts before every real symbol.
-_END = 0
+# Ranges of up to two to this power are answered from a table, the few others by a scan.
+_TABLE_LEVELS = 9
+_LEVEL_OF_SIZE = np.array([size.bit_length() - 1 for size in range(1 << _TABLE_LEVELS)])
 
 
 def sort_suffixes(
@@ -24,52 +26,58 @@ def sort_suffixes(
     """The inverse suffix array and the LCP array of the strings ``strings[i, :lengths[i]]``.
 
     ``ranks[i, start]`` is the place of that suffix among all, and ``lcp[rank]`` the number of
-    bytes that it shares with the one before. The empty suffixes come first, equal suffixes are
-    in the order of their strings, and no match reaches beyond the end of a string.
+    bytes that it shares with the one before. The empty suffixes come first, and no match reaches
+    beyond the end of a string. Of equal suffixes, that of the longer or else earlier string leads.
     """
-    is_used = np.zeros(256, bool)
-    is_used[strings] = True
+    by_length = np.argsort(-lengths, kind="stable")
+    columns = strings[by_length, : lengths.max()].T.copy()
+    is_used = np.bincount(columns.ravel(), minlength=256) > 0
+    # Symbol 0 stands before a whole string in the BWT, and sorts before all others.
     n_symbols = int(is_used.sum()) + 1
-    unit = np.min_scalar_type(max(n_symbols, strings.shape[1] + 1))
-    symbols = np.cumsum(is_used).astype(unit)[strings]
-    with folder.open_input_stream(_build(symbols, lengths, n_symbols, folder, chunk)) as built:
-        bwt, lcp = np.frombuffer(built.read(), unit).reshape(-1, 2).T
-    return _walk_back(bwt, lengths, strings.shape[1]), lcp
-
-
-def _build(symbols, lengths, n_symbols, folder, chunk) -> str:
-    """Run all passes and return the name of the file with the final (BWT, LCP) entries."""
-    entry = np.dtype(f"u{2 * symbols.itemsize}")
-    active = places = changed = np.arange(len(lengths))
-    shared = np.zeros(len(lengths), symbols.dtype)
-    bucket_sizes, size = np.zeros(n_symbols, np.int64), 0
-    old, new = "even", "odd"
+    unit = np.min_scalar_type(max(n_symbols, len(columns) + 1)).newbyteorder("<")
+    columns = np.cumsum(is_used).astype(unit).take(columns)
+    n_reaching = np.cumsum(np.bincount(lengths)[::-1])[::-1]
+    with folder.open_input_stream(_build(columns, n_reaching, n_symbols, folder, chunk)) as built:
+        bwt, lcp = np.frombuffer(built.read(), unit).reshape(-1, 2).T.copy()
+    ranks = np.zeros(strings.shape, np.int32)
+    ranks[by_length, : len(columns)] = _walk_back(bwt, n_reaching).T
+    return ranks, lcp
+
+
+def _build(columns, n_reaching, n_symbols, folder, chunk) -> str:
+    """Run all passes and return the name of the file with the final (BWT, LCP) entries.
+
+    The first ``n_reaching[start]`` strings have a suffix, perhaps the empty one, at ``start``.
+    """
+    unit, entry = columns.dtype, np.dtype(f"<u{2 * columns.itemsize}")
+    active = places = changed = shared = np.empty(0, np.intp)
+    bucket_sizes, size, old = np.zeros(n_symbols, np.int64), 0, "empty"
     folder.open_output_stream(old).close()
-    for column in range(lengths.max() + 1):
-        before = lengths[active] - column - 1
-        inserted = np.where(before >= 0, symbols[active, before], _END)
+    for start in reversed(range(len(n_reaching))):
+        joining = np.arange(len(active), n_reaching[start])
+        active, places = np.append(joining, active), np.append(joining, places)
+        inserted = columns[start - 1].take(active) if start else np.zeros(len(active), unit)
         bucket_sizes += np.bincount(inserted, minlength=n_symbols)
-        bucket_sizes[_END] = len(lengths)
-        size += len(active)
-        scan = _Scan(bucket_sizes, symbols.dtype)
+        bucket_sizes[0] = n_reaching[start - 1]
+        scan, size, new = _Scan(bucket_sizes, unit), size + len(active), f"from-{start}"
         with folder.open_input_stream(old) as source, folder.open_output_stream(new) as sink:
-            for start in range(0, size, chunk):
-                stop = min(start + chunk, size)
-                added = slice(*np.searchsorted(places, [start, stop]))
-                mended = slice(*np.searchsorted(changed, [start, stop]))
-                is_old = np.ones(stop - start, bool)
-                is_old[places[added] - start] = False
-                merged = np.empty(stop - start, entry)
-                n_old = len(merged) - len(places[added])
-                merged[is_old] = np.frombuffer(source.read(n_old * entry.itemsize), entry)
-                bwt, lcp = merged.view(symbols.dtype).reshape(-1, 2).T
-                bwt[places[added] - start] = inserted[added]
-                lcp[changed[mended] - start] = shared[mended]
+            for low in range(0, size, chunk):
+                merged = np.empty(min(chunk, size - low), entry)
+                added = slice(*places.searchsorted([low, low + chunk]))
+                mended = slice(*changed.searchsorted([low, low + chunk]))
+                is_new, new_at = np.zeros(len(merged), bool), places[added] - low
+                is_new[new_at], merged[new_at] = True, inserted[added]
+                earlier = source.read((len(merged) - len(new_at)) * entry.itemsize)
+                merged[~is_new] = np.frombuffer(earlier, entry)
+                merged.view(unit)[1::2][changed[mended] - low] = shared[mended]
                 sink.write(merged)
-                scan.feed(bwt.copy(), lcp, ~is_old)
-        places, changed, shared = scan.result()
-        active = active[np.argsort(inserted, kind="stable")][len(active) - len(places) :]
-        old, new = new, old
+                if start:
+                    scan.feed(merged.astype(unit), merged >> 8 * unit.itemsize, is_new)
+        folder.delete_file(old)
+        old = new
+        if start:
+            places, changed, shared = scan.result()
+            active = active.take(np.argsort(inserted, kind="stable"))
     return old
 
 
@@ -92,60 +100,66 @@ class _Scan:
         order = np.argsort(bwt, kind="stable")
         edges = np.searchsorted(bwt, self._alphabet, sorter=order)
         present = np.flatnonzero(np.diff(edges))
-        is_new = is_new[order]
+        is_new = is_new.take(order)
         affected = is_new.copy()
         affected[1:] |= is_new[:-1]
         # A symbol's first occurrence in this chunk may follow a new one in an earlier chunk.
         affected[edges[present]] = True
-        affected[: edges[_END + 1]] = False
 
         at = np.flatnonzero(affected)
-        place = order[at]
-        symbol = bwt[place].astype(np.intp)
-        nth = at - edges[symbol]
-        minima = _RangeMinima(lcp)
-        least = minima.between(np.where(nth > 0, order[at - 1] + 1, 0), place)
-        least = np.where(nth > 0, least, np.minimum(least, self._least_since[symbol]))
-        rank = self._next_rank[symbol] + nth
-        shared = np.where(rank > self._first_rank[symbol], least + 1, 0)
-        self._found.append((rank, shared, is_new[at]))
+        per_symbol = np.diff(at.searchsorted(edges))
+        firsts = at.searchsorted(edges[present])
+        since = order.take(at - 1) + 1
+        since[firsts] = 0
+        minima = _RangeMinima(lcp, bwt.dtype)
+        shared = minima.between(since, order.take(at)) + 1
+        is_continued = self._next_rank[present] > self._first_rank[present]
+        across_chunks = np.minimum(shared[firsts] - 1, self._least_since[present]) + 1
+        shared[firsts] = np.where(is_continued, across_chunks, 0)
+        rank = at + np.repeat(self._next_rank - edges[:-1], per_symbol)
+        self._found.append((self._alphabet[:-1].repeat(per_symbol), rank, shared, is_new.take(at)))
 
         self._next_rank += np.diff(edges)
-        self._least_since = np.minimum(self._least_since, minima.between(0, len(lcp)))
-        self._least_since[present] = minima.between(order[edges[present + 1] - 1] + 1, len(lcp))
+        self._least_since = np.minimum(self._least_since, minima.overall)
+        after_last = order[edges[present + 1] - 1] + 1
+        self._least_since[present] = minima.between(after_last, np.full(len(present), len(lcp)))
 
     def result(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ranks of the new suffixes, the ranks whose LCP is to be set, and those values."""
-        rank, shared, is_new = map(np.concatenate, zip(*self._found))
-        order = np.argsort(rank, kind="stable")
-        return rank[order][is_new[order]], rank[order], shared[order]
+        symbol, *columns = map(np.concatenate, zip(*self._found))
+        order = np.argsort(symbol, kind="stable")
+        rank, shared, is_new = (column.take(order) for column in columns)
+        return rank.compress(is_new), rank, shared
 
 
 class _RangeMinima:
-    """A sparse table of the values and, after them, one that is larger than all."""
+    """A sparse table of the values and, after them, some that are larger than all."""
 
-    def __init__(self, values: np.ndarray):
-        size = len(values) + 1
-        self._table = np.empty((size.bit_length(), size), values.dtype)
-        self._table[0, :-1], self._table[0, -1] = values, np.iinfo(values.dtype).max
+    def __init__(self, values: np.ndarray, unit: np.dtype):
+        self._table = np.empty((_TABLE_LEVELS, len(values) + 2), unit)
+        self._table[0, :-2], self._table[0, -2:] = values, np.iinfo(unit).max
+        self.overall = self._table[0].min()
         for level, (below, row) in enumerate(zip(self._table, self._table[1:])):
             np.minimum(below[: -(1 << level)], below[1 << level :], out=row[: -(1 << level)])
 
-    def between(self, first, last) -> np.ndarray:
-        """The least value from ``first`` to ``last``, both included."""
-        level = np.frexp(last - first + 1)[1].astype(np.intp) - 1
-        cells, row = self._table.ravel(), level * self._table.shape[1]
-        return np.minimum(cells[row + first], cells[row + last + 1 - (1 << level)])
+    def between(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The least value from each ``first`` to its ``last``, both included."""
+        cells, stop = self._table.ravel(), last + 1
+        level = _LEVEL_OF_SIZE.take(stop - first, mode="clip")
+        row = level * self._table.shape[1]
+        least = np.minimum(cells.take(row + first), cells.take(row + stop - (1 << level)))
+        long = np.flatnonzero(stop - first > 1 << _TABLE_LEVELS)
+        bounds = np.column_stack([first[long], stop[long]]).ravel()
+        least[long] = np.minimum.reduceat(self._table[0], bounds)[::2]
+        return least
 
 
-def _walk_back(bwt: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
-    """Follow the BWT from the end of every string to its start, noting each suffix's rank."""
+def _walk_back(bwt: np.ndarray, n_reaching: np.ndarray) -> np.ndarray:
+    """Follow the BWT from the end of every string to its start, noting each column's ranks."""
     one_longer = np.empty(len(bwt), np.int32)
     one_longer[np.argsort(bwt, kind="stable")] = np.arange(len(bwt), dtype=np.int32)
-    ranks = np.zeros((len(lengths), width), np.int32)
-    active = rank = np.arange(len(lengths))
-    for column in range(lengths.max()):
-        goes_on = lengths[active] > column
-        active, rank = active[goes_on], one_longer[rank[goes_on]]
-        ranks[active, lengths[active] - column - 1] = rank
-    return ranks
+    # The empty suffix of a string has the string's own number as its rank.
+    ranks = np.tile(np.arange(n_reaching[0], dtype=np.int32), (len(n_reaching), 1))
+    for start in reversed(range(1, len(n_reaching))):
+        ranks[start - 1, : n_reaching[start]] = one_longer.take(ranks[start, : n_reaching[start]])
+    return ranks[:-1]

@@ -52,11 +52,11 @@ def test_column_wise_sorting_equals_sorting_all_suffixes(
     with own_subfolder(str(tmp_path)) as folder:
         ranks, lcp = sort_suffixes(strings, lengths, folder, max(chunk, width // 3))
     suffixes = sorted(
-        (strings[no, start:length].tobytes(), no, start)
+        (strings[no, start:length].tobytes(), -length, no, start)
         for no, length in enumerate(lengths)
         for start in range(length + 1)
     )
-    assert all(ranks[no, at] == rank for rank, (text, no, at) in enumerate(suffixes) if text)
+    assert all(ranks[no, at] == rank for rank, (text, _, no, at) in enumerate(suffixes) if text)
     assert lcp.tolist() == [0] + [len(commonprefix([a[0], b[0]])) for a, b in pairwise(suffixes)]
     assert not list(tmp_path.iterdir())
 
