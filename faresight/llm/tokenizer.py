@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
+from array import array
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,15 +27,17 @@ from faresight.llm.batches import Texts, byte_set, offsets, ranges
 TOKEN_ID = np.dtype("<u4")
 
 _SLICE_BYTES = 4 << 20
-# A worker remembers the ids of this many words, which takes about 100 MB.
-_MAX_REMEMBERED = 690_000
-_WORDS_PER_CALL = 1000
+# A worker remembers the ids of this many words of up to so many bytes, in about 70 MB.
+_MAX_REMEMBERED, _LONGEST_REMEMBERED = 1_500_000, 32
+_WORDS_PER_CALL = 100
 
 # The bytes that a control character or any Unicode white space can begin with in UTF-8.
 _MAY_BEGIN_SPACE = byte_set(bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]))
+_ALPHANUMERIC = byte_set(string.ascii_letters + string.digits)
+_STOPS = ".,!?;:"
 
-# Normalizer and pre-tokenizer steps that treat " word" the same whatever stands before it. Only
-# the listed settings matter. The last two also end a token there.
+# Normalizer and pre-tokenizer steps that nothing carries across the cut in "one| word" or
+# "word|,". Only the listed settings matter. The last two also end a token at such a cut.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _NEUTRAL_STEPS = (
     {"type": "NFC"},
@@ -70,7 +76,7 @@ class Tokenizer:
         self._end_id = end_id
         self._by_word = _encodes_word_by_word(json.loads(definition))
         # A worker keeps a broadcast value between tasks, and with it what it has added to it.
-        self._state = spark.sparkContext.broadcast({"definition": definition, "remembered": {}})
+        self._state = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, docs: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Texts]]:
         """Inside a task: the ``doc_id`` values and ids of some documents at a time, in order.
@@ -88,31 +94,45 @@ class Tokenizer:
         if self._by_word:
             spaces = np.flatnonzero(texts.data[:-1] == ord(" "))
             is_cut[spaces] = ~_MAY_BEGIN_SPACE[texts.data[spaces + 1]]
+            stops = np.flatnonzero(np.any([texts.data == ord(stop) for stop in _STOPS], axis=0))
+            is_cut[stops] = _ALPHANUMERIC[texts.data[stops - 1]]
         is_cut[texts.bounds] = True
         cuts = np.flatnonzero(is_cut)
         piece_no, pieces = Texts(texts.data, cuts).numbered()
-        known = Texts.of(pa.array(self._encode_pieces(pieces.to_numpy(False).tolist()), pa.binary()))
+        known = Texts.of(self._encode_pieces(pieces))
         sizes = (known.sizes // TOKEN_ID.itemsize)[piece_no]
         places = ranges((known.bounds // TOKEN_ID.itemsize)[piece_no], sizes)
         bounds = offsets(sizes)[np.searchsorted(cuts, texts.bounds)]
         ids = np.insert(known.data.view(TOKEN_ID)[places], bounds[1:], self._end_id)
         return Texts(ids.view(np.uint8), (bounds + np.arange(len(bounds))) * TOKEN_ID.itemsize)
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        remembered = self._state.value["remembered"]
-        encoded = list(map(remembered.get, pieces))
-        unknown = [no for no, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[first : first + _WORDS_PER_CALL]
-            texts = [pieces[no].decode(errors="replace") for no in some]
-            results = self._library().encode_batch_fast(texts, add_special_tokens=False)
-            for no, result in zip(some, results):
-                encoded[no] = np.array(result.ids, TOKEN_ID).tobytes()
-        if self._by_word:
-            short = [no for no in unknown if len(pieces[no]) <= 32]
-            room = _MAX_REMEMBERED - len(remembered)
-            remembered.update((pieces[no], encoded[no]) for no in short[:room])
-        return encoded
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces, from memory where the worker has met them before."""
+        state = self._state.value
+        words, ids = state.get("remembered", (pieces[:0], pieces[:0]))
+        wanted_as = pc.index_in(words, pieces)
+        met = wanted_as.drop_null().to_numpy()
+        unmet = np.setdiff1d(np.arange(len(pieces)), met, assume_unique=True)
+        new_words = pieces.take(unmet)
+        new_ids = self._call_library(new_words)
+        if self._by_word and len(words) < _MAX_REMEMBERED:
+            is_short = pc.less_equal(pc.binary_length(new_words), _LONGEST_REMEMBERED)
+            state["remembered"] = (
+                pa.concat_arrays([words, new_words.filter(is_short)]),
+                pa.concat_arrays([ids, new_ids.filter(is_short)]),
+            )
+        found = pa.concat_arrays([ids.filter(wanted_as.is_valid()), new_ids])
+        return found.take(np.argsort(np.concatenate([met, unmet])))
+
+    def _call_library(self, pieces: pa.Array) -> pa.Array:
+        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
+        encode = self._library().encode_batch_fast
+        ids = [
+            array("I", result.ids).tobytes()
+            for first in range(0, len(texts), _WORDS_PER_CALL)
+            for result in encode(texts[first : first + _WORDS_PER_CALL], add_special_tokens=False)
+        ]
+        return pa.array(ids, pa.large_binary())
 
     def _library(self) -> tokenizers.Tokenizer:
         state = self._state.value
@@ -141,7 +161,7 @@ def _encodes_word_by_word(definition: dict) -> bool:
         and all(is_among(step, _NEUTRAL_STEPS) for step in others)
         and not definition["model"].get("dropout")
         and not any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+            token["lstrip"] or token["rstrip"] or re.search(rf"[\s{_STOPS}]", token["content"])
             for token in definition.get("added_tokens", [])
         )
     )

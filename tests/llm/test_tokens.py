@@ -42,8 +42,10 @@ def test_ids_are_those_of_the_library_whatever_the_spacing(spark, tmp_path, name
     if name == "with_prefix":
         definition = json.loads(Path(vocabulary_path(BY_BYTE)).read_text())
         name = tmp_path / "vocabulary.json"
-        name.write_text(json.dumps(definition | {"normalizer": {"type": "Prepend", "prepend": "_"}}))
-    pieces = [*"   \n\t\r\x1c\x85   　'.1aΣİ漢—«́\0", "s", "<|endoftext|>"]
+        definition["normalizer"] = {"type": "Prepend", "prepend": "_"}
+        name.write_text(json.dumps(definition))
+    spaces = "   \n\t\r\x1c\x85\u00a0\u1680\u2003\u3000"
+    pieces = [*spaces, *"'.,:!1aΣİ漢—«\u0301\0", "s", "<|endoftext|>"]
     draw = random.Random(2)
     texts = [None, *("".join(draw.choices(pieces, k=draw.randrange(14))) for _ in range(4000))]
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
