@@ -23,8 +23,9 @@ from faresight.llm.columns import unwrap, words, wrap
 from faresight.operators.lookup import GroupLookup
 from faresight.sources.scratch import checkpoint, materialized
 
-# An epoch's order is cut into 2 ** 14 slices, and only the slice where the budget ends is sorted.
-_SLICE_BITS = 14
+# The draw at which a budget ends is narrowed down by this many of its leading bits in turn, so
+# even the largest leaf is never sorted: only a 65,536th of it is.
+_LEADING_BITS = (8, 16)
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,8 @@ def mix(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None
     """
     rows = _with_leaves(docs, recipe, tokens)
     with materialized(rows.drop("row")) as narrow:
-        plan = GroupLookup(_with_cutoffs(narrow, _budgets(narrow, recipe), recipe), ["path"], "size")
+        leaves = _with_cutoffs(narrow, _budgets(narrow, recipe), recipe)
+        plan = GroupLookup(leaves, ["path"], "size")
     n_epochs = F.col("full_epochs") + holds(_draw(recipe) <= F.col("cutoff")).cast("int")
     taken = plan.attach(rows).filter(n_epochs > 0)
     return unwrap(
@@ -89,7 +91,8 @@ def leaf_budgets(
 ) -> DataFrame:
     """What :func:`mix` will aim for: the tokens ``available`` and the ``budget`` of each leaf."""
     names = [F.col("path")[no].alias(name) for no, name in enumerate(("domain", "lang", "source"))]
-    return _budgets(_with_leaves(docs, recipe, tokens), recipe).select(*names, "available", "budget")
+    leaves = _budgets(_with_leaves(docs, recipe, tokens), recipe)
+    return leaves.select(*names, "available", "budget")
 
 
 def _with_leaves(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
@@ -112,7 +115,8 @@ def _budgets(rows: DataFrame, recipe: Recipe) -> DataFrame:
         for no, level in enumerate(recipe.weights)
     ]
     usable = leaves.filter(all_of(amount > 0 for amount in (*weights, F.col("available"))))
-    total = F.coalesce(F.lit(recipe.total_tokens), F.round(F.sum("available") * recipe.corpus_share))
+    share_of_all = F.round(F.sum("available") * recipe.corpus_share)
+    total = F.coalesce(F.lit(recipe.total_tokens), share_of_all)
     parents = leaves.agg(F.array().cast("array<string>").alias("parent"), total.alias("to_share"))
     for depth, weight in enumerate(weights, start=1):
         nodes = usable.groupBy(F.slice("path", 1, depth).alias("path")).agg(
@@ -157,10 +161,11 @@ def _with_cutoffs(rows: DataFrame, leaves: DataFrame, recipe: Recipe) -> DataFra
         "size",
     )
     drawn = budgets.attach(rows).filter(F.col("missing") > 0).withColumn("draw", _draw(recipe))
-    drawn = drawn.withColumn("slice", F.shiftright("draw", 64 - _SLICE_BITS))
-    last_slices = GroupLookup(_where_budget_ends(drawn, "slice"), ["path", "slice"], "n_rows")
-    in_last_slice = last_slices.attach(drawn.drop("missing")).filter(F.col("missing") > 0)
-    cutoffs = _where_budget_ends(in_last_slice, "draw").select("path", F.col("draw").alias("cutoff"))
+    for bits in _LEADING_BITS:
+        sliced = drawn.withColumn("slice", F.shiftright("draw", 64 - bits))
+        last = GroupLookup(_where_budget_ends(sliced, "slice"), ["path", "slice"], "n_rows")
+        drawn = last.attach(sliced.drop("missing", "n_rows")).filter(F.col("missing") > 0)
+    cutoffs = _where_budget_ends(drawn, "draw").select("path", F.col("draw").alias("cutoff"))
     return budgets.groups.drop("missing").join(cutoffs, "path", "left")
 
 
