@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +31,7 @@ from faresight.llm.columns import or_empty, unwrap
 from faresight.llm.fragments import Cutter, Fragments, first_equal_rows, max_windows
 from faresight.llm.prefix_sums import shuffle_partitions
 from faresight.llm.shared_files import own_subfolder
-from faresight.sources.scratch import session_folder
+from faresight.sources.scratch import materialize, session_folder
 
 # All records from one block to one shard, or back, travel as one row.
 _PARCELS = "receiver int, sender int, records binary"
@@ -57,19 +57,16 @@ def remove_repeats(
     """
     if window < 1 or block_bytes < 1:
         raise ConfigurationError("window and block_bytes must be positive")
-    spark = docs.sparkSession
     rows = docs.select(
         F.struct("*").dropFields("text").alias("row"),
         F.col("doc_id").cast("bigint").alias("doc_id"),
         or_empty("text").cast("binary").alias("text"),
     )
     takes_part = F.col("doc_id").isNotNull() & (F.length("text") >= window)
-    n_bytes = rows.filter(takes_part).agg(F.sum(F.length("text"))).first()[0] or 0
-    n_blocks = max(shuffle_partitions(spark), n_bytes // block_bytes)
-    search = _Search(window, whole_characters, n_blocks, block_bytes // 256, session_folder(spark))
+    blocks, n_blocks = _in_blocks(rows.filter(takes_part), block_bytes)
+    folder = session_folder(docs.sparkSession)
+    search = _Search(window, whole_characters, n_blocks, block_bytes // 256, folder)
 
-    block_no = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
-    blocks = rows.filter(takes_part).withColumn("receiver", block_no).groupBy("receiver")
     anchors = blocks.applyInArrow(lambda block: search.list_anchors(block), _PARCELS)
     shared = anchors.groupBy("receiver").applyInArrow(
         lambda parcels: search.find_shared_anchors(parcels), _PARCELS
@@ -92,6 +89,25 @@ def remove_repeats(
     return unwrap(cut.union(untouched), **{name: F.col(name) for name in results.names})
 
 
+def _in_blocks(rows: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
+    """The rows grouped into blocks in a way that is the same each time, and the number of those.
+
+    A hash of id and text does that, unless the repeats of one row would overfill a block. Then
+    the rows are numbered instead, and stored so that they keep their numbers.
+    """
+    keyed = rows.withColumn("key", F.xxhash64("doc_id", "text"))
+    size = F.length("text").cast("bigint")
+    per_key = keyed.groupBy("key").agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+    n_bytes, most_repeated = per_key.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+    if n_bytes and most_repeated > block_bytes:
+        keyed = materialize(rows.withColumn("key", F.xxhash64(F.monotonically_increasing_id())))
+    # A small corpus gets smaller blocks, so that all tasks have work.
+    n_bytes, n_tasks = n_bytes or 0, shuffle_partitions(rows.sparkSession)
+    n_blocks = 1 + max(n_bytes // block_bytes, min(n_tasks, n_bytes >> 16))
+    dealt = keyed.withColumn("receiver", F.pmod("key", F.lit(n_blocks)).cast("int"))
+    return dealt.drop("key").groupBy("receiver"), n_blocks
+
+
 @dataclass(frozen=True)
 class _Search:
     """The steps that blocks and shards take. None depends on the order of its input rows."""

@@ -106,6 +106,13 @@ def test_frequent_passages_and_copies_in_blocks_of_any_size(spark, window, block
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).rglob("task-*"))
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_spread_over_the_blocks(spark):
+    rows = [(no, prose(no % 50, 30)) if no % 3 else (77, prose(2, 30)) for no in range(300)]
+    blocks, _ = repeats._in_blocks(documents(spark, rows), block_bytes=4000)
+    assert max(row["count"] for row in blocks.count().collect()) < 50
+    assert_removes_plainly(spark, rows, block_bytes=4000)
+
+
 def test_spans_can_be_widened_so_that_text_stays_valid(spark):
     docs = documents(spark, [(1, "é" + "x" * 60 + "🚕"), (2, "aɩ" + "x" * 60 + "🚖b")])
     cut = repeats.remove_repeats(docs, whole_characters=True).filter("doc_id = 2")
