@@ -66,6 +66,7 @@ class _Match(NamedTuple):
     first: int
     last: int
     n_matched: int
+    is_finished: bool
 
 
 class _Scanner:
@@ -96,7 +97,7 @@ class _Scanner:
 
         found: list[dict] = [{} for _ in range(len(texts))]
         is_taken = np.zeros(len(words), bool)
-        for _, template_no, first, last, n_matched in sorted(matches):
+        for _, template_no, first, last, n_matched, _ in sorted(matches):
             if not is_taken[first : last + 1].any():
                 is_taken[first : last + 1] = True
                 name, family = self._templates[template_no][:2]
@@ -121,17 +122,17 @@ class _Scanner:
     def _matches(self, template_no: int, places: list[int], words: list[int]) -> list[_Match]:
         """Slide over the template's words in a text, and align wherever enough are in reach."""
         lacking, n_common, stop = Counter(self._words[template_no]), 0, 0
-        matches, flawless_until = [], -1
+        matches, resume_at = [], 0
         for first, place in enumerate(places):
             while stop < len(places) and places[stop] < place + self._reach[template_no]:
                 n_common += lacking[words[stop]] > 0
                 lacking[words[stop]] -= 1
                 stop += 1
-            if n_common >= self._needed[template_no] and place > flawless_until:
+            if n_common >= self._needed[template_no] and place >= resume_at:
                 if match := self._align(template_no, places[first:stop], words[first:stop]):
                     matches.append(match)
-                    if -match.penalty == len(self._words[template_no]):
-                        flawless_until = match.last
+                    # Unless it ends with the template, a later start may take in more of it.
+                    resume_at = match.last + 1 if match.is_finished else match.first
             lacking[words[first]] += 1
             n_common -= lacking[words[first]] > 0
         return matches
@@ -144,7 +145,8 @@ class _Scanner:
             return None
         first, last = places[pairs[0][0]], places[pairs[-1][0]]
         misfits = (len(template) - len(pairs)) + (last - first + 1 - len(pairs))
-        return _Match(misfits - len(pairs), template_no, first, last, len(pairs))
+        is_finished = pairs[-1][1] == len(template) - 1
+        return _Match(misfits - len(pairs), template_no, first, last, len(pairs), is_finished)
 
 
 def _terms(text: str) -> Texts:
