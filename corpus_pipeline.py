@@ -13,6 +13,7 @@ disturbed by further columns, whatever their names. Nulls and ties go as its ope
 from __future__ import annotations
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from faresight.llm.columns import unwrap, wrap
 from faresight.llm.queries import RECIPE, training_tokenizer
 from faresight.session import build_session
 from faresight.sources.parquet import read_table
-from faresight.sources.scratch import materialize
+from faresight.sources.scratch import materialize, materialized
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,9 +82,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed sequences of the ``documents`` in ``sf_dir``; none if no document is left."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *preparing, last = (stage for _, stage in STAGES)
+    with ExitStack() as between_stages:
+        for stage in preparing:
+            docs = between_stages.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
 
 
 def _apart(docs: DataFrame, *needed: str) -> DataFrame:

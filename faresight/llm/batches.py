@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from faresight.llm.columns import as_text
+
 # Texts are worked on in slices of about this size, which bounds all temporary arrays.
 SLICE_BYTES = 1 << 20
 
@@ -129,4 +131,4 @@ def per_text(
         return pa.concat_arrays([function(some) for some in Texts.of(batch).slices(SLICE_BYTES)])
 
     # If Spark knew that it is deterministic, it would run it again for each filter on the result.
-    return apply.asNondeterministic()(text)
+    return apply.asNondeterministic()(as_text(text))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faresight.errors import ConfigurationError
-from faresight.llm.columns import or_empty
+from faresight.llm.columns import as_text, or_empty
 from faresight.llm.prefix_sums import with_row_numbers
 from faresight.operators.lookup import GroupLookup
 from faresight.sources.scratch import materialize
@@ -55,7 +55,7 @@ def format_chats(
     """
     if turns_per_part < 1:
         raise ConfigurationError("turns_per_part must be positive")
-    role, text = F.coalesce("role", F.lit(template.missing_role)), or_empty("text")
+    role, text = F.coalesce(as_text("role"), F.lit(template.missing_role)), or_empty("text")
     messages = turns.select(
         # Unlike a plain null, a struct of null equals itself in joins.
         F.struct("conv_id").alias("conv"),

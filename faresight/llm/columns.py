@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def as_text(value: Column | str) -> Column:
+    """A column as a string. One that holds only nulls is often stored under another type."""
+    return (F.col(value) if isinstance(value, str) else value).cast("string")
+
+
 def or_empty(text: Column | str) -> Column:
-    return F.coalesce(text, F.lit(""))
+    return F.coalesce(as_text(text), F.lit(""))
 
 
 def words(text: Column | str) -> Column:

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from faresight.errors import ConfigurationError
 from faresight.functions.logic import all_of, holds
-from faresight.llm.columns import unwrap, words, wrap
+from faresight.llm.columns import as_text, unwrap, words, wrap
 from faresight.operators.lookup import GroupLookup
-from faresight.sources.scratch import checkpoint, materialized
+from faresight.sources.scratch import checkpoint_measured, materialized
 
 # The draw at which a budget ends is narrowed down by this many of its leading bits in turn, so
 # even the largest leaf is never sorted: only a 65,536th of it is.
@@ -98,9 +98,10 @@ def leaf_budgets(
 def _with_leaves(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
     domain_of = {source: name for name, members in recipe.domains.items() for source in members}
     size = F.size(words("text")) if tokens is None else tokens
+    lang, source = as_text("lang"), as_text("source")
     return wrap(
         docs,
-        path=F.array(_look_up(domain_of, F.col("source"), recipe.other_domain), "lang", "source"),
+        path=F.array(_look_up(domain_of, source, recipe.other_domain), lang, source),
         tokens=F.greatest(size, F.lit(0)).cast("bigint"),
         identity=F.xxhash64("doc_id", "text"),
     )
@@ -109,20 +110,25 @@ def _with_leaves(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> Data
 def _budgets(rows: DataFrame, recipe: Recipe) -> DataFrame:
     """Per leaf that can give tokens: ``path``, ``size`` in rows, ``available`` and ``budget``."""
     counts = F.count("*").alias("size"), F.sum("tokens").alias("available")
-    leaves = checkpoint(rows.groupBy("path").agg(*counts))
+    leaves, corpus = checkpoint_measured(rows.groupBy("path").agg(*counts), size=F.sum("available"))
+    total = recipe.total_tokens
+    if total is None:
+        total = round((corpus["size"] or 0) * recipe.corpus_share)
     weights = [
         _look_up(level, F.col("path")[no], 1.0).cast("double")
         for no, level in enumerate(recipe.weights)
     ]
     usable = leaves.filter(all_of(amount > 0 for amount in (*weights, F.col("available"))))
-    share_of_all = F.round(F.sum("available") * recipe.corpus_share)
-    total = F.coalesce(F.lit(recipe.total_tokens), share_of_all)
-    parents = leaves.agg(F.array().cast("array<string>").alias("parent"), total.alias("to_share"))
+    parents = None
     for depth, weight in enumerate(weights, start=1):
         nodes = usable.groupBy(F.slice("path", 1, depth).alias("path")).agg(
             F.sum("size").alias("size"), F.sum("available").alias("available")
         )
-        families = nodes.withColumn("parent", F.slice("path", 1, depth - 1)).join(parents, "parent")
+        families = nodes.withColumn("parent", F.slice("path", 1, depth - 1))
+        if parents is None:
+            families = families.withColumn("to_share", F.lit(total))
+        else:
+            families = families.join(parents, "parent")
         shared = _share_out(families, weight, F.col("available") * recipe.max_epochs)
         parents = shared.select(F.col("path").alias("parent"), F.col("budget").alias("to_share"))
     return shared.select("path", "size", "available", "budget")

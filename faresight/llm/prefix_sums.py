@@ -20,8 +20,8 @@ def with_global_offsets(rows: DataFrame, offset: str, size: Column) -> DataFrame
     """Turn ``offset``, the ``size`` of a partition's earlier rows, into that of all earlier rows.
 
     The first pass stores the rows with their partition's number, which fixes their order even
-    if executors are lost. Only one total per partition reaches the driver, and the second pass
-    adds the prefix sums of these totals.
+    if executors are lost. Only one total per partition is collected, and the second pass adds
+    the prefix sums of these totals.
     """
     stored = materialize(rows.withColumn("partition_no", F.spark_partition_id()))
     totals = dict(sorted(stored.groupBy("partition_no").agg(F.sum(size)).collect()))

@@ -19,7 +19,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faresight.errors import ConfigurationError
 from faresight.llm.batches import Texts, byte_set, offsets, ranges
@@ -61,7 +60,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """The two columns that :meth:`Tokenizer.encode` reads."""
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
 
 
 class Tokenizer:

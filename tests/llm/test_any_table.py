@@ -89,6 +89,13 @@ def test_an_empty_table_gives_an_empty_result(spark, docs, data_dir, name):
     assert OPERATORS[name](spark, materialize(docs.limit(0)), data_dir).collect() == []
 
 
+@pytest.mark.parametrize("name", OPERATORS)
+def test_a_row_of_nothing_but_untyped_nulls(spark, docs, data_dir, name):
+    nulls = spark.range(1).select(*(F.lit(None).cast("int").alias(one) for one in docs.columns))
+    needs_words = name in ("quality_rules", "source_mixing", "mix")
+    assert len(OPERATORS[name](spark, materialize(nulls), data_dir).collect()) == 1 - needs_words
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_extra_columns_change_no_result_and_are_not_changed(
     spark, docs, crowded_docs, data_dir, name
