@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from faresight.errors import ConfigurationError, FaresightError
 from faresight.plans import (
@@ -24,10 +25,13 @@ from faresight.plans import (
     questions,
     stages,
 )
+from faresight.plans.frozen import frozen_detector
 from faresight.plans.reports import REPORTS, answer, ask
+from faresight.plans.study import Study
 from faresight.plans.warehouse import STAGE_NAMES, Warehouse
 from faresight.session import build_session
 from faresight.settings import DriftSettings, ModelSettings, TripRules
+from faresight.streaming.scoring import LiveAlerts
 
 _PLANS = (ingest, features, anomalies, explanations, bias, drift, deliveries, history, questions)
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -92,12 +96,19 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     job, messages = config.job(spark), config.messages(spark)
     if args.finish:
         job.run_to_end(messages)
-        return
-    _, landing = job.start(messages, args.every)
+    else:
+        _wait_unless_live(job.start(messages, args.every)[-1], args)
+    if args.alerts_from:
+        study, folder = Study(spark, args.data, warehouse_dir=args.alerts_from), config.alerts
+        alerts = LiveAlerts(spark, folder, *frozen_detector(study, folder))
+        _wait_unless_live(alerts.start(job.clean_stream(), args.every), args)
     if args.every:
         spark.streams.awaitAnyTermination()
-    else:
-        landing.awaitTermination()
+
+
+def _wait_unless_live(query: StreamingQuery, args: argparse.Namespace) -> None:
+    if not args.every:
+        query.awaitTermination()
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -182,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     landing = command("ingest", _ingest, "land wire-format messages from files or Kafka")
     landing.add_argument("--data", default=".", help="the folder of the messages and schemas")
     landing.add_argument("--output", required=True)
+    landing.add_argument("--alerts-from", metavar="WAREHOUSE", help="also score with its model")
     pace = landing.add_mutually_exclusive_group()
     pace.add_argument("--every", help='keep running at this interval, such as "1 minute"')
     pace.add_argument("--finish", action="store_true", help="the input has ended: flush it")

@@ -22,7 +22,6 @@ from faresight.settings import DriftSettings, TripRules
 from faresight.sources.parquet import read_deliveries, read_table, table_path
 from faresight.sources.scratch import checkpoint_measured, scratch_path
 from faresight.sources.tables import StoredTable
-from faresight.streaming.ingest import CLEAN_MESSAGES
 from faresight.streaming.monitors import live_drift
 from faresight.streaming.scoring import LiveAlerts, LiveScorer
 from faresight.streaming.trips import arriving_trips, finish
@@ -183,7 +182,7 @@ def message_alerts(
     The model is fixed at the first start, as for :func:`stream_score_trips`.
     """
     config = WireIngestConfig.from_session(spark, data_dir, output_dir)
-    ingest, folder = config.job(spark), f"{config.output}/alerts"
+    ingest, folder = config.job(spark), config.alerts
     study = Study(spark, data_dir, rules, warehouse_dir=warehouse_dir, model_dir=model_dir)
     _, model = side_by_side(
         spark,
@@ -191,5 +190,5 @@ def message_alerts(
         lambda: frozen_detector(study, folder),
     )
     job = LiveAlerts(spark, folder, *model, rules)
-    job.start(ingest.landing.clean.stream(CLEAN_MESSAGES)).awaitTermination()
+    job.start(ingest.clean_stream()).awaitTermination()
     return job.read()

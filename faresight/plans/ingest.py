@@ -63,6 +63,11 @@ class WireIngestConfig:
         per_file = limit("ingest.messagesPerFile") or cls.messages_per_file
         return cls(source, registry, output, limit("ingest.filesPerTrigger"), per_file)
 
+    @property
+    def alerts(self) -> str:
+        """The folder of the stream that scores the clean messages."""
+        return f"{self.output}/alerts"
+
     def messages(self, spark: SparkSession) -> DataFrame:
         if isinstance(self.source, KafkaTopic):
             return self.source.stream(spark)

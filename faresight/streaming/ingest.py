@@ -23,8 +23,7 @@ from faresight.streaming import guard, queries
 
 log = logging.getLogger(__name__)
 
-CLEAN_MESSAGES = f"message_no bigint, batch_no bigint, {wire.RECORD_LAYOUT}, replayed boolean"
-
+_CLEAN = f"message_no bigint, batch_no bigint, {wire.RECORD_LAYOUT}, replayed boolean"
 _FLUSH_MARK = "_flushing.json"
 _DECODED = f"""
     message_no bigint, received_at timestamp_ntz, payload binary, {wire.RECORD_LAYOUT},
@@ -58,7 +57,7 @@ class Ingest:
     :class:`Progress`, completes a micro-batch. Before that, the micro-batch can run again any
     number of times, because its output is filed under its first batch number.
 
-    Within a micro-batch, messages are taken in the ``order`` of these columns.
+    Within a micro-batch, messages are taken as the columns in ``order`` sort them.
     """
 
     def __init__(
@@ -242,7 +241,11 @@ class WireIngest:
 
     def read(self) -> DataFrame:
         """The content of the clean folder. ``replayed`` marks messages that had to wait."""
-        return self.landing.clean.read(CLEAN_MESSAGES).drop("intake_no")
+        return self.landing.clean.read(_CLEAN).drop("intake_no")
+
+    def clean_stream(self) -> DataFrame:
+        """The content of the clean folder as it grows."""
+        return self.landing.clean.stream(_CLEAN)
 
     def _start_decoding(self, messages: DataFrame, every: str | None) -> StreamingQuery:
         if (last := self._decoded.last_part()) is not None:

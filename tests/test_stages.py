@@ -298,5 +298,7 @@ def test_the_command_line(spark, data_dir, copy, tmp_path, capsys):
     assert "hour of day" in output("answer", "busiest_hours", *stored, "--data", data_dir)
     assert "expired" in output("versions", *stored, "--keep", "1")
     assert "run stage 1" in output("report", "top_fares", "--warehouse", str(tmp_path), status=1)
-    output("ingest", "--data", data_dir, "--output", f"{tmp_path}/landed")
-    assert spark.read.parquet(f"{tmp_path}/landed/clean").count() > 0
+    landed = f"{tmp_path}/landed"
+    output("ingest", "--data", data_dir, "--output", landed, "--alerts-from", copy.folder)
+    n_clean = spark.read.parquet(f"{landed}/clean").count()
+    assert spark.read.parquet(f"{landed}/alerts/outcomes").count() == n_clean > 0
