@@ -20,5 +20,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from faresight import errors
+
 # Code that runs in tasks travels with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)
