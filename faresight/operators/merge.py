@@ -45,7 +45,7 @@ class Merge:
         replaced = checkpoint(marked.filter("n_reissues IS NOT NULL").select(*SILVER_COLUMNS))
         arriving = valid_trips(delivery, rules)
         before = checkpoint(route_baselines(silver, rules)) if baselines is None else baselines
-        staying = marked.filter("n_reissues IS NULL").drop(*ROUTE_FEATURES)
+        staying = marked.filter("n_reissues IS NULL").drop("n_reissues", *ROUTE_FEATURES)
         if before.filter(F.greatest("fare_sum", "distance_sum") >= _ROUNDED_SUM).isEmpty():
             revised = revised_route_baselines(before, arriving, replaced, rules)
         else:
