@@ -43,7 +43,6 @@ class Cutter:
     def __init__(self, texts: Texts, window: int):
         self._texts, self._window, self._reach = texts, window, max_windows(window)
         self._padded = np.concatenate([texts.data, np.zeros(2 * window + 8, np.uint8)])
-        self._eight_bytes = np.ndarray(len(self._padded) - 7, "<u8", self._padded, strides=(1,))
 
     def fragments(self) -> Fragments:
         """Fragments that hold every window exactly once, each keyed by its anchor."""
@@ -52,12 +51,16 @@ class Cutter:
         stretches = np.column_stack([n_windows, sizes - n_windows]).ravel()
         is_window = np.repeat(np.tile([True, False], len(sizes)), stretches)
         to_anchor = self._distances_to_anchors()
-        goes_on = np.zeros(len(is_window) + 1, bool)
-        goes_on[1:-1] = is_window[1:] & is_window[:-1] & (to_anchor[1:] + 1 == to_anchor[:-1])
-        first = np.flatnonzero(is_window & ~goes_on[:-1])
-        last = np.flatnonzero(is_window & ~goes_on[1:])
+        begins = np.ones(len(is_window) + 1, bool)
+        begins[1:-1] = to_anchor[1:] + 1 != to_anchor[:-1]
+        begins[self._texts.bounds] = True
+        first = np.flatnonzero(is_window & begins[:-1])
+        # A fragment ends where the next begins, or else with the windows of its text.
+        text_stops = (self._texts.bounds[:-1] + n_windows)[n_windows > 0]
+        stop = np.roll(first, -1)
+        stop[first.searchsorted(text_stops) - 1] = text_stops
         keys = self._hashes(first + to_anchor[first], self._window - self._reach + 1)
-        return Fragments(first, last - first + 1, keys)
+        return Fragments(first, stop - first, keys)
 
     def single_windows(self, fragments: Fragments) -> Fragments:
         """Each window of the fragments as a fragment of its own, keyed by all of its bytes."""
@@ -90,12 +93,13 @@ class Cutter:
     def _distances_to_anchors(self) -> np.ndarray:
         """Per window: where its lowest-hashing seven bytes are, modulo the anchor's places."""
         n_probes = 2 * self._reach
-        places = np.arange(_STEP + n_probes, dtype=np.uint64)
+        places = np.arange(_STEP + n_probes, dtype=np.uint32)
+        eight_bytes = self._at_every_byte(np.dtype("<u8"))
         distances = np.empty(len(self._texts.data), np.uint8)
         for low in range(0, len(distances), _STEP):
             size = min(_STEP, len(distances) - low)
-            probes = self._eight_bytes[low : low + size + n_probes - 1] << 8
-            best = (probes * _SCRAMBLE) & ~np.uint64(0xFFFF) | places[: len(probes)]
+            probes = eight_bytes[low : low + size + n_probes - 1] * (_SCRAMBLE << 8)
+            best = probes.view("<u4")[1::2] & 0xFFFF0000 | places[: len(probes)]
             covered = 1
             while covered < n_probes:
                 step = min(covered, n_probes - covered)
@@ -104,14 +108,23 @@ class Cutter:
         return distances - (distances >= self._reach) * np.uint8(self._reach)
 
     def _hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
-        hashes = np.zeros(len(starts), np.uint64)
-        for skip in range(0, length, 8):
-            surplus_bits = 8 * max(0, skip + 8 - length)
-            hashes ^= self._eight_bytes[starts + skip] << surplus_bits >> surplus_bits
-            hashes *= _SCRAMBLE
-            hashes ^= hashes >> 32
+        """A polynomial in the 64-bit words at each start, with its bits stirred."""
+        n_words = -(-length // 8)
+        factors = np.cumprod(np.full(n_words, _SCRAMBLE))
+        # This shifts the bytes beyond ``length`` out of the last product.
+        factors[-1:] <<= 8 * (-length % 8)
+        strings = self._at_every_byte(np.dtype(f"V{8 * n_words}"))
+        hashes = np.empty(len(starts), np.uint64)
+        for low in range(0, len(starts), _STEP):
+            sums = strings[starts[low : low + _STEP]].view("<u8").reshape(-1, n_words) @ factors
+            sums = (sums ^ sums >> 32) * _SCRAMBLE
+            hashes[low : low + _STEP] = sums ^ sums >> 32
         return hashes
 
+    def _at_every_byte(self, item: np.dtype) -> np.ndarray:
+        """The overlapping items that begin at each byte, without a copy."""
+        return np.ndarray(len(self._padded) - item.itemsize + 1, item, self._padded, strides=(1,))
+
 
 def first_equal_rows(rows: np.ndarray) -> np.ndarray:
     """For each row of a byte matrix the number of the first row that equals it."""
