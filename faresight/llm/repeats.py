@@ -3,7 +3,7 @@
 The corpus is shuffled once, into *blocks* of whole documents. Blocks then exchange short records
 with *shards*, each of which sorts the suffixes of its share of the corpus:
 
-1. Blocks tell the shards their anchors (see ``fragments``), and learn which occur more than once.
+1. Blocks tell the shards their anchors (see ``fragments``), and learn which several documents have.
    No window with any other anchor can be repeated, so nothing is missed by leaving those out.
 2. Blocks send each distinct fragment with such an anchor once, under the least id that has it.
    A very frequent anchor would flood its shard, so its windows are spread one by one instead.
@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,7 +36,8 @@ from faresight.sources.scratch import materialize, session_folder
 
 # All records from one block to one shard, or back, travel as one row.
 _PARCELS = "receiver int, sender int, records binary"
-_ANCHOR = np.dtype([("tag", "<u4"), ("count", "u1")])
+# The count is negative if all occurrences in the block lie in one document.
+_ANCHOR = np.dtype([("tag", "<u4"), ("count", "i1")])
 _SHARED_ANCHOR = np.dtype([("tag", "<u4"), ("is_crowded", "?")])
 _VERDICT = np.dtype([("fragment_no", "<u4"), ("repeated_windows", "<u4")])
 _RESULTS = "n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept_bytes binary"
@@ -119,19 +121,28 @@ class _Search:
     shared_folder: str
 
     def list_anchors(self, docs: pa.Table) -> pa.Table:
-        keys = Cutter(Texts.of(docs["text"]), self.window).fragments().key
-        addresses, counts = np.unique(self.address(keys), return_counts=True)
-        # A count takes one byte, so a larger one is sent as several records of 255.
-        entry = np.repeat(np.arange(len(counts)), -(-counts // 255))
-        records = _records(_ANCHOR, addresses[entry], np.minimum(counts[entry], 255))
+        texts = Texts.of(docs["text"])
+        fragments = Cutter(texts, self.window).fragments()
+        found = self.address(fragments.key)
+        addresses, counts = np.unique(found, return_counts=True)
+        recurs = _is_among(found, addresses[counts > 1])
+        kind, doc_no = addresses.searchsorted(found[recurs]), texts.owners(fragments.start[recurs])
+        one_doc_no, sign = np.empty_like(counts), np.full_like(counts, -1)
+        one_doc_no[kind] = doc_no
+        sign[kind[doc_no != one_doc_no[kind]]] = 1
+        # A count takes one byte, so a larger one is sent as several records of 127.
+        entry = np.repeat(np.arange(len(counts)), -(-counts // 127))
+        records = _records(_ANCHOR, addresses[entry], (sign * np.minimum(counts, 127))[entry])
         return _send(docs, addresses[entry] >> 32, records)
 
     def find_shared_anchors(self, parcels: pa.Table) -> pa.Table:
         anchors, blocks = _receive(parcels, _ANCHOR)
-        kind = np.unique(anchors["tag"], return_inverse=True)[1]
-        total = np.bincount(kind, anchors["count"])[kind]
+        kind = pa.array(anchors["tag"]).dictionary_encode().indices.to_numpy()
+        is_shared = (anchors["count"] > 0) | (np.bincount(kind)[kind] > 1)
+        anchors, blocks, kind = anchors[is_shared], blocks[is_shared], kind[is_shared]
+        total = np.bincount(kind, np.abs(anchors["count"]))[kind]
         records = _records(_SHARED_ANCHOR, anchors["tag"], total > self.max_anchor_count)
-        return _send(parcels, blocks[total > 1], records[total > 1])
+        return _send(parcels, blocks, records)
 
     def submit(self, docs: pa.Table, shared_anchors: pa.Table) -> pa.Table:
         block = _Block(docs, shared_anchors, self)
@@ -189,7 +200,8 @@ class _Search:
 
     def address(self, keys: np.ndarray) -> np.ndarray:
         """A key's shard in the high half of a number, and its tag within that in the low half."""
-        return ((keys >> 32) % self.n_shards << 32 | keys & 0xFFFFFFFF).astype(np.int64)
+        shards = (keys >> 32) * self.n_shards >> 32
+        return (shards << 32 | keys & 0xFFFFFFFF).view(np.int64)
 
     @property
     def _fragment(self) -> np.dtype:
@@ -207,10 +219,10 @@ class _Block:
         anchors, shards = _receive(shared_anchors, _SHARED_ANCHOR)
         shared = shards.astype(np.int64) << 32 | anchors["tag"]
         fragments = self.cutter.fragments()
-        self._suspects = fragments.take(np.isin(search.address(fragments.key), shared))
+        self._suspects = fragments.take(_is_among(search.address(fragments.key), shared))
         self._first_copy = self.cutter.first_copies(self._suspects)
         distinct = self._suspects.take(self._first_copy == np.arange(len(self._first_copy)))
-        is_crowded = np.isin(search.address(distinct.key), shared[anchors["is_crowded"]])
+        is_crowded = _is_among(search.address(distinct.key), shared[anchors["is_crowded"]])
         spread = self.cutter.single_windows(distinct.take(is_crowded))
         self._spread, self._first_spread = spread, self.cutter.first_copies(spread)
         kinds = (distinct.take(~is_crowded), spread.take(np.unique(self._first_spread)))
@@ -248,6 +260,11 @@ def _widen_to_characters(removed: np.ndarray, texts: Texts) -> None:
         removed[marked] = removed[marked - 1] = True
 
 
+def _is_among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """``np.isin`` by a hash table of the members, which spares sorting the many values."""
+    return pc.is_in(pa.array(values), pa.array(members)).to_numpy(zero_copy_only=False)
+
+
 def _least_per_group(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     least = np.full(groups.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, groups, np.ascontiguousarray(values))

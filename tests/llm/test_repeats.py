@@ -113,6 +113,20 @@ def test_a_row_that_fills_a_third_of_the_table_is_spread_over_the_blocks(spark):
     assert_removes_plainly(spark, rows, block_bytes=4000)
 
 
+def test_a_passage_that_one_document_repeats_is_sorted_only_if_another_has_it_too():
+    search = repeats._Search(50, False, n_shards=1, max_anchor_count=1000, shared_folder="")
+
+    def n_shared_anchors(*blocks):
+        tables = (pa.table({"text": texts, "receiver": [0] * len(texts)}) for texts in blocks)
+        parcels = search.find_shared_anchors(pa.concat_tables(map(search.list_anchors, tables)))
+        return len(repeats._receive(parcels, repeats._SHARED_ANCHOR)[0])
+
+    refrain, other = prose(1, 40), prose(2, 40)
+    assert n_shared_anchors([refrain * 5, other]) == n_shared_anchors([refrain * 5], [other]) == 0
+    assert n_shared_anchors([refrain * 5, refrain]) > 0
+    assert n_shared_anchors([refrain * 5], [refrain]) > 0
+
+
 def test_spans_can_be_widened_so_that_text_stays_valid(spark):
     docs = documents(spark, [(1, "é" + "x" * 60 + "🚕"), (2, "aɩ" + "x" * 60 + "🚖b")])
     cut = repeats.remove_repeats(docs, whole_characters=True).filter("doc_id = 2")
