@@ -6,6 +6,7 @@ failed write never harms the previous one.
 
 from __future__ import annotations
 
+import posixpath
 import re
 import time
 from collections.abc import Mapping, Sequence
@@ -158,12 +159,21 @@ class AppendFolder:
             return None
         draft = self._log.fresh("draft")
         facts = _write(rows, draft, metrics, rows_per_file) | dict(notes or {})
-        receipt = {"draft": draft.path.rpartition("/")[2], "facts": facts}
-        self._log.write_json(f"{part_no:015d}.json", receipt)
-        self.settle(part_no)
+        self.adopt(part_no, draft, facts)
         draft.discard()
         return facts
 
+    def adopt(self, part_no: int, draft: Folder, facts: Mapping[str, Any] | None = None) -> None:
+        """Make the Parquet files of a finished ``draft`` a part, unless that part is committed.
+
+        The draft must be on the same file system. If this fails it must stay where it is, since
+        the next attempt takes the remaining files from there.
+        """
+        if not self.settle(part_no):
+            receipt = {"draft": posixpath.relpath(draft.uri, self._log.uri), "facts": facts or {}}
+            self._log.write_json(f"{part_no:015d}.json", receipt)
+            self.settle(part_no)
+
     def settle(self, part_no: int) -> bool:
         """For the writer: whether a part is committed; if so, put all its files in place."""
         receipt = self._log.read_json(f"{part_no:015d}.json")

@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 
 _CLEAN = f"message_no bigint, batch_no bigint, {wire.RECORD_LAYOUT}, replayed boolean"
 _FLUSH_MARK = "_flushing.json"
+_DRAFT_FOLDERS, _CLEAN_FILES = ["is_due", "failed_rule"], "failed_rule=none"
 _DECODED = f"""
     message_no bigint, received_at timestamp_ntz, payload binary, {wire.RECORD_LAYOUT},
     status string, replayed boolean, intake_no bigint
@@ -71,6 +72,7 @@ class Ingest:
         self.quarantine = AppendFolder(spark, f"{folder}/quarantine")
         self.audit = AppendFolder(spark, f"{folder}/audit")
         self._waiting = StoredTable(spark, f"{folder}/waiting", keep=queries.KEPT_VERSIONS)
+        self._drafts = Folder(spark, folder) / "drafts"
         self._spark = spark
         self._folder = folder
         self._rules = rules
@@ -125,38 +127,50 @@ class Ingest:
             rows = rows.unionByName(earlier, allowMissingColumns=True)
             n_rows += waiting.n_rows
         first_batch, n_full = progress.next_batch_no, n_rows // self._rules.batch_size
-        batched = expectations.judge_in_batches(rows, n_rows, self._rules, first_batch, self._order)
-        is_full = F.col("batch_no") < first_batch + n_full
-        with cached(batched) as judged:
-            if n_full:
-                progress = self._land(judged.filter(is_full), progress)
-            self._commit(judged.filter(~is_full), progress)
-
-    def _land(self, judged: DataFrame, progress: Progress) -> Progress:
-        outcomes = expectations.audit_batches(judged, self._rules)
-        n_batches, n_failed, n_kept, n_rejected = outcomes.agg(
-            F.count("*"),
-            F.count_if(F.col("outcome") != "clean"),
-            F.sum("rows_kept"),
-            F.sum("rows_dropped"),
-        ).first()
-        outputs = [
-            (self.clean, expectations.kept(judged), n_kept),
-            (self.quarantine, expectations.rejected(judged), n_rejected),
-            (self.audit, outcomes, n_batches),
-        ]
-        part_no = progress.next_batch_no
-        writes = (partial(out.append, part_no, rows) for out, rows, n_rows in outputs if n_rows)
-        side_by_side(judged.sparkSession, *writes)
+        judged = expectations.judge_in_batches(rows, n_rows, self._rules, first_batch, self._order)
+        if n_full:
+            self._land(judged, n_full, progress)
+        else:
+            self._commit(judged, progress)
+
+    def _land(self, judged: DataFrame, n_batches: int, progress: Progress) -> None:
+        """Publish the next ``n_batches`` and commit the remaining rows as waiting.
+
+        One pass files every row under the rule that it fails, so the rows need no cache. The
+        audit and the quarantine are read off that draft, and the clean files are just moved.
+        """
+        part_no, next_batch_no = progress.next_batch_no, progress.next_batch_no + n_batches
+        spark, draft = judged.sparkSession, self._drafts.fresh("rows")
+        rows = judged.withColumn("is_due", F.col("batch_no") < next_batch_no)
+        rows.fillna("none", "failed_rule").write.parquet(draft.path, partitionBy=_DRAFT_FOLDERS)
+        written = spark.read.schema(rows.schema).parquet(draft.path)
+        written = written.withColumn("failed_rule", F.nullif("failed_rule", F.lit("none")))
+        due, due_files = written.filter("is_due").drop("is_due"), draft / "is_due=true"
+
+        totals = {
+            "failed": F.count_if(F.col("outcome") != "clean"),
+            "kept": F.sum("rows_kept"),
+            "rejected": F.sum("rows_dropped"),
+        }
+        outcomes = expectations.audit_batches(due, self._rules)
+        writes = [partial(self.audit.append, part_no, outcomes, totals)]
+        if due_files.names() != [_CLEAN_FILES]:
+            writes.append(partial(self.quarantine.append, part_no, expectations.rejected(due)))
+        side_by_side(spark, *writes)
+        n_failed, n_kept, n_rejected = map(self.audit.facts(part_no).get, totals)
+        if n_kept:
+            self.clean.adopt(part_no, due_files / _CLEAN_FILES)
         if n_failed:
             log.warning("rejected %d rows in %d of %d batches", n_rejected, n_failed, n_batches)
-        return replace(
+        after = replace(
             progress,
-            next_batch_no=progress.next_batch_no + n_batches,
+            next_batch_no=next_batch_no,
             kept=progress.kept + n_kept,
             quarantined=progress.quarantined + n_rejected,
             failed_batches=progress.failed_batches + n_failed,
         )
+        self._commit(written.filter("NOT is_due").drop("is_due"), after)
+        draft.discard()
 
     def _commit(self, waiting: DataFrame, progress: Progress) -> None:
         self._waiting.overwrite(waiting, notes=asdict(progress))
@@ -170,8 +184,7 @@ class Ingest:
         folder = Folder(self._spark, waiting.path)
         if not (folder / _FLUSH_MARK).exists():
             folder.write_json(_FLUSH_MARK, {})
-        rows = waiting.read(self._spark)
-        self._commit(rows.limit(0), self._land(rows, Progress(**waiting.notes)))
+        self._land(waiting.read(self._spark), 1, Progress(**waiting.notes))
 
     def _complete_interrupted_flush(self) -> None:
         waiting = self._waiting.current()

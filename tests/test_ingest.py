@@ -12,8 +12,9 @@ from faresight.operators import duplicates, expectations
 from faresight.plans import ingest, ingest_sql
 from faresight.settings import FeedRules
 from faresight.sources import layouts
+from faresight.sources.folders import Folder
 from faresight.sources.parquet import stream_files
-from faresight.sources.tables import StoredTable
+from faresight.sources.tables import AppendFolder, StoredTable
 from faresight.streaming.guard import BoundedDedupe
 from faresight.streaming.ingest import Ingest
 from tests.support import (
@@ -96,6 +97,40 @@ def test_a_crash_in_a_micro_batch_loses_and_repeats_nothing(spark, tmp_path, cra
     assert (progress.received, progress.blocked, progress.kept) == (7, 2, 5)
 
 
+def test_files_that_a_crash_left_in_their_draft_are_landed_once(spark, tmp_path, crash):
+    topic, out = tmp_path / "topic", str(tmp_path / "out")
+    deliver(topic, feed_table(message(no, fare_amount=no - 1.0) for no in range(6)))
+    with crash(Folder, "set_modified"), pytest.raises(StreamingQueryException):
+        Ingest(spark, out, IN_THREES).run_to_end(stream_files(spark, topic, layouts.FEED))
+    job = Ingest(spark, out, IN_THREES)
+    progress = job.run_to_end(stream_files(spark, topic, layouts.FEED))
+    assert column(job.clean.read(), "message_no") == [1, 2, 3, 4, 5]
+    assert column(job.quarantine.read(), "message_no") == [0]
+    assert column(job.audit.read(), "batch_no") == [0, 1]
+    assert (progress.kept, progress.quarantined, progress.failed_batches) == (5, 1, 1)
+
+
+def test_an_adopted_part_is_completed_from_its_first_draft(spark, tmp_path, crash):
+    first, second = (Folder(spark, tmp_path / "some drafts") / name for name in ("a=1", "a=2"))
+    spark.range(4, numPartitions=2).write.parquet(first.path)
+    spark.range(4, 8).write.parquet(second.path)
+    landed = AppendFolder(spark, str(tmp_path / "landed"))
+    with crash(Folder, "set_modified"), pytest.raises(OSError):
+        landed.adopt(0, first)
+    landed.adopt(0, second)
+    assert column(landed.read(), "id") == [0, 1, 2, 3]
+
+
+def test_a_micro_batch_is_cached_once_and_leaves_no_draft(spark, tmp_path, monkeypatch):
+    kind, held = type(spark.range(0)), []
+    persist = kind.persist
+    monkeypatch.setattr(kind, "persist", lambda rows: held.append(rows) or persist(rows))
+    deliver(tmp_path / "topic", feed_table(map(message, range(3))))
+    job = Ingest(spark, str(tmp_path / "out"), IN_THREES)
+    assert job.run_to_end(stream_files(spark, tmp_path / "topic", layouts.FEED)).kept == 3
+    assert len(held) == 1 and not list((tmp_path / "out" / "drafts").iterdir())
+
+
 def test_messages_after_an_interrupted_flush_start_a_new_batch(spark, tmp_path, crash):
     topic = tmp_path / "topic"
     job = Ingest(spark, str(tmp_path / "out"), IN_THREES)
